@@ -1,8 +1,10 @@
 """Writing small input folders, and comparing a job's rows with those of its SQL."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,14 +12,18 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from kerbflow.operators.skew import HOT_KEY_ROWS_SETTING
 from kerbflow.schemas import TABLES, schema_of
 
 DAY = date(2024, 3, 4)
 NOON = datetime(2024, 3, 4, 12)
 
+# Nothing is small enough to broadcast, and a handful of rows make a key hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "4"}
+
 # What a required column holds when a test does not care about it.
 _FILLERS = {
     "bigint": 1,
@@ -34,6 +40,29 @@ def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]):
+    """Apply settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def records(columns: str, *rows: Sequence, **shared) -> list[dict]:
     """Rows given as tuples under space-separated column names, plus values that all share."""
     return [{**shared, **dict(zip(columns.split(), row, strict=True))} for row in rows]
