@@ -1,5 +1,7 @@
 """Exact arithmetic on weights and money, which are decimals with two places."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,4 +41,4 @@ def to_hundredths(value: Column) -> Column:
 
 def from_hundredths(value: Column) -> Column:
     """The inverse of :func:`to_hundredths`."""
-    return (value.cast("decimal(20,0)") / 100).cast(TOTAL)
+    return (value * F.lit(Decimal("0.01"))).cast(TOTAL)

@@ -31,15 +31,24 @@ def disposal_failure_risk(
     """Learn from the disposals finished before a day which loads fail, and score the later ones."""
     loads = snapshot(_loads(*read_tables(spark, data_dir, "disposal", "waste_collection")))
     is_scored = F.col("date_processed") >= score_from
-    training, scored = loads.where(~is_scored & F.col("failed").isNotNull()), loads.where(is_scored)
-    finished, failures = training.agg(F.count("*"), F.count_if("failed")).first()
+    is_example = ~is_scored & F.col("failed").isNotNull()
+    examples = loads.where(is_example)
+    finished, failures = examples.agg(F.count("*"), F.count_if("failed")).first()
     overall_rate = (failures + 1) / (finished + 2)
     if failures in (0, finished):
-        probability = F.lit(overall_rate)
+        scored = loads.where(is_scored).withColumn("failure_probability", F.lit(overall_rate))
     else:
-        scored = _with_probability(scored, training, overall_rate)
-        probability = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_PLACES)
-    return scored.select("disposal_id", "failed", probability.alias("failure_probability"))
+        described = loads
+        left_out = F.when(is_scored, _FOLDS).otherwise(F.col("fold"))
+        for key in _PRIOR_LOADS:
+            records = _track_records(examples, key, overall_rate)
+            described = (
+                lookup(described, records, key, "left", like=loads)
+                .withColumn(f"{key}_record", or_zero(F.col("records")[left_out]))
+                .drop("records")
+            )
+        scored = _fit_and_score(snapshot(described), is_example, is_scored)
+    return scored.select("disposal_id", "failed", "failure_probability")
 
 
 def _loads(disposals: DataFrame, collections: DataFrame) -> DataFrame:
@@ -54,33 +63,26 @@ def _loads(disposals: DataFrame, collections: DataFrame) -> DataFrame:
         *_PRIOR_LOADS,
         F.expr("CASE status WHEN 'Failed' THEN true WHEN 'Completed' THEN false END AS failed"),
         F.pmod(F.xxhash64("disposal_id"), _FOLDS).cast("int").alias("fold"),
-        F.log1p(F.greatest("weight", F.lit(0))).alias("log_weight"),
-        F.sqrt(F.greatest("weight", F.lit(0))).alias("root_weight"),
-        F.log1p(F.greatest(waited, F.lit(0))).alias("log_wait"),
-        F.sqrt(F.greatest(waited, F.lit(0))).alias("root_wait"),
+        F.greatest("weight", F.lit(0)).cast("double").alias("weight"),
+        F.greatest(waited, F.lit(0)).alias("days_waited"),
     )
 
 
-def _with_probability(scored: DataFrame, training: DataFrame, overall_rate: float) -> DataFrame:
-    records = {key: _track_records(training, key, overall_rate) for key in _PRIOR_LOADS}
-    measures = ["log_weight", "root_weight", "log_wait", "root_wait"]
-    assembler = VectorAssembler(
-        inputCols=[*measures, *(f"{key}_record" for key in records)], outputCol="features"
+def _fit_and_score(loads: DataFrame, is_example: Column, is_scored: Column) -> DataFrame:
+    # Two curves of each measure let the model choose how quickly its effect levels off.
+    curves = {
+        f"{curve.__name__}_{measure}": curve(measure)
+        for measure in ("weight", "days_waited")
+        for curve in (F.log1p, F.sqrt)
+    }
+    features = [*curves, *(f"{key}_record" for key in _PRIOR_LOADS)]
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(
+        loads.withColumns({**curves, "label": F.col("failed").cast("double")})
     )
-
-    def with_features(loads: DataFrame, left_out: Column) -> DataFrame:
-        described = loads
-        for key, record in records.items():
-            described = (
-                lookup(described, record, key, "left", like=loads)
-                .withColumn(f"{key}_record", or_zero(F.col("records")[left_out]))
-                .drop("records")
-            )
-        return assembler.transform(described)
-
-    examples = with_features(training, F.col("fold")).withColumn("label", F.expr("double(failed)"))
-    model = LogisticRegression(regParam=_REGULARISATION, tol=1e-5).fit(examples)
-    return model.transform(with_features(scored, F.lit(_FOLDS)))
+    model = LogisticRegression(regParam=_REGULARISATION, tol=1e-5).fit(assembled.where(is_example))
+    probability = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_PLACES)
+    scored = model.transform(assembled.where(is_scored))
+    return scored.withColumn("failure_probability", probability)
 
 
 def _track_records(training: DataFrame, key: str, overall_rate: float) -> DataFrame:

@@ -26,7 +26,7 @@ def city_weight_forecast(
     Only earlier days are learnt from. Each forecast comes with the weight really collected.
     """
     collections, clients = read_tables(spark, data_dir, "waste_collection", "client")
-    pickups = collections.where("weight > 0").select("client_id", "date_collected", "weight")
+    pickups = collections.where("weight > 0").drop("collector_id", "type_id")
     daily = snapshot(
         lookup(pickups, clients.select("client_id", "city"), "client_id")
         .groupBy("city", F.col("date_collected").alias("day"))

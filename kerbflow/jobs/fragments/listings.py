@@ -69,9 +69,13 @@ def cross_fragment_pairs(
             f"weight_kg AS {name}_weight",
         )
 
+    # The weight test is part of the join key, so two light pickups never meet.
+    wanted = F.when(F.col("local_weight") > local_above, "any").otherwise("heavy")
+    offered = F.array(F.lit("any"), F.when(F.col("remote_weight") > remote_above, "heavy"))
+    local = side(LOCAL_NODE, "local").withColumn("partner", wanted)
+    remote = side(REMOTE_NODE, "remote").withColumn("partner", F.explode(offered))
     return (
-        pair_join(side(LOCAL_NODE, "local"), side(REMOTE_NODE, "remote"), "collector_id")
-        .where((F.col("local_weight") > local_above) | (F.col("remote_weight") > remote_above))
+        pair_join(local, remote, ["collector_id", "partner"])
         .orderBy("collector_id", F.asc_nulls_last("local_id"), "local_arrival")
         .select(
             "local_id",

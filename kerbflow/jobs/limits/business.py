@@ -9,7 +9,7 @@ from kerbflow.jobs.limits.rulebook import daily_limit
 from kerbflow.operators.gate import admit_in_order
 from kerbflow.operators.joins import lookup
 from kerbflow.sources.journal import Journal, not_yet_in
-from kerbflow.sources.tables import Folders, read_table
+from kerbflow.sources.tables import Folders, read_table, warehouse_apart
 from kerbflow.sources.warehouse import Warehouse
 
 COLLECTOR_DAY = ("collector_id", "collection_date")
@@ -23,19 +23,19 @@ def day_totals(pickups: DataFrame) -> DataFrame:
 
 
 def weigh_against_limit(
-    pickups: DataFrame, stored: DataFrame | None, limit: Column, weight: Column
+    pickups: DataFrame, stored: DataFrame | None, limit: Column, weight: Column, *, like: DataFrame
 ) -> DataFrame:
     """Add ``attempted_total``: ``weight`` plus all that was accepted earlier for the same day.
 
     ``stored`` holds the :func:`day_totals` accepted before these pickups. A pickup without a
-    collector or a date is weighed alone.
+    collector or a date is weighed alone. Hot days are looked for in the plain table ``like``.
     """
-    opening = pickups.withColumn("stored_total", F.lit(0))
+    loaded, opening = pickups, F.lit(0)
     if stored is not None:
-        opening = lookup(pickups, stored, COLLECTOR_DAY, "left").fillna({"stored_total": 0})
-    room = limit - F.col("stored_total")
-    attempted = F.col("stored_total") + F.col("accepted_before") + weight
-    return admit_in_order(opening, COLLECTOR_DAY, ["arrival_no"], weight, room).select(
+        loaded = lookup(pickups, stored, COLLECTOR_DAY, "left", like=like)
+        opening = or_zero("stored_total")
+    room, attempted = limit - opening, opening + F.col("accepted_before") + weight
+    return admit_in_order(loaded, COLLECTOR_DAY, ["arrival_no"], weight, room, like=like).select(
         *pickups.columns, attempted.cast(TOTAL).alias("attempted_total")
     )
 
@@ -51,7 +51,7 @@ def business_limit_load(
     all decisions so far.
     """
     pickups = read_table(spark, data_dir, "collection_fragment", verify=True)
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = warehouse_apart(spark, data_dir, output_dir)
     outputs = {
         "collection_fragment": lambda rows: outcomes.accepted(rows).select(pickups.columns),
         "refused_pickup": outcomes.rejected,
@@ -75,7 +75,7 @@ def _judge(pickups: DataFrame, earlier: DataFrame | None, limit: Column) -> Data
     )
     open_weight = F.when(F.col("outcome").isNull(), F.col("weight_kg"))
     verdict = F.when(F.col("attempted_total") > limit, "over_limit").otherwise(outcomes.ACCEPTED)
-    weighed = weigh_against_limit(screened, stored, limit, open_weight)
+    weighed = weigh_against_limit(screened, stored, limit, open_weight, like=pickups)
     return weighed.withColumn("outcome", F.coalesce("outcome", verdict))
 
 

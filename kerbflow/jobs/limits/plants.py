@@ -15,7 +15,7 @@ from kerbflow.operators.gate import admit_in_order
 from kerbflow.operators.joins import lookup
 from kerbflow.rules import DISPOSAL_STATUSES
 from kerbflow.sources.journal import Journal, not_yet_in
-from kerbflow.sources.tables import Folders, read_tables
+from kerbflow.sources.tables import Folders, read_tables, warehouse_apart
 from kerbflow.sources.warehouse import Warehouse
 
 # A plant must keep some capacity, and this is the least that can be stored.
@@ -89,7 +89,7 @@ def disposal_intake(
     plants, disposals, collections = read_tables(
         spark, data_dir, "processing_plant", "disposal", "waste_collection", verify=True
     )
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = warehouse_apart(spark, data_dir, output_dir)
     outputs = {
         "disposal": lambda rows: outcomes.accepted(rows).select(disposals.columns),
         "refused_disposal": outcomes.rejected,
@@ -124,6 +124,7 @@ def _judge(disposals: DataFrame, collections: DataFrame, plants: DataFrame) -> D
         ["date_processed", "disposal_id"],
         amount=F.when(refusal.isNull(), weight),
         room=capacity - _SMALLEST_CAPACITY,
+        like=disposals,
     )
     left = capacity - F.col("accepted_before")
     verdict = F.when(weight < left, outcomes.ACCEPTED).otherwise("plant_full")

@@ -15,8 +15,14 @@ from kerbflow.rules import WHOLE_COLLECTION
 from kerbflow.schemas import PARENTS, PRIMARY_KEYS, columns_of
 from kerbflow.sources.journal import Journal, not_yet_in
 from kerbflow.sources.scratch import snapshot
-from kerbflow.sources.tables import Folders, adopt_table, folder_list, read_table, read_tables
-from kerbflow.sources.warehouse import Warehouse
+from kerbflow.sources.tables import (
+    Folders,
+    adopt_table,
+    folder_list,
+    read_table,
+    read_tables,
+    warehouse_apart,
+)
 
 # A shift is one collector's work on one day.
 SHIFT = ("collector_id", "date_collected")
@@ -39,14 +45,14 @@ def with_load_and_capacity(
     return lookup(loaded, capacities, "collector_id", "left", like=like)
 
 
-def weigh_against_capacity(requests: DataFrame, weight: Column) -> DataFrame:
+def weigh_against_capacity(requests: DataFrame, weight: Column, *, like: DataFrame) -> DataFrame:
     """Add ``attempted_total``: ``weight`` plus the shift's stored and earlier accepted weight.
 
     The requests come from :func:`with_load_and_capacity`.
     """
     room = F.col("vehicle_capacity") - F.col("stored_total")
     attempted = F.col("stored_total") + F.col("accepted_before") + weight
-    return admit_in_order(requests, SHIFT, ["change_id"], weight, room).select(
+    return admit_in_order(requests, SHIFT, ["change_id"], weight, room, like=like).select(
         *requests.columns, attempted.cast(TOTAL).alias("attempted_total")
     )
 
@@ -62,7 +68,7 @@ def collection_intake(
     run and nothing is written. Returns all decisions so far.
     """
     changes = read_table(spark, data_dir, "collection_change", verify=True)
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = warehouse_apart(spark, data_dir, output_dir)
     columns = columns_of("waste_collection")
     outputs = {
         "waste_collection": lambda rows: outcomes.accepted(rows).select(columns),
@@ -93,6 +99,7 @@ def _judge_inserts(spark: SparkSession, tables: Folders, inserts: DataFrame) ->
     weighed = weigh_against_capacity(
         with_load_and_capacity(claimed, shift_loads(collections), collectors, like=screened),
         F.when(F.col("outcome").isNull(), F.col("weight")),
+        like=screened,
     )
     too_heavy = F.col("attempted_total") > F.col("vehicle_capacity")
     verdict = F.when(too_heavy, "over_capacity").otherwise(outcomes.ACCEPTED)

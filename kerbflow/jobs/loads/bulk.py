@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.errors import verify
 from kerbflow.functions.draws import uniform
-from kerbflow.functions.measures import AMOUNT, mean, or_zero, total
+from kerbflow.functions.measures import AMOUNT, from_hundredths, mean, or_zero, total
 from kerbflow.operators.frames import row_counts, tagged_union
 from kerbflow.rules import PERIOD_END
 from kerbflow.sources.tables import Folders, read_table
@@ -61,13 +61,19 @@ def bulk_transaction_load(
     """Fill a transactions table with random rows, store it, and summarise it by status.
 
     Unless told otherwise it gets as many rows as there are collections, and a million at least.
-    With ``as_of=None`` the dates end today.
     """
     if rows is None:
         rows = max(MINIMUM_TRANSACTIONS, read_table(spark, data_dir, "waste_collection").count())
-    table = Warehouse(spark, output_dir).table("transactions")
+    return load_transactions(Warehouse(spark, output_dir), rows, seed, as_of)
+
+
+def load_transactions(
+    warehouse: Warehouse, rows: int, seed: int, as_of: date | None = None
+) -> DataFrame:
+    """Store random transactions up to ``as_of``, or else today, and summarise the stored table."""
     return (
-        table.replace(generate_transactions(spark, rows, seed, as_of))
+        warehouse.table("transactions")
+        .replace(generate_transactions(warehouse.spark, rows, seed, as_of))
         .groupBy("status")
         .agg(
             F.count("*").alias("transaction_count"),
@@ -122,4 +128,4 @@ def _days_before(as_of: date | None, days: Column) -> Column:
 
 def _as_amount(value: Column) -> Column:
     """Go through whole hundredths, which avoids printing every double as a direct cast would."""
-    return (F.rint(value * 100).cast("int") * F.expr("0.01BD")).cast(AMOUNT)
+    return from_hundredths(F.rint(value * 100).cast("int")).cast(AMOUNT)

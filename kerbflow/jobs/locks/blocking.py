@@ -1,11 +1,11 @@
 """Who waits for whom. Lock modes are ignored, and nothing carries over between snapshots."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.jobs.locks.sessions import lock_entries
 from kerbflow.operators.graph import transitive_closure
-from kerbflow.operators.joins import expand, lookup, pair_join
+from kerbflow.operators.joins import expand, lookup, pair_join, with_match
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.tables import Folders, read_table
 
@@ -23,6 +23,8 @@ RESOURCE_FIELDS = (
     "objsubid",
 )
 
+_RESOURCE_KEY = ("snapshot_id", "resource")
+
 
 def blocking_pairs(
     spark: SparkSession, data_dir: Folders, *, granted_only: bool = False
@@ -47,7 +49,7 @@ def blocking_pairs(
     blocked = side(requests.where("NOT entry.is_granted"), "blocked")
     blocking = side(requests.where("entry.is_granted") if granted_only else requests, "blocking")
     return (
-        pair_join(blocking, blocked, ["snapshot_id", "resource"])
+        pair_join(blocking, blocked, _RESOURCE_KEY)
         .where("blocked_pid <> blocking_pid")
         .select(
             "snapshot_id",
@@ -67,99 +69,53 @@ def blocking_pairs(
 def blocking_chains(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Follow chains of waiting sessions to the session at their head, and detect deadlocks.
 
-    Sessions that wait for the same resources form a queue and reach the same sessions. The chains
-    are therefore followed from queue to queue, and a thousand waiters behind a thousand holders
-    cost a thousand links, not a million.
+    Sessions that hold and await the same contested resources are interchangeable, and are
+    followed as one party. A thousand waiters behind a thousand holders are then a single link.
     """
-    sessions = read_table(spark, data_dir, "session_snapshot")
-    waiters = snapshot(_waiters(sessions))
-    holders = snapshot(_holders(sessions, waiters))
-    members = _blocked_members(waiters, holders)
-
-    onward = holders.selectExpr("queue AS src", "holders_queue AS dst")
-    own = waiters.selectExpr("queue AS origin", "queue")
-    visited = transitive_closure(onward).selectExpr("src AS origin", "dst AS queue").union(own)
-    reached = snapshot(expand(visited.distinct(), holders, "queue"))
-
-    blocked = members.selectExpr("session AS holder", "true AS blocked")
-    per_queue = (
-        lookup(reached.select("origin", "holder").distinct(), blocked, "holder", "left")
-        .groupBy(F.col("origin").alias("queue"))
+    members = snapshot(_contested_locks(read_table(spark, data_dir, "session_snapshot")))
+    party = F.struct("snapshot_id", F.min("pid").alias("first_pid"), F.count("*").alias("size"))
+    parties = snapshot(members.groupBy("snapshot_id", "locks").agg(party.alias("party")))
+    reached = transitive_closure(_waits(parties))
+
+    waiting = reached.where("steps = 1").selectExpr("src AS dst").distinct()
+    deadlocked = F.bool_or(F.col("src") == F.col("dst"))
+    findings = (
+        with_match(reached, waiting, "dst", "also_waits")
+        .groupBy(F.col("src").alias("party"))
         .agg(
-            F.count("*").alias("sessions_reached"),
-            F.min(F.when(F.col("blocked").isNull(), F.col("holder.pid"))).alias("head_pid"),
+            (F.sum("dst.size") - deadlocked.cast("int")).alias("blocker_count"),
+            F.min(F.when(~F.col("also_waits"), F.col("dst.first_pid"))).alias("head_pid"),
+            deadlocked.alias("deadlocked"),
         )
     )
-    returning = _returning_members(reached)
-    return lookup(members.join(returning, "session", "left"), per_queue, "queue").select(
-        "session.*",
-        F.expr("sessions_reached - int(deadlocked IS NOT NULL)").alias("blocker_count"),
-        "head_pid",
-        F.expr("deadlocked IS TRUE").alias("deadlocked"),
-    )
-
-
-def _resource(entry: Column) -> Column:
-    return F.struct(*(entry[name].alias(name) for name in RESOURCE_FIELDS))
+    per_party = parties.join(findings, "party").drop("party")
+    return lookup(members, per_party, ["snapshot_id", "locks"]).drop("locks")
 
 
 def _requests(sessions: DataFrame) -> DataFrame:
+    resource = F.struct(*(F.col("entry")[name].alias(name) for name in RESOURCE_FIELDS))
     entries = lock_entries(sessions).where("entry.locktype IS NOT NULL")
-    return entries.withColumn("resource", _resource(F.col("entry")))
-
-
-def _waiters(sessions: DataFrame) -> DataFrame:
-    """Each ``session`` with its ``awaited`` resources, and its ``queue``'s first session."""
-    pending = F.filter("lock_list", lambda lock: ~lock["is_granted"] & lock["locktype"].isNotNull())
-    awaited = F.sort_array(F.array_distinct(F.transform(pending, _resource))).alias("awaited")
-    waiting = sessions.select("snapshot_id", "pid", awaited).where(F.size("awaited") > 0)
-    queues = waiting.groupBy("snapshot_id", "awaited").agg(F.min("pid").alias("first_pid"))
-    return lookup(waiting, queues, ["snapshot_id", "awaited"]).selectExpr(
-        "struct(snapshot_id, pid) AS session",
-        "struct(snapshot_id, first_pid AS pid) AS queue",
-        "awaited",
-    )
-
-
-def _holders(sessions: DataFrame, waiters: DataFrame) -> DataFrame:
-    """Each ``holder`` of something that a ``queue`` awaits, and the queue it stands in itself."""
-    awaited = waiters.where("session = queue").select(
-        "queue", "queue.snapshot_id", F.explode("awaited").alias("resource")
-    )
-    held = _requests(sessions).where("entry.is_granted")
-    held = held.selectExpr("snapshot_id", "resource", "struct(snapshot_id, pid) AS holder")
-    links = expand(held, awaited, ["snapshot_id", "resource"]).select("queue", "holder").distinct()
-    queued = waiters.selectExpr("session AS holder", "queue AS holders_queue")
-    return lookup(links, queued, "holder", "left")
-
-
-def _blocked_members(waiters: DataFrame, holders: DataFrame) -> DataFrame:
-    """The waiters whose resources are held by some session other than themselves."""
-    extremes = holders.groupBy("queue").agg(*_pid_range("holder"))
-    queued = lookup(waiters.select("session", "queue"), extremes, "queue")
-    return queued.where(_includes_other("session")).select("session", "queue")
-
+    return entries.withColumn("resource", resource)
 
-def _returning_members(reached: DataFrame) -> DataFrame:
-    """The sessions that their own queue reaches, and whether that makes them ``deadlocked``.
 
-    Holding what one awaits is no deadlock. Another session on the chain must be waiting for it.
-    """
-    entered_by = reached.groupBy("origin", F.col("holders_queue").alias("queue")).agg(
-        *_pid_range("holder")
+def _contested_locks(sessions: DataFrame) -> DataFrame:
+    """Each session's own ``locks``, narrowed to resources that are both held and awaited."""
+    requests = _requests(sessions).select(*_RESOURCE_KEY, "pid", "entry.is_granted").dropna()
+    contested = (
+        requests.groupBy(*_RESOURCE_KEY)
+        .agg((F.bool_or("is_granted") & ~F.bool_and("is_granted")).alias("contested"))
+        .where("contested")
     )
     return (
-        lookup(reached.where("holders_queue = origin"), entered_by, ["origin", "queue"], "left")
-        .groupBy(F.col("holder").alias("session"))
-        .agg(F.bool_or(_includes_other("holder")).alias("deadlocked"))
+        lookup(requests, contested, _RESOURCE_KEY, "left_semi")
+        .groupBy("snapshot_id", "pid")
+        .agg(F.sort_array(F.collect_set(F.struct("resource", "is_granted"))).alias("locks"))
     )
 
 
-def _pid_range(session: str) -> tuple[Column, Column]:
-    pid = F.col(f"{session}.pid")
-    return F.min(pid).alias("lowest_pid"), F.max(pid).alias("highest_pid")
-
-
-def _includes_other(session: str) -> Column:
-    """Whether the sessions summed up by :func:`_pid_range` include any but ``session``."""
-    return F.expr(f"(lowest_pid <> {session}.pid OR highest_pid <> {session}.pid) IS TRUE")
+def _waits(parties: DataFrame) -> DataFrame:
+    """Edges from each party to those it waits for. A lone session does not wait for itself."""
+    locks = parties.select("snapshot_id", "party", F.inline("locks"))
+    awaited = locks.where("NOT is_granted").selectExpr(*_RESOURCE_KEY, "party AS src")
+    held = locks.where("is_granted").selectExpr(*_RESOURCE_KEY, "party AS dst")
+    return expand(held, awaited, _RESOURCE_KEY).where("src <> dst OR src.size > 1")

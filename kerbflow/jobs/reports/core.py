@@ -45,7 +45,7 @@ def top_recycling_collectors(spark: SparkSession, data_dir: Folders) -> DataFram
         spark, data_dir, "collector", "waste_collection", "waste_type"
     )
     recyclable = lookup(
-        collections.select("collector_id", "type_id", "weight"),
+        collections.select("collection_id", "collector_id", "type_id", "weight"),
         types.where("recyclable").select("type_id"),
         "type_id",
         "left_semi",

@@ -18,7 +18,7 @@ def client_monthly_cost(spark: SparkSession, data_dir: Folders) -> DataFrame:
         spark, data_dir, "waste_collection", "client", "waste_type"
     )
     priced = with_client_and_type(
-        collections.where("weight > 0").select("client_id", "type_id", "date_collected", "weight"),
+        collections.where("weight > 0").drop("collector_id"),
         clients.select("client_id", "category"),
         types.select("type_id", "unit_cost"),
     )

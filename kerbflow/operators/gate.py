@@ -14,7 +14,7 @@ bounded by the bits of the limit, however many rows there are. Two or three are
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbflow.functions.measures import from_hundredths, or_zero, to_hundredths
@@ -25,6 +25,7 @@ from kerbflow.operators.skew import hot_key_rows, hot_keys, shuffle_partitions,
 from kerbflow.sources.scratch import snapshot
 
 _BLOCKS_AT_THRESHOLD = 4
+_BLOCKS_ASIDE = 2**30
 
 
 def admit_in_order(
@@ -33,54 +34,56 @@ def admit_in_order(
     order: Sequence[str],
     amount: Column,
     room: Column,
+    *,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``accepted_before``: the total amount of the group's earlier accepted requests.
 
     A request is accepted if ``accepted_before + amount <= room``. ``room`` is the same for a
-    whole group, and null for no limit. ``order`` must be unique within a group. Requests with a
-    null key or without a positive amount take no part, and get 0.
+    whole group, and null for no limit. ``order`` must be unique. Requests with a null key or
+    without a positive amount take no part, and get 0. Hot groups are looked for in ``like``, if
+    the requests are costly to compute from it.
     """
     keys, order = list(keys), list(order)
-    measured = snapshot(
-        requests.withColumns(
-            {
-                "_amount": or_zero(to_hundredths(amount)),
-                "_room": F.coalesce(to_hundredths(room), F.lit(folds.UNLIMITED)),
-            }
-        )
-    )
     takes_part = F.expr(" AND ".join(["_amount > 0", *(f"`{key}` IS NOT NULL" for key in keys)]))
-    decided = _decide(_in_blocks(measured.where(takes_part), keys, order), keys, order)
-    used = from_hundredths(or_zero("_used")).alias("accepted_before")
-    return decided.unionByName(measured.where(~takes_part), allowMissingColumns=True).select(
-        *requests.columns, used
+    # Requests that take no part weigh nothing and are scattered over blocks of their own.
+    aside = -1 - F.pmod(F.xxhash64(*order), _BLOCKS_ASIDE)
+    measured = requests.withColumn("_amount", or_zero(to_hundredths(amount))).withColumns(
+        {
+            "_amount": F.when(takes_part, F.col("_amount")).otherwise(0),
+            "_room": F.coalesce(to_hundredths(room), F.lit(folds.UNLIMITED)),
+            "_carried": F.lit(0).cast("bigint"),
+            BLOCK: F.when(takes_part, 0).otherwise(aside),
+        }
     )
+    if hot := hot_keys((requests if like is None else like).dropna(subset=keys), keys):
+        measured = _with_hot_groups_in_blocks(snapshot(measured), keys, order, hot)
+    accepted_before = from_hundredths(F.col("_used")).alias("accepted_before")
+    return _decide(measured, keys, order).select(*requests.columns, accepted_before)
 
 
 def _decide(blocks: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return folds.fold_groups(blocks, [*keys, BLOCK], order, folds.admit, "_used bigint")
 
 
-def _in_blocks(requests: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Give each request its block, and the amount ``_carried`` into it from earlier blocks."""
+def _with_hot_groups_in_blocks(
+    requests: DataFrame, keys: list[str], order: list[str], hot: dict[int, int]
+) -> DataFrame:
+    """Cut the hot groups into blocks, each with the amount ``_carried`` in from earlier ones."""
     spark = requests.sparkSession
-    whole = {BLOCK: F.lit(0), "_carried": F.lit(0).cast("bigint")}
-    hot = hot_keys(requests, keys)
-    if not hot:
-        return requests.withColumns(whole)
-    crowded, ordinary = split_hot(requests, keys, hot)
+    crowded, ordinary = split_hot(requests.where(F.col(BLOCK) == 0), keys, hot)
     tasks = min(sum(hot.values()) / hot_key_rows(spark), shuffle_partitions(spark))
-    blocks = ordered_blocks(crowded, keys + order, math.ceil(tasks * _BLOCKS_AT_THRESHOLD))
+    count = math.ceil(tasks * _BLOCKS_AT_THRESHOLD)
+    blocks = ordered_blocks(crowded.drop("_carried"), keys + order, count)
     # Hot groups and blocks are both bounded by the partition count, and so is every broadcast.
     carried = _accepted_per_block(blocks, keys, order).select(
         *keys, BLOCK, or_zero(F.sum("_taken").over(_earlier_blocks(keys))).alias("_carried")
     )
-    return blocks.join(F.broadcast(carried), [*keys, BLOCK]).unionByName(
-        ordinary.withColumns(whole)
-    )
+    opened = blocks.join(F.broadcast(carried), [*keys, BLOCK])
+    return union_all([ordinary, opened, requests.where(F.col(BLOCK) < 0)])
 
 
-def _earlier_blocks(keys: list[str]):
+def _earlier_blocks(keys: list[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
 

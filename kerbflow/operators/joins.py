@@ -34,7 +34,8 @@ def lookup(
     """Join ``rows`` to a ``table`` that has one row per key: inner, left, left_semi or left_anti.
 
     A table within the broadcast threshold is broadcast. Beyond it both sides are shuffled, with
-    each hot key's rows spread over several tasks and its one table row copied to them.
+    each hot key's rows spread over several tasks and its one table row copied to them. Rows
+    are spread by their content, so keep an id among their columns.
 
     Hot keys are looked for in ``like`` if given. Pass the plain table there when ``rows`` is
     costly to compute, and past rows when it is a stream.
@@ -84,9 +85,14 @@ def pair_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
 
 def expand(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner join to a ``table`` with any number of rows per key, broadcast if it is small."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), _key_list(on))
-    return pair_join(rows, table, on)
+    if not fits_broadcast(table):
+        return pair_join(rows, table, on)
+    if fits_broadcast(rows):
+        # A single task would read so few rows, and then make all of their matches.
+        spark = rows.sparkSession
+        tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        rows = rows.repartition(tasks, *rows.columns)
+    return rows.join(F.broadcast(table), _key_list(on))
 
 
 def _key_list(on: str | Sequence[str]) -> list[str]:

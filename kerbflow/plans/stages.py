@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.errors import ConfigurationError
 from kerbflow.operators.frames import row_counts
+from kerbflow.sources.scratch import temporary_snapshots
 from kerbflow.sources.tables import Folders, folder_list
 from kerbflow.sources.warehouse import Warehouse, side_by_side
 
@@ -86,6 +87,7 @@ def _run_stage(stage: Stage, inputs: list[str], warehouse: Warehouse) -> DataFra
     spark = warehouse.spark
     folders = [f"{warehouse.folder}/{name}" for name in reversed(stage.needs)] + inputs
     output = Warehouse(spark, f"{warehouse.folder}/{stage.name}")
-    side_by_side(spark, [partial(job, spark, folders, output.folder) for job in stage.jobs])
+    with temporary_snapshots(spark):
+        side_by_side(spark, [partial(job, spark, folders, output.folder) for job in stage.jobs])
     tables = {name: output.table(name).read() for name in output.table_names()}
     return row_counts(tables, "table_name")

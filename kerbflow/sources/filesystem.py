@@ -31,6 +31,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.delete(hadoop_path, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder its final name."""
     file_system, source_path = _resolve(spark, source)

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,12 @@ from kerbflow.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Dictionary encoding can shrink repetitive rows without limit. Snappy alone cannot, so the size of
+# a snapshot's files bounds the memory that its rows would take when broadcast.
+_SNAPSHOT_FORMAT = {"parquet.enable.dictionary": "false", "compression": "snappy"}
+
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_snapshots", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -33,9 +42,24 @@ def snapshot(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from the written copy.
 
     Like a reliable checkpoint this cuts the lineage. Being Parquet, the copy also gives later
-    steps its true size, column pruning and filter pushdown.
+    steps a measured size, column pruning and filter pushdown.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "snapshot")
-    rows.write.parquet(path)
+    rows.write.options(**_SNAPSHOT_FORMAT).parquet(path)
+    if (taken := _temporary.get()) is not None:
+        taken.append(path)
     return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
+
+
+@contextmanager
+def temporary_snapshots(spark: SparkSession) -> Iterator[None]:
+    """Remove the snapshots that a block has taken when it ends, and nothing else."""
+    taken: list[str] = []
+    token = _temporary.set(taken)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for own_folder in taken:
+            filesystem.remove(spark, own_folder)

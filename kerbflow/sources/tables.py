@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.errors import MissingTableError, SchemaMismatchError
+from kerbflow.errors import ConfigurationError, MissingTableError, SchemaMismatchError
 from kerbflow.schemas import columns_of, schema_of
 from kerbflow.sources import filesystem
 from kerbflow.sources.warehouse import Table, Warehouse
@@ -48,6 +48,14 @@ def read_tables(
     return [read_table(spark, data_dir, name, verify=verify) for name in names]
 
 
+def warehouse_apart(spark: SparkSession, data_dir: Folders, output_dir: str | None) -> Warehouse:
+    """The warehouse of a job that would count rows twice if it read its output as input."""
+    warehouse = Warehouse(spark, output_dir)
+    if warehouse.folder in folder_list(data_dir):
+        raise ConfigurationError(f"{warehouse.folder} cannot be both input and output of this job")
+    return warehouse
+
+
 def adopt_table(warehouse: Warehouse, data_dir: Folders, name: str) -> Table:
     """The warehouse's table to append to, which starts as a copy of the input the first time."""
     table = warehouse.table(name)

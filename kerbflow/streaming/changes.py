@@ -11,7 +11,7 @@ from kerbflow.sources.journal import not_yet_in
 from kerbflow.sources.tables import Folders, read_table, read_tables
 from kerbflow.sources.warehouse import Warehouse, side_by_side
 from kerbflow.streaming.feeds import DEFAULT_BATCHES, Inbox, in_any_order, in_order, replay
-from kerbflow.streaming.sinks import IncrementalTable, batch_label, checkpointed
+from kerbflow.streaming.sinks import IncrementalTable, batch_label, for_each_batch
 
 _AUDIT_JOB = "audit"
 _MERGE_JOB = "collection_merge"
@@ -19,8 +19,11 @@ _MERGE_JOB = "collection_merge"
 
 def audit_writer(log: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Extend the audit trail by each batch. Statements must arrive whole and in their order."""
-    writer = checkpointed(log, warehouse, _AUDIT_JOB)
-    return writer.foreachBatch(lambda batch, _: AuditTrail(warehouse).extend(batch))
+
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        AuditTrail(warehouse).extend(batch)
+
+    return for_each_batch(log, warehouse, _AUDIT_JOB, process)
 
 
 def stream_audit(
@@ -73,7 +76,7 @@ def collection_merge_writer(
         )
         side_by_side(warehouse.spark, steps)
 
-    return checkpointed(changes, warehouse, _MERGE_JOB).foreachBatch(process)
+    return for_each_batch(changes, warehouse, _MERGE_JOB, process)
 
 
 def stream_collection_merge(

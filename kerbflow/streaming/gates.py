@@ -25,7 +25,7 @@ from kerbflow.sources.journal import not_yet_in
 from kerbflow.sources.tables import Folders, read_table, read_tables
 from kerbflow.sources.warehouse import Table, Warehouse, side_by_side
 from kerbflow.streaming.feeds import DEFAULT_BATCHES, Inbox, in_order, replay
-from kerbflow.streaming.sinks import IncrementalTable, batch_label, checkpointed
+from kerbflow.streaming.sinks import IncrementalTable, batch_label, for_each_batch
 
 _VEHICLE_JOB = "vehicle_gate"
 _BUSINESS_JOB = "business_gate"
@@ -44,13 +44,14 @@ class _DayLoads(IncrementalTable):
     def __init__(self, table: Table, keys: Sequence[str]):
         summed = total("stored_total").alias("stored_total")
         super().__init__(table, lambda rows: rows.groupBy(*keys).agg(summed))
-        self._day = keys[-1]
+        self._keys = list(keys)
 
     def needed_for(self, batch: DataFrame) -> DataFrame | None:
-        """The loads from the batch's earliest day on, or None before any is stored."""
+        """The loads of the collectors and days in a batch, or None before any is stored."""
         if not self.table.exists():
             return None
-        return self.read().where(F.col(self._day) >= batch.agg(F.min(self._day)).first()[0])
+        wanted = batch.select(self._keys).distinct()
+        return self._combine(self.table.read().join(wanted, self._keys, "left_semi"))
 
 
 def vehicle_gate_writer(
@@ -69,7 +70,7 @@ def vehicle_gate_writer(
     def judge(batch: DataFrame, requests: DataFrame, batch_id: int) -> None:
         requests = not_yet_in(decisions, requests, "change_id")
         loaded = with_load_and_capacity(requests, loads.needed_for(batch), collectors, like=batch)
-        judged = weigh_against_capacity(loaded, F.col("weight")).withColumn(
+        judged = weigh_against_capacity(loaded, F.col("weight"), like=batch).withColumn(
             "accepted", within(F.col("attempted_total"), F.col("vehicle_capacity"))
         )
         stored = decisions.append(judged.drop("stored_total"), batch_label(batch_id))
@@ -84,7 +85,7 @@ def vehicle_gate_writer(
         )
         side_by_side(warehouse.spark, steps)
 
-    return checkpointed(changes, warehouse, _VEHICLE_JOB).foreachBatch(process)
+    return for_each_batch(changes, warehouse, _VEHICLE_JOB, process)
 
 
 def stream_vehicle_capacity_gate(
@@ -117,8 +118,8 @@ def business_gate_writer(pickups: DataFrame, warehouse: Warehouse) -> DataStream
     loads = _DayLoads(warehouse.table("business_gate_loads"), COLLECTOR_DAY)
 
     def judge(arrivals: DataFrame, batch_id: int) -> None:
-        limit, weight = daily_limit(warehouse), F.col("weight_kg")
-        weighed = weigh_against_limit(arrivals, loads.needed_for(arrivals), limit, weight)
+        limit, opening = daily_limit(warehouse), loads.needed_for(arrivals)
+        weighed = weigh_against_limit(arrivals, opening, limit, F.col("weight_kg"), like=arrivals)
         judged = weighed.withColumn("accepted", within(F.col("attempted_total"), limit))
         stored = decisions.append(judged, batch_label(batch_id))
         loads.add(day_totals(stored.where("accepted")), batch_id)
@@ -131,7 +132,7 @@ def business_gate_writer(pickups: DataFrame, warehouse: Warehouse) -> DataStream
         )
         side_by_side(warehouse.spark, steps)
 
-    return checkpointed(pickups, warehouse, _BUSINESS_JOB).foreachBatch(process)
+    return for_each_batch(pickups, warehouse, _BUSINESS_JOB, process)
 
 
 def stream_business_limit_gate(

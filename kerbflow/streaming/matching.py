@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kerbflow.operators.joins import pair_join
+from kerbflow.operators.joins import lookup, pair_join
 from kerbflow.sources.journal import not_yet_in
+from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.tables import Folders, read_tables
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.streaming.feeds import DEFAULT_BATCHES, Inbox, in_any_order, replay
-from kerbflow.streaming.sinks import batch_label, checkpointed
+from kerbflow.streaming.sinks import batch_label, for_each_batch
 
 PAIRS = "matched_pair"
 
@@ -34,12 +35,13 @@ def pair_matching_writer(
         fresh = _pickups(batch).unionByName(disposals, allowMissingColumns=True)
         stamped = fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         new = seen.append(stamped, batch_label(batch_id))
-        known = seen.read()
+        arriving_ids = new.select("collection_id").distinct()
+        known = snapshot(lookup(seen.read(), arriving_ids, "collection_id", "left_semi"))
         earlier = known.where(F.col("batch_id") < batch_id)
         pairs.append(_pairs(new, known).union(_pairs(earlier, new)), batch_label(batch_id))
 
     keyed = arrivals.where("collection_id IS NOT NULL")
-    return checkpointed(keyed, warehouse, _JOB).foreachBatch(process)
+    return for_each_batch(keyed, warehouse, _JOB, process)
 
 
 def stream_pair_matching(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbflow.operators.changes import last_per_key
+from kerbflow.sources.scratch import temporary_snapshots
 from kerbflow.sources.warehouse import Table, Warehouse
 from kerbflow.streaming.feeds import job_folder
 
@@ -19,6 +20,18 @@ def checkpointed(stream: DataFrame, warehouse: Warehouse, job: str) -> DataStrea
     return stream.writeStream.option("checkpointLocation", checkpoint)
 
 
+def for_each_batch(
+    stream: DataFrame, warehouse: Warehouse, job: str, process: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A checkpointed writer that calls ``process``, and frees its scratch space after each batch."""
+
+    def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_snapshots(warehouse.spark):
+            process(batch, batch_id)
+
+    return checkpointed(stream, warehouse, job).foreachBatch(process_and_tidy)
+
+
 def batch_label(batch_id: int) -> str:
     """The label under which a table takes a batch once."""
     return f"batch{batch_id}"

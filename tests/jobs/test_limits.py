@@ -2,7 +2,7 @@ from decimal import Decimal
 
 import pytest
 
-from kerbflow.errors import ConstraintViolationError
+from kerbflow.errors import ConfigurationError, ConstraintViolationError
 from kerbflow.jobs.limits.business import business_limit_load, should_alert
 from kerbflow.jobs.limits.plants import disposal_intake
 from kerbflow.jobs.limits.rulebook import DAILY_WEIGHT_RULE, RULE_TABLE, set_rule
@@ -117,3 +117,8 @@ def test_no_disposal_is_charged_twice_and_a_plant_keeps_some_capacity(
     assert rows_of(warehouse.table("processing_plant").read(), "capacity") == [(Decimal("0.01"),)]
     assert column(warehouse.table("disposal").read(), "disposal_id") == [1, 3]
     assert column(warehouse.table("refused_disposal").read(), "disposal_id") == [0, 2]
+
+
+def test_closing_capacities_are_not_taken_for_opening_ones(spark, inputs, warehouse):
+    with pytest.raises(ConfigurationError, match="both input and output"):
+        disposal_intake(spark, [warehouse.folder, inputs(**plant_tables(1))], warehouse.folder)

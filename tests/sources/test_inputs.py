@@ -3,8 +3,10 @@ from types import SimpleNamespace
 import pytest
 
 from kerbflow.errors import ConfigurationError, MissingTableError, SchemaMismatchError
-from kerbflow.sources.scratch import scratch_folder, snapshot
+from kerbflow.sources import filesystem
+from kerbflow.sources.scratch import scratch_folder, snapshot, temporary_snapshots
 from kerbflow.sources.tables import read_table
+from kerbflow.sources.warehouse import side_by_side
 from tests.support import plan_of, rows_of
 
 
@@ -40,6 +42,14 @@ def test_snapshot_cuts_the_lineage(spark):
     assert "Aggregate" not in plan_of(copy)
 
 
+def test_only_the_snapshots_taken_inside_a_block_are_removed(spark):
+    kept = snapshot(spark.range(1))
+    with temporary_snapshots(spark):
+        taken = [snapshot(kept), *side_by_side(spark, [lambda: snapshot(kept)])]
+    present = [filesystem.exists(spark, rows.inputFiles()[0]) for rows in (kept, *taken)]
+    assert present == [True, False, False]
+
+
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     shared = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
     assert scratch_folder(shared, "x").startswith("hdfs:///shared/kerbflow-app1/x-")

@@ -1,41 +1,52 @@
-"""Every job that has equivalent SQL gives the same rows as DuckDB does with it."""
+"""Every job that has equivalent SQL gives the same rows as DuckDB does with it.
+
+The jobs run on the sample tables, on empty ones, and on awkward ones that are planned as if they
+were large, in a time zone whose clocks change.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from kerbflow.catalog import all_jobs, equivalent_sql
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, configured, plan_of, sample_folder, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    configured,
+    plan_of,
+    sample_folder,
+    write_tables,
+)
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
-
-each_job = pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
-
-
-@pytest.fixture(scope="module")
-def awkward_folder(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward") / "tables", **awkward_tables(seed=1))
+SETTINGS = {
+    "sample": {},
+    "empty": {},
+    "awkward": {**AS_IF_LARGE, "spark.sql.session.timeZone": "Europe/Berlin"},
+}
 
 
-@pytest.fixture(scope="module")
-def empty_folder(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty") / "tables")
+def compare(spark, job, folder):
+    result = job(spark, folder)
+    plan = plan_of(result)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert_matches_sql(result, equivalent_sql(job), folder)
 
 
-@each_job
-def test_sample_tables(spark, job):
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark, tmp_path_factory):
+    """The outcome for each selected job. Such small jobs mostly wait, so several run at once."""
     folder = sample_folder("sf0.001")
-    assert_matches_sql(job(spark, folder), equivalent_sql(job), folder)
-
-
-@each_job
-def test_awkward_tables_planned_as_if_large(spark, as_if_large, awkward_folder, job):
-    with configured(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
-        result = job(spark, awkward_folder)
-        plan = plan_of(result)
-        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-        assert_matches_sql(result, equivalent_sql(job), awkward_folder)
-
-
-@each_job
-def test_empty_tables(spark, empty_folder, job):
-    assert_matches_sql(job(spark, empty_folder), equivalent_sql(job), empty_folder)
+    if request.param != "sample":
+        tables = awkward_tables(seed=1) if request.param == "awkward" else {}
+        folder = write_tables(tmp_path_factory.mktemp(request.param) / "tables", **tables)
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = [case["job"] for case in cases if case["comparisons"] == request.param]
+    with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, spark, job, folder) for job in selected}
+
+
+@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
