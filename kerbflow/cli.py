@@ -8,13 +8,16 @@ import sys
 import typing
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow.adhoc import register_views
 from kerbflow.catalog import Job, all_jobs
 from kerbflow.errors import KerbflowError
 from kerbflow.session import build_session
 from kerbflow.sources.remote import Connection
+from kerbflow.sources.scratch import temporary_snapshots
 from kerbflow.sources.warehouse import Warehouse
 
 PASSWORD_VARIABLE = "KERBFLOW_JDBC_PASSWORD"
@@ -25,8 +28,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("kerbflow").setLevel(logging.INFO)
+    spark = build_session(arguments.master)
     try:
-        _run(build_session(arguments.master), arguments)
+        with temporary_snapshots(spark):
+            arguments.run(spark, arguments).show(arguments.show, truncate=60)
     except KerbflowError as error:
         print(f"kerbflow: {error}", file=sys.stderr)
         return 1
@@ -37,29 +42,36 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, whose options are the job's keyword arguments."""
     parser = argparse.ArgumentParser(prog="kerbflow", description="Run a job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
+    sql = _add_command(commands, "sql", "Run one Spark SQL query over the tables.")
+    sql.add_argument("query")
+    sql.set_defaults(run=_run_sql)
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(
-            name,
-            help=description.splitlines()[0],
-            description=description,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        command.set_defaults(job=job)
-        command.add_argument(
-            "--input",
-            action="append",
-            required=True,
-            help="folder of input tables; if repeated, the first that holds a table supplies it",
-        )
-        command.add_argument("--output", help="folder for the tables that the job stores")
-        command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+        command = _add_command(commands, name, inspect.getdoc(job))
+        command.set_defaults(run=partial(_run_job, job))
         for parameter in _options_of(job):
             _add_option(command, parameter)
     return parser
 
 
+def _add_command(commands, name: str, description: str) -> argparse.ArgumentParser:
+    command = commands.add_parser(
+        name,
+        help=description.splitlines()[0],
+        description=description,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    command.add_argument(
+        "--input",
+        action="append",
+        required=True,
+        help="folder of input tables; if repeated, the first that holds a table supplies it",
+    )
+    command.add_argument("--output", help="folder for the tables that the job stores")
+    command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+    return command
+
+
 def _options_of(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
@@ -79,16 +91,22 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = arguments.job
+def _run_job(job: Job, spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     options = {option.name: getattr(arguments, option.name, None) for option in _options_of(job)}
     if getattr(arguments, "jdbc_url", None):
         password = os.environ.get(PASSWORD_VARIABLE)
         options["connection"] = Connection(arguments.jdbc_url, arguments.jdbc_user, password)
     if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, arguments.input, arguments.output, **options)
-    else:
-        result = job(spark, arguments.input, **options)
-        if arguments.output:
-            result = Warehouse(spark, arguments.output).table(job.__name__).replace(result)
-    result.show(arguments.show, truncate=60)
+        return job(spark, arguments.input, arguments.output, **options)
+    return _stored(job(spark, arguments.input, **options), job.__name__, arguments.output)
+
+
+def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    register_views(spark, arguments.input)
+    return _stored(spark.sql(arguments.query), "query_result", arguments.output)
+
+
+def _stored(result: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    if not output_dir:
+        return result
+    return Warehouse(result.sparkSession, output_dir).table(name).replace(result)

@@ -96,6 +96,21 @@ def hierarchy_unreachable_nodes(spark: SparkSession, data_dir: Folders) -> DataF
     )
 
 
+def hierarchy_cycles(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """List the catalogue nodes that are their own ancestor, so that the edges can be mended.
+
+    Nodes that reach one another share a ``cycle_group``, the lowest of their names.
+    ``shortest_cycle`` is the fewest edges that lead from the node back to itself.
+    """
+    pairs = transitive_closure(_edges(spark, data_dir))
+    mutual = pairs.join(pairs.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
+    return mutual.groupBy(F.col("src").alias("node_id")).agg(
+        F.min("dst").alias("cycle_group"),
+        F.count("*").alias("group_size"),
+        F.min(F.when(F.col("src") == F.col("dst"), F.col("steps"))).alias("shortest_cycle"),
+    )
+
+
 def _edges(spark: SparkSession, data_dir: Folders) -> DataFrame:
     links = read_table(spark, data_dir, "category_hier").where("child_id IS NOT NULL")
     return links.selectExpr("parent_id AS src", "child_id AS dst")

@@ -14,26 +14,31 @@ CHAIN_SEPARATOR = " → "
 DEFAULT_MAX_STEPS = 5
 
 
-def knowledge_base_inference(
+def inference_chains(
     spark: SparkSession, data_dir: Folders, *, max_steps: int = DEFAULT_MAX_STEPS
 ) -> DataFrame:
-    """List every is-a chain of up to five facts, with how often its material is collected.
+    """List every is-a chain of up to five facts.
 
     Each route is a row of its own, and cycles are followed up to that length.
     """
-    usage = (
-        read_table(spark, data_dir, "collection_fragment")
-        .groupBy(F.col("waste_type").alias("src"))
-        .count()
-    )
-    chains = walks_within(_facts(spark, data_dir), max_steps)
-    return lookup(chains, usage, "src", "left").select(
+    return walks_within(_facts(spark, data_dir), max_steps).select(
         F.col("src").alias("material"),
         F.col("path")[1].alias("direct_category"),
         F.col("dst").alias("inferred_category"),
         F.col("steps").alias("inference_steps"),
         F.array_join("path", CHAIN_SEPARATOR).alias("inference_chain"),
-        or_zero("count").alias("usage_count"),
+    )
+
+
+def knowledge_base_inference(
+    spark: SparkSession, data_dir: Folders, *, max_steps: int = DEFAULT_MAX_STEPS
+) -> DataFrame:
+    """List every is-a chain of up to five facts, with how often its material is collected."""
+    pickups = read_table(spark, data_dir, "collection_fragment")
+    usage = pickups.groupBy(F.col("waste_type").alias("material")).count()
+    chains = inference_chains(spark, data_dir, max_steps=max_steps)
+    return lookup(chains, usage, "material", "left").select(
+        *chains.columns, or_zero("count").alias("usage_count")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.measures import or_zero, total
 from kerbflow.jobs.graphs.catalogue import PATH_SEPARATOR
-from kerbflow.operators.graph import rooted_paths
+from kerbflow.operators.graph import reachable_nodes, rooted_paths
 from kerbflow.sources.tables import Folders, read_tables
 
 
@@ -36,12 +36,9 @@ def team_rollup(spark: SparkSession, data_dir: Folders) -> DataFrame:
 def team_subtree_rollup(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Total each leader's collections together with those of everyone below them."""
     collectors, collections = read_tables(spark, data_dir, "collector", "waste_collection")
-    own = collections.groupBy("collector_id").agg(
-        F.count("*").alias("collections"), total("weight").alias("weight")
-    )
     return (
         _chains(collectors)
-        .join(own, "collector_id", "left")
+        .join(_own_collections(collections), "collector_id", "left")
         .select(F.explode("path").alias("collector_id"), "collections", "weight")
         .groupBy("collector_id")
         .agg(
@@ -52,6 +49,31 @@ def team_subtree_rollup(spark: SparkSession, data_dir: Folders) -> DataFrame:
     )
 
 
+def team_unreachable_collectors(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Find the collectors who belong to no team, and the collections that team totals miss."""
+    collectors, collections = read_tables(spark, data_dir, "collector", "waste_collection")
+    placed = reachable_nodes(_reporting_lines(collectors)).toDF("collector_id")
+    return (
+        collectors.join(placed, "collector_id", "left_anti")
+        .join(_own_collections(collections), "collector_id", "left")
+        .select(
+            "collector_id",
+            "parent_id",
+            or_zero("collections").alias("collection_count"),
+            or_zero("weight").alias("total_weight"),
+        )
+    )
+
+
+def _reporting_lines(collectors: DataFrame) -> DataFrame:
+    return collectors.selectExpr("parent_id AS src", "collector_id AS dst")
+
+
 def _chains(collectors: DataFrame) -> DataFrame:
-    reporting_lines = collectors.selectExpr("parent_id AS src", "collector_id AS dst")
-    return rooted_paths(reporting_lines).withColumnRenamed("node", "collector_id")
+    return rooted_paths(_reporting_lines(collectors)).withColumnRenamed("node", "collector_id")
+
+
+def _own_collections(collections: DataFrame) -> DataFrame:
+    return collections.groupBy("collector_id").agg(
+        F.count("*").alias("collections"), total("weight").alias("weight")
+    )

@@ -47,6 +47,27 @@ def disposal_matching(spark: SparkSession, data_dir: Folders) -> DataFrame:
     )
 
 
+def orphan_counts(
+    spark: SparkSession, data_dir: Folders, *, above_id: int | None = None
+) -> DataFrame:
+    """Check the nodes' paired writes without changing anything: matched pairs, and orphans.
+
+    A pickup with two disposals makes two pairs. ``above_id`` confines the check to the
+    collections written since a known good id.
+    """
+    pickups, log = read_tables(spark, data_dir, "collection_fragment", "disposal_log")
+    key, sent, disposed = F.col("collection_id"), F.col("sent"), F.col("disposed")
+    return (
+        rows_per_key({"sent": pickups, "disposed": current_disposals(log)}, "collection_id")
+        .where(key.isNotNull() if above_id is None else key > above_id)
+        .agg(
+            or_zero(F.sum(sent * disposed)).alias("matched_pairs"),
+            or_zero(F.sum(F.when(disposed == 0, sent))).alias("orphaned_collections"),
+            or_zero(F.sum(F.when(sent == 0, disposed))).alias("orphaned_disposals"),
+        )
+    )
+
+
 def orphan_recovery(
     spark: SparkSession, data_dir: Folders, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,9 @@
 import pytest
 
 from kerbflow import cli
+from kerbflow.adhoc import register_views
 from kerbflow.errors import ConfigurationError
+from kerbflow.jobs.changes.deletes import triple_prune
 from kerbflow.jobs.quality.checks import check_foreign_key, check_range
 from kerbflow.plans import central, nodes
 from kerbflow.sources.warehouse import Warehouse
@@ -59,3 +61,19 @@ def test_command_passes_options_and_stores_a_report(spark, warehouse, capsys):
 def test_command_reports_a_missing_table_without_a_traceback(spark, tmp_path, capsys):
     assert cli.main(["triple_prune", "--input", str(tmp_path)]) == 1
     assert "material_triple is not in" in capsys.readouterr().err
+
+
+def test_sql_command_sees_the_tables_and_the_fragments(spark, warehouse):
+    query = """
+        SELECT (SELECT count(*) FROM collection_a) + (SELECT count(*) FROM collection_b) AS parts,
+               (SELECT count(*) FROM collection_all) AS whole,
+               (SELECT count(*) FROM collection_fragment) AS sent"""
+    folders = ["--input", sample_folder("sf0.001"), "--output", warehouse.folder]
+    assert cli.main(["sql", query, *folders]) == 0
+    parts, whole, sent = warehouse.table("query_result").read().first()
+    assert parts == whole == sent > 0
+
+
+def test_views_are_made_of_the_tables_that_are_there(spark, warehouse):
+    triple_prune(spark, sample_folder("sf0.001"), warehouse.folder)
+    assert register_views(spark, warehouse.folder) == ["material_triple"]
