@@ -9,7 +9,6 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from kerbflow.sources.tables import Folders, read_tables
 _PRIOR_LOADS = {"type_id": 20, "plant_id": 100}
 _FOLDS = 5
 _REGULARISATION = 1e-4
+_TOLERANCE = 1e-5
 _PROBABILITY_PLACES = 6
 
 
@@ -76,13 +76,14 @@ def _fit_and_score(loads: DataFrame, is_example: Column, is_scored: Column) -> D
         for curve in (F.log1p, F.sqrt)
     }
     features = [*curves, *(f"{key}_record" for key in _PRIOR_LOADS)]
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(
-        loads.withColumns({**curves, "label": F.col("failed").cast("double")})
-    )
-    model = LogisticRegression(regParam=_REGULARISATION, tol=1e-5).fit(assembled.where(is_example))
-    probability = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_PLACES)
-    scored = model.transform(assembled.where(is_scored))
-    return scored.withColumn("failure_probability", probability)
+    loads = loads.withColumns({**curves, "label": F.col("failed").cast("double")})
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    learner = LogisticRegression(regParam=_REGULARISATION, tol=_TOLERANCE)
+    model = learner.fit(assembler.transform(loads.where(is_example)))
+    # Scoring with a plain expression keeps the model, and the session it holds, out of the tasks.
+    terms = (F.col(name) * float(factor) for name, factor in zip(features, model.coefficients))
+    probability = F.round(1 / (1 + F.exp(-sum(terms, model.intercept))), _PROBABILITY_PLACES)
+    return loads.where(is_scored).withColumn("failure_probability", probability)
 
 
 def _track_records(training: DataFrame, key: str, overall_rate: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.measures import or_zero, total
 from kerbflow.jobs.graphs.catalogue import PATH_SEPARATOR
-from kerbflow.operators.graph import reachable_nodes, rooted_paths
+from kerbflow.operators.graph import reachable_nodes, tree_paths
 from kerbflow.sources.tables import Folders, read_tables
 
 
@@ -24,8 +24,8 @@ def team_rollup(spark: SparkSession, data_dir: Folders) -> DataFrame:
         .join(own, "collector_id", "left")
         .select(
             "collector_id",
-            F.col("root").alias("root_leader"),
-            "depth",
+            F.col("path")[0].alias("root_leader"),
+            (F.size("path") - 1).alias("depth"),
             chain.alias("team_hierarchy"),
             or_zero("collections").alias("managed_collections"),
             or_zero("weight").alias("total_managed_weight"),
@@ -70,7 +70,7 @@ def _reporting_lines(collectors: DataFrame) -> DataFrame:
 
 
 def _chains(collectors: DataFrame) -> DataFrame:
-    return rooted_paths(_reporting_lines(collectors)).withColumnRenamed("node", "collector_id")
+    return tree_paths(_reporting_lines(collectors)).withColumnRenamed("node", "collector_id")
 
 
 def _own_collections(collections: DataFrame) -> DataFrame:

@@ -6,13 +6,12 @@ survive the loss of executors. Where roots matter, an edge with a null ``src`` m
 """
 
 from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.measures import or_zero
-from kerbflow.operators.frames import union_all
+from kerbflow.operators.frames import rows_per_key, union_all
 from kerbflow.operators.joins import expand, fits_broadcast, lookup, with_match
 from kerbflow.sources.scratch import snapshot
 
@@ -22,6 +21,23 @@ Step = Callable[[DataFrame], DataFrame]
 _STRIDE_GROWTH = 8
 
 
+def tree_paths(edges: DataFrame) -> DataFrame:
+    """The path from a root to each node, where no node has two parents: ``(node, path)``.
+
+    Every node keeps the highest ancestor it knows as its ``src``, and with each pass takes over
+    what that ancestor knows. Nodes that no root reaches are left out.
+    """
+    walks, reach = edges.selectExpr("src", "dst", "array(dst) AS path"), 1
+    while not walks.where(f"src IS NULL AND size(path) = {reach}").isEmpty():
+        above = walks.selectExpr("dst AS src", "src AS top", "path AS upper_path")
+        climbed = lookup(walks.where("src IS NOT NULL"), above, "src").selectExpr(
+            "top AS src", "dst", "concat(upper_path, path) AS path"
+        )
+        walks = snapshot(climbed.unionByName(walks.where("src IS NULL")))
+        reach *= 2
+    return walks.where("src IS NULL").selectExpr("dst AS node", "path")
+
+
 def rooted_paths(edges: DataFrame) -> DataFrame:
     """Every path from a root that visits no node twice: ``(node, root, depth, path, copies)``.
 
@@ -65,8 +81,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 
     A node is paired with itself only if it lies on a cycle.
     """
-    pairs = snapshot(edges.select("src", "dst").dropna().distinct().withColumn("steps", F.lit(1)))
-    stride = 1
+    pairs, stride = snapshot(_distinct_links(edges)), 1
     # Any longer shortest path begins with a shortest path of exactly `stride` steps.
     while not (farthest := pairs.where(F.col("steps") == stride)).isEmpty():
         pairs = snapshot(_shortest(pairs.unionByName(_join_ends(_meet(farthest, pairs)))))
@@ -79,7 +94,7 @@ def nodes_within(edges: DataFrame, starts: DataFrame, max_steps: int) -> DataFra
 
     Only the nodes in the column ``src`` of ``starts`` are walked from.
     """
-    links = snapshot(edges.select("src", "dst").dropna().distinct().withColumn("steps", F.lit(1)))
+    links = snapshot(_distinct_links(edges))
     first = lookup(links, starts.select("src").distinct(), "src", "left_semi")
     reached = _walk_levels(first, links, lambda met: _join_ends(met).distinct(), max_steps)
     return reached.select("src", "dst").distinct()
@@ -98,6 +113,10 @@ def walks_within(edges: DataFrame, max_steps: int) -> DataFrame:
     return _walk_levels(links.withColumn("path", F.array("src", "dst")), links, longer, max_steps)
 
 
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    return edges.select("src", "dst").dropna().distinct().withColumn("steps", F.lit(1))
+
+
 def _counted_links(edges: DataFrame) -> DataFrame:
     """The distinct edges other than self-loops, with their ``copies``; a root takes 0 steps."""
     return (
@@ -144,44 +163,38 @@ def _walk_levels(first: DataFrame, links: DataFrame, join: Step, max_steps: int)
     return union_all(levels)
 
 
-class _Sizes(NamedTuple):
-    rooted: int
-    strides: int
-    doubled_strides: float
-    extendable: int
-
-
-def _sizes(walks: DataFrame) -> _Sizes:
-    """How many walks and strides there are, and what the next pass would make of them."""
-    ends = walks.selectExpr(
-        "stack(2, dst, if(src IS NULL, 'rooted', 'in'), src, 'out') AS (node, kind)"
-    )
-    counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in ("rooted", "in", "out"))
-    nodes = ends.where("node IS NOT NULL").groupBy("node").agg(*counts)
-    totals = ("rooted", "out", "double(`in`) * out", "least(rooted, out)")
-    return _Sizes(*nodes.agg(*(or_zero(F.sum(F.expr(total))) for total in totals)).first())
+def _sizes(strides: DataFrame) -> tuple[int, float]:
+    """How many strides there are, and how many joining them to themselves would make."""
+    ends = {
+        "entering": strides.selectExpr("dst AS node"),
+        "leaving": strides.selectExpr("src AS node"),
+    }
+    totals = (F.sum("leaving"), F.sum(F.col("entering").cast("double") * F.col("leaving")))
+    return tuple(rows_per_key(ends, "node").agg(*map(or_zero, totals)).first())
 
 
 def _walk_from_roots(links: DataFrame, join: Step, condense: Step = lambda rows: rows) -> DataFrame:
-    """Grow the walks that start at a root until no pass adds any.
+    """Grow the walks that start at a root, for as long as the longest might go on.
 
     One table holds the rooted walks shorter than ``reach`` and, under their own ``src``, all
     walks of exactly ``stride`` steps. Where the graph is so dense that longer strides would be
     too many, the stride stays as it is, so the work follows what the roots really reach.
     """
     walks = snapshot(links)
-    sizes, rooted_before = _sizes(walks), 0
-    stride_budget = _STRIDE_GROWTH * sizes.strides
     reach = stride = 1
-    while sizes.extendable and sizes.rooted > rooted_before:
+    doubling, stride_budget = True, None
+    while not walks.where(f"src IS NULL AND steps = {reach - 1}").isEmpty():
         rooted, strides = walks.where("src IS NULL"), walks.where("src IS NOT NULL")
-        if reach == stride and sizes.doubled_strides <= stride_budget:
-            grown = rooted.unionByName(join(_meet(walks, strides)))
+        if doubling:
+            present, doubled = _sizes(strides)
+            stride_budget = stride_budget or _STRIDE_GROWTH * present
+            doubling = doubled <= stride_budget
+        if doubling:
+            grown = join(_meet(walks, strides)).unionByName(rooted)
             reach = stride = 2 * stride
         else:
             deepest = rooted.where(F.col("steps") >= reach - stride)
-            grown = walks.unionByName(join(_meet(deepest, strides)))
+            grown = join(_meet(deepest, strides)).unionByName(walks)
             reach += stride
-        walks, rooted_before = snapshot(condense(grown)), sizes.rooted
-        sizes = _sizes(walks)
+        walks = snapshot(condense(grown))
     return walks.where("src IS NULL")

@@ -80,19 +80,23 @@ def pair_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
         key: _grid_shape(lefts, rights, _pieces(left, work))
         for key, lefts, rights, work in heaviest
     }
-    return _grid_join(left, right, keys, "inner", grid)
+    return _grid_join(left if grid else _spread_if_small(left), right, keys, "inner", grid)
 
 
 def expand(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner join to a ``table`` with any number of rows per key, broadcast if it is small."""
-    if not fits_broadcast(table):
-        return pair_join(rows, table, on)
-    if fits_broadcast(rows):
-        # A single task would read so few rows, and then make all of their matches.
-        spark = rows.sparkSession
-        tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        rows = rows.repartition(tasks, *rows.columns)
-    return rows.join(F.broadcast(table), _key_list(on))
+    if fits_broadcast(table):
+        return _spread_if_small(rows).join(F.broadcast(table), _key_list(on))
+    return pair_join(rows, table, on)
+
+
+def _spread_if_small(rows: DataFrame) -> DataFrame:
+    """A single task would read a small table, and then have to make all of its matches."""
+    if not fits_broadcast(rows):
+        return rows
+    spark = rows.sparkSession
+    tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *rows.columns)
 
 
 def _key_list(on: str | Sequence[str]) -> list[str]:

@@ -2,13 +2,14 @@
 
 import os
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.errors import ConfigurationError, MissingTableError, SchemaMismatchError
 from kerbflow.schemas import columns_of, schema_of
 from kerbflow.sources import filesystem
-from kerbflow.sources.warehouse import Table, Warehouse
+from kerbflow.sources.warehouse import Table, Warehouse, side_by_side
 
 # One folder of tables, or several of which the first that holds a table supplies it.
 Folders = str | os.PathLike | Sequence[str | os.PathLike]
@@ -45,7 +46,8 @@ def read_tables(
     spark: SparkSession, data_dir: Folders, *names: str, verify: bool = False
 ) -> list[DataFrame]:
     """Read several tables, in the order of their names."""
-    return [read_table(spark, data_dir, name, verify=verify) for name in names]
+    reads = [partial(read_table, spark, data_dir, name, verify=verify) for name in names]
+    return side_by_side(spark, reads) if verify else [read() for read in reads]
 
 
 def warehouse_apart(spark: SparkSession, data_dir: Folders, output_dir: str | None) -> Warehouse:

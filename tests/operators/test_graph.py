@@ -23,12 +23,13 @@ def test_paths_stop_at_cycles_and_count_repeated_edges(edges):
     ]
 
 
-def test_deep_chain_takes_logarithmically_many_passes(edges, monkeypatch):
+@pytest.mark.parametrize("walk", [graph.tree_paths, graph.rooted_paths])
+def test_deep_chain_takes_logarithmically_many_passes(edges, monkeypatch, walk):
     passes, write = [], graph.snapshot
     monkeypatch.setattr(graph, "snapshot", lambda rows: passes.append(1) or write(rows))
-    chain = edges([(None, 0), *((n, n + 1) for n in range(500))])
-    assert rows_of(graph.rooted_paths(chain), "node", "depth") == [(n, n) for n in range(501)]
-    assert len(passes) <= 11
+    chain = edges([(None, 0), *((n, n + 1) for n in range(500)), (-1, -2), (-2, -1), (-2, -3)])
+    assert rows_of(walk(chain), "node", "path") == [(n, list(range(n + 1))) for n in range(501)]
+    assert 1 <= len(passes) <= 11
 
 
 def test_dense_part_that_no_root_reaches_is_not_explored(edges):
