@@ -8,6 +8,7 @@ import sys
 import typing
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal, InvalidOperation
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,10 +88,17 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is bool:
         parsing = {"action": argparse.BooleanOptionalAction}
     else:
-        parsing = {"type": date.fromisoformat if kind is date else kind}
+        parsing = {"type": {date: date.fromisoformat, Decimal: _decimal}.get(kind, kind)}
     command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
 
 
+def _decimal(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"not a number: {text!r}") from None
+
+
 def _run_job(job: Job, spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     options = {option.name: getattr(arguments, option.name, None) for option in _options_of(job)}
     if getattr(arguments, "jdbc_url", None):

@@ -9,7 +9,7 @@ WITH current_disposal AS (
     GROUP BY statement_id
 ), totals AS (
     SELECT *,
-           sum(CASE op WHEN 'INSERT' THEN rows_affected WHEN 'DELETE' THEN -rows_affected ELSE 0 END)
+           sum(rows_affected * CASE op WHEN 'INSERT' THEN 1 WHEN 'DELETE' THEN -1 ELSE 0 END)
                OVER (ORDER BY statement_id)::BIGINT AS aft_total
     FROM statements
 )

@@ -2,7 +2,8 @@ WITH uses (parent_table, parent_key, child) AS (
     SELECT 'collector', collector_id, collection_id
     FROM collector LEFT JOIN waste_collection USING (collector_id)
     UNION ALL
-    SELECT 'client', client_id, collection_id FROM client LEFT JOIN waste_collection USING (client_id)
+    SELECT 'client', client_id, collection_id
+    FROM client LEFT JOIN waste_collection USING (client_id)
     UNION ALL
     SELECT 'waste_type', type_id, collection_id
     FROM waste_type LEFT JOIN waste_collection USING (type_id)

@@ -22,7 +22,8 @@ _PRIOR_LOADS = {"type_id": 20, "plant_id": 100}
 _FOLDS = 5
 _REGULARISATION = 1e-4
 _TOLERANCE = 1e-5
-_PROBABILITY_PLACES = 6
+# The last bits of a fit depend on the order in which tasks finish, and the scores should not.
+_COEFFICIENT_PLACES = 4
 
 
 def disposal_failure_risk(
@@ -81,9 +82,9 @@ def _fit_and_score(loads: DataFrame, is_example: Column, is_scored: Column) -> D
     learner = LogisticRegression(regParam=_REGULARISATION, tol=_TOLERANCE)
     model = learner.fit(assembler.transform(loads.where(is_example)))
     # Scoring with a plain expression keeps the model, and the session it holds, out of the tasks.
-    terms = (F.col(name) * float(factor) for name, factor in zip(features, model.coefficients))
-    probability = F.round(1 / (1 + F.exp(-sum(terms, model.intercept))), _PROBABILITY_PLACES)
-    return loads.where(is_scored).withColumn("failure_probability", probability)
+    terms = zip([F.lit(1), *map(F.col, features)], [model.intercept, *model.coefficients])
+    log_odds = sum(value * round(float(factor), _COEFFICIENT_PLACES) for value, factor in terms)
+    return loads.where(is_scored).withColumn("failure_probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def _track_records(training: DataFrame, key: str, overall_rate: float) -> DataFrame:

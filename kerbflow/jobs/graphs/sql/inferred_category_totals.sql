@@ -7,5 +7,6 @@ WITH RECURSIVE facts AS (
 )
 SELECT category, count(*) AS pickup_count, sum(weight_kg) AS total_weight,
        count(DISTINCT collector_id) AS collector_count
-FROM collection_fragment JOIN (SELECT DISTINCT waste_type, category FROM inferred) USING (waste_type)
+FROM collection_fragment
+JOIN (SELECT DISTINCT waste_type, category FROM inferred) USING (waste_type)
 GROUP BY category

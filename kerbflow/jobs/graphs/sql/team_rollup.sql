@@ -5,7 +5,8 @@ WITH RECURSIVE chains (member, chain) AS (
     FROM chains JOIN collector ON parent_id = member
 )
 SELECT member AS collector_id, chain[1] AS root_leader, (len(chain) - 1)::INTEGER AS depth,
-       array_to_string(chain, ' -> ') AS team_hierarchy, count(collection_id) AS managed_collections,
+       array_to_string(chain, ' -> ') AS team_hierarchy,
+       count(collection_id) AS managed_collections,
        coalesce(sum(weight_kg), 0) AS total_managed_weight
 FROM chains LEFT JOIN collection_fragment ON collector_id = member
 GROUP BY member, chain

@@ -7,7 +7,8 @@ WITH RECURSIVE screened AS (
     LEFT JOIN processing_plant USING (plant_id)
     LEFT JOIN waste_collection USING (collection_id)
 ), queue AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY plant_id ORDER BY date_processed, disposal_id) AS place
+    SELECT *,
+           row_number() OVER (PARTITION BY plant_id ORDER BY date_processed, disposal_id) AS place
     FROM screened
     WHERE refusal IS NULL
 ), drawn (disposal_id, plant, place, fits, remaining) AS (

@@ -1,5 +1,7 @@
 """Loading a collection and its disposals as one unit."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from kerbflow.operators.joins import lookup
 from kerbflow.rules import NODE_DISPOSAL_CHECKS, PICKUP_CHECKS
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.tables import Folders, read_tables
-from kerbflow.sources.warehouse import Warehouse
+from kerbflow.sources.warehouse import Warehouse, side_by_side
 
 _CHECKS = {"collection": PICKUP_CHECKS, "disposal": NODE_DISPOSAL_CHECKS}
 
@@ -28,11 +30,10 @@ def paired_load_all_or_nothing(
     sides = {"collection": pickups, "disposal": snapshot(inserted_disposals(log))}
     warehouse = Warehouse(spark, output_dir)
     units = warehouse.table("load_unit").replace(_judge_units(sides))
-    outcomes = units.select("collection_id", "outcome")
+    joins = [partial(_with_outcome, rows, units) for rows in sides.values()]
     outputs = {}
-    for name, rows in sides.items():
-        judged = lookup(rows, outcomes, "collection_id", "left").fillna({"outcome": "missing_id"})
-        outputs[f"node_{name}"] = judged.where("outcome = 'committed'").select(rows.columns)
+    for name, judged in zip(sides, side_by_side(spark, joins)):
+        outputs[f"node_{name}"] = judged.where("outcome = 'committed'").drop("outcome")
         outputs[f"node_{name}_quarantine"] = judged.where("outcome <> 'committed'")
     stored = warehouse.replace_all(outputs)
     loaded = rows_per_key({name: stored[f"node_{name}"] for name in sides}, "collection_id")
@@ -40,6 +41,11 @@ def paired_load_all_or_nothing(
     return units
 
 
+def _with_outcome(rows: DataFrame, units: DataFrame) -> DataFrame:
+    judged = lookup(rows, units.select("collection_id", "outcome"), "collection_id", "left")
+    return snapshot(judged.select(*rows.columns, "outcome").fillna({"outcome": "missing_id"}))
+
+
 def _judge_units(sides: dict[str, DataFrame]) -> DataFrame:
     flagged = {
         name: rows.select("collection_id", breaks_any(_CHECKS[name]).alias("bad"))

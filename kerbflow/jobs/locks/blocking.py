@@ -69,27 +69,35 @@ def blocking_pairs(
 def blocking_chains(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Follow chains of waiting sessions to the session at their head, and detect deadlocks.
 
-    Sessions that hold and await the same contested resources are interchangeable, and are
-    followed as one party. A thousand waiters behind a thousand holders are then a single link.
+    Sessions that hold and await the same contested resources are interchangeable, and form a
+    party. Parties that await the same resources reach the same sessions, and form a queue. Chains
+    are followed between those, so a thousand waiters behind a thousand holders are a single link.
     """
     members = snapshot(_contested_locks(read_table(spark, data_dir, "session_snapshot")))
-    party = F.struct("snapshot_id", F.min("pid").alias("first_pid"), F.count("*").alias("size"))
-    parties = snapshot(members.groupBy("snapshot_id", "locks").agg(party.alias("party")))
-    reached = transitive_closure(_waits(parties))
-
-    waiting = reached.where("steps = 1").selectExpr("src AS dst").distinct()
-    deadlocked = F.bool_or(F.col("src") == F.col("dst"))
-    findings = (
-        with_match(reached, waiting, "dst", "also_waits")
-        .groupBy(F.col("src").alias("party"))
-        .agg(
-            (F.sum("dst.size") - deadlocked.cast("int")).alias("blocker_count"),
-            F.min(F.when(~F.col("also_waits"), F.col("dst.first_pid"))).alias("head_pid"),
-            deadlocked.alias("deadlocked"),
-        )
+    parties = snapshot(_parties(members))
+    waits = snapshot(_waits(parties))
+    between_queues = transitive_closure(waits.selectExpr("origin AS src", "queue AS dst"))
+    further = expand(
+        between_queues.selectExpr("src AS origin", "dst"),
+        waits.withColumnRenamed("origin", "dst"),
+        "dst",
+    )
+    reached = waits.unionByName(further.drop("dst"))
+
+    head = F.when(F.col("queue").isNull(), F.col("party.first_pid"))
+    per_queue = (
+        reached.distinct()
+        .groupBy("origin")
+        .agg(F.sum("party.size").alias("sessions"), F.min(head).alias("head_pid"))
+        .withColumnRenamed("origin", "queue")
+    )
+    in_cycles = reached.where("origin = queue").select("party").distinct()
+    judged = with_match(parties, in_cycles, "party", "deadlocked")
+    findings = lookup(judged, per_queue, "queue", like=parties)
+    others = F.expr("sessions - int(deadlocked)").alias("blocker_count")
+    return lookup(members, findings, ["snapshot_id", "locks"]).select(
+        "snapshot_id", "pid", others, "head_pid", "deadlocked"
     )
-    per_party = parties.join(findings, "party").drop("party")
-    return lookup(members, per_party, ["snapshot_id", "locks"]).drop("locks")
 
 
 def _requests(sessions: DataFrame) -> DataFrame:
@@ -113,9 +121,39 @@ def _contested_locks(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _parties(members: DataFrame) -> DataFrame:
+    """Each ``party`` with its ``locks`` and its ``queue``, which is named by its first party.
+
+    A lone session that awaits what it also holds does not wait for itself, while others do. It
+    therefore gets a queue of its own.
+    """
+    party = F.struct("snapshot_id", F.min("pid").alias("first_pid"), F.count("*").alias("size"))
+    awaited = F.filter("locks", lambda lock: ~lock["is_granted"])["resource"]
+    held = F.filter("locks", lambda lock: lock["is_granted"])["resource"]
+    apart = F.arrays_overlap(awaited, held) & (F.col("party.size") == 1)
+    parties = (
+        members.groupBy("snapshot_id", "locks")
+        .agg(party.alias("party"))
+        .withColumn("wants", F.struct("snapshot_id", awaited, F.when(apart, F.col("party"))))
+    )
+    queues = parties.groupBy("wants").agg(F.min("party").alias("queue"))
+    return lookup(parties, queues, "wants").drop("wants")
+
+
 def _waits(parties: DataFrame) -> DataFrame:
-    """Edges from each party to those it waits for. A lone session does not wait for itself."""
-    locks = parties.select("snapshot_id", "party", F.inline("locks"))
-    awaited = locks.where("NOT is_granted").selectExpr(*_RESOURCE_KEY, "party AS src")
-    held = locks.where("is_granted").selectExpr(*_RESOURCE_KEY, "party AS dst")
-    return expand(held, awaited, _RESOURCE_KEY).where("src <> dst OR src.size > 1")
+    """Each ``party`` that an ``origin`` queue waits for, with its own ``queue`` if it waits too."""
+    locks = parties.select("snapshot_id", "party", "queue", F.inline("locks"))
+    awaited = locks.where("NOT is_granted AND party = queue")
+    links = snapshot(
+        expand(
+            locks.where("is_granted"),
+            awaited.selectExpr(*_RESOURCE_KEY, "queue AS origin"),
+            _RESOURCE_KEY,
+        )
+        .where("origin <> party OR party.size > 1")
+        .select("origin", "party", "queue")
+    )
+    blocked = links.selectExpr("origin AS queue").distinct()
+    return with_match(links, blocked, "queue", "blocked").selectExpr(
+        "origin", "party", "if(blocked, queue, NULL) AS queue"
+    )

@@ -14,7 +14,8 @@ WITH RECURSIVE requests AS (
     SELECT * FROM waits
     UNION
     SELECT reaches.snapshot_id, reaches.pid, waits.blocker
-    FROM reaches JOIN waits ON waits.snapshot_id = reaches.snapshot_id AND waits.pid = reaches.blocker
+    FROM reaches
+    JOIN waits ON waits.snapshot_id = reaches.snapshot_id AND waits.pid = reaches.blocker
 )
 SELECT snapshot_id, pid, count(*) FILTER (blocker <> pid) AS blocker_count,
        min(blocker) FILTER (is_waiting IS NULL) AS head_pid, bool_or(blocker = pid) AS deadlocked

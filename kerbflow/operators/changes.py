@@ -1,6 +1,6 @@
 """Inserts, updates and deletes as functions from old tables to new ones."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from kerbflow.errors import ConstraintViolationError, SchemaMismatchError
 from kerbflow.functions.measures import or_zero
-from kerbflow.operators.joins import lookup
+from kerbflow.operators.joins import with_match
 
 # The column metadata that holds a default. Parquet files keep it.
 _DEFAULT = "kerbflow.default"
@@ -59,7 +59,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: str, *extra: Colum
     return _one_per_key(rows, keys, F.max_by, order, extra)
 
 
-def _one_per_key(rows, keys, pick, order, extra) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: Callable, order: str, extra: Sequence[Column]
+) -> DataFrame:
     # An aggregate rather than a window: each task reduces a hot key to one row before the shuffle.
     values = F.struct(*(name for name in rows.columns if name not in keys))
     picked = rows.groupBy(*keys).agg(pick(values, order).alias("_row"), *extra)
@@ -107,10 +109,8 @@ def delete_where(table: DataFrame, condition: Column) -> Deletion:
 
 def delete_keys(table: DataFrame, keys: DataFrame, key: str) -> Deletion:
     """Delete the rows whose ``key`` is in ``keys``, which holds each value once."""
-    keys = keys.select(key)
-    return Deletion(
-        *(lookup(table, keys, key, how).select(table.columns) for how in ("left_anti", "left_semi"))
-    )
+    parts = delete_where(with_match(table, keys, key, "_listed"), F.col("_listed"))
+    return Deletion(*(part.drop("_listed") for part in parts))
 
 
 def referencing_rows(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:

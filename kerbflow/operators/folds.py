@@ -42,10 +42,11 @@ def _values(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
 
 def admit(batches: Batches) -> Batches:
     """Append ``_used``: the group's ``_carried`` amount plus the earlier amounts that fitted."""
+    columns = ("_first", "_carried", "_amount", "_room")
     used = 0
     for batch in batches:
         before = []
-        for first, carried, amount, room in _values(batch, "_first", "_carried", "_amount", "_room"):
+        for first, carried, amount, room in _values(batch, *columns):
             if first:
                 used = carried
             before.append(used)

@@ -17,7 +17,7 @@ from kerbflow.sources.scratch import snapshot
 
 Step = Callable[[DataFrame], DataFrame]
 
-# The stride stops doubling when its table would outgrow the edges by this factor.
+# A stride does not double where that would multiply the rows by more than this.
 _STRIDE_GROWTH = 8
 
 
@@ -79,13 +79,19 @@ def path_counts(edges: DataFrame) -> DataFrame:
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every pair ``(src, dst)`` that edges connect, with the fewest ``steps`` between them.
 
-    A node is paired with itself only if it lies on a cycle.
+    A node is paired with itself only if it lies on a cycle. Where a long stride would find the
+    same pairs over and over, as inside a large cycle, a pass advances by a single edge.
     """
-    pairs, stride = snapshot(_distinct_links(edges)), 1
-    # Any longer shortest path begins with a shortest path of exactly `stride` steps.
-    while not (farthest := pairs.where(F.col("steps") == stride)).isEmpty():
-        pairs = snapshot(_shortest(pairs.unionByName(_join_ends(_meet(farthest, pairs)))))
-        stride *= 2
+    pairs, reach = snapshot(_distinct_links(edges)), 1
+    # Any longer shortest path begins with a shortest path of exactly `reach` steps.
+    while not (farthest := pairs.where(F.col("steps") == reach)).isEmpty():
+        stride = reach
+        if reach > 1:
+            known, matches = _join_sizes(farthest, pairs)
+            stride = reach if matches <= _STRIDE_GROWTH * known else 1
+        farther = _join_ends(_meet(farthest, pairs.where(F.col("steps") <= stride)))
+        pairs = snapshot(_shortest(pairs.unionByName(farther)))
+        reach += stride
     return pairs
 
 
@@ -163,11 +169,11 @@ def _walk_levels(first: DataFrame, links: DataFrame, join: Step, max_steps: int)
     return union_all(levels)
 
 
-def _sizes(strides: DataFrame) -> tuple[int, float]:
-    """How many strides there are, and how many joining them to themselves would make."""
+def _join_sizes(walks: DataFrame, onward: DataFrame) -> tuple[int, float]:
+    """How many ``onward`` walks there are, and how many rows :func:`_meet` would make."""
     ends = {
-        "entering": strides.selectExpr("dst AS node"),
-        "leaving": strides.selectExpr("src AS node"),
+        "entering": walks.selectExpr("dst AS node"),
+        "leaving": onward.selectExpr("src AS node"),
     }
     totals = (F.sum("leaving"), F.sum(F.col("entering").cast("double") * F.col("leaving")))
     return tuple(rows_per_key(ends, "node").agg(*map(or_zero, totals)).first())
@@ -186,7 +192,7 @@ def _walk_from_roots(links: DataFrame, join: Step, condense: Step = lambda rows:
     while not walks.where(f"src IS NULL AND steps = {reach - 1}").isEmpty():
         rooted, strides = walks.where("src IS NULL"), walks.where("src IS NOT NULL")
         if doubling:
-            present, doubled = _sizes(strides)
+            present, doubled = _join_sizes(strides, strides)
             stride_budget = stride_budget or _STRIDE_GROWTH * present
             doubling = doubled <= stride_budget
         if doubling:

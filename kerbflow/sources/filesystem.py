@@ -26,9 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, relative to it and sorted."""
     file_system, hadoop_path = _resolve(spark, f"{literal(folder)}/{pattern}")
+    if not (statuses := file_system.globStatus(hadoop_path)):
+        return []
+    # Joined into one string, the paths take one call to the JVM however many there are.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
     depth = pattern.count("/") + 1
-    matches = (status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
-    return sorted("/".join(match.split("/")[-depth:]) for match in matches)
+    return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\n"))
 
 
 def remove(spark: SparkSession, folder: str) -> None:

@@ -23,7 +23,7 @@ def checkpointed(stream: DataFrame, warehouse: Warehouse, job: str) -> DataStrea
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, job: str, process: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A checkpointed writer that calls ``process``, and frees its scratch space after each batch."""
+    """A checkpointed writer that calls ``process``, and frees each batch's scratch space."""
 
     def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with temporary_snapshots(warehouse.spark):

@@ -101,8 +101,8 @@ def test_orphan_recovery_ends_in_the_same_tables_after_a_stop(spark, inputs, war
     assert rows_of(warehouse.table("node_disposal").read(), "disposal_id") == [(1,)]
 
 
-@pytest.mark.parametrize("resent_from", [0, 3], ids=["whole log", "only the new part"])
-def test_audit_continues_across_an_unaudited_tail(spark, inputs, warehouse, stopped_at, resent_from):
+@pytest.mark.parametrize("start", [0, 3], ids=["whole log", "only the new part"])
+def test_audit_continues_across_an_unaudited_tail(spark, inputs, warehouse, stopped_at, start):
     log = records(
         "log_id statement_id op audited disposal_id",
         (1, 1, "INSERT", True, 1),
@@ -113,7 +113,7 @@ def test_audit_continues_across_an_unaudited_tail(spark, inputs, warehouse, stop
     )
     with stopped_at("disposal_audit"):
         disposal_audit_trail(spark, inputs(disposal_log=log[:3]), warehouse.folder)
-    trail = disposal_audit_trail(spark, inputs(disposal_log=log[resent_from:]), warehouse.folder)
+    trail = disposal_audit_trail(spark, inputs(disposal_log=log[start:]), warehouse.folder)
     assert rows_of(trail, "audit_id", "bef_total", "aft_total", "rows_affected") == [
         (1, None, 2, 2),
         (2, 2, 3, 0),

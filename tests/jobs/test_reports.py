@@ -116,8 +116,8 @@ def test_lock_upgrade_deadlocks_only_with_a_second_upgrader(spark, inputs):
     alone = [session(1, [10], [10]), session(2, [], [10])]
     behind_a_reader = [session(3, [20], [20]), session(4, [20])]
     both_upgrading = [session(5, [30], [30]), session(6, [30], [30])]
-    chains = blocking_chains(spark, inputs(session_snapshot=alone + behind_a_reader + both_upgrading))
-    assert rows_of(chains.drop("snapshot_id")) == [
+    folder = inputs(session_snapshot=alone + behind_a_reader + both_upgrading)
+    assert rows_of(blocking_chains(spark, folder).drop("snapshot_id")) == [
         (2, 1, 1, False),
         (3, 1, 4, False),
         (5, 1, None, True),

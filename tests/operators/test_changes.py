@@ -12,7 +12,8 @@ from tests.support import rows_of
 
 @pytest.fixture
 def table(spark):
-    return values_frame(spark, [(1, 10, "a"), (2, None, "it's"), (3, -3, None)], "k int, n int, s string")
+    rows = [(1, 10, "a"), (2, None, "it's"), (3, -3, None)]
+    return values_frame(spark, rows, "k int, n int, s string")
 
 
 def test_update_sees_the_old_row_and_skips_null_conditions(table):

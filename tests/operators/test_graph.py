@@ -64,3 +64,16 @@ def test_bounded_walks_follow_cycles_and_keep_both_routes(edges):
 def test_nearby_nodes_are_found_once_and_only_from_the_starts(edges):
     nearby = graph.nodes_within(edges([*DIAMOND, (4, 5)]), edges([(1, None), (1, None)]), 2)
     assert rows_of(nearby) == [(1, 2), (1, 3), (1, 4)]
+
+
+def test_closure_of_a_large_cycle_does_not_find_each_pair_through_every_node(edges, monkeypatch):
+    spokes, joined, meet = range(1, 201), [], graph._meet
+
+    def counted_meet(walks, onward):
+        joined.append(meet(walks, onward).count())
+        return meet(walks, onward)
+
+    monkeypatch.setattr(graph, "_meet", counted_meet)
+    star = edges([*((n, 0) for n in spokes), *((0, n) for n in spokes)])
+    assert graph.transitive_closure(star).count() == 201**2
+    assert sum(joined) < 3 * 201**2

@@ -21,7 +21,8 @@ def several_blocks(spark):
 
 @pytest.fixture
 def shuffled(spark):
-    return spark.range(-300, 700).selectExpr("id * id * id AS place", "id % 7 AS step").repartition(3)
+    numbers = spark.range(-300, 700).repartition(3)
+    return numbers.selectExpr("id * id * id AS place", "id % 7 AS step")
 
 
 def test_blocks_rise_with_the_order_and_are_balanced(shuffled):

@@ -41,7 +41,8 @@ def comparisons(request, spark, tmp_path_factory):
     if request.param != "sample":
         tables = awkward_tables(seed=1) if request.param == "awkward" else {}
         folder = write_tables(tmp_path_factory.mktemp(request.param) / "tables", **tables)
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    items = request.session.items
+    cases = (item.callspec.params for item in items if item.module is request.module)
     selected = [case["job"] for case in cases if case["comparisons"] == request.param]
     with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
         return {job: pool.submit(compare, spark, job, folder) for job in selected}
