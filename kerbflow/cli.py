@@ -83,6 +83,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is Connection:
         command.add_argument("--jdbc-url", help="address of the other database")
         command.add_argument("--jdbc-user", help=f"its login; the password is ${PASSWORD_VARIABLE}")
+        command.add_argument("--jdbc-connections", type=int, default=Connection.max_connections)
         return
     flag = "--" + parameter.name.replace("_", "-")
     if kind is bool:
@@ -103,7 +104,9 @@ def _run_job(job: Job, spark: SparkSession, arguments: argparse.Namespace) -> Da
     options = {option.name: getattr(arguments, option.name, None) for option in _options_of(job)}
     if getattr(arguments, "jdbc_url", None):
         password = os.environ.get(PASSWORD_VARIABLE)
-        options["connection"] = Connection(arguments.jdbc_url, arguments.jdbc_user, password)
+        options["connection"] = Connection(
+            arguments.jdbc_url, arguments.jdbc_user, password, arguments.jdbc_connections
+        )
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, arguments.input, arguments.output, **options)
     return _stored(job(spark, arguments.input, **options), job.__name__, arguments.output)

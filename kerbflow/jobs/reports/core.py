@@ -96,6 +96,10 @@ def plant_processing_summary(spark: SparkSession, data_dir: Folders) -> DataFram
 
 def collection_details(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every collection with the names of its collector, client and waste type, newest first."""
+    return _named_collections(spark, data_dir).orderBy(F.desc("date_collected"), "collection_id")
+
+
+def _named_collections(spark: SparkSession, data_dir: Folders) -> DataFrame:
     collections, collectors, clients, types = read_tables(
         spark, data_dir, "waste_collection", "collector", "client", "waste_type"
     )
@@ -109,7 +113,7 @@ def collection_details(spark: SparkSession, data_dir: Folders) -> DataFrame:
         named = lookup(named, table, key, like=collections)
     return named.select(
         "collection_id", "collector", "client", "waste_type", "weight", "date_collected"
-    ).orderBy(F.desc("date_collected"), "collection_id")
+    )
 
 
 def collector_totals(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -123,13 +127,14 @@ def collector_totals(spark: SparkSession, data_dir: Folders) -> DataFrame:
     )
 
 
-# Each published report, with its column that adds up to the weight behind it.
+# Each published report, with its column that adds up to the weight behind it. A stored table has
+# no order, so the one report that is as large as the collections is not sorted.
 _PUBLISHED = {
-    waste_by_city: "total_waste_collected",
-    top_recycling_collectors: "total_recycling_weight",
-    plant_processing_summary: "total_waste_processed",
-    collection_details: "weight",
-    collector_totals: "total_collected",
+    "waste_by_city": (waste_by_city, "total_waste_collected"),
+    "top_recycling_collectors": (top_recycling_collectors, "total_recycling_weight"),
+    "plant_processing_summary": (plant_processing_summary, "total_waste_processed"),
+    "collection_details": (_named_collections, "weight"),
+    "collector_totals": (collector_totals, "total_collected"),
 }
 
 
@@ -138,12 +143,12 @@ def core_report_run(
 ) -> DataFrame:
     """Publish the five core reports as tables, and return the control totals of what was stored."""
     stored = Warehouse(spark, output_dir).replace_all(
-        {report.__name__: report(spark, data_dir) for report in _PUBLISHED}
+        {name: report(spark, data_dir) for name, (report, _) in _PUBLISHED.items()}
     )
     controls = {
-        report.__name__: stored[report.__name__].agg(
+        name: stored[name].agg(
             F.count("*").alias("report_rows"), or_zero(total(weight)).alias("total_weight")
         )
-        for report, weight in _PUBLISHED.items()
+        for name, (_, weight) in _PUBLISHED.items()
     }
     return tagged_union(controls, "report")
