@@ -58,15 +58,16 @@ def collection_weight_corrections(
     requested = requested.select("collection_id", "change_id", "weight")
     corrections = snapshot(last_per_key(requested, ["collection_id"], "change_id"))
     corrected = update_from(collections, corrections.drop("change_id"), "collection_id")
-    Warehouse(spark, output_dir).table("waste_collection").replace(corrected)
     old = collections.selectExpr("collection_id", "weight AS old_weight")
-    return corrections.join(old, "collection_id").select(
+    report = corrections.join(old, "collection_id").select(
         "collection_id",
         "change_id",
         "old_weight",
         F.col("weight").alias("new_weight"),
         (F.col("weight") - F.col("old_weight")).cast(TOTAL).alias("weight_delta"),
     )
+    tables = {"waste_collection": corrected, "weight_correction": report}
+    return Warehouse(spark, output_dir).replace_all(tables)["weight_correction"]
 
 
 def add_vehicle_capacity(

@@ -39,16 +39,9 @@ def disposal_failure_risk(
     if failures in (0, finished):
         scored = loads.where(is_scored).withColumn("failure_probability", F.lit(overall_rate))
     else:
-        described = loads
-        left_out = F.when(is_scored, _FOLDS).otherwise(F.col("fold"))
-        for key in _PRIOR_LOADS:
-            records = _track_records(examples, key, overall_rate)
-            described = (
-                lookup(described, records, key, "left", like=loads)
-                .withColumn(f"{key}_record", or_zero(F.col("records")[left_out]))
-                .drop("records")
-            )
-        scored = _fit_and_score(snapshot(described), is_example, is_scored)
+        records = {key: _track_records(examples, key, overall_rate) for key in _PRIOR_LOADS}
+        described = snapshot(_with_track_records(loads, records, is_scored))
+        scored = _fit_and_score(described, is_example, is_scored)
     return scored.select("disposal_id", "failed", "failure_probability")
 
 
@@ -101,3 +94,18 @@ def _track_records(training: DataFrame, key: str, overall_rate: float) -> DataFr
         return F.log((failed + _PRIOR_LOADS[key]) / (completed + _PRIOR_LOADS[key]))
 
     return training.groupBy(key).agg(F.array(*map(without, range(_FOLDS + 1))).alias("records"))
+
+
+def _with_track_records(
+    loads: DataFrame, records: dict[str, DataFrame], is_scored: Column
+) -> DataFrame:
+    """Add each ``<key>_record``. A type or plant never seen before counts as average."""
+    left_out = F.when(is_scored, _FOLDS).otherwise(F.col("fold"))
+    described = loads
+    for key, table in records.items():
+        described = (
+            lookup(described, table, key, "left", like=loads)
+            .withColumn(f"{key}_record", or_zero(F.col("records")[left_out]))
+            .drop("records")
+        )
+    return described

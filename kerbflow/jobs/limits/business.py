@@ -88,17 +88,19 @@ def should_alert(
     the rule table in ``output_dir``. The same test is left behind as a SQL function.
     """
     pickups = read_table(spark, data_dir, "collection_fragment")
-    limit = daily_limit(Warehouse(spark, output_dir))
+    warehouse = Warehouse(spark, output_dir)
+    limit = daily_limit(warehouse)
     scheduled = F.col("status").eqNullSafe("SCHEDULED")
     stored = day_totals(pickups.where(~scheduled))
     register_alert_function(stored, limit)
     candidates = pickups.where(scheduled).select("arrival_no", *COLLECTOR_DAY, "weight_kg")
     stored_total = or_zero("stored_total")
-    return lookup(candidates, stored, COLLECTOR_DAY, "left").select(
+    alerts = lookup(candidates, stored, COLLECTOR_DAY, "left").select(
         "arrival_no",
         stored_total.alias("stored_total"),
         F.when(stored_total + F.col("weight_kg") > limit, 1).otherwise(0).alias("alert"),
     )
+    return warehouse.table("pickup_alert").replace(alerts)
 
 
 def register_alert_function(stored: DataFrame, limit: Column) -> None:

@@ -20,8 +20,8 @@ from kerbflow.operators.ordering import BLOCK, ordered_blocks
 from kerbflow.operators.skew import hot_key_rows, hot_keys, shuffle_partitions, split_hot
 from kerbflow.sources.scratch import snapshot
 
-# Slices run in turn, so they are made as large as a task comfortably holds.
-_THRESHOLDS_PER_SLICE = 10
+# Slices run in turn and each costs a few jobs, so they are larger than the hot key threshold.
+_THRESHOLDS_PER_SLICE = 2
 
 
 def apply_in_order(
@@ -88,22 +88,39 @@ def _replay_in_turns(blocks: DataFrame, keys: list[str], order: str) -> DataFram
     """Replay the first slice of every group, then every second slice, and so on."""
     turn = F.row_number().over(Window.partitionBy(*keys).orderBy(BLOCK))
     turns = snapshot(blocks.select(*keys, BLOCK).distinct().withColumn("_turn", turn))
-    done: list[DataFrame] = []
+    done, changed = [], None
     for number in range(1, turns.agg(F.max("_turn")).first()[0] + 1):
-        due = lookup(blocks, turns.where(F.col("_turn") == number), [*keys, BLOCK], "left_semi")
+        # There are no more slices, and no more hot groups, than shuffle partitions.
+        current = F.broadcast(turns.where(F.col("_turn") == number))
+        due = blocks.join(current, [*keys, BLOCK], "left_semi")
         if done:
-            due = _continued(due, union_all(done).where("effect = 'applied'"), keys, order)
+            changed = snapshot(_changed_items(changed, done[-1], keys, order))
+            due = _continued(due, changed, keys)
         done.append(snapshot(_replay(due, keys, order)))
     return union_all(done)
 
 
-def _continued(due: DataFrame, applied: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Restate the opening room and amounts of ``due`` after the changes already ``applied``."""
-    gained = applied.groupBy(*keys).agg(F.sum("_gain").alias("_gained"))
-    left_with = F.expr("if(op = 'DELETE', 0, _amount)")
-    latest = applied.groupBy(*keys, "_item").agg(F.max_by(left_with, order).alias("_latest"))
+def _changed_items(
+    before: DataFrame | None, replayed: DataFrame, keys: list[str], order: str
+) -> DataFrame:
+    """Each item changed so far, with its total ``_gain`` and its ``_latest`` amount, 0 if gone."""
+    applied = replayed.where("effect = 'applied'").selectExpr(
+        *keys, "_item", order, "_gain", "if(op = 'DELETE', 0, _amount) AS _latest"
+    )
+    history = applied if before is None else applied.unionByName(before)
+    return history.groupBy(*keys, "_item").agg(
+        F.max(order).alias(order),
+        F.sum("_gain").alias("_gain"),
+        F.max_by("_latest", order).alias("_latest"),
+    )
+
+
+def _continued(due: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
+    """Restate the opening room and amounts of ``due`` after the items already ``changed``."""
+    gained = F.broadcast(changed.groupBy(*keys).agg(F.sum("_gain").alias("_gained")))
     return (
-        lookup(lookup(due, gained, keys, "left"), latest, [*keys, "_item"], "left", like=due)
+        lookup(due, changed.select(*keys, "_item", "_latest"), [*keys, "_item"], "left")
+        .join(gained, keys, "left")
         .withColumns(
             {
                 "_room": F.col("_room") - or_zero("_gained"),
