@@ -63,7 +63,7 @@ def path_counts(edges: DataFrame) -> DataFrame:
     """
     links = snapshot(_counted_links(edges.dropna(subset=["src"])))
     starts = links.selectExpr("NULL AS src", "src AS dst", "1L AS copies", "0 AS steps").distinct()
-    on_cycles = transitive_closure(links).where("src = dst")
+    on_cycles = transitive_closure(without_dead_ends(links)).where("src = dst")
     marked = with_match(links.unionByName(starts), on_cycles, "dst", "on_cycle").selectExpr(
         *links.columns, "if(on_cycle, array(dst), array()) AS trail"
     )
@@ -95,6 +95,13 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     return pairs
 
 
+def without_dead_ends(edges: DataFrame) -> DataFrame:
+    """The edges that can be both entered and left. They hold all cycles, and are often few."""
+    entered = edges.selectExpr("dst AS src").distinct()
+    left = edges.selectExpr("src AS dst").distinct()
+    return lookup(lookup(edges, entered, "src", "left_semi"), left, "dst", "left_semi", like=edges)
+
+
 def nodes_within(edges: DataFrame, starts: DataFrame, max_steps: int) -> DataFrame:
     """The distinct pairs ``(src, dst)`` that 1 to ``max_steps`` edges connect.
 

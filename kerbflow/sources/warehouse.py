@@ -18,7 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbflow.errors import MissingTableError
+from kerbflow.errors import MissingTableError, SchemaMismatchError
 from kerbflow.sources import filesystem
 from kerbflow.sources.scratch import scratch_folder
 
@@ -78,6 +78,9 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` to the table and return them as stored. A label is written once."""
+        if current := self._current():
+            if misfits := set(rows.dtypes) - set(self._read(current[:1]).dtypes):
+                raise SchemaMismatchError(f"{self.path} has no such columns: {sorted(misfits)}")
         return self._write(rows, "append", label)
 
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from kerbflow.errors import ConfigurationError
 from kerbflow.schemas import schema_of
 from kerbflow.sources import filesystem
 from kerbflow.sources.warehouse import Warehouse
@@ -73,7 +74,7 @@ def replay(writer: DataStreamWriter, feeds: Mapping[Inbox, Sequence[DataFrame]])
     steps = list(zip(*feeds.values(), strict=True))
     names = [f"{number + 1}-of-{len(steps)}" for number in range(len(steps))]
     if not steps or any(set(inbox.delivered()) - set(names) for inbox in feeds):
-        raise ValueError("a replay needs at least one batch, and the same number when resumed")
+        raise ConfigurationError("a replay needs a batch or more, and the same number when resumed")
     for name, deliveries in zip(names, steps):
         for inbox, rows in zip(feeds, deliveries):
             inbox.deliver(rows, name)

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.errors import MissingTableError
+from kerbflow.errors import MissingTableError, SchemaMismatchError
 from kerbflow.sources.journal import Journal, not_yet_in
 from kerbflow.sources.warehouse import Warehouse
 from tests.support import rows_of
@@ -36,6 +36,14 @@ def test_unfinished_write_is_invisible(spark, warehouse):
     assert table.replace(spark.range(7), "cut_short").count() == table.read().count() == 7
 
 
+def test_rows_of_another_shape_cannot_be_appended(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.append(spark.range(2))
+    with pytest.raises(SchemaMismatchError, match="string"):
+        table.append(spark.sql("SELECT 'two' AS id"))
+    assert table.read().count() == 2
+
+
 def test_missing_table_is_an_error(warehouse):
     with pytest.raises(MissingTableError):
         warehouse.table("nothing").read()

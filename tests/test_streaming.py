@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.catalog import all_jobs, equivalent_sql
+from kerbflow.errors import ConfigurationError
 from kerbflow.jobs.audit.trail import AuditTrail
 from kerbflow.sources.tables import read_table, read_tables
 from kerbflow.streaming import changes, feeds, gates, routing, sinks
@@ -54,7 +55,7 @@ def test_routing_writes_no_row_twice_and_gives_reasons(spark, folder, warehouse)
     assert_matches_sql(job(spark, folder, warehouse.folder, batches=2), equivalent_sql(job), folder)
     misfiled = "(destination = 'quarantine') <> (size(reasons) > 0)"
     assert routing.routed_pickups(warehouse).where(misfiled).isEmpty()
-    with pytest.raises(ValueError, match="same number"):
+    with pytest.raises(ConfigurationError, match="same number"):
         job(spark, folder, warehouse.folder, batches=5)
 
 
