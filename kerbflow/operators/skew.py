@@ -13,6 +13,8 @@ KEY_HASH = "_key_hash"
 
 # A key at the threshold is seen about this often, which estimates its size to some 5%.
 _SIGHTINGS_AT_THRESHOLD = 400
+# A key below this part of one task's fair share cannot make that task late, however large it is.
+_HARMLESS_SHARE = 0.05
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -33,18 +35,21 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int | None = None)
     result depends on it.
     """
     spark = rows.sparkSession
-    threshold = threshold or hot_key_rows(spark)
+    tasks, threshold = shuffle_partitions(spark), threshold or hot_key_rows(spark)
     share = min(1.0, _SIGHTINGS_AT_THRESHOLD / threshold)
+    # The rollup adds the count of all rows, under a null key.
     largest = (
         rows.select(F.xxhash64(*keys).alias(KEY_HASH))
         .sample(share, seed=0)
-        .groupBy(KEY_HASH)
+        .rollup(KEY_HASH)
         .count()
         .where(F.col("count") > threshold * share)
-        .orderBy(F.desc("count"))
-        .take(shuffle_partitions(spark))
+        .orderBy(F.desc("count"), F.asc_nulls_first(KEY_HASH))
+        .take(tasks + 1)
     )
-    return {key: int(seen / share) for key, seen in largest}
+    sizes = {key: int(seen / share) for key, seen in largest}
+    fair_share = sizes.pop(None, 0) / tasks
+    return {key: size for key, size in sizes.items() if size > _HARMLESS_SHARE * fair_share}
 
 
 def split_hot(

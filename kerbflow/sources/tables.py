@@ -26,8 +26,9 @@ def read_table(
 ) -> DataFrame:
     """Read ``<name>.parquet``, or the table of that name that another job has stored.
 
-    With ``verify``, a file whose columns differ from the declared ones fails here rather than
-    in the middle of the job. Stored tables are always verified.
+    With ``verify``, a file whose columns differ from the declared ones fails here. Without it, a
+    wrong type fails when it is read and a missing column reads as null. Stored tables are always
+    verified.
     """
     folders = folder_list(data_dir)
     for folder in folders:

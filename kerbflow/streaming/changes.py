@@ -42,29 +42,34 @@ def stream_audit(
 
 
 class LiveCollections:
-    """The collections as a stored opening table plus the latest change of each changed id.
+    """The stored ``waste_collection`` table together with the latest change of each changed id.
 
-    Keeping the two apart spares every batch from rewriting the largest table.
+    A batch stores only its changes, which spares it from rewriting the largest table. Applying a
+    change twice does no harm, so the table can be rewritten at any time and however rarely.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.opening = warehouse.table("live_collection_opening")
+        self.table = warehouse.table("waste_collection")
         self.changes = IncrementalTable(warehouse.table("live_collection_change"), deciding_changes)
 
     def read(self) -> DataFrame:
         """The collections as they stand, each with its ``last_change_id`` or null."""
-        return merged_collections(self.opening.read(), self.changes.read())
+        return merged_collections(self.table.read(), self.changes.read())
+
+    def rewrite(self) -> DataFrame:
+        """Bring the plain table up to date, for the jobs that take it as input."""
+        return self.table.replace(self.read())
 
 
 def collection_merge_writer(
-    changes: DataFrame, collections: DataFrame, warehouse: Warehouse
+    changes: DataFrame, collections: DataFrame, warehouse: Warehouse, *, rewrite_every: int = 100
 ) -> DataStreamWriter:
     """Merge each batch of changes into :class:`LiveCollections`, starting from ``collections``.
 
     The highest ``change_id`` decides whenever it arrives. Unusable changes are quarantined.
     """
     live = LiveCollections(warehouse)
-    live.opening.replace(collections, "opening")
+    live.table.replace(collections, "opening")
     set_aside = warehouse.table("live_collection_quarantine")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -75,6 +80,8 @@ def collection_merge_writer(
             lambda: set_aside.append(unusable, batch_label(batch_id)),
         )
         side_by_side(warehouse.spark, steps)
+        if (batch_id + 1) % rewrite_every == 0:
+            live.rewrite()
 
     return for_each_batch(changes, warehouse, _MERGE_JOB, process)
 
@@ -86,10 +93,13 @@ def stream_collection_merge(
     *,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Keep the collections current from a change stream with late and repeated deliveries."""
+    """Keep the collections current from a change stream with late and repeated deliveries.
+
+    A late, older change neither overwrites a newer one nor revives a deleted row.
+    """
     changes, collections = read_tables(spark, data_dir, "collection_change", "waste_collection")
     warehouse = Warehouse(spark, output_dir)
     inbox = Inbox(warehouse, _MERGE_JOB, "collection_change")
     writer = collection_merge_writer(inbox.stream(), collections, warehouse)
     replay(writer, {inbox: in_any_order(changes, "change_id", batches)})
-    return LiveCollections(warehouse).read()
+    return LiveCollections(warehouse).rewrite()

@@ -53,7 +53,10 @@ def stream_city_daily_totals(
     *,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Track the weight per city and day as collections are entered, late entries included."""
+    """Track the weight per city and day as collections are entered, late entries included.
+
+    Each batch stores the totals it changed. ``city_totals_table`` reads the latest of each.
+    """
     collections, clients = read_tables(spark, data_dir, "waste_collection", "client")
     warehouse = Warehouse(spark, output_dir)
     inbox = Inbox(warehouse, _CITY_JOB, "waste_collection")
@@ -105,7 +108,10 @@ def stream_plant_capacity(
     *,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Keep every plant's remaining capacity current as disposals arrive, refusing none."""
+    """Keep every plant's remaining capacity current as disposals arrive, refusing none.
+
+    Each batch stores the plants it charged. ``plant_capacity_table`` reads the latest of each.
+    """
     disposals, collections, plants = read_tables(
         spark, data_dir, "disposal", "waste_collection", "processing_plant"
     )

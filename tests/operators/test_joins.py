@@ -61,3 +61,7 @@ def test_hot_keys_are_estimated_and_split_off(spark):
 
 def test_no_more_hot_keys_than_partitions(spark, as_if_large):
     assert len(hot_keys(spark.range(1000).selectExpr("id % 50 AS key"), ["key"])) == 4
+
+
+def test_keys_that_are_a_sliver_of_a_task_are_not_hot(spark, as_if_large):
+    assert hot_keys(spark.range(10_000).selectExpr("id % 500 AS key"), ["key"]) == {}

@@ -93,6 +93,16 @@ def test_running_audit_stream_ignores_copies_in_later_batches(spark, folder, war
     assert_matches_sql(trail, equivalent_sql(changes.stream_audit), folder)
 
 
+def test_older_changes_do_not_undo_a_rewritten_table(spark, folder, warehouse):
+    feed, collections = read_tables(spark, folder, "collection_change", "waste_collection")
+    inbox = feeds.Inbox(warehouse, "backwards", "collection_change")
+    stream = inbox.stream()
+    writer = changes.collection_merge_writer(stream, collections, warehouse, rewrite_every=1)
+    feeds.replay(writer, {inbox: feeds.in_order(feed, "change_id", 3)[::-1]})
+    stored = warehouse.table("waste_collection").read()
+    assert_matches_sql(stored, equivalent_sql(changes.stream_collection_merge), folder)
+
+
 def test_ordered_batches_cover_the_extreme_keys(spark):
     keys = [-(2**63), -1, 0, 2**63 - 1]
     rows = spark.range(1).select(F.explode(F.lit(keys)).alias("key"))
