@@ -6,6 +6,7 @@ survive the loss of executors. Where roots matter, an edge with a null ``src`` m
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.measures import or_zero
 from kerbflow.operators.frames import rows_per_key, union_all
 from kerbflow.operators.joins import expand, fits_broadcast, lookup, with_match
+from kerbflow.operators.skew import hot_key_rows
 from kerbflow.sources.scratch import snapshot
 
 Step = Callable[[DataFrame], DataFrame]
@@ -84,15 +86,16 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     """
     pairs, reach = snapshot(_distinct_links(edges)), 1
     # Any longer shortest path begins with a shortest path of exactly `reach` steps.
-    while not (farthest := pairs.where(F.col("steps") == reach)).isEmpty():
-        stride = reach
-        if reach > 1:
-            known, matches = _join_sizes(farthest, pairs)
-            stride = reach if matches <= _STRIDE_GROWTH * known else 1
-        farther = _join_ends(_meet(farthest, pairs.where(F.col("steps") <= stride)))
-        pairs = snapshot(_shortest(pairs.unionByName(farther)))
-        reach += stride
-    return pairs
+    while True:
+        farthest = pairs.where(F.col("steps") == reach)
+        size = _join_size(farthest, pairs)
+        if not size.matches:
+            return pairs
+        if size.matches <= _STRIDE_GROWTH * size.onward:
+            met, reach = _meet(farthest, pairs, size), 2 * reach
+        else:
+            met, reach = _meet(farthest, pairs.where("steps = 1")), reach + 1
+        pairs = snapshot(_shortest(pairs.unionByName(_join_ends(met))))
 
 
 def without_dead_ends(edges: DataFrame) -> DataFrame:
@@ -140,10 +143,35 @@ def _counted_links(edges: DataFrame) -> DataFrame:
     )
 
 
-def _meet(walks: DataFrame, onward: DataFrame) -> DataFrame:
-    """Each walk beside every ``onward`` walk from its end, whose columns start with ``next_``."""
+class _JoinSize(NamedTuple):
+    onward: int
+    matches: float
+    heaviest_node: float
+
+
+def _join_size(walks: DataFrame, onward: DataFrame) -> _JoinSize:
+    """Count what :func:`_meet` would make, without making it."""
+    ends = {
+        "entering": walks.selectExpr("dst AS node"),
+        "leaving": onward.selectExpr("src AS node"),
+    }
+    entering, leaving = F.col("entering").cast("double"), F.col("leaving")
+    matches = entering * leaving
+    totals = (F.sum(leaving), F.sum(matches), F.max(matches + entering + leaving))
+    return _JoinSize(*rows_per_key(ends, "node").agg(*map(or_zero, totals)).first())
+
+
+def _meet(walks: DataFrame, onward: DataFrame, size: _JoinSize | None = None) -> DataFrame:
+    """Each walk beside every ``onward`` walk from its end, whose columns start with ``next_``.
+
+    A join whose ``size`` is known to be modest and even needs no balancing.
+    """
     renamed = (f"{name} AS next_{name}" for name in onward.columns if name != "src")
-    return expand(walks, onward.selectExpr("src AS dst", *renamed), "dst")
+    onward = onward.selectExpr("src AS dst", *renamed)
+    is_modest = size is not None and size.matches <= _STRIDE_GROWTH * size.onward
+    if is_modest and size.heaviest_node <= hot_key_rows(walks.sparkSession):
+        return walks.join(onward, "dst")
+    return expand(walks, onward, "dst")
 
 
 def _join_ends(met: DataFrame, *more: str) -> DataFrame:
@@ -176,16 +204,6 @@ def _walk_levels(first: DataFrame, links: DataFrame, join: Step, max_steps: int)
     return union_all(levels)
 
 
-def _join_sizes(walks: DataFrame, onward: DataFrame) -> tuple[int, float]:
-    """How many ``onward`` walks there are, and how many rows :func:`_meet` would make."""
-    ends = {
-        "entering": walks.selectExpr("dst AS node"),
-        "leaving": onward.selectExpr("src AS node"),
-    }
-    totals = (F.sum("leaving"), F.sum(F.col("entering").cast("double") * F.col("leaving")))
-    return tuple(rows_per_key(ends, "node").agg(*map(or_zero, totals)).first())
-
-
 def _walk_from_roots(links: DataFrame, join: Step, condense: Step = lambda rows: rows) -> DataFrame:
     """Grow the walks that start at a root, for as long as the longest might go on.
 
@@ -199,11 +217,11 @@ def _walk_from_roots(links: DataFrame, join: Step, condense: Step = lambda rows:
     while not walks.where(f"src IS NULL AND steps = {reach - 1}").isEmpty():
         rooted, strides = walks.where("src IS NULL"), walks.where("src IS NOT NULL")
         if doubling:
-            present, doubled = _join_sizes(strides, strides)
-            stride_budget = stride_budget or _STRIDE_GROWTH * present
-            doubling = doubled <= stride_budget
+            size = _join_size(walks, strides)
+            stride_budget = stride_budget or _STRIDE_GROWTH * size.onward
+            doubling = size.matches <= stride_budget
         if doubling:
-            grown = join(_meet(walks, strides)).unionByName(rooted)
+            grown = join(_meet(walks, strides, size)).unionByName(rooted)
             reach = stride = 2 * stride
         else:
             deepest = rooted.where(F.col("steps") >= reach - stride)

@@ -69,9 +69,9 @@ def test_nearby_nodes_are_found_once_and_only_from_the_starts(edges):
 def test_closure_of_a_large_cycle_does_not_find_each_pair_through_every_node(edges, monkeypatch):
     spokes, joined, meet = range(1, 201), [], graph._meet
 
-    def counted_meet(walks, onward):
-        joined.append(meet(walks, onward).count())
-        return meet(walks, onward)
+    def counted_meet(*sides):
+        joined.append(meet(*sides).count())
+        return meet(*sides)
 
     monkeypatch.setattr(graph, "_meet", counted_meet)
     star = edges([*((n, 0) for n in spokes), *((0, n) for n in spokes)])
