@@ -107,7 +107,7 @@ def hierarchy_cycles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     Nodes that reach one another share a ``cycle_group``, the lowest of their names.
     ``shortest_cycle`` is the fewest edges that lead from the node back to itself.
     """
-    pairs = transitive_closure(without_dead_ends(_edges(spark, data_dir)))
+    pairs = transitive_closure(without_dead_ends(_edges(spark, data_dir).distinct()))
     mutual = pairs.join(pairs.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
     return mutual.groupBy(F.col("src").alias("node_id")).agg(
         F.min("dst").alias("cycle_group"),

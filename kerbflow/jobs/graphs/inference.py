@@ -1,6 +1,6 @@
 """What follows from chains of ``isA`` facts in the triple store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.measures import or_zero, total
@@ -21,13 +21,7 @@ def inference_chains(
 
     Each route is a row of its own, and cycles are followed up to that length.
     """
-    return walks_within(_facts(spark, data_dir), max_steps).select(
-        F.col("src").alias("material"),
-        F.col("path")[1].alias("direct_category"),
-        F.col("dst").alias("inferred_category"),
-        F.col("steps").alias("inference_steps"),
-        F.array_join("path", CHAIN_SEPARATOR).alias("inference_chain"),
-    )
+    return walks_within(_facts(spark, data_dir), max_steps).select(_chain_columns())
 
 
 def knowledge_base_inference(
@@ -35,10 +29,10 @@ def knowledge_base_inference(
 ) -> DataFrame:
     """List every is-a chain of up to five facts, with how often its material is collected."""
     pickups = read_table(spark, data_dir, "collection_fragment")
-    usage = pickups.groupBy(F.col("waste_type").alias("material")).count()
-    chains = inference_chains(spark, data_dir, max_steps=max_steps)
-    return lookup(chains, usage, "material", "left").select(
-        *chains.columns, or_zero("count").alias("usage_count")
+    usage = pickups.groupBy(F.col("waste_type").alias("src")).count()
+    chains = walks_within(_facts(spark, data_dir), max_steps)
+    return lookup(chains, usage, "src", "left").select(
+        *_chain_columns(), or_zero("count").alias("usage_count")
     )
 
 
@@ -98,6 +92,16 @@ def _facts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return triples.where(F.col("p") == IS_A).selectExpr("s AS src", "o AS dst").dropna()
 
 
+def _chain_columns() -> list[Column]:
+    return [
+        F.col("src").alias("material"),
+        F.col("path")[1].alias("direct_category"),
+        F.col("dst").alias("inferred_category"),
+        F.col("steps").alias("inference_steps"),
+        F.array_join("path", CHAIN_SEPARATOR).alias("inference_chain"),
+    ]
+
+
 def _categories_of(pickups: DataFrame, facts: DataFrame, max_steps: int) -> DataFrame:
     """The categories of the waste types that occur. The rest of the store is never walked."""
     pairs = nodes_within(facts, pickups.selectExpr("waste_type AS src"), max_steps)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.errors import ConfigurationError
 from kerbflow.functions.measures import or_zero
 from kerbflow.operators.frames import rows_per_key, union_all
 from kerbflow.operators.joins import expand, fits_broadcast, lookup, with_match
@@ -99,7 +100,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 
 
 def without_dead_ends(edges: DataFrame) -> DataFrame:
-    """The edges that can be both entered and left. They hold all cycles, and are often few."""
+    """Of distinct edges, those that can be both entered and left. They hold all cycles."""
     entered = edges.selectExpr("dst AS src").distinct()
     left = edges.selectExpr("src AS dst").distinct()
     return lookup(lookup(edges, entered, "src", "left_semi"), left, "dst", "left_semi", like=edges)
@@ -117,14 +118,17 @@ def nodes_within(edges: DataFrame, starts: DataFrame, max_steps: int) -> DataFra
 
 
 def walks_within(edges: DataFrame, max_steps: int) -> DataFrame:
-    """Every walk of 1 to ``max_steps`` edges, as ``(src, dst, steps, path)``.
+    """Every walk of 1 to ``max_steps`` edges, as ``(src, dst, steps, tag, path)``.
 
-    Cycles are followed, and repeated edges give repeated walks.
+    Cycles are followed, and repeated edges give repeated walks. Their arbitrary ``tag`` tells
+    such copies apart, so that a join can spread them over its tasks.
     """
-    links = edges.selectExpr("src", "dst", "1 AS steps").dropna()
+    tagged = edges.selectExpr("src", "dst", "1 AS steps", "monotonically_increasing_id() AS tag")
+    links = snapshot(tagged.dropna())
 
     def longer(met: DataFrame) -> DataFrame:
-        return _join_ends(met, "array_append(path, next_dst) AS path")
+        further = "array_append(path, next_dst) AS path"
+        return _join_ends(met, "xxhash64(tag, next_tag) AS tag", further)
 
     return _walk_levels(links.withColumn("path", F.array("src", "dst")), links, longer, max_steps)
 
@@ -195,7 +199,7 @@ def _shortest(walks: DataFrame) -> DataFrame:
 def _walk_levels(first: DataFrame, links: DataFrame, join: Step, max_steps: int) -> DataFrame:
     """Extend ``first`` one link at a time. Over broadcast links that needs no written passes."""
     if max_steps < 1:
-        raise ValueError("a walk has at least one step")
+        raise ConfigurationError("a walk has at least one step")
     keep = (lambda level: level) if fits_broadcast(links) else snapshot
     levels = [first]
     while len(levels) < max_steps:

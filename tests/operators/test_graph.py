@@ -4,7 +4,7 @@ import pytest
 
 from kerbflow.operators import graph
 from kerbflow.sources.values import values_frame
-from tests.support import rows_of
+from tests.support import largest_share, rows_of
 
 DIAMOND = [(1, 2), (1, 3), (2, 4), (3, 4)]
 
@@ -61,6 +61,12 @@ def test_bounded_walks_follow_cycles_and_keep_both_routes(edges):
     assert rows_of(routes, "path") == [([1, 2, 4],), ([1, 3, 4],)]
 
 
+def test_copies_of_one_edge_are_spread_over_the_tasks(as_if_large, edges):
+    walks = graph.walks_within(edges([(1, 2)] * 400 + [(2, 3)]), 2).where("steps = 2")
+    assert walks.count() == 400
+    assert largest_share(walks) < 0.5
+
+
 def test_nearby_nodes_are_found_once_and_only_from_the_starts(edges):
     nearby = graph.nodes_within(edges([*DIAMOND, (4, 5)]), edges([(1, None), (1, None)]), 2)
     assert rows_of(nearby) == [(1, 2), (1, 3), (1, 4)]

@@ -1,9 +1,8 @@
 import pytest
-from pyspark.sql import functions as F
 
 from kerbflow.operators.joins import expand, lookup, pair_join, with_match
 from kerbflow.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, split_hot
-from tests.support import configured, plan_of, rows_of
+from tests.support import configured, largest_share, plan_of, rows_of
 
 
 @pytest.fixture
@@ -18,11 +17,6 @@ def table(spark):
     return spark.range(400).selectExpr("int(id) AS key", "id * 10 AS value")
 
 
-def largest_share(result) -> float:
-    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_the_plain_join(as_if_large, rows, table, how):
     assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))

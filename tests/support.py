@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kerbflow.operators.skew import HOT_KEY_ROWS_SETTING
@@ -63,6 +64,12 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def largest_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def records(columns: str, *rows: Sequence, **shared) -> list[dict]:
     """Rows given as tuples under space-separated column names, plus values that all share."""
     return [{**shared, **dict(zip(columns.split(), row, strict=True))} for row in rows]
