@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_STARTUP_SETTINGS = {
+_SETTINGS = {
     "spark.app.name": "kerbflow",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down building large plans.
@@ -13,23 +13,13 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-# These give way to anything that the caller or the cluster has set.
-_PREFERRED_SETTINGS = {
-    # Hash the smaller side of a join, rather than sort both, once its partitions prove small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-}
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in _PREFERRED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    builder = SparkSession.builder.config(map={**_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_single_process(spark: SparkSession) -> bool:
