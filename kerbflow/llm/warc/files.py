@@ -1,0 +1,22 @@
+"""Reaching an archive from inside a task."""
+
+from urllib.parse import urlsplit
+
+from pyarrow import fs
+
+# Hadoop's names for the stores that Arrow knows under another.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+class ArchiveError(ValueError):
+    """An archive is damaged, or uses a feature that cannot be read in place."""
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, without URL escapes, and the path on it."""
+    scheme, authority = urlsplit(path)[:2]
+    inside = path.removeprefix(f"{scheme}:").removeprefix(f"//{authority}")
+    if scheme in ("", "file"):
+        return fs.LocalFileSystem(), inside
+    file_system, root = fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{authority}/")
+    return file_system, root.rstrip("/") + inside
