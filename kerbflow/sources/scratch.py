@@ -13,6 +13,7 @@ from kerbflow.session import is_single_process
 from kerbflow.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Dictionary encoding can shrink repetitive rows without limit. Snappy alone cannot, so the size of
 # a snapshot's files bounds the memory that its rows would take when broadcast.
@@ -44,12 +45,40 @@ def snapshot(rows: DataFrame) -> DataFrame:
     Like a reliable checkpoint this cuts the lineage. Being Parquet, the copy also gives later
     steps a measured size, column pruning and filter pushdown.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "snapshot")
-    rows.write.options(**_SNAPSHOT_FORMAT).parquet(path)
+    path = scratch_folder(rows.sparkSession, "snapshot")
     if (taken := _temporary.get()) is not None:
         taken.append(path)
-    return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
+    return _written(rows, path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**_SNAPSHOT_FORMAT).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
+
+
+@contextmanager
+def temporary_snapshot(rows: DataFrame) -> Iterator[DataFrame]:
+    """A :func:`snapshot` that is removed when the block ends."""
+    own_folder = scratch_folder(rows.sparkSession, "snapshot")
+    try:
+        yield _written(rows, own_folder)
+    finally:
+        filesystem.remove(rows.sparkSession, own_folder)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark free a query's shuffle files as soon as the query has run.
+
+    Otherwise they stay until a garbage collection. A job whose steps each end in a snapshot then
+    needs disk for its largest step, not for the sum of them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 @contextmanager
