@@ -21,6 +21,18 @@ def bounded_runs(
         yield _joined(held)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``key`` so that none ends within a key's rows."""
+    held = []
+    for batch in batches:
+        if last_group := int(run_starts(batch[key].to_numpy()).max(initial=0)):
+            yield _joined([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield _joined(held)
+
+
 def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
 
