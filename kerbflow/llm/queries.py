@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from kerbflow.llm import settings
 from kerbflow.llm.columns import utf8
 from kerbflow.llm.impact_search import ImpactIndex
+from kerbflow.llm.language_model.model import LanguageModel
 from kerbflow.llm.mixing import mix_sources, repetition_rates
 from kerbflow.llm.onebit_search import OneBitIndex
 from kerbflow.llm.packing import pack
+from kerbflow.llm.quality import QualityClassifier
+from kerbflow.llm.repeats import SPANS, kept_bytes, with_repeated_spans
 from kerbflow.llm.sharding import assign_shards
 from kerbflow.llm.simhash import near_duplicate_groups
 from kerbflow.llm.tokens import token_pieces, tokenizer_file
@@ -138,3 +141,51 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
         "record_type",
         F.when(~is_response, F.col("holder")).alias("refers_to"),
     )
+
+
+def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityClassifier:
+    """The classifier learned from the folder's labels outside the held-out fold."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return QualityClassifier.fit(docs, labels.where(~in_fold(settings.QUALITY_HELD_OUT_FOLD)))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, and whether that is enough to keep it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = quality_classifier(spark, docs, data_dir).score(docs)
+    return scored.select(
+        "doc_id",
+        in_fold(settings.QUALITY_HELD_OUT_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= settings.MIN_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under the recurrent model, and under word counts alone."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold(settings.LANGUAGE_MODEL_HELD_OUT_FOLD)
+    model = LanguageModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = with_repeated_spans(docs, settings.REPEAT_BYTES).withColumn("kept", kept_bytes())
+    size = F.length(utf8("text")).cast("bigint")
+    return cut.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size(SPANS).cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
