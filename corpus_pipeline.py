@@ -21,6 +21,7 @@ from kerbflow.llm.repeats import drop_repeated_passages
 from kerbflow.llm.simhash import drop_near_duplicates
 from kerbflow.llm.tokens import token_pieces, tokenizer_file
 from kerbflow.session import build_session
+from kerbflow.sources.scratch import temporary_snapshot
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +55,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Pack every row, repeated ones too, into sequences of token ids. A null text is empty."""
     tokenizer = tokenizer_file(settings.TOKENIZER)
     pieces = token_pieces(docs, tokenizer, settings.SEQUENCE_TOKENS, settings.END_OF_DOCUMENT)
-    return assemble(pack(pieces, settings.SEQUENCE_TOKENS))
+    # Stored in between, tokenizing and packing do not each need a Python worker at the same time.
+    with temporary_snapshot(pieces) as stored:
+        return assemble(pack(stored, settings.SEQUENCE_TOKENS))
 
 
 STAGES = [

@@ -30,20 +30,25 @@ def stretches(body: str, window: int, anchor: int) -> Column:
 
     @F.arrow_udf("array<struct<anchor: bigint, first: int, windows: int, recurs: boolean>>")
     def cut(bodies: pa.Array) -> pa.Array:
-        data, edges = flat_bytes(bodies)
-        parts, counts = [[np.zeros(0, kind) for kind in _FIELDS.values()]], []
-        for text in np.split(data, edges[1:-1]):
-            steps = range(0, len(text) - window + 1, _WINDOWS_PER_STEP)
-            found = [_stretches_from(text, start, window, anchor) for start in steps]
-            parts += found
-            counts.append(sum(len(part[0]) for part in found))
-        fields = (np.concatenate(f).astype(kind) for f, kind in zip(zip(*parts), _FIELDS.values()))
-        items = pa.StructArray.from_arrays(list(fields), list(_FIELDS))
-        return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), items)
+        return stretches_of(bodies, window, anchor)
 
     return cut(body)
 
 
+def stretches_of(bodies: pa.Array, window: int, anchor: int) -> pa.ListArray:
+    """The :func:`stretches` of the binaries that a task holds."""
+    data, edges = flat_bytes(bodies)
+    parts, counts = [[np.zeros(0, kind) for kind in _FIELDS.values()]], []
+    for text in np.split(data, edges[1:-1]):
+        steps = range(0, len(text) - window + 1, _WINDOWS_PER_STEP)
+        found = [_stretches_from(text, start, window, anchor) for start in steps]
+        parts += found
+        counts.append(sum(len(part[0]) for part in found))
+    fields = (np.concatenate(f).astype(kind) for f, kind in zip(zip(*parts), _FIELDS.values()))
+    items = pa.StructArray.from_arrays(list(fields), list(_FIELDS))
+    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), items)
+
+
 def _stretches_from(text: np.ndarray, start: int, window: int, anchor: int) -> tuple:
     text = text[start : start + _WINDOWS_PER_STEP + window - 1]
     unit = 8 if anchor >= 8 else 1

@@ -4,6 +4,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to 8 MB, unless it has been given a limit already.
+
+    A task holds several copies of a batch outside the heap, and Spark's default of 64 MB is meant
+    for narrow rows that never reach it. Batches of whole texts do.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
 
 
 def bounded_runs(

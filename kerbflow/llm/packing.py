@@ -27,7 +27,7 @@ _PLACE = StructType([StructField(name, LongType()) for name in ("sequence_id", "
 # A bin's number is its level, its partition and a counter, in this many bits for the last two.
 _PARTITION_BITS, _COUNTER_BITS = 26, 31
 # What a task packs at a time.
-_RUN_BYTES, _RUN_ITEMS = 48 << 20, 200_000
+_RUN_BYTES, _RUN_ITEMS = 24 << 20, 200_000
 _WASTE_GROWTH = 4
 
 

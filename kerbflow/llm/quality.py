@@ -14,7 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import flat_bytes, offsets_of, run_starts, text_slices
+from kerbflow.llm.batches import (
+    flat_bytes,
+    offsets_of,
+    prefer_small_batches,
+    run_starts,
+    text_slices,
+)
 from kerbflow.llm.columns import utf8
 from kerbflow.llm.svm import Example, fit_log_odds, sigmoid
 from kerbflow.llm.words import hash_strings, scrambled, split_words
@@ -89,6 +95,7 @@ class QualityClassifier:
 
         A null text scores like an empty one, and equal texts score the same.
         """
+        prefer_small_batches(docs.sparkSession)
         weights, bias = docs.sparkSession.sparkContext.broadcast(self.weights), self.bias
 
         @F.arrow_udf("double")

@@ -20,18 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.errors import ConfigurationError
-from kerbflow.llm.anchors import MAX_WINDOW, stretches
+from kerbflow.llm.anchors import MAX_WINDOW, stretches, stretches_of
 from kerbflow.llm.batches import (
     bounded_slices,
     flat_bytes,
     offsets_of,
+    prefer_small_batches,
     ranges,
     run_starts,
     whole_groups,
 )
 from kerbflow.llm.columns import ROW, unwrapped, utf8, wrapped
 from kerbflow.llm.suffix_sort import sort_suffixes
-from kerbflow.operators.frames import union_all
 from kerbflow.operators.joins import lookup
 from kerbflow.operators.skew import shuffle_partitions
 from kerbflow.sources.scratch import short_lived_shuffles, snapshot, temporary_snapshot
@@ -64,6 +64,7 @@ def with_repeated_spans(
     """
     if not 1 <= window <= MAX_WINDOW:
         raise ConfigurationError(f"the window must be from 1 to {MAX_WINDOW} bytes")
+    prefer_small_batches(docs.sparkSession)
     identity = {
         "doc": F.coalesce(F.col(id_column).cast("bigint"), F.lit(_LAST_ID)),
         "variant": F.xxhash64(text),
@@ -73,7 +74,7 @@ def with_repeated_spans(
     with short_lived_shuffles(docs.sparkSession):
         shared = _stretches_with_shared_anchors(texts, window, anchors[0])
         marked = lookup(texts, shared, _DOCUMENT).withColumn("start", F.lit(0))
-        originals = _originals(_in_buckets(marked, window, anchors[1:], bucket_suffixes), window)
+        originals = _originals(_in_buckets(marked, window, anchors, bucket_suffixes), window)
         spans = _spans(F.col("stretches.first"), F.col("stretches.windows"), F.col("runs"), window)
         found = shared.join(originals, _DOCUMENT, "left").select(*_DOCUMENT, spans.alias(SPANS))
         found = snapshot(found).where(F.size(SPANS) > 0)
@@ -140,39 +141,38 @@ def _stretches_with_shared_anchors(texts: DataFrame, window: int, anchor: int) -
         return snapshot(rows.groupBy(_DOCUMENT).agg(F.min("row").alias("row")).join(shared, "row"))
 
 
-def _in_buckets(marked: DataFrame, window: int, longer_anchors: list[int], most: int) -> DataFrame:
-    """The earliest of each distinct piece of text that the marked stretches cover.
+def _in_buckets(texts: DataFrame, window: int, anchors: list[int], most: int) -> DataFrame:
+    """The earliest of each distinct piece that the texts' ``stretches``, or else all, cover.
 
-    The longest anchor is the window itself, and then a bucket is the copies of a single piece.
+    The last of the anchor lengths is the window itself, and then a bucket is a single piece.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _pieces(batch, window)
+            marked = "stretches" in batch.column_names
+            chosen = batch["stretches"] if marked else stretches_of(batch["body"], window, anchors[0])
+            yield from _pieces(batch, chosen, window)
 
     pieces = snapshot(
-        marked.select(*_DOCUMENT, "start", "body", "stretches")
-        .mapInArrow(cut, _PIECE)
+        texts.mapInArrow(cut, _PIECE)
         .groupBy("anchor", "body")
         .agg(F.min(F.struct(*_DOCUMENT, "start")).alias("earliest"))
         .select("anchor", "earliest.*", "body")
     )
-    if not longer_anchors:
+    if len(anchors) == 1:
         return pieces
     sizes = pieces.groupBy("anchor").agg(F.sum(F.length("body") - window + 1).alias("suffixes"))
     crowded = snapshot(sizes.where(F.col("suffixes") > most).select("anchor"))
     if crowded.isEmpty():
         return pieces
-    finer = stretches("body", window, longer_anchors[0])
-    recut = lookup(pieces, crowded, "anchor", "left_semi").withColumn("stretches", finer)
-    roomy = lookup(pieces, crowded, "anchor", "left_anti")
-    return union_all([roomy, _in_buckets(recut, window, longer_anchors[1:], most)])
+    finer = _in_buckets(lookup(pieces, crowded, "anchor", "left_semi"), window, anchors[1:], most)
+    return lookup(pieces, crowded, "anchor", "left_anti").unionByName(finer)
 
 
-def _pieces(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+def _pieces(batch: pa.RecordBatch, chosen: pa.ListArray, window: int) -> Iterator[pa.RecordBatch]:
     data, edges = flat_bytes(batch["body"])
-    view, items = memoryview(data), batch["stretches"].flatten()
-    owners, firsts = batch["stretches"].value_parent_indices().to_numpy(), items.field("first")
+    view, items = memoryview(data), chosen.flatten()
+    owners, firsts = chosen.value_parent_indices().to_numpy(), items.field("first")
     starts = batch["start"].to_numpy()[owners] + firsts.to_numpy()
     places = edges[owners] + firsts.to_numpy()
     sizes = items.field("windows").to_numpy() + window - 1

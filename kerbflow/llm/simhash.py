@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.errors import ConfigurationError
+from kerbflow.llm.batches import prefer_small_batches
 from kerbflow.llm.columns import ROW, unwrapped, utf8, wrapped
 from kerbflow.llm.components import component_roots
 from kerbflow.operators.joins import lookup
@@ -133,6 +134,7 @@ def _grouped(
     docs: DataFrame, id_column: str, text: str, shingle_words: int, radius: int
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's fingerprint and ``root``, and for each root the identity of its first row."""
+    prefer_small_batches(docs.sparkSession)
     identity = _identity(id_column, text).alias("identity")
     prints = snapshot(docs.select(identity, fingerprint(text, shingle_words).alias("fingerprint")))
     distinct = snapshot(prints.groupBy("fingerprint").agg(F.min("identity").alias("identity")))

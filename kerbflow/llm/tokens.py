@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kerbflow.errors import ConfigurationError
-from kerbflow.llm.batches import binaries, flat_bytes, offsets_of, ranges, text_slices
+from kerbflow.llm.batches import (
+    binaries,
+    flat_bytes,
+    offsets_of,
+    prefer_small_batches,
+    ranges,
+    text_slices,
+)
 from kerbflow.llm.columns import text_or_empty
 
 TOKEN_ID = np.dtype("<u4")
@@ -52,6 +59,7 @@ def token_pieces(
     """
     if max_length < 1:
         raise ConfigurationError("a piece must hold at least one token")
+    prefer_small_batches(docs.sparkSession)
     definition = Path(tokenizer).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
@@ -64,6 +72,7 @@ def token_pieces(
                 ids, edges = shared.value["encoder"].encode(batch["text"][part])
                 ended = np.insert(ids, edges[1:], end_id)
                 yield _pieces(batch["doc_id"][part], ended, np.diff(edges) + 1, max_length)
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(
         F.col(id_column).cast("bigint").alias("doc_id"),
@@ -117,7 +126,10 @@ class Encoder:
         return ids.view(TOKEN_ID), id_edges[np.searchsorted(edges, text_edges)] // TOKEN_ID.itemsize
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The batch's words are the fewer, so they are the ones put into a hash table.
+        in_batch = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         learned = (self._tokenize(new[part]) for part in text_slices(new, _TEXT_BYTES_PER_CALL))
