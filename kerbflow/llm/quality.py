@@ -146,7 +146,7 @@ def ngram_indicators(texts: pa.Array) -> Iterator[Example]:
 def _ngrams(words: pa.DictionaryArray) -> Iterator[tuple[int, np.ndarray]]:
     """For each family of n-grams, their length and the hash of the one at each position."""
     spellings, which = flat_bytes(words.dictionary), words.indices.to_numpy()
-    repeats_previous = np.diff(which, prepend=-1) == 0
+    repeats_previous = (np.diff(which, prepend=-1) == 0) & (np.diff(spellings[1]) > 0)[which]
     shapes = scrambled(hash_strings(*_shapes(*spellings))[which] + repeats_previous)
     spelled = hash_strings(*spellings)[which]
     for units, longest in ((spelled, _LONGEST_WORD_GRAM), (shapes, _LONGEST_SHAPE_GRAM)):
