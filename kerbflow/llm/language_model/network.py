@@ -61,7 +61,8 @@ class Network:
     def with_flat(self, flat: np.ndarray) -> "Network":
         """A network of this shape whose weights are views of one vector."""
         parts = np.split(flat, np.cumsum([array.size for array in self.weights.values()])[:-1])
-        shaped = {name: part.reshape(self.weights[name].shape) for name, part in zip(self.weights, parts)}
+        named = zip(self.weights.items(), parts)
+        shaped = {name: part.reshape(array.shape) for (name, array), part in named}
         return Network(shaped, self.class_edges)
 
     def log_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -138,7 +139,8 @@ class Network:
         cuts = [*run_starts(classes).tolist(), len(classes)]
         for start, stop in zip(cuts, cuts[1:]):
             first, end = self.class_edges[classes[start] : classes[start] + 2]
-            layers.append(("symbols", slice(first, end), slice(start, stop), targets[start:stop] - first))
+            members = slice(start, stop)
+            layers.append(("symbols", slice(first, end), members, targets[members] - first))
         scores, d_rows = np.zeros(len(rows), rows.dtype), np.zeros_like(rows)
         for name, choices, part, chosen in layers:
             weights = self.weights[name][choices]

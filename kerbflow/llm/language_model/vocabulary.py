@@ -38,7 +38,7 @@ def spelling_groups(words: pa.Array) -> np.ndarray:
     """A hash of each word's first two bytes and, unless that is a letter, its last."""
     data, offsets = flat_bytes(words)
     data, starts, sizes = np.pad(data, (0, 2)), offsets[:-1], np.diff(offsets)
-    first, second, last = (data[at].astype(np.uint64) for at in (starts, starts + 1, offsets[1:] - 1))
+    first, second, last = data[[starts, starts + 1, offsets[1:] - 1]].astype(np.uint64)
     key = (first << 16 | second * (sizes > 1) << 8 | last * (last < ord("a"))) * (sizes > 0)
     return (scrambled(scrambled(key)) >> np.uint64(64 - _GROUP_BITS)).astype(np.int32)
 
@@ -92,7 +92,8 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.table({"word": words.dictionary, "n": np.bincount(words.indices.to_numpy())})
             for words, _ in tokens_of(batch["text"])
         ]
-        summed = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("n", "sum")])
+        by_word = pa.concat_tables(parts).group_by("word", use_threads=False)
+        summed = by_word.aggregate([("n", "sum")])
         for found in summed.to_batches():
             groups = spelling_groups(found["word"])
             yield pa.record_batch({"word": found["word"], "spelling": groups, "n": found["n_sum"]})
@@ -102,7 +103,8 @@ def _commonest(table: DataFrame, most: int) -> pa.Table:
     """The end mark and the short words above a count that leaves at most ``most`` of them."""
     short = table.where(F.length("word") <= _LONGEST_LISTED_WORD)
     too_rare = 0
-    for count, words in short.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(most + 1):
+    histogram = short.groupBy("count").agg(F.count("*")).orderBy(F.desc("count"))
+    for count, words in histogram.take(most + 1):
         if (most := most - words) < 0:
             too_rare = count
             break

@@ -102,7 +102,7 @@ def _counting(start: Column, stop: Column, step: int) -> Column:
 
 
 def _with_poisson_range(rates: DataFrame) -> DataFrame:
-    """Add the counts ``least`` to ``most``, beyond which lies less probability than a draw resolves.
+    """Add the counts ``least`` to ``most``, beyond which lies too little for a draw to hit.
 
     Probabilities are kept relative to that of ``least``, and ``mass`` is their sum. Unlike
     ``exp(-rate)``, they do not underflow at a large rate.

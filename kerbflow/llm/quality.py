@@ -100,7 +100,8 @@ class QualityClassifier:
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
-            sums = [weights.value.take(present) @ values for present, values in ngram_indicators(texts)]
+            examples = ngram_indicators(texts)
+            sums = [weights.value.take(present) @ values for present, values in examples]
             return pa.array(sigmoid(np.array(sums, np.float64) + bias))
 
         return docs.withColumn(name, probability(utf8(text)))

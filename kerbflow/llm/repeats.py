@@ -146,11 +146,12 @@ def _in_buckets(texts: DataFrame, window: int, anchors: list[int], most: int) ->
 
     The last of the anchor lengths is the window itself, and then a bucket is a single piece.
     """
+    anchor, *longer = anchors
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marked = "stretches" in batch.column_names
-            chosen = batch["stretches"] if marked else stretches_of(batch["body"], window, anchors[0])
+            chosen = batch["stretches"] if marked else stretches_of(batch["body"], window, anchor)
             yield from _pieces(batch, chosen, window)
 
     pieces = snapshot(
@@ -159,13 +160,13 @@ def _in_buckets(texts: DataFrame, window: int, anchors: list[int], most: int) ->
         .agg(F.min(F.struct(*_DOCUMENT, "start")).alias("earliest"))
         .select("anchor", "earliest.*", "body")
     )
-    if len(anchors) == 1:
+    if not longer:
         return pieces
     sizes = pieces.groupBy("anchor").agg(F.sum(F.length("body") - window + 1).alias("suffixes"))
     crowded = snapshot(sizes.where(F.col("suffixes") > most).select("anchor"))
     if crowded.isEmpty():
         return pieces
-    finer = _in_buckets(lookup(pieces, crowded, "anchor", "left_semi"), window, anchors[1:], most)
+    finer = _in_buckets(lookup(pieces, crowded, "anchor", "left_semi"), window, longer, most)
     return lookup(pieces, crowded, "anchor", "left_anti").unionByName(finer)
 
 
@@ -189,7 +190,7 @@ def _pieces(batch: pa.RecordBatch, chosen: pa.ListArray, window: int) -> Iterato
 
 
 def _originals(pieces: DataFrame, window: int) -> DataFrame:
-    """For each document, the ``runs`` of windows ``(first, windows)`` that have no earlier equal."""
+    """For each document, the ``runs`` of windows ``(first, windows)`` with no earlier equal."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "anchor"):
@@ -209,7 +210,9 @@ def _originals(pieces: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _earliest_windows(pieces: pa.RecordBatch, bucket_sizes: np.ndarray, window: int) -> pa.RecordBatch:
+def _earliest_windows(
+    pieces: pa.RecordBatch, bucket_sizes: np.ndarray, window: int
+) -> pa.RecordBatch:
     text, edges = flat_bytes(pieces["body"])
     doc, variant, start = (pieces[name].to_numpy() for name in (*_DOCUMENT, "start"))
     sizes = np.diff(edges)
@@ -248,6 +251,7 @@ def _spans(firsts: Column, counts: Column, originals: Column, window: int) -> Co
         starts, stops = starts[apart[:-1]], stops[apart[1:]]
         spans = [starts.astype(np.int32), stops.astype(np.int32)]
         offsets = offsets_of(np.bincount(starts >> 32, minlength=len(runs[0]))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(spans, ["start", "stop"]))
+        items = pa.StructArray.from_arrays(spans, ["start", "stop"])
+        return pa.ListArray.from_arrays(offsets, items)
 
     return cover(firsts, counts, originals["first"], originals["windows"])

@@ -97,7 +97,7 @@ def _shard_of_each_rank(like: DataFrame, plan: Plan) -> DataFrame:
     last = F.least(F.col("first") + _RANKS_PER_TASK, F.col("stop")) - 1
     return (
         values_frame(spark, runs, "shard int, start bigint, stop bigint")
-        .withColumn("first", F.explode(F.sequence("start", F.expr("stop - 1"), F.lit(_RANKS_PER_TASK))))
+        .withColumn("first", F.expr(f"explode(sequence(start, stop - 1, {_RANKS_PER_TASK}))"))
         .repartition(shuffle_partitions(spark), "first")
         .select("shard", F.explode(F.sequence("first", last)).alias("rank"))
     )

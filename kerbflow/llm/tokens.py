@@ -78,7 +78,8 @@ def token_pieces(
         F.col(id_column).cast("bigint").alias("doc_id"),
         F.make_valid_utf8(text_or_empty(text)).alias("text"),
     )
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    columns = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return texts.mapInArrow(cut, columns)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, most: int) -> pa.RecordBatch:

@@ -27,7 +27,9 @@ from kerbflow.sources.scratch import snapshot
 
 # The WARC 1.1 name for a revisit of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _NOT_IN_A_URI = re.compile(r"[\x00-\x20\x7f]")
 _HOST_AND_PATH = re.compile(r"\w+://([^/?#]*)([^#]*)")
 
@@ -76,7 +78,7 @@ def write_packages(
 
 def _with_originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Give each revisit the ``original`` capture of its payload, in place of that payload."""
-    measured = captures.withColumns({"sha1": F.unhex(F.sha1("payload")), "size": F.length("payload")})
+    measured = captures.selectExpr("*", "unhex(sha1(payload)) AS sha1", "length(payload) AS size")
     seen = snapshot(measured.where(F.col("size") >= min_revisit_bytes).select("sha1", "capture"))
     shared = seen.groupBy("sha1").agg(F.max("capture").alias("latest"), F.count("*").alias("n"))
     originals = snapshot(shared.where(F.col("n") > 1).drop("n"))

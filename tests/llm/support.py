@@ -54,7 +54,10 @@ def odd_rows() -> list[tuple]:
 def documents(spark: SparkSession, rows: list[tuple], *, clashing: bool = False) -> DataFrame:
     """A documents table from ``(doc_id, text)``, a third of whose sources are null."""
     sources = ("web", None, "books")
-    full = ((i, text, None, sources[n % 3], text and len(text) or None) for n, (i, text) in enumerate(rows))
+    full = (
+        (key, text, None, sources[number % 3], None if text is None else len(text))
+        for number, (key, text) in enumerate(rows)
+    )
     docs = values_frame(spark, full, DOCUMENT_COLUMNS)
     return with_clashing_columns(docs) if clashing else docs
 

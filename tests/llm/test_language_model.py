@@ -27,7 +27,7 @@ def plain_counts(training, rows):
 
 
 def assert_counts(found, training, rows):
-    got = Counter((row.doc_id, row.n_tokens, row.n_known, round(row.base_score, 5)) for row in found)
+    got = Counter((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 5)) for r in found)
     assert got == Counter(plain_counts(training, rows))
 
 
@@ -44,7 +44,8 @@ def plain_log_likelihood(net, symbols):
 
     weights, state, total = net.weights, np.zeros(net.hidden), 0.0
     for previous, symbol in zip([END, *symbols], symbols):
-        drive = np.split(weights["input"] @ weights["embedding"][previous] + weights["bias"][:, 0], 3)
+        embedded = weights["embedding"][previous]
+        drive = np.split(weights["input"] @ embedded + weights["bias"][:, 0], 3)
         recall = np.split(weights["recurrent"] @ state, 3)
         reset, keep = (1 / (1 + np.exp(-drive[gate] - recall[gate])) for gate in (0, 1))
         state = keep * state + (1 - keep) * np.tanh(drive[2] + reset * recall[2])
@@ -69,7 +70,7 @@ def test_gradients_match_finite_differences(small_network):
     window[0][3, 1] = END
     found = np.concatenate([g.ravel() for g in small_network.gradients(*window)[1].values()])
     for direction in random.standard_normal((10, len(found))) * 1e-6:
-        nudged = (small_network.with_flat(small_network.flat() + step) for step in (direction, -direction))
+        nudged = map(small_network.with_flat, small_network.flat() + [direction, -direction])
         above, below = (net.gradients(*window)[0] for net in nudged)
         assert (above - below) / 2 == pytest.approx(found @ direction, rel=1e-5)
 
@@ -85,11 +86,13 @@ def test_model_beats_word_counts_on_held_out_documents(spark):
 
 
 def test_averaged_tasks_learn_word_order(spark, monkeypatch):
-    for name, value in {"_OPENING_TOKENS": 600, "_TOKENS_PER_TASK": 500, "_AVERAGED_AT_ONCE": 2}.items():
+    small = {"_OPENING_TOKENS": 600, "_TOKENS_PER_TASK": 500, "_AVERAGED_AT_ONCE": 2}
+    for name, value in small.items():
         monkeypatch.setattr(model, name, value)
     forwards, backwards = "a b c d e " * 20, "e d c b a " * 20
-    fitted = LanguageModel.fit(documents(spark, [(key, forwards) for key in range(60)]), averagings=2)
-    usual, odd = fitted.score(documents(spark, [(1, forwards), (2, backwards)])).sort("doc_id").collect()
+    training = documents(spark, [(key, forwards) for key in range(60)])
+    fitted = LanguageModel.fit(training, averagings=2)
+    usual, odd = sorted(fitted.score(documents(spark, [(1, forwards), (2, backwards)])).collect())
     assert usual.base_score == pytest.approx(odd.base_score)
     assert odd.score < odd.base_score < usual.base_score / 4 < usual.score
 

@@ -23,13 +23,14 @@ def poisson_quantile(rate, draw):
 
 
 def lopsided(spark):
-    source = "CASE WHEN id < 3200 THEN 'web' WHEN id < 3800 THEN 'books' WHEN id < 3900 THEN 'x' END"
+    source = "if(id < 3200, 'web', if(id < 3800, 'books', if(id < 3900, 'x', NULL)))"
     return spark.range(4000).selectExpr("id AS doc_id", "'same' AS text", f"{source} AS source")
 
 
 def test_counts_invert_the_poisson_distribution_at_small_and_huge_rates(spark):
     rates = {"rare": 0.05, "even": 1.0, "dense": 40.0, "huge": 2500.0}
-    rows = [(key, "text", name) for key, name in enumerate([*list(rates)[:3] * 100, "huge", "huge"])]
+    sources = ["rare", "even", "dense"] * 100 + ["huge"] * 2
+    rows = [(key, "text", name) for key, name in enumerate(sources)]
     docs = values_frame(spark, rows, "doc_id bigint, text string, source string")
     hashed = docs.withColumn("row_hash", F.xxhash64("doc_id", "text"))
     draws = hashed.select("doc_id", "source", uniform("row_hash", 7, "count")).collect()

@@ -35,7 +35,8 @@ def gapless_fills(placed):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_by_word_encoding_equals_encoding_whole_texts(name):
-    parts = [*" ", " ", "  ", *"\n\t  　\u0085é漢9'.<", "'s", "ab", "<|endoftext|>"]
+    spaces = [" ", " ", "  ", *"\n\t  　\u0085"]
+    parts = [*spaces, *"é漢9'.<", "'s", "ab", "<|endoftext|>"]
     dice, definition = random.Random(0), tokenizer_file(name).read_text(encoding="utf-8")
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
     for _ in range(3):
@@ -71,7 +72,8 @@ def test_odd_lengths_and_clashing_columns(spark):
 def test_assembled_sequences_hold_the_pieces_in_order(spark):
     tokenizer = tokenizer_file(settings.TOKENIZER)
     found = Counter()
-    for row in assemble(pack(token_pieces(documents(spark, odd_rows()), tokenizer, 300, 2), 300)).collect():
+    pieces = token_pieces(documents(spark, odd_rows()), tokenizer, 300, 2)
+    for row in assemble(pack(pieces, 300)).collect():
         parts = np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths)[:-1])
         found.update(zip(row.doc_ids, (part.tobytes() for part in parts)))
         assert row.n_tokens == len(row.ids) // 4 <= 300

@@ -29,7 +29,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     marks = [(key, int(key in clean)) for key in (*clean, *list(junk)[:15])]
     rows = [*clean.items(), *junk.items(), *planted.items(), *odd_rows()]
     stages, sequences = run(spark, tmp_path, rows, marks)
-    filtered, distinct, trimmed, _ = ({row["doc_id"]: row["text"] for row in stage} for stage in stages)
+    filtered, distinct, trimmed, _ = ({r["doc_id"]: r["text"] for r in stage} for stage in stages)
 
     assert {*clean, *planted} <= set(filtered) and not set(junk) & set(filtered)
     assert set(planted) & set(distinct) == {302}
@@ -39,7 +39,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert max(Counter(row["doc_id"] for row in stages[3]).values()) > 2
 
     tokenizer = Tokenizer.from_file(str(tokenizer_file(settings.TOKENIZER)))
-    encodings = tokenizer.encode_batch([row["text"] or "" for row in stages[3]], add_special_tokens=False)
+    texts = [row["text"] or "" for row in stages[3]]
+    encodings = tokenizer.encode_batch(texts, add_special_tokens=False)
     packed = np.frombuffer(b"".join(row.ids for row in sequences), "<u4")
     assert Counter(packed.tolist()) == Counter(i for found in encodings for i in (*found.ids, 2))
     assert max(row.n_tokens for row in sequences) <= settings.SEQUENCE_TOKENS

@@ -34,7 +34,8 @@ def test_held_out_documents_are_classified_well(spark):
     assert all(row.held_out == is_held_out(row.doc_id) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
     for label in (0, 1):
-        hits = [row.predicted == label for row in found if row.held_out and truth.get(row.doc_id) == label]
+        unseen = (row for row in found if row.held_out and truth.get(row.doc_id) == label)
+        hits = [row.predicted == label for row in unseen]
         assert np.mean(hits) >= 0.9
 
 
@@ -42,7 +43,9 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     flipped = [(key, 1 - label if is_held_out(key) else label) for key, label in MARKS]
     docs = documents(spark, TRAINING)
     first, second = (
-        queries.quality_classifier(spark, docs, write_folder(tmp_path / name, labels=labels(spark, marks)))
+        queries.quality_classifier(
+            spark, docs, write_folder(tmp_path / name, labels=labels(spark, marks))
+        )
         for name, marks in {"true": MARKS, "flipped": flipped}.items()
     )
     assert first.bias == second.bias and np.array_equal(first.weights, second.weights)

@@ -30,7 +30,8 @@ def plain_spans(rows, window):
 
 def assert_spans(spark, rows, window, **options):
     found = with_repeated_spans(documents(spark, rows), window, **options).collect()
-    assert {(r.doc_id, r.text): list(map(tuple, r[SPANS])) for r in found} == plain_spans(rows, window)
+    spans = {(row.doc_id, row.text): list(map(tuple, row[SPANS])) for row in found}
+    assert spans == plain_spans(rows, window)
 
 
 @pytest.mark.parametrize("depth", [1, 8, 9, 25, 100])
@@ -50,7 +51,8 @@ def test_suffixes_are_sorted_through_long_common_prefixes(depth):
 
 def test_removal_matches_remembering_every_window(spark, tmp_path):
     rows = [(key + 100, text) for key, text in sample_rows("documents", "doc_id", "text")]
-    rows += [*odd_rows(), (50, "a" * 100), (51, "a" * 99), (52, "b" * 101), (53, prose(2, 4000)[9000:])]
+    rows += [*odd_rows(), (50, "a" * 100), (51, "a" * 99), (52, "b" * 101)]
+    rows += [(53, prose(2, 4000)[9000:])]
     folder = write_folder(tmp_path, documents=documents(spark, rows, clashing=True))
     spans, expected = plain_spans(rows, 100), Counter()
     for key, text in rows:
@@ -71,7 +73,8 @@ def test_small_alphabets_where_windows_repeat_by_chance(spark, as_if_large, wind
 
 def test_a_line_in_every_document_crowds_no_bucket(spark, monkeypatch):
     line, passage, largest = prose(1, 9), prose(2, 30), []
-    rows = [(n, prose(n, 20) + line + prose(-n - 999, 20) + passage * (n % 2)) for n in range(10, 310)]
+    keys = range(10, 310)
+    rows = [(n, prose(n, 20) + line + prose(n + 999, 20) + passage * (n % 2)) for n in keys]
 
     def measured(pieces, window, sort=repeats._originals):
         largest.append(pieces.groupBy("anchor").count().agg(F.max("count")).first()[0])

@@ -67,7 +67,8 @@ def test_documents_fill_eight_even_shards_with_equal_texts_together(spark, tmp_p
     for row in found:
         shards[row.shard].append(row)
     assert sorted(shards) == list(range(8))
-    assert all(sorted(row.slot for row in rows) == list(range(len(rows))) for rows in shards.values())
+    for members in shards.values():
+        assert sorted(row.slot for row in members) == list(range(len(members)))
     sizes = [sum(row.size for row in rows) for rows in shards.values()]
     assert max(sizes) < 1.005 * min(sizes)
     assert len({(row.text_crc32, row.shard) for row in found}) == len({row[2] for row in expected})
@@ -75,7 +76,8 @@ def test_documents_fill_eight_even_shards_with_equal_texts_together(spark, tmp_p
 
 def test_fixed_capacity_gives_the_shards_of_a_sequential_packing(spark, as_if_large, tmp_path):
     dice = random.Random(4)
-    rows = [(n, dice.choice([None, *"abcdefghijklmnopqrst"]), dice.randrange(60)) for n in range(90)]
+    families = [None, *"abcdefghijklmnopqrst"]
+    rows = [(n, dice.choice(families), dice.randrange(60)) for n in range(90)]
     table = with_clashing_columns(values_frame(spark, rows, "nr int, family string, bytes int"))
     assigned = assign_shards(table, F.col("bytes"), F.col("family"), F.col("nr"), capacity=200)
     write_shards(assigned, str(tmp_path / "shards"))

@@ -41,7 +41,7 @@ def test_groups_match_comparing_all_pairs(spark, as_if_large, tmp_path):
     distinct = {found for _, found in prints}
     groups = groups_of(distinct, within(distinct, 2))
     expected = [
-        (key, f"{own:016x}", min((k for k, f in prints if f in groups[own] and k is not None), default=None))
+        (key, f"{own:016x}", min({k for k, f in prints if f in groups[own]} - {None}, default=None))
         for key, own in prints
     ]
     folder = write_folder(tmp_path, documents=documents(spark, rows, clashing=True))

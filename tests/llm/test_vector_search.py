@@ -14,7 +14,8 @@ UNUSABLE = [(-1, None), (-2, [1.0, None]), (-3, [math.nan]), (-4, [math.inf]), (
 
 
 def table(spark, rows):
-    return with_clashing_columns(values_frame(spark, rows, "vec_id bigint, embedding array<double>"))
+    columns = "vec_id bigint, embedding array<double>"
+    return with_clashing_columns(values_frame(spark, rows, columns))
 
 
 def crowded_vectors():

@@ -16,20 +16,27 @@ from kerbflow.llm.warc.files import ArchiveError
 from kerbflow.llm.warc.records import parse_records, record_bytes
 from kerbflow.llm.warc.writer import write_packages
 from kerbflow.sources.values import values_frame
-from tests.llm.support import assert_equals_sql, prose, sample_rows, with_clashing_columns, write_folder
+from tests.llm.support import (
+    assert_equals_sql,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+    write_folder,
+)
 from tests.support import rows_of
 
 ODD_PAGES = [
     (-1, None, None),
     (-2, "", ""),
     (-3, "http://a.example/x y\r\nWARC-Type: revisit", "a\r\n\r\nWARC/1.1\r\n\r\n"),
-    (-4, "http://b.example/é{ ", prose(1, 40_000)),
+    (-4, "http://b.example/é{\u2028", prose(1, 40_000)),
     *((-n, f"http://copy.example/{n}", "<p>one hot page</p>") for n in range(10, 50)),
 ]
 
 
 def pages(spark, rows):
-    return with_clashing_columns(values_frame(spark, rows, "page_id bigint, url string, html string"))
+    columns = "page_id bigint, url string, html string"
+    return with_clashing_columns(values_frame(spark, rows, columns))
 
 
 def zipped(contents, comment=b""):
@@ -53,7 +60,8 @@ def test_packages_are_plain_zip_files_whose_records_can_be_read_singly(spark, tm
     written = write_packages(pages(spark, rows).coalesce(1), folder, records_per_member=3)
     with zipfile.ZipFile(written.first().package) as archive:
         assert archive.testzip() is None
-        listed = [entry["path"] for entry in json.loads(archive.read("datapackage.json"))["resources"]]
+        manifest = json.loads(archive.read("datapackage.json"))
+        listed = [entry["path"] for entry in manifest["resources"]]
         assert listed == archive.namelist()[:-1] and len(listed) == 4
     places = reader.locate_records(reader.list_members(spark, folder))
     found = rows_of(reader.read_records(places), "page_id", "payload", "intact")
