@@ -7,12 +7,13 @@ node twice.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.measures import or_zero, total
+from kerbflow.functions.measures import TOTAL, or_zero, total
 from kerbflow.operators.graph import (
+    cycle_members,
+    descendant_totals,
     reachable_nodes,
+    rooted_path_counts,
     rooted_paths,
-    transitive_closure,
-    without_dead_ends,
 )
 from kerbflow.operators.joins import lookup
 from kerbflow.sources.tables import Folders, read_table
@@ -32,10 +33,13 @@ def hierarchy_summary(spark: SparkSession, data_dir: Folders) -> DataFrame:
     def labelled(label: str, figure: Column) -> Column:
         return F.concat(F.lit(label), figure.cast("string"))
 
-    return rooted_paths(_edges(spark, data_dir)).agg(
-        labelled("Total hierarchy rows: ", or_zero(F.sum("copies"))).alias("validation"),
-        labelled("Max depth: ", F.max("depth")).alias("max_depth"),
-        labelled("Root nodes: ", F.count_if(F.col("depth") == 0)).alias("root_count"),
+    edges = _edges(spark, data_dir)
+    roots = edges.where("src IS NULL").agg(F.count_distinct("dst")).scalar()
+    walk = rooted_path_counts(edges).agg(F.sum("paths"), F.max("steps")).toDF("paths", "depth")
+    return walk.select(
+        labelled("Total hierarchy rows: ", or_zero("paths")).alias("validation"),
+        labelled("Max depth: ", F.col("depth")).alias("max_depth"),
+        labelled("Root nodes: ", roots).alias("root_count"),
     )
 
 
@@ -60,24 +64,11 @@ def category_subtree_rollup(spark: SparkSession, data_dir: Folders) -> DataFrame
 
     A descendant counts once, however many routes lead to it.
     """
-    edges = _edges(spark, data_dir)
-    below = transitive_closure(edges).where("src <> dst")
-    roots = edges.where("src IS NULL").selectExpr("dst AS src").distinct()
-    reached = lookup(below, roots, "src", "left_semi").select("dst").union(roots).distinct()
-    members = below.selectExpr("src AS node_id", "dst AS node", "false AS reached").union(
-        reached.selectExpr("dst AS node_id", "dst AS node", "true AS reached")
-    )
-    return (
-        lookup(members, _own_pickups(spark, data_dir), "node", "left")
-        .groupBy("node_id")
-        .agg(
-            F.count("*").alias("subtree_nodes"),
-            or_zero(F.sum("collections")).alias("collection_count"),
-            or_zero(total("weight")).alias("total_weight"),
-            F.bool_or("reached").alias("reached"),
-        )
-        .where("reached")
-        .drop("reached")
+    return descendant_totals(_edges(spark, data_dir), _own_pickups(spark, data_dir)).select(
+        F.col("node").alias("node_id"),
+        F.col("nodes").alias("subtree_nodes"),
+        or_zero("collections").alias("collection_count"),
+        or_zero("weight").cast(TOTAL).alias("total_weight"),
     )
 
 
@@ -107,13 +98,8 @@ def hierarchy_cycles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     Nodes that reach one another share a ``cycle_group``, the lowest of their names.
     ``shortest_cycle`` is the fewest edges that lead from the node back to itself.
     """
-    pairs = transitive_closure(without_dead_ends(_edges(spark, data_dir).distinct()))
-    mutual = pairs.join(pairs.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
-    return mutual.groupBy(F.col("src").alias("node_id")).agg(
-        F.min("dst").alias("cycle_group"),
-        F.count("*").alias("group_size"),
-        F.min(F.when(F.col("src") == F.col("dst"), F.col("steps"))).alias("shortest_cycle"),
-    )
+    members = cycle_members(_edges(spark, data_dir))
+    return members.toDF("node_id", "cycle_group", "group_size", "shortest_cycle")
 
 
 def _edges(spark: SparkSession, data_dir: Folders) -> DataFrame:

@@ -30,10 +30,9 @@ def knowledge_base_inference(
     """List every is-a chain of up to five facts, with how often its material is collected."""
     pickups = read_table(spark, data_dir, "collection_fragment")
     usage = pickups.groupBy(F.col("waste_type").alias("src")).count()
-    chains = walks_within(_facts(spark, data_dir), max_steps)
-    return lookup(chains, usage, "src", "left").select(
-        *_chain_columns(), or_zero("count").alias("usage_count")
-    )
+    facts = _facts(spark, data_dir)
+    chains = walks_within(facts, max_steps, lambda first: lookup(first, usage, "src", "left"))
+    return chains.select(*_chain_columns(), or_zero("count").alias("usage_count"))
 
 
 def transitive_closure_pairs(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -53,7 +52,7 @@ def closure_summary(spark: SparkSession, data_dir: Folders) -> DataFrame:
         facts.agg(F.count_distinct("src")).scalar().alias("distinct_materials"),
         facts.agg(F.count_distinct("dst")).scalar().alias("distinct_categories"),
         F.col("depth").alias("max_inference_depth"),
-        or_zero("paths").alias("total_inferences"),
+        or_zero("paths").cast("bigint").alias("total_inferences"),
     )
 
 

@@ -22,6 +22,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 # A stride does not double where that would multiply the rows by more than this.
 _STRIDE_GROWTH = 8
+_PATH_COUNT = "decimal(38,0)"
 
 
 def tree_paths(edges: DataFrame) -> DataFrame:
@@ -58,25 +59,70 @@ def reachable_nodes(edges: DataFrame) -> DataFrame:
     return _walk_from_roots(links, _join_ends, _shortest).selectExpr("dst AS node")
 
 
-def path_counts(edges: DataFrame) -> DataFrame:
-    """How many ``paths`` of each number of ``steps`` visit no node twice, from any start.
+def rooted_path_counts(edges: DataFrame) -> DataFrame:
+    """How many ``paths`` of each number of ``steps`` start at a root and visit no node twice.
 
-    Paths are counted, not listed. Only a node on a cycle can be met again, so all paths with the
-    same ends and the same such nodes share one row, however many routes there are.
+    Paths are counted, not listed. A node can be met again only while a path stays among the nodes
+    that share cycles with it. So all paths with the same end, and the same nodes of that end's
+    group behind them, share one row, however many routes there are.
     """
-    links = snapshot(_counted_links(edges.dropna(subset=["src"])))
-    starts = links.selectExpr("NULL AS src", "src AS dst", "1L AS copies", "0 AS steps").distinct()
-    on_cycles = transitive_closure(without_dead_ends(links)).where("src = dst")
-    marked = with_match(links.unionByName(starts), on_cycles, "dst", "on_cycle").selectExpr(
-        *links.columns, "if(on_cycle, array(dst), array()) AS trail"
-    )
+    links = snapshot(_counted_links(edges))
+    groups = cycle_edges(links).select("src", "group").distinct()
+    for end in ("src", "dst"):
+        grouped = F.when(F.col(end).isNotNull(), F.struct(F.col(end).alias("node"), "group"))
+        links = lookup(links, groups.toDF(end, "group"), end, "left")
+        links = links.withColumn(end, grouped).drop("group")
+    open_trail = "filter(trail, met -> met.group = src.group OR met.group = dst.group)"
 
     def added_up(walks: DataFrame) -> DataFrame:
-        alike = walks.groupBy("src", "dst", "steps", F.sort_array("trail").alias("trail"))
-        return alike.agg(F.sum("copies").alias("copies"))
+        trail = F.sort_array(F.expr(open_trail)).alias("trail")
+        alike = walks.groupBy("src", "dst", "steps", trail)
+        return alike.agg(F.sum("copies").cast(_PATH_COUNT).alias("copies"))
 
-    walks = _walk_from_roots(marked, _join_trails, added_up)
-    return walks.where("steps > 0").groupBy("steps").agg(F.sum("copies").alias("paths"))
+    first = added_up(links.withColumn("trail", F.array("dst")))
+    walks = _walk_from_roots(first, _join_trails, added_up)
+    return walks.groupBy("steps").agg(F.sum("copies").alias("paths"))
+
+
+def path_counts(edges: DataFrame) -> DataFrame:
+    """Like :func:`rooted_path_counts`, for the paths of one edge or more from any start."""
+    links = edges.select("src", "dst").dropna()
+    starts = links.selectExpr("NULL AS src", "src AS dst").distinct()
+    return rooted_path_counts(links.unionByName(starts)).where("steps > 0")
+
+
+def descendant_totals(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """For each ``node`` that a root reaches, the number of ``nodes`` at or below it and their sums.
+
+    ``values`` has at most one row per ``node``, and its other columns are summed. A descendant
+    counts once, however many routes lead to it. Below a root, or a node with several parents,
+    hangs a plain tree that is entered only at its top. So only the tops are paired with the nodes
+    above them, and each brings the totals of its whole tree.
+    """
+    reached = reachable_nodes(edges).toDF("src")
+    links = with_match(_counted_links(edges).select("src", "dst"), reached, "src", "reached")
+    links = snapshot(links.where("src IS NULL OR reached").drop("reached"))
+    forest = snapshot(links.groupBy("dst").agg(F.expr("if(count(*) = 1, max(src), NULL) AS src")))
+    paths = tree_paths(forest)
+    sums = [F.sum(name).alias(name) for name in ("nodes", *values.drop("node").columns)]
+    in_tree = snapshot(
+        paths.join(values, "node", "left")
+        .withColumns({"nodes": F.lit(1), "top": F.col("path")[0]})
+        .withColumn("node", F.explode("path"))
+        .groupBy("node", "top")
+        .agg(*sums)
+    )
+    crossings = lookup(links.dropna(), forest.where("src IS NULL").drop("src"), "dst", "left_semi")
+    lifted = lookup(crossings, paths.toDF("src", "path"), "src", like=links)
+    exits = snapshot(lifted.selectExpr("explode(path) AS src", "dst", "1 AS steps").distinct())
+    entered = exits.selectExpr("dst AS src").distinct()
+    onward = transitive_closure(lookup(exits, entered, "src", "left_semi"))
+    tops = exits.unionByName(_join_ends(_meet(exits, onward)))
+    tops = snapshot(tops.selectExpr("src AS node", "dst AS top").distinct())
+    whole_trees = lookup(tops, in_tree.where("node = top").drop("node"), "top")
+    # A node that a cycle leads back to its own top has that whole tree, its own part included.
+    own_parts = in_tree.join(tops, ["node", "top"], "left_anti")
+    return whole_trees.unionByName(own_parts).groupBy("node").agg(*sums)
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -99,11 +145,93 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         pairs = snapshot(_shortest(pairs.unionByName(_join_ends(met))))
 
 
-def without_dead_ends(edges: DataFrame) -> DataFrame:
-    """Of distinct edges, those that can be both entered and left. They hold all cycles."""
-    entered = edges.selectExpr("dst AS src").distinct()
-    left = edges.selectExpr("src AS dst").distinct()
-    return lookup(lookup(edges, entered, "src", "left_semi"), left, "dst", "left_semi", like=edges)
+def cycle_edges(edges: DataFrame) -> DataFrame:
+    """The distinct edges that lie on a cycle. Nodes that reach one another share a ``group``.
+
+    Each node learns the lowest label above it and the lowest below it. An edge whose ends disagree
+    in either is on no cycle, and where both labels are the same node, that node's group is found.
+    What is left goes round again. No table holds more than a few rows per edge.
+    """
+    links, found = snapshot(_distinct_links(edges)), []
+    while not found or not links.isEmpty():
+        links = _without_open_ends(links)
+        labels = _lowest_labels(links)
+        for end in ("src", "dst"):
+            links = lookup(links, labels.toDF(end, f"{end}_labels"), end)
+        agreeing = snapshot(links.where("src_labels = dst_labels"))
+        closed = F.expr("src_labels.above = src_labels.below")
+        found.append(agreeing.where(closed).selectExpr("src", "dst", "src_labels.above AS group"))
+        links = agreeing.where(~closed).select("src", "dst", "steps")
+    return union_all(found)
+
+
+def cycle_members(edges: DataFrame) -> DataFrame:
+    """``(node, lowest, size, steps)``: the group of each node on a cycle, and its shortest cycle.
+
+    Loops, two-way edges and plain rings tell their lengths at once. Only the other groups have
+    their nodes paired, and only within themselves.
+    """
+    inner = cycle_edges(edges)
+    back = inner.selectExpr("dst AS src", "src AS dst", "if(src = dst, 1, 2) AS at_once")
+    nodes = snapshot(
+        inner.join(back, ["src", "dst"], "left")
+        .groupBy("src", "group")
+        .agg(F.min("at_once").alias("at_once"), F.count("*").alias("exits"))
+    )
+    groups = nodes.groupBy("group").agg(
+        F.min("src").alias("lowest"),
+        F.count("*").alias("size"),
+        F.expr("max(exits) > 1 AND count(at_once) < count(*) AS tangled"),
+    )
+    tangled = lookup(inner, groups.where("tangled"), "group", "left_semi")
+    round_trips = transitive_closure(tangled).where("src = dst")
+    measured = lookup(nodes, groups, "group").join(round_trips, "src", "left")
+    steps = F.coalesce("at_once", "steps", F.col("size").cast("int"))
+    return measured.select(F.col("src").alias("node"), "lowest", "size", steps.alias("steps"))
+
+
+def _without_open_ends(links: DataFrame) -> DataFrame:
+    """The links between the nodes that walks of every length both enter and leave."""
+    strides, budget = links, None
+    while True:
+        strides = snapshot(_between(strides, strides.select("dst"), strides.select("src")))
+        size = _join_size(strides, strides)
+        if not size.dead_ends:
+            return snapshot(_between(links, strides.select("src"), strides.select("src")))
+        budget = budget or _STRIDE_GROWTH * size.onward
+        if size.matches <= budget:
+            strides = snapshot(_shortest(_join_ends(_meet(strides, strides, size))))
+
+
+def _between(links: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    leaving = lookup(links, sources.toDF("src").distinct(), "src", "left_semi")
+    return lookup(leaving, targets.toDF("dst").distinct(), "dst", "left_semi", like=links)
+
+
+def _lowest_labels(links: DataFrame) -> DataFrame:
+    """For each node, the lowest in a random order ``above`` and ``below`` it, itself included.
+
+    A node also takes over the label of the node whose label it holds, which carries labels down a
+    long path in ever longer jumps.
+    """
+    arcs = links.selectExpr("stack(2, true, src, dst, false, dst, src) AS (down, src, node)")
+    label = F.struct(F.xxhash64("node").alias("rank"), "node").alias("label")
+    nodes = arcs.select("node").distinct()
+    labels = nodes.select(F.explode(F.lit([True, False])).alias("down"), "node", label)
+    changed = links
+    while not changed.isEmpty():
+        jumps = labels.selectExpr("down", "label.node AS src", "node")
+        held = labels.selectExpr("down", "node AS src", "label")
+        offered = lookup(arcs.union(jumps), held, ["down", "src"]).drop("src")
+        labels = snapshot(
+            labels.selectExpr("down", "node", "label", "label AS before")
+            .unionByName(offered, allowMissingColumns=True)
+            .groupBy("down", "node")
+            .agg(F.min("label").alias("label"), F.expr("min(label) < min(before) AS changed"))
+        )
+        changed = labels.where("changed")
+    both = "max(if(down, label.node, NULL)) AS above, max(if(down, NULL, label.node)) AS below"
+    return labels.groupBy("node").agg(F.expr(f"struct({both})"))
 
 
 def nodes_within(edges: DataFrame, starts: DataFrame, max_steps: int) -> DataFrame:
@@ -117,20 +245,23 @@ def nodes_within(edges: DataFrame, starts: DataFrame, max_steps: int) -> DataFra
     return reached.select("src", "dst").distinct()
 
 
-def walks_within(edges: DataFrame, max_steps: int) -> DataFrame:
+def walks_within(edges: DataFrame, max_steps: int, at_start: Step = lambda rows: rows) -> DataFrame:
     """Every walk of 1 to ``max_steps`` edges, as ``(src, dst, steps, tag, path)``.
 
     Cycles are followed, and repeated edges give repeated walks. Their arbitrary ``tag`` tells
-    such copies apart, so that a join can spread them over its tasks.
+    such copies apart, so that a join can spread them over its tasks. ``at_start`` may add columns
+    to the walks of one edge, which the longer ones then carry along.
     """
     tagged = edges.selectExpr("src", "dst", "1 AS steps", "monotonically_increasing_id() AS tag")
     links = snapshot(tagged.dropna())
+    first = at_start(links)
+    carried = first.drop(*links.columns).columns
 
     def longer(met: DataFrame) -> DataFrame:
         further = "array_append(path, next_dst) AS path"
-        return _join_ends(met, "xxhash64(tag, next_tag) AS tag", further)
+        return _join_ends(met, "xxhash64(tag, next_tag) AS tag", further, *carried)
 
-    return _walk_levels(links.withColumn("path", F.array("src", "dst")), links, longer, max_steps)
+    return _walk_levels(first.withColumn("path", F.array("src", "dst")), links, longer, max_steps)
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
@@ -151,6 +282,7 @@ class _JoinSize(NamedTuple):
     onward: int
     matches: float
     heaviest_node: float
+    dead_ends: int
 
 
 def _join_size(walks: DataFrame, onward: DataFrame) -> _JoinSize:
@@ -161,7 +293,8 @@ def _join_size(walks: DataFrame, onward: DataFrame) -> _JoinSize:
     }
     entering, leaving = F.col("entering").cast("double"), F.col("leaving")
     matches = entering * leaving
-    totals = (F.sum(leaving), F.sum(matches), F.max(matches + entering + leaving))
+    heaviest = F.max(matches + entering + leaving)
+    totals = (F.sum(leaving), F.sum(matches), heaviest, F.count_if(matches == 0))
     return _JoinSize(*rows_per_key(ends, "node").agg(*map(or_zero, totals)).first())
 
 
