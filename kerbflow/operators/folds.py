@@ -41,14 +41,14 @@ def _values(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
 
 
 def admit(batches: Batches) -> Batches:
-    """Append ``_used``: the group's ``_carried`` amount plus the earlier amounts that fitted."""
-    columns = ("_first", "_carried", "_amount", "_room")
+    """Append ``_used``: the first row's ``_filled`` amount plus the earlier amounts that fitted."""
+    columns = ("_first", "_filled", "_amount", "_room")
     used = 0
     for batch in batches:
         before = []
-        for first, carried, amount, room in _values(batch, *columns):
+        for first, filled, amount, room in _values(batch, *columns):
             if first:
-                used = carried
+                used = filled
             before.append(used)
             if used + amount <= room:
                 used += amount
@@ -56,11 +56,11 @@ def admit(batches: Batches) -> Batches:
 
 
 def apply_changes(batches: Batches) -> Batches:
-    """Append each change's ``effect`` and ``_gain``, by how much it moved the group's total."""
+    """Append each change's ``effect``, its item's amount ``_before`` it, and its ``_gain``."""
     columns = ("_first", "_item", "op", "_amount", "_present", "_held", "_room")
     used, items = 0, {}
     for batch in batches:
-        effects, gains = [], []
+        effects, befores, gains = [], [], []
         for first, item, op, amount, present, held, room in _values(batch, *columns):
             if first:
                 used, items = 0, {}
@@ -77,6 +77,8 @@ def apply_changes(batches: Batches) -> Batches:
                     effect, gain, items[item] = "applied", amount - held, (True, amount)
             used += gain
             effects.append(effect)
+            befores.append(held)
             gains.append(gain)
         batch = batch.append_column("effect", pa.array(effects, pa.string()))
+        batch = batch.append_column("_before", pa.array(befores, pa.int64()))
         yield batch.append_column("_gain", pa.array(gains, pa.int64()))

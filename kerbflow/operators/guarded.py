@@ -2,8 +2,10 @@
 
 Deletes give room back, so a change can depend on every earlier change of its group. An ordinary
 group is replayed by one task. In a hot group whose limit decides the same whatever the order,
-each item is replayed on its own. Any other hot group is cut into ordered slices that run one after
-another, each starting from the written outcome of those before, so no task holds the whole group.
+each item is replayed on its own. Any other hot group is cut into ordered slices of a bounded number
+of rows. The leading slices, as far as they could not fill the room even if nothing were freed, are
+again replayed item by item. The rest run one after another, each starting from the written outcome
+of those before, so no task holds the whole group.
 """
 
 import math
@@ -12,16 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.measures import or_zero, to_hundredths
+from kerbflow.functions.measures import from_hundredths, or_zero, to_hundredths
 from kerbflow.operators import folds
 from kerbflow.operators.frames import union_all
 from kerbflow.operators.joins import lookup
 from kerbflow.operators.ordering import BLOCK, ordered_blocks
-from kerbflow.operators.skew import hot_key_rows, hot_keys, shuffle_partitions, split_hot
+from kerbflow.operators.pruning import near_keys
+from kerbflow.operators.skew import hot_key_rows, hot_keys, split_hot
 from kerbflow.sources.scratch import snapshot
 
 # Slices run in turn and each costs a few jobs, so they are larger than the hot key threshold.
-_THRESHOLDS_PER_SLICE = 2
+_THRESHOLDS_PER_SLICE = 10
+_MOST_GAINED = "greatest(_amount, 0) - least(_held, 0)"
 
 
 def apply_in_order(
@@ -38,7 +42,8 @@ def apply_in_order(
     The column ``op`` says what a change does to its ``item``. INSERT adds it if absent, UPDATE
     sets its amount if present, DELETE removes it; all else is ignored. ``stored`` is the item's
     amount before any change, null if it is absent. ``room`` is by how much the group's total may
-    exceed its opening total, null for no limit. Keys and items may not be null.
+    exceed its opening total, null for no limit. Keys and items may not be null. Also adds the
+    item's ``amount_before`` the change, 0 if absent, and the group's ``gain`` by it.
     """
     keys = list(keys)
     measured = snapshot(
@@ -53,11 +58,16 @@ def apply_in_order(
         )
     )
     replay = _replay_with_hot_groups if hot_keys(measured, keys) else _replay
-    return replay(measured, keys, order).select(*changes.columns, "effect")
+    return replay(measured, keys, order).select(
+        *changes.columns,
+        "effect",
+        from_hundredths(F.col("_before")).alias("amount_before"),
+        from_hundredths(F.col("_gain")).alias("gain"),
+    )
 
 
 def _replay(changes: DataFrame, keys: list[str], order: str) -> DataFrame:
-    added = "effect string, _gain bigint"
+    added = "effect string, _before bigint, _gain bigint"
     return folds.fold_groups(changes, keys, [order], folds.apply_changes, added)
 
 
@@ -69,14 +79,14 @@ def _replay_with_hot_groups(changes: DataFrame, keys: list[str], order: str) ->
     if not hot:
         return _replay(changes, keys, order)
     crowded, ordinary = split_hot(changes, keys, hot)
-    slices = min(math.ceil(sum(hot.values()) / slice_rows), shuffle_partitions(spark))
+    slices = math.ceil(sum(hot.values()) / slice_rows)
     in_turns = _replay_in_turns(ordered_blocks(crowded, [*keys, order], slices), keys, order)
     return _replay(ordinary, keys, order).unionByName(in_turns.drop(BLOCK))
 
 
 def _with_lanes(changes: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``_lane``, which separates the items of a group that is never, or is always, full."""
-    most_gained = F.sum(F.expr("greatest(_amount, 0) - least(_held, 0)"))
+    most_gained = F.sum(F.expr(_MOST_GAINED))
     most_freed = F.sum(F.expr("greatest(_held, 0)"))
     independent = (most_gained <= F.max("_room")) | (F.max("_room") + most_freed <= 0)
     groups = changes.groupBy(*keys).agg(independent.alias("_independent"))
@@ -85,18 +95,23 @@ def _with_lanes(changes: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _replay_in_turns(blocks: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Replay the first slice of every group, then every second slice, and so on."""
-    turn = F.row_number().over(Window.partitionBy(*keys).orderBy(BLOCK))
-    turns = snapshot(blocks.select(*keys, BLOCK).distinct().withColumn("_turn", turn))
+    """Replay the slices that are sure to fit, then the next slice of every group, and so on."""
+    so_far = Window.partitionBy(*keys).orderBy(BLOCK)
+    turns = snapshot(
+        blocks.groupBy(*keys, BLOCK)
+        .agg(F.sum(F.expr(_MOST_GAINED)).alias("_most_gained"), F.max("_room").alias("_room"))
+        .withColumn("_may_bind", F.sum("_most_gained").over(so_far) > F.col("_room"))
+        .select(*keys, BLOCK, F.count_if("_may_bind").over(so_far).alias("_turn"))
+    )
+    first, last = turns.agg(F.min("_turn"), F.max("_turn")).first()
     done, changed = [], None
-    for number in range(1, turns.agg(F.max("_turn")).first()[0] + 1):
-        # There are no more slices, and no more hot groups, than shuffle partitions.
-        current = F.broadcast(turns.where(F.col("_turn") == number))
-        due = blocks.join(current, [*keys, BLOCK], "left_semi")
+    for number in range(first, last + 1):
+        current = turns.where(F.col("_turn") == number)
+        due = near_keys(blocks, current, BLOCK).join(current, [*keys, BLOCK], "left_semi")
         if done:
             changed = snapshot(_changed_items(changed, done[-1], keys, order))
             due = _continued(due, changed, keys)
-        done.append(snapshot(_replay(due, keys, order)))
+        done.append(snapshot(_replay(due, keys if number else [*keys, "_item"], order)))
     return union_all(done)
 
 

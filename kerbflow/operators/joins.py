@@ -134,7 +134,8 @@ def _grid_join(
 
     def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
         # The piece follows from the row's content, so a retried task sends it to the same place.
-        own_piece = F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1)))
+        content = (F.col(n).cast("string") if "map<" in kind else n for n, kind in side.dtypes)
+        own_piece = F.pmod(F.xxhash64(*content), F.coalesce(own, F.lit(1)))
         other_pieces = F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)
         return (
             _hashed(side, left, keys)

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbflow.operators.joins import lookup
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.values import values_frame
 
@@ -13,7 +14,9 @@ BLOCK = "_block"
 _NEIGHBOURHOOD_ROWS = 4096
 
 
-def ordered_blocks(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
+def ordered_blocks(
+    rows: DataFrame, order: Sequence[str | Column], count: int | None = None
+) -> DataFrame:
     """Add a ``BLOCK`` number that rises with ``order`` and gives each block similarly many rows.
 
     Spark picks the boundaries anew on each evaluation, so the result is written down once.
@@ -47,6 +50,17 @@ def running_counts(
     )
 
 
+def running_within(
+    rows: DataFrame, keys: Sequence[str], order: str, step: Column, name: str
+) -> DataFrame:
+    """Add the sum of a whole number over the earlier rows of the row's group, however large."""
+    counted = snapshot(running_counts(rows, [*keys, order], {name: step}))
+    before = counted.withColumn(name, F.col(name) - step)
+    openings = before.groupBy(*keys).agg(F.min_by(name, order).alias("_opening"))
+    opened = lookup(before, openings, keys)
+    return opened.select(*rows.columns, (F.col(name) - F.col("_opening")).alias(name))
+
+
 def with_serial(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2`` and so on, in ``order`` and without gaps."""
     numbered = running_counts(rows, order, {name: F.lit(1)})

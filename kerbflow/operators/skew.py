@@ -1,6 +1,9 @@
 """Finding the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,8 @@ _SIGHTINGS_AT_THRESHOLD = 400
 # A key below this part of one task's fair share cannot make that task late, however large it is.
 _HARMLESS_SHARE = 0.05
 
+_profiles: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which one key is spread over several tasks."""
@@ -27,29 +32,39 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int | None = None) -> dict[int, int]:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], threshold: int | None = None, *, with_nulls: bool = True
+) -> dict[int, int]:
     """The estimated row counts of the hot keys, by key hash.
 
     There is at most one entry per shuffle partition, since any key after that many holds less
     than one task's fair share. The estimate only chooses how rows are spread over tasks; no
-    result depends on it.
+    result depends on it. It is made once per DataFrame and key.
     """
     spark = rows.sparkSession
-    tasks, threshold = shuffle_partitions(spark), threshold or hot_key_rows(spark)
+    question = tuple(keys), threshold or hot_key_rows(spark), shuffle_partitions(spark)
+    answers = _profiles.setdefault(rows, {})
+    if question not in answers:
+        answers[question] = _profile(rows, *question)
+    return {key: size for key, size, has_null in answers[question] if with_nulls or not has_null}
+
+
+def _profile(
+    rows: DataFrame, keys: Sequence[str], threshold: int, tasks: int
+) -> list[tuple[int, int, bool]]:
     share = min(1.0, _SIGHTINGS_AT_THRESHOLD / threshold)
+    has_null = reduce(or_, (F.col(key).isNull() for key in keys))
     # The rollup adds the count of all rows, under a null key.
     largest = (
-        rows.select(F.xxhash64(*keys).alias(KEY_HASH))
+        rows.select(F.xxhash64(*keys).alias(KEY_HASH), has_null.alias("has_null"))
         .sample(share, seed=0)
         .rollup(KEY_HASH)
-        .count()
-        .where(F.col("count") > threshold * share)
-        .orderBy(F.desc("count"), F.asc_nulls_first(KEY_HASH))
+        .agg((F.count("*") / share).cast("bigint").alias("size"), F.bool_or("has_null"))
+        .where(F.col("size") > threshold)
+        .orderBy(F.desc("size"), F.asc_nulls_first(KEY_HASH))
         .take(tasks + 1)
     )
-    sizes = {key: int(seen / share) for key, seen in largest}
-    fair_share = sizes.pop(None, 0) / tasks
-    return {key: size for key, size in sizes.items() if size > _HARMLESS_SHARE * fair_share}
+    return [key for key in largest[1:] if key.size > _HARMLESS_SHARE * largest[0].size / tasks]
 
 
 def split_hot(
