@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.fragments import LOCAL_NODE, REMOTE_NODE
+from kerbflow.jobs.fragments.layout import read_pickups
 from kerbflow.jobs.progress import report_rows
-from kerbflow.operators.joins import lookup, pair_join
+from kerbflow.operators.joins import expand, lookup
+from kerbflow.operators.ordering import BLOCK, ordered_blocks
+from kerbflow.operators.skew import shuffle_partitions
+from kerbflow.sources.remote import Connection
 from kerbflow.sources.tables import Folders, read_table
 
 HEAVY_LOCAL_KG = Decimal(15)
@@ -15,10 +19,16 @@ HEAVY_REMOTE_KG = Decimal(20)
 
 
 def fragment_first_rows(
-    spark: SparkSession, data_dir: Folders, *, rows: int = 5, ordered: bool = True
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    rows: int = 5,
+    ordered: bool = True,
+    connection: Connection | None = None,
 ) -> DataFrame:
     """Preview the remote fragment: its lowest collection ids, or any rows if not ``ordered``."""
-    remote = _fragment(spark, data_dir, REMOTE_NODE).drop("node", "received_at")
+    pickups = read_pickups(spark, data_dir, connection)
+    remote = _fragment(pickups, REMOTE_NODE).drop("node", "received_at")
     return (_by_collection(remote) if ordered else remote).limit(rows)
 
 
@@ -53,15 +63,18 @@ def cross_fragment_pairs(
     *,
     local_above: Decimal = HEAVY_LOCAL_KG,
     remote_above: Decimal = HEAVY_REMOTE_KG,
+    connection: Connection | None = None,
 ) -> DataFrame:
     """Pair each collector's local pickups with their remote ones where either is heavy.
 
-    The result grows with the product of a collector's two row counts. A busy collector's pairs
-    are made, and sorted, by many tasks. ``cross_fragment_pair_counts`` tells the size beforehand.
+    The result grows with the product of a collector's two row counts, which
+    ``cross_fragment_pair_counts`` tells beforehand. The local rows are cut into ordered blocks and
+    the remote rows are sent to those, so the pairs are made where they belong and never shuffled.
     """
+    pickups, tasks = read_pickups(spark, data_dir, connection), shuffle_partitions(spark)
 
     def side(node: str, name: str) -> DataFrame:
-        return _fragment(spark, data_dir, node).selectExpr(
+        return _fragment(pickups, node).selectExpr(
             "collector_id",
             f"arrival_no AS {name}_arrival",
             f"collection_id AS {name}_id",
@@ -74,9 +87,14 @@ def cross_fragment_pairs(
     offered = F.array(F.lit("any"), F.when(F.col("remote_weight") > remote_above, "heavy"))
     local = side(LOCAL_NODE, "local").withColumn("partner", wanted)
     remote = side(REMOTE_NODE, "remote").withColumn("partner", F.explode(offered))
+    keys = ["collector_id", "partner"]
+    order = ["collector_id", F.asc_nulls_last("local_id"), "local_arrival"]
+    blocks = ordered_blocks(local.dropna(subset=keys), order, tasks)
+    visiting = expand(remote, blocks.select(*keys, BLOCK).distinct(), keys)
     return (
-        pair_join(local, remote, ["collector_id", "partner"])
-        .orderBy("collector_id", F.asc_nulls_last("local_id"), "local_arrival")
+        blocks.repartitionById(tasks, BLOCK)
+        .join(visiting.repartitionById(tasks, BLOCK).hint("merge"), [BLOCK, *keys])
+        .sortWithinPartitions(*order)
         .select(
             "local_id",
             "remote_id",
@@ -115,8 +133,8 @@ def cross_fragment_pair_counts(
     )
 
 
-def _fragment(spark: SparkSession, data_dir: Folders, node: str) -> DataFrame:
-    return read_table(spark, data_dir, "collection_fragment").where(F.col("node") == node)
+def _fragment(pickups: DataFrame, node: str) -> DataFrame:
+    return pickups.where(F.col("node") == node)
 
 
 def _by_collection(pickups: DataFrame) -> DataFrame:
@@ -127,7 +145,8 @@ def _local_with_collector(
     spark: SparkSession, data_dir: Folders, condition: Column, detail: str
 ) -> DataFrame:
     shown = ("arrival_no", "collection_id", "collection_date", "weight_kg", "waste_type")
-    pickups = _fragment(spark, data_dir, LOCAL_NODE).where(condition).select("collector_id", *shown)
+    local = _fragment(read_table(spark, data_dir, "collection_fragment"), LOCAL_NODE)
+    pickups = local.where(condition).select("collector_id", *shown)
     collectors = read_table(spark, data_dir, "collector").selectExpr(
         "collector_id", "full_name AS collector_name", detail
     )
