@@ -1,11 +1,11 @@
 """Deriving the audit trail from the disposal log, and verifying it against the table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.jobs.views import current_disposals
 from kerbflow.operators.ordering import running_counts, with_previous
-from kerbflow.sources.journal import Journal
+from kerbflow.sources.journal import not_yet_in
 from kerbflow.sources.tables import Folders, read_table
 from kerbflow.sources.warehouse import Warehouse
 
@@ -14,14 +14,17 @@ AUDIT_KEY = "DISPOSAL_TOTALS"
 _STATEMENT_COLUMNS = ("op", "changed_at", "audited")
 
 
-def statements_of(log: DataFrame) -> DataFrame:
-    """One row per statement, described by its first log row, with its effect on the row count."""
+def entries_of(log: DataFrame) -> DataFrame:
+    """Each log row once, with no more than the audit needs to know of it."""
     touched = F.col("disposal_id").isNotNull().alias("touched")
+    return log.select("log_id", "statement_id", *_STATEMENT_COLUMNS, touched).distinct()
+
+
+def statements_of(entries: DataFrame) -> DataFrame:
+    """One row per statement, described by its first log row, with its effect on the row count."""
     direction = F.expr("CASE op WHEN 'INSERT' THEN 1 WHEN 'DELETE' THEN -1 ELSE 0 END")
     return (
-        log.select("log_id", "statement_id", *_STATEMENT_COLUMNS, touched)
-        .distinct()
-        .groupBy("statement_id")
+        entries.groupBy("statement_id")
         .agg(
             *(F.min_by(name, "log_id").alias(name) for name in _STATEMENT_COLUMNS),
             F.count_if("touched").alias("rows_affected"),
@@ -31,39 +34,47 @@ def statements_of(log: DataFrame) -> DataFrame:
 
 
 class AuditTrail:
-    """The stored audit table, which is extended by whole statements in ``statement_id`` order.
+    """The stored audit table, which is the same however the log is cut into deliveries.
 
-    Every statement is journalled with the total after it, so that unaudited ones still move the
-    total that a later run continues from. The audited ones go on to ``disposal_audit``.
+    New log entries are stored first, and the table is then brought up to them. Usually that is an
+    append. If an entry belongs before the last audited statement, the rows from its own statement
+    on are derived again.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table("disposal_audit")
-        outputs = {"disposal_audit": self._audit_rows}
-        self._journal = Journal(warehouse, "disposal_statement", outputs)
+        self._entries = warehouse.table("disposal_audit_entry")
+        self._catch_up()
 
     def extend(self, log: DataFrame) -> None:
-        """Audit the statements that come after the last one seen. Earlier rows are copies."""
-        total = audits = 0
-        if last := self._journal.table.last_row(F.col("statement_id")):
-            log = log.where(F.col("statement_id") > last.statement_id)
+        """Audit the log rows that were not seen before."""
+        label = f"entries{len(self._entries.labels()) + 1}"
+        self._entries.append(not_yet_in(self._entries, entries_of(log), "log_id"), label)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        for label in set(self._entries.labels()[-1:]) - set(self.table.labels()):
+            last = self.table.last_row(F.col("audit_id"))
+            earliest = last and self._entries.read_part(label).agg(F.min("statement_id")).first()[0]
+            if earliest is None or earliest > last.statement_id:
+                self.table.append(self._rows_after(last), label)
+            else:
+                sound = self.table.read().where(F.col("statement_id") < earliest)
+                last = sound.orderBy(F.desc("audit_id")).first()
+                self.table.replace(sound.union(self._rows_after(last)), label)
+
+    def _rows_after(self, last: Row | None) -> DataFrame:
+        entries, total, audits = self._entries.read(), 0, 0
+        if last:
+            entries = entries.where(F.col("statement_id") > last.statement_id)
             total, audits = last.aft_total, last.audit_id
-        steps = {"aft_total": F.col("growth"), "audit_id": F.col("audited").cast("int")}
-        counted = running_counts(statements_of(log), ["statement_id"], steps)
-        self._journal.record(
-            counted.withColumns(
-                {"aft_total": F.col("aft_total") + total, "audit_id": F.col("audit_id") + audits}
-            )
-        )
-
-    def _audit_rows(self, statements: DataFrame) -> DataFrame:
-        last = self.table.last_row(F.col("audit_id"))
-        opening = F.lit(last.aft_total if last else None)
-        return with_previous(statements.where("audited"), "audit_id", "aft_total", "before").select(
-            "audit_id",
+        steps = {"grown": F.col("growth"), "number": F.col("audited").cast("int")}
+        audited = running_counts(statements_of(entries), ["statement_id"], steps).where("audited")
+        return with_previous(audited, "number", "grown", "before").select(
+            (F.col("number") + audits).alias("audit_id"),
             "statement_id",
-            F.coalesce("before", opening).alias("bef_total"),
-            "aft_total",
+            F.coalesce(F.col("before") + total, F.lit(total if last else None)).alias("bef_total"),
+            (F.col("grown") + total).alias("aft_total"),
             "changed_at",
             F.lit(AUDIT_KEY).alias("key_col"),
             F.col("op").alias("operation_type"),
@@ -77,17 +88,18 @@ def disposal_audit_trail(
     """Store one audit row per audited statement: the row totals before and after, and its rows.
 
     The total before is that of the previous audit row, so changes made while auditing was off
-    show as a jump. A later run continues from the stored totals.
+    show as a jump. A later run continues from the stored totals, and puts late log rows in their
+    place.
     """
     trail = AuditTrail(Warehouse(spark, output_dir))
-    trail.extend(read_table(spark, data_dir, "disposal_log", verify=True))
+    trail.extend(read_table(spark, data_dir, "disposal_log"))
     return trail.table.read()
 
 
 def audit_verification(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Compare the audit trail's latest total with the disposal table's actual row count."""
     log = read_table(spark, data_dir, "disposal_log")
-    statements = statements_of(log)
+    statements = statements_of(entries_of(log))
     last_audited = statements.where("audited").agg(F.max("statement_id")).scalar()
     trail = statements.withColumn("covered", F.col("statement_id") <= last_audited).agg(
         F.count_if("audited").alias("audit_records"),

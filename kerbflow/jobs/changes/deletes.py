@@ -34,7 +34,7 @@ def collection_delete_cascade(
     that a stop between the two writes leaves no orphan.
     """
     changes, collections, disposals = read_tables(
-        spark, data_dir, "collection_change", "waste_collection", "disposal", verify=True
+        spark, data_dir, "collection_change", "waste_collection", "disposal"
     )
     requested = changes.where("op = 'DELETE'").select("collection_id").distinct()
     doomed = snapshot(collections.select("collection_id").join(requested, "collection_id"))
@@ -67,7 +67,7 @@ def delete_parents(
 
     If any of them is still referenced, the delete fails and nothing is written.
     """
-    parent, child = read_tables(spark, data_dir, table, RESTRICTED_BY[table], verify=True)
+    parent, child = read_tables(spark, data_dir, table, RESTRICTED_BY[table])
     deletion = delete_unreferenced(parent, condition, child, PRIMARY_KEYS[table])
     Warehouse(spark, output_dir).table(table).replace(deletion.remaining)
     return deletion.deleted
@@ -84,7 +84,7 @@ def triple_prune(
 
     In the pattern, ``_`` stands for any one character, not only for an underscore.
     """
-    triples = read_table(spark, data_dir, "material_triple", verify=True)
+    triples = read_table(spark, data_dir, "material_triple")
     remaining = delete_where(triples, F.col("s").like(subject_like)).remaining
     stored = Warehouse(spark, output_dir).table("material_triple").replace(remaining)
     report_rows(stored, "triples remaining")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.jobs.views import inserted_disposals
 from kerbflow.operators.changes import insertable, without_conflicts
 from kerbflow.operators.ordering import with_serial
+from kerbflow.schemas import columns_of
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.tables import Folders, adopt_table, read_table
 from kerbflow.sources.warehouse import Table, Warehouse
@@ -23,10 +24,10 @@ def collection_insert_ignore(
 
     Of several requests for one id the earliest wins. Returns the rows that this run appended.
     """
+    inserts = read_table(spark, data_dir, "collection_change").where("op = 'INSERT'")
     table = adopt_table(Warehouse(spark, output_dir), data_dir, "waste_collection")
     stored = table.read()
-    inserts = read_table(spark, data_dir, "collection_change", verify=True).where("op = 'INSERT'")
-    candidates = inserts.select(*stored.columns, "change_id")
+    candidates = inserts.select(*columns_of("waste_collection"), "change_id")
     appended = snapshot(without_conflicts(stored, candidates, "collection_id", "change_id"))
     insert_into(table, appended.drop("change_id"))
     return appended
@@ -40,7 +41,7 @@ def disposal_insert_serial(
     A later run skips the log rows that are stored already and continues after the highest id.
     Returns the whole table.
     """
-    log = read_table(spark, data_dir, "disposal_log", verify=True)
+    log = read_table(spark, data_dir, "disposal_log")
     table = Warehouse(spark, output_dir).table("numbered_disposal")
     new, highest = inserted_disposals(log).drop("disposal_id"), 0
     if last := table.last_row(F.col("new_disposal_id")):

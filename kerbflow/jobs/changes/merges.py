@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.jobs.views import NODE_DISPOSAL_COLUMNS
+from kerbflow.jobs.views import NODE_DISPOSAL_COLUMNS, NODE_DISPOSALS
 from kerbflow.operators.changes import last_per_key, merge
 from kerbflow.operators.constraints import quarantine
+from kerbflow.operators.frames import union_all
 from kerbflow.rules import CHANGE_CHECKS
 from kerbflow.schemas import columns_of
-from kerbflow.sources.tables import Folders, read_table, read_tables
+from kerbflow.sources.scratch import snapshot
+from kerbflow.sources.tables import Folders, folder_holding, read_as_stored, read_table, read_tables
 from kerbflow.sources.warehouse import Warehouse
 
+# The deciding changes that the merged table beside it has taken in.
+MERGED_CHANGES = "merged_change"
+
+_QUARANTINE = "collection_change_quarantine"
+
 
 def deciding_changes(usable: DataFrame) -> DataFrame:
     """The latest change of each collection. Deletes stay, so that older changes cannot revive."""
@@ -19,13 +26,18 @@ def deciding_changes(usable: DataFrame) -> DataFrame:
 
 
 def merged_collections(collections: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The collections after their deciding changes, each with its ``last_change_id`` or null."""
-    return merge(
-        collections.withColumn("last_change_id", F.lit(None).cast("bigint")),
-        deciding.withColumnRenamed("change_id", "last_change_id"),
-        "collection_id",
-        F.col("op") == "DELETE",
-    )
+    """The collections after their deciding changes, each with its ``last_change_id`` or null.
+
+    A collection that has such an id already is not touched by a change that is no later.
+    """
+    if "last_change_id" in collections.columns:
+        merged = collections.select("collection_id", "last_change_id").dropna()
+        compared = deciding.join(merged, "collection_id", "left")
+        deciding = compared.where("(change_id <= last_change_id) IS NOT TRUE")
+    else:
+        collections = collections.withColumn("last_change_id", F.lit(None).cast("bigint"))
+    changes = deciding.withColumn("last_change_id", F.col("change_id"))
+    return merge(collections, changes, "collection_id", F.col("op") == "DELETE")
 
 
 def collection_merge(
@@ -33,19 +45,30 @@ def collection_merge(
 ) -> DataFrame:
     """Merge the feed of inserts, updates and deletes into the collections.
 
-    Incomplete changes are quarantined. Foreign keys and capacities are not checked.
+    Incomplete changes are quarantined. Foreign keys and capacities are not checked. The deciding
+    changes are stored beside the table, so a feed may be cut into runs anywhere and merged in any
+    order: an older change neither overwrites a newer one nor revives a deleted row.
     """
-    collections, changes = read_tables(
-        spark, data_dir, "waste_collection", "collection_change", verify=True
-    )
+    collections, changes = read_tables(spark, data_dir, "waste_collection", "collection_change")
+    source = folder_holding(spark, data_dir, "waste_collection")
+    if "last_change_id" in (as_stored := read_as_stored(spark, source, "waste_collection")).columns:
+        collections = as_stored.select(*collections.columns, "last_change_id")
+    warehouse = Warehouse(spark, output_dir)
+
+    def earlier(name: str, *folders: str) -> list[DataFrame]:
+        holders = {folder_holding(spark, folder, name) for folder in folders} - {None}
+        return [read_as_stored(spark, folder, name) for folder in holders]
+
     usable, unusable = quarantine(changes, CHANGE_CHECKS)
-    stored = Warehouse(spark, output_dir).replace_all(
-        {
-            "waste_collection": merged_collections(collections, deciding_changes(usable)),
-            "collection_change_quarantine": unusable.distinct(),
-        }
-    )
-    return stored["waste_collection"]
+    known = [deciding_changes(usable), *earlier(MERGED_CHANGES, source, warehouse.folder)]
+    deciding = due = snapshot(deciding_changes(union_all(known)))
+    for applied in earlier(MERGED_CHANGES, source):
+        due = due.join(applied.select("change_id"), "change_id", "left_anti")
+    # The table comes first, since a change that is recorded as merged is not applied again.
+    merged = warehouse.table("waste_collection").replace(merged_collections(collections, due))
+    set_aside = union_all([unusable, *earlier(_QUARANTINE, warehouse.folder)]).distinct()
+    warehouse.replace_all({MERGED_CHANGES: deciding, _QUARANTINE: set_aside})
+    return merged
 
 
 def disposal_log_replay(
@@ -53,11 +76,11 @@ def disposal_log_replay(
 ) -> DataFrame:
     """Rebuild the nodes' disposal table from its log, with each row's last change and versions."""
     entries = (
-        read_table(spark, data_dir, "disposal_log", verify=True)
+        read_table(spark, data_dir, "disposal_log")
         .where("disposal_id IS NOT NULL")
         .select(*NODE_DISPOSAL_COLUMNS, F.col("log_id").alias("last_log_id"), "op")
         .distinct()
     )
     latest = last_per_key(entries, ["disposal_id"], "last_log_id", F.count("*").alias("versions"))
     existing = latest.where("op <> 'DELETE'").drop("op")
-    return Warehouse(spark, output_dir).table("node_disposal").replace(existing)
+    return Warehouse(spark, output_dir).table(NODE_DISPOSALS).replace(existing)

@@ -28,7 +28,7 @@ def update_pickups(
 
     Returns every pickup with the flag ``updated``.
     """
-    pickups = read_table(spark, data_dir, "collection_fragment", verify=True)
+    pickups = read_table(spark, data_dir, "collection_fragment")
     updated = update_where(pickups, condition, values)
     Warehouse(spark, output_dir).table("collection_fragment").replace(updated.drop("updated"))
     return updated
@@ -52,7 +52,7 @@ def collection_weight_corrections(
 ) -> DataFrame:
     """Set each collection's weight to its latest positive correction, and list what changed."""
     collections, changes = read_tables(
-        spark, data_dir, "waste_collection", "collection_change", verify=True
+        spark, data_dir, "waste_collection", "collection_change"
     )
     requested = changes.where("op = 'UPDATE' AND collection_id IS NOT NULL AND weight > 0")
     requested = requested.select("collection_id", "change_id", "weight")

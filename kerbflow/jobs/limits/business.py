@@ -50,7 +50,7 @@ def business_limit_load(
     what is stored. With ``strict``, any refusal fails the run and no pickup is written. Returns
     all decisions so far.
     """
-    pickups = read_table(spark, data_dir, "collection_fragment", verify=True)
+    pickups = read_table(spark, data_dir, "collection_fragment")
     warehouse = warehouse_apart(spark, data_dir, output_dir)
     outputs = {
         "collection_fragment": lambda rows: outcomes.accepted(rows).select(pickups.columns),
@@ -59,7 +59,7 @@ def business_limit_load(
     journal = Journal(warehouse, "pickup_decision", outputs)
     earlier = journal.table.read() if journal.table.exists() else None
     arrivals = not_yet_in(journal.table, pickups, "arrival_no")
-    decisions = _judge(arrivals, earlier, daily_limit(warehouse))
+    decisions = _judge(arrivals, earlier, daily_limit(warehouse, data_dir))
     journal.record(outcomes.all_accepted(decisions) if strict else decisions)
     return journal.table.read().select("arrival_no", "collection_id", "outcome", "attempted_total")
 
@@ -85,11 +85,11 @@ def should_alert(
     """Tell for each scheduled pickup whether it would take its collector over the daily limit.
 
     Each is judged alone, against all pickups that are not merely scheduled. The limit comes from
-    the rule table in ``output_dir``. The same test is left behind as a SQL function.
+    the rule table in ``output_dir`` or the input. The same test is left behind as a SQL function.
     """
     pickups = read_table(spark, data_dir, "collection_fragment")
     warehouse = Warehouse(spark, output_dir)
-    limit = daily_limit(warehouse)
+    limit = daily_limit(warehouse, data_dir)
     scheduled = F.col("status").eqNullSafe("SCHEDULED")
     stored = day_totals(pickups.where(~scheduled))
     register_alert_function(stored, limit)

@@ -14,12 +14,13 @@ from kerbflow.jobs.limits import outcomes
 from kerbflow.operators.gate import admit_in_order
 from kerbflow.operators.joins import lookup
 from kerbflow.rules import DISPOSAL_STATUSES
+from kerbflow.schemas import columns_of
 from kerbflow.sources.journal import Journal, not_yet_in
 from kerbflow.sources.tables import Folders, read_tables, warehouse_apart
-from kerbflow.sources.warehouse import Warehouse
 
 # A plant must keep some capacity, and this is the least that can be stored.
 _SMALLEST_CAPACITY = Decimal("0.01")
+_LARGEST_AMOUNT = Decimal("99999999.99")
 
 
 def charges(
@@ -47,12 +48,18 @@ def drawn_down(plants: DataFrame, charged: DataFrame) -> DataFrame:
 def plant_capacity_remaining(
     spark: SparkSession, data_dir: Folders, output_dir: str | None = None
 ) -> DataFrame:
-    """Subtract all disposals from each plant's capacity, refusing none, and store the plants."""
+    """Subtract all disposals from each plant's capacity, refusing none, and store the plants.
+
+    ``processing_plant`` is stored with the remaining capacities, for later jobs to read. One that
+    its column cannot hold is stored at that column's limit, and exactly in ``plant_capacity``.
+    """
     plants, disposals, collections = read_tables(
-        spark, data_dir, "processing_plant", "disposal", "waste_collection", verify=True
+        spark, data_dir, "processing_plant", "disposal", "waste_collection"
     )
     closing = drawn_down(plants, charges(disposals, collections))
-    stored = Warehouse(spark, output_dir).table("plant_capacity").replace(closing)
+    warehouse = warehouse_apart(spark, data_dir, output_dir)
+    stored = warehouse.table("plant_capacity").replace(closing)
+    warehouse.table("processing_plant").replace(_as_plants(stored))
     return stored.selectExpr(
         "plant_id", "capacity AS opening_capacity", "charged_weight", "remaining_capacity"
     )
@@ -87,7 +94,7 @@ def disposal_intake(
     decisions so far.
     """
     plants, disposals, collections = read_tables(
-        spark, data_dir, "processing_plant", "disposal", "waste_collection", verify=True
+        spark, data_dir, "processing_plant", "disposal", "waste_collection"
     )
     warehouse = warehouse_apart(spark, data_dir, output_dir)
     outputs = {
@@ -105,9 +112,13 @@ def disposal_intake(
 def _after_charges(plants: DataFrame, journal: Journal) -> DataFrame:
     if not journal.table.exists():
         return plants
-    closing = drawn_down(plants, outcomes.accepted(journal.table.read()))
-    left = F.col("remaining_capacity").cast(AMOUNT)
-    return closing.withColumn("capacity", left).select(plants.columns)
+    return _as_plants(drawn_down(plants, outcomes.accepted(journal.table.read())))
+
+
+def _as_plants(closing: DataFrame) -> DataFrame:
+    bound = F.lit(_LARGEST_AMOUNT)
+    left = F.least(F.greatest("remaining_capacity", -bound), bound)
+    return closing.withColumn("capacity", left.cast(AMOUNT)).select(columns_of("processing_plant"))
 
 
 def _judge(disposals: DataFrame, collections: DataFrame, plants: DataFrame) -> DataFrame:

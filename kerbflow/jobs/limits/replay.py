@@ -26,7 +26,7 @@ def guarded_change_replay(
     as ``refused_change``.
     """
     collections, changes, collectors = read_tables(
-        spark, data_dir, "waste_collection", "collection_change", "collector", verify=True
+        spark, data_dir, "waste_collection", "collection_change", "collector"
     )
     changes = changes.where("collection_id IS NOT NULL")
     touched = snapshot(_opening_rows(changes, collections))

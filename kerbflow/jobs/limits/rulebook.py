@@ -2,10 +2,12 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.errors import ConfigurationError
 from kerbflow.functions.measures import AMOUNT
+from kerbflow.sources.tables import Folders, folder_holding, folder_list, read_as_stored
 from kerbflow.sources.values import values_frame
 from kerbflow.sources.warehouse import Warehouse
 
@@ -14,8 +16,12 @@ DAILY_WEIGHT_RULE = "MAX_DAILY_WEIGHT_PER_COLLECTOR"
 DEFAULT_DAILY_WEIGHT = Decimal("100.00")
 
 
-def set_rule(warehouse: Warehouse, key: str, threshold: Decimal, *, active: bool = True) -> None:
-    """Store a rule, in place of any with the same key."""
+def set_rule(
+    warehouse: Warehouse, key: str, threshold: Decimal | None, *, active: bool = True
+) -> DataFrame:
+    """Store a rule, in place of any with the same key, and return all rules."""
+    if threshold is not None and not _is_amount(threshold):
+        raise ConfigurationError(f"a threshold must fit {AMOUNT}, and {threshold} does not")
     rules = values_frame(
         warehouse.spark,
         [(key, threshold, "Y" if active else "N")],
@@ -24,17 +30,39 @@ def set_rule(warehouse: Warehouse, key: str, threshold: Decimal, *, active: bool
     table = warehouse.table(RULE_TABLE)
     if table.exists():
         rules = table.read().where(F.col("rule_key") != key).unionByName(rules)
-    table.replace(rules)
+    return table.replace(rules)
 
 
-def daily_limit(warehouse: Warehouse) -> Column:
-    """The weight a collector may bring in per day, null if that rule is not active.
+def _is_amount(number: Decimal) -> bool:
+    return number.is_finite() and abs(number) < 10**8 and number == round(number, 2)
 
-    A warehouse without a rule table is given one that holds the default.
-    """
+
+def threshold_of(warehouse: Warehouse, key: str) -> Decimal | None:
+    """A rule's threshold, active or not. The daily weight has a default until it is stored."""
     table = warehouse.table(RULE_TABLE)
-    if not table.exists():
+    if table.exists() and (rule := table.read().where(F.col("rule_key") == key).first()):
+        return rule.threshold
+    return DEFAULT_DAILY_WEIGHT if key == DAILY_WEIGHT_RULE else None
+
+
+def daily_limit(warehouse: Warehouse, data_dir: Folders = ()) -> Column:
+    """The :func:`daily_limit_in` the warehouse, or else in the input folders.
+
+    If none of them has a rule table, the warehouse is given one that holds the default.
+    """
+    folders = [warehouse.folder, *folder_list(data_dir)]
+    if not folder_holding(warehouse.spark, folders, RULE_TABLE):
         set_rule(warehouse, DAILY_WEIGHT_RULE, DEFAULT_DAILY_WEIGHT)
+    return daily_limit_in(warehouse.spark, folders)
+
+
+def daily_limit_in(spark: SparkSession, data_dir: Folders) -> Column:
+    """The weight a collector may bring in per day, null if that rule is not active.
+
+    The first folder with a rule table decides. Without any, the default applies.
+    """
+    if not folder_holding(spark, data_dir, RULE_TABLE):
+        return F.lit(DEFAULT_DAILY_WEIGHT).cast(AMOUNT)
     applies = (F.col("rule_key") == DAILY_WEIGHT_RULE) & (F.col("active") == "Y")
-    rule = table.read().where(applies).first()
+    rule = read_as_stored(spark, data_dir, RULE_TABLE).where(applies).first()
     return F.lit(rule.threshold if rule else None).cast(AMOUNT)

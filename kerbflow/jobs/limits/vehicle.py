@@ -1,14 +1,13 @@
 """A vehicle's capacity: the most weight that its collector may bring in on one day."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.measures import TOTAL, or_zero, total, within
 from kerbflow.jobs.limits import outcomes
-from kerbflow.jobs.limits.rulebook import DEFAULT_DAILY_WEIGHT
+from kerbflow.jobs.limits.rulebook import daily_limit_in
 from kerbflow.jobs.views import requests_to
+from kerbflow.operators.changes import insertable
 from kerbflow.operators.gate import admit_in_order
 from kerbflow.operators.joins import lookup, with_match
 from kerbflow.rules import WHOLE_COLLECTION
@@ -67,16 +66,18 @@ def collection_intake(
     run judges only new requests, on top of what is stored. With ``strict``, any refusal fails the
     run and nothing is written. Returns all decisions so far.
     """
-    changes = read_table(spark, data_dir, "collection_change", verify=True)
+    changes = read_table(spark, data_dir, "collection_change")
     warehouse = warehouse_apart(spark, data_dir, output_dir)
     columns = columns_of("waste_collection")
-    outputs = {
-        "waste_collection": lambda rows: outcomes.accepted(rows).select(columns),
-        "refused_collection": outcomes.rejected,
-    }
+
+    def admitted(decisions: DataFrame) -> DataFrame:
+        stored = warehouse.table("waste_collection").read()
+        return insertable(outcomes.accepted(decisions).select(columns), stored.schema)
+
+    outputs = {"waste_collection": admitted, "refused_collection": outcomes.rejected}
     journal = Journal(warehouse, "collection_decision", outputs)
     inserts = not_yet_in(journal.table, requests_to(changes, "INSERT"), "change_id")
-    decisions = _judge_inserts(spark, [warehouse.folder, *folder_list(data_dir)], inserts)
+    decisions = _judge_inserts(spark, [warehouse.folder, *folder_list(data_dir)], inserts, journal)
     if strict:
         decisions = outcomes.all_accepted(decisions)
     adopt_table(warehouse, data_dir, "waste_collection")
@@ -84,7 +85,9 @@ def collection_intake(
     return journal.table.read().select("change_id", "collection_id", "outcome", "attempted_total")
 
 
-def _judge_inserts(spark: SparkSession, tables: Folders, inserts: DataFrame) -> DataFrame:
+def _judge_inserts(
+    spark: SparkSession, tables: Folders, inserts: DataFrame, journal: Journal
+) -> DataFrame:
     feed, collections, collectors = read_tables(
         spark, tables, "collection_change", "waste_collection", "collector"
     )
@@ -95,7 +98,11 @@ def _judge_inserts(spark: SparkSession, tables: Folders, inserts: DataFrame) ->
     refusal = F.when(WHOLE_COLLECTION.broken, "invalid").when(~all_known, "unknown_reference")
     screened = snapshot(linked.select(*inserts.columns, refusal.alias("outcome")))
 
-    claimed = outcomes.reject_duplicates(screened, collections, "collection_id", "change_id")
+    taken = collections.select("collection_id")
+    if journal.table.exists():
+        judged = journal.table.read().where("outcome NOT IN ('invalid', 'unknown_reference')")
+        taken = taken.union(judged.select("collection_id"))
+    claimed = outcomes.reject_duplicates(screened, taken, "collection_id", "change_id")
     weighed = weigh_against_capacity(
         with_load_and_capacity(claimed, shift_loads(collections), collectors, like=screened),
         F.when(F.col("outcome").isNull(), F.col("weight")),
@@ -108,13 +115,12 @@ def _judge_inserts(spark: SparkSession, tables: Folders, inserts: DataFrame) ->
     )
 
 
-def limit_update_gate(
-    spark: SparkSession, data_dir: Folders, *, daily_limit: Decimal = DEFAULT_DAILY_WEIGHT
-) -> DataFrame:
+def limit_update_gate(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Recheck the vehicle capacity and the daily limit for each requested update, on its own.
 
     The updated collection's old weight is left out of its shift. A second vehicle test counts it
-    too, as a check would that takes every update for a further load.
+    too, as a check would that takes every update for a further load. The daily limit is that of
+    the first input folder with a rule table, or else the default.
     """
     changes, collections, collectors = read_tables(
         spark, data_dir, "collection_change", "waste_collection", "collector"
@@ -139,7 +145,7 @@ def limit_update_gate(
         attempted.cast(TOTAL).alias("attempted_total"),
         within(attempted, capacity).alias("within_vehicle"),
         within(counting_old, capacity).alias("within_vehicle_counting_old"),
-        within(attempted, F.lit(daily_limit)).alias("within_daily_limit"),
+        within(attempted, daily_limit_in(spark, data_dir)).alias("within_daily_limit"),
     )
 
 

@@ -8,7 +8,7 @@ from kerbflow.operators.constraints import REASONS, Check, breaks_any, not_null,
 from kerbflow.operators.frames import row_counts, tagged_union
 from kerbflow.operators.joins import lookup, with_match
 from kerbflow.rules import CORE_CHECKS
-from kerbflow.schemas import PARENTS, PRIMARY_KEYS, required_columns
+from kerbflow.schemas import PARENTS, PRIMARY_KEYS, UNIQUE_COLUMNS, required_columns
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.tables import Folders, read_tables
 from kerbflow.sources.values import values_frame
@@ -21,8 +21,6 @@ _TIERS = (
     ("disposal",),
 )
 
-_UNIQUE_COLUMNS = {"collector": "vehicle_no", "waste_type": "type_name"}
-
 
 def core_schema_load(
     spark: SparkSession, data_dir: Folders, output_dir: str | None = None
@@ -33,7 +31,7 @@ def core_schema_load(
     quarantine with all its reasons. A broken primary key or a missing required value fails the
     load before anything is written.
     """
-    inputs = dict(zip(PRIMARY_KEYS, read_tables(spark, data_dir, *PRIMARY_KEYS, verify=True)))
+    inputs = dict(zip(PRIMARY_KEYS, read_tables(spark, data_dir, *PRIMARY_KEYS)))
     rows_read = _count_sound_rows(inputs)
     warehouse = Warehouse(spark, output_dir)
     stored: dict[str, DataFrame] = {}
@@ -81,7 +79,7 @@ def _count_sound_rows(inputs: dict[str, DataFrame]) -> dict[str, int]:
 
 def _with_rejection_reasons(name: str, rows: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
     key, checks, judged = PRIMARY_KEYS[name], list(CORE_CHECKS.get(name, ())), rows
-    if unique := _UNIQUE_COLUMNS.get(name):
+    if unique := UNIQUE_COLUMNS.get(name):
         judged = lookup(judged, rows.groupBy(unique).agg(F.min(key).alias("holder")), unique)
         checks.append(Check(f"unique_{unique}", f"{key} = holder"))
     for parent in PARENTS.get(name, ()):

@@ -1,17 +1,20 @@
 """Putting existing rows under named constraints."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbflow.errors import verify
-from kerbflow.jobs.views import current_disposals
-from kerbflow.operators.constraints import REASONS, not_null, quarantine, violation_counts
+from kerbflow.jobs.quality.core_constraints import row_checks, with_key_checks
+from kerbflow.jobs.views import NODE_DISPOSALS, read_node_disposals
+from kerbflow.operators.constraints import REASONS, quarantine, violation_counts
 from kerbflow.operators.frames import row_counts, tagged_union
-from kerbflow.rules import CORE_CHECKS, NODE_DISPOSAL_CHECKS, PICKUP_CHECKS
-from kerbflow.schemas import PRIMARY_KEYS, required_columns
+from kerbflow.rules import NODE_DISPOSAL_CHECKS, PICKUP_CHECKS
+from kerbflow.schemas import PRIMARY_KEYS
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.tables import Folders, read_table, read_tables
 from kerbflow.sources.warehouse import Warehouse
 
+_STORED_AS = {"collection": "collection_fragment", "disposal": NODE_DISPOSALS}
 _REPORT_COLUMNS = ("constraint_name", "table_name", "check_condition", "rows_checked", "violations")
 
 
@@ -19,7 +22,7 @@ def quarantine_rows(
     spark: SparkSession, data_dir: Folders, output_dir: str | None = None
 ) -> DataFrame:
     """Store the nodes' valid pickups, and set the others aside with every rule they break."""
-    pickups = read_table(spark, data_dir, "collection_fragment", verify=True)
+    pickups = read_table(spark, data_dir, "collection_fragment")
     accepted, rejected = quarantine(pickups, PICKUP_CHECKS)
     stored = Warehouse(spark, output_dir).replace_all(
         {"collection_fragment": accepted, "collection_fragment_quarantine": rejected}
@@ -32,30 +35,33 @@ def constraint_hardening(
 ) -> DataFrame:
     """Test the nodes' five constraints on existing rows, report each, and keep what conforms.
 
-    The other rows go to a quarantine per table, with the names of the constraints they break.
+    The conforming rows are stored as ``collection_fragment`` and ``node_disposal``, where later
+    jobs read them. The others go to a quarantine per table, with the constraints they break.
     """
-    pickups, log = read_tables(spark, data_dir, "collection_fragment", "disposal_log", verify=True)
     checked = {
-        "collection": (pickups, PICKUP_CHECKS),
-        "disposal": (snapshot(current_disposals(log)), NODE_DISPOSAL_CHECKS),
+        "collection": (read_table(spark, data_dir, "collection_fragment"), PICKUP_CHECKS),
+        "disposal": (snapshot(read_node_disposals(spark, data_dir)), NODE_DISPOSAL_CHECKS),
     }
     counts = {name: violation_counts(rows, checks) for name, (rows, checks) in checked.items()}
     outputs = {"constraint_report": tagged_union(counts, "table_name").select(*_REPORT_COLUMNS)}
     for name, (rows, checks) in checked.items():
-        outputs[f"{name}_conforming"], outputs[f"{name}_quarantine"] = quarantine(rows, checks)
+        outputs[_STORED_AS[name]], outputs[f"{name}_quarantine"] = quarantine(rows, checks)
     stored = Warehouse(spark, output_dir).replace_all(outputs)
     report = stored.pop("constraint_report")
     written = dict(row_counts(stored, "table_name").collect())
     for name, read in dict(report.select("table_name", "rows_checked").collect()).items():
-        kept, refused = written[f"{name}_conforming"], written[f"{name}_quarantine"]
+        kept, refused = written[_STORED_AS[name]], written[f"{name}_quarantine"]
         verify(kept + refused == read, f"{name}: {read} rows read, {kept} + {refused} written")
     return report
 
 
 def constraint_report(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """List every row-level constraint of the central schema with its number of violations."""
+    """List every constraint of the central schema with its kind and the rows that break it."""
     counts = {}
-    for table in PRIMARY_KEYS:
-        checks = [*map(not_null, required_columns(table)), *CORE_CHECKS.get(table, ())]
-        counts[table] = violation_counts(read_table(spark, data_dir, table), checks)
-    return tagged_union(counts, "table_name").select(*_REPORT_COLUMNS)
+    for table, rows in zip(PRIMARY_KEYS, read_tables(spark, data_dir, *PRIMARY_KEYS)):
+        keyed, key_checks = with_key_checks(table, rows, rows, data_dir, rows.columns)
+        checks = [*row_checks(table), *key_checks]
+        kinds = F.create_map(*(F.lit(text) for c in checks for text in (c.name, c.kind)))
+        found = violation_counts(keyed, checks)
+        counts[table] = found.withColumn("constraint_kind", kinds[F.col("constraint_name")])
+    return tagged_union(counts, "table_name").select(*_REPORT_COLUMNS, "constraint_kind")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.errors import verify
 from kerbflow.functions.measures import or_zero
-from kerbflow.jobs.views import current_disposals
+from kerbflow.jobs.views import NODE_DISPOSALS, current_disposals
 from kerbflow.operators.changes import delete_keys
 from kerbflow.operators.frames import row_counts, rows_per_key, tagged_union
 from kerbflow.schemas import PRIMARY_KEYS
@@ -76,12 +76,12 @@ def orphan_recovery(
     Rows without a collection id are no orphans and stay. The cleaned tables are stored as
     ``collection_fragment`` and ``node_disposal``, and checked again from there.
     """
-    pickups, log = read_tables(spark, data_dir, "collection_fragment", "disposal_log", verify=True)
+    pickups, log = read_tables(spark, data_dir, "collection_fragment", "disposal_log")
     before = {"collection": pickups, "disposal": snapshot(current_disposals(log))}
     orphaned = snapshot(_orphaned_ids(before))
     cleaned = (delete_keys(rows, orphaned, "collection_id").remaining for rows in before.values())
     stored = Warehouse(spark, output_dir).replace_all(
-        dict(zip(("collection_fragment", "node_disposal"), cleaned))
+        dict(zip(("collection_fragment", NODE_DISPOSALS), cleaned))
     )
     after = dict(zip(before, stored.values()))
     verify(_orphaned_ids(after).isEmpty(), "the cleaned tables still hold orphans")

@@ -4,12 +4,14 @@ The change feed and the disposal log are delivered at least once. Rows with the
 copies, so ``distinct`` removes them, and does so inside each task before the shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.measures import AMOUNT
 from kerbflow.operators.changes import last_per_key
+from kerbflow.sources.tables import Folders, folder_holding, read_as_stored, read_table
 
+NODE_DISPOSALS = "node_disposal"
 NODE_DISPOSAL_COLUMNS = (
     "disposal_id",
     "collection_id",
@@ -37,6 +39,14 @@ def current_disposals(log: DataFrame) -> DataFrame:
     return latest.where("op <> 'DELETE'").select(*NODE_DISPOSAL_COLUMNS)
 
 
+def read_node_disposals(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """The nodes' disposal table as a job has stored it, unless an earlier folder holds the log."""
+    folder = folder_holding(spark, data_dir, NODE_DISPOSALS, "disposal_log")
+    if folder and folder_holding(spark, folder, NODE_DISPOSALS):
+        return read_as_stored(spark, folder, NODE_DISPOSALS).select(*NODE_DISPOSAL_COLUMNS)
+    return current_disposals(read_table(spark, data_dir, "disposal_log"))
+
+
 def transactions(orders: DataFrame) -> DataFrame:
     """Orders as money transactions. A price that is no valid amount gives a null amount."""
     return orders.select(

@@ -5,7 +5,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from kerbflow.errors import ConstraintViolationError, SchemaMismatchError
 from kerbflow.functions.measures import or_zero
@@ -37,15 +37,16 @@ def add_column(table: DataFrame, name: str, data_type: str, default: str) -> Dat
     return table.select("*", filled)
 
 
+def default_of(field: StructField) -> Column:
+    """What a column takes when an insert omits it."""
+    return F.expr(field.metadata.get(_DEFAULT, "NULL"))
+
+
 def insertable(rows: DataFrame, schema: StructType) -> DataFrame:
     """Shape new rows for a table. Omitted columns take their default or null; given nulls stay."""
     if unknown := set(rows.columns) - set(schema.names):
         raise SchemaMismatchError(f"the table has no column {', '.join(sorted(unknown))}")
-    omitted = {
-        field.name: F.expr(field.metadata.get(_DEFAULT, "NULL"))
-        for field in schema
-        if field.name not in rows.columns
-    }
+    omitted = {field.name: default_of(field) for field in schema if field.name not in rows.columns}
     return conform(rows.withColumns(omitted), schema)
 
 

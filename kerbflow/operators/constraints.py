@@ -13,10 +13,15 @@ REASONS = "reasons"
 
 @dataclass(frozen=True)
 class Check:
-    """A named SQL condition. As in a database, only false breaks it; null passes."""
+    """A named SQL condition. As in a database, only false breaks it; null passes.
+
+    ``wording`` stands for the condition in reports, where that tests a helper column.
+    """
 
     name: str
     condition: str
+    kind: str = "CHECK"
+    wording: str | None = None
 
     @property
     def broken(self) -> Column:
@@ -26,7 +31,7 @@ class Check:
 
 def not_null(column: str, name: str | None = None) -> Check:
     """The check that a column has a value."""
-    return Check(name or f"{column}_required", f"{column} IS NOT NULL")
+    return Check(name or f"{column}_required", f"{column} IS NOT NULL", "NOT NULL")
 
 
 def one_of(name: str, column: str, values: Sequence[str]) -> Check:
@@ -57,7 +62,7 @@ def violation_counts(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its definition, the rows checked and the rows that break it."""
     figures = {
         check.name: [
-            F.lit(check.condition).alias("check_condition"),
+            F.lit(check.wording or check.condition).alias("check_condition"),
             F.count("*").alias("rows_checked"),
             F.count_if(check.broken).alias("violations"),
         ]

@@ -8,8 +8,11 @@ from kerbflow.jobs.limits.vehicle import collection_intake
 from kerbflow.jobs.loads.core_schema import core_schema_load
 from kerbflow.jobs.reports.core import core_report_run
 from kerbflow.plans.stages import Stage, run_stages
+from kerbflow.schemas import PRIMARY_KEYS
 from kerbflow.sources.tables import Folders
 
+INPUTS = (*PRIMARY_KEYS, "collection_change")
+
 STAGES = (
     Stage("load", [core_schema_load]),
     Stage("collections", [collection_intake], needs=["load"]),
@@ -29,6 +32,7 @@ def core_end_to_end_run(
     """Load and validate, admit collections and disposals, cascade deletes and publish reports.
 
     Each stage works on what the earlier ones let through. Run again with the same ``output_dir``,
-    it continues after the last finished stage. Returns the row count of every stored table.
+    it continues after the last finished stage, or fails if the input has changed since. Returns
+    the row count of every stored table.
     """
-    return run_stages(spark, STAGES, data_dir, output_dir, only)
+    return run_stages(spark, STAGES, INPUTS, data_dir, output_dir, only)

@@ -17,7 +17,17 @@ from kerbflow.jobs.quality.reconcile import orphan_recovery
 from kerbflow.plans.stages import Stage, published, run_stages
 from kerbflow.sources.tables import Folders
 
+INPUTS = (
+    "collection_fragment",
+    "disposal_log",
+    "collector",
+    "category_hier",
+    "material_triple",
+    "session_snapshot",
+)
+
 _REPAIRED = ["fragment"]
+_RECOVERED = ["recover"]
 
 STAGES = (
     Stage("fragment", [fragment_repair]),
@@ -29,11 +39,12 @@ STAGES = (
     Stage("aggregate", [published(waste_type_stats), published(collector_type_mix)], _REPAIRED),
     Stage("recover", [orphan_recovery], _REPAIRED),
     Stage("locks", [published(blocking_pairs), published(active_sessions)]),
-    Stage("harden", [constraint_hardening], _REPAIRED),
+    Stage("harden", [constraint_hardening], _RECOVERED),
     Stage("audit", [disposal_audit_trail]),
-    Stage("rollup", [published(category_rollup), published(team_rollup)], _REPAIRED),
-    Stage("infer", [published(knowledge_base_inference)], _REPAIRED),
-    Stage("limits", [business_limit_load], _REPAIRED),
+    # Hardening refuses the finer material codes that these two are about, so they bypass it.
+    Stage("rollup", [published(category_rollup), published(team_rollup)], _RECOVERED),
+    Stage("infer", [published(knowledge_base_inference)], _RECOVERED),
+    Stage("limits", [business_limit_load], ["harden"]),
 )
 
 
@@ -46,8 +57,9 @@ def node_end_to_end_run(
 ) -> DataFrame:
     """Run the ten modules of the two nodes in order, or ``only`` one of them.
 
-    The fragments are repaired first, and all later work on pickups sees the repaired rows. Run
-    again with the same ``output_dir``, it continues after the last finished stage. Returns the
-    row count of every stored table.
+    The pickups are repaired, cleared of orphans, hardened and loaded under the limit, each step
+    on what the one before kept. Run again with the same ``output_dir``, it continues after the
+    last finished stage, or fails if the input has changed since. Returns the row count of every
+    stored table.
     """
-    return run_stages(spark, STAGES, data_dir, output_dir, only)
+    return run_stages(spark, STAGES, INPUTS, data_dir, output_dir, only)

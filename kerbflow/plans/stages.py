@@ -2,6 +2,7 @@
 
 A stage reads the folders of the stages it needs, and then the input. It changes neither, so it can
 be run again after a stop. A stage that has finished is entered in the run log and not repeated.
+That holds only for the input files that the run began with, so it refuses to go on with others.
 """
 
 import logging
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 
 from kerbflow.errors import ConfigurationError
 from kerbflow.operators.frames import row_counts
+from kerbflow.sources.pins import pin_inputs
 from kerbflow.sources.scratch import temporary_snapshots
-from kerbflow.sources.tables import Folders, folder_list
+from kerbflow.sources.tables import Folders, folder_holding, folder_list, read_tables
 from kerbflow.sources.warehouse import Warehouse, side_by_side
 
 logger = logging.getLogger(__name__)
 
 RUN_LOG = "run_log"
+RUN_FILES = "run_files"
 
 Report = Callable[[SparkSession, Folders], DataFrame]
 Job = Callable[[SparkSession, Folders, str], DataFrame]
@@ -50,17 +53,21 @@ def published(report: Report) -> Job:
 def run_stages(
     spark: SparkSession,
     stages: Sequence[Stage],
+    reads: Sequence[str],
     data_dir: Folders,
     output_dir: str | None,
     only: str | None = None,
 ) -> DataFrame:
     """Run all unfinished stages in order, or ``only`` one with those it needs.
 
-    Returns the run log: one row for each table that a finished stage stored, with its row count.
+    ``reads`` names the input tables of all stages. Returns the run log: one row for each table
+    that a finished stage stored, with its row count.
     """
     warehouse = Warehouse(spark, output_dir)
     log = warehouse.table(RUN_LOG)
     due = _with_needs(stages, only) - set(log.labels())
+    given = [name for name in reads if folder_holding(spark, data_dir, name)]
+    pin_inputs(warehouse.table(RUN_FILES), dict(zip(given, read_tables(spark, data_dir, *given))))
     for step, stage in enumerate(stages, start=1):
         if stage.name in due:
             logger.info("stage %d of %d: %s", step, len(stages), stage.name)

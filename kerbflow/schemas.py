@@ -47,6 +47,8 @@ TABLES = {
             tuple_no: int, virtualxid: string, transactionid: bigint, classid: bigint,
             objid: bigint, objsubid: int, virtualtransaction: string, lock_mode: string,
             is_granted: boolean>>""",
+    "local_ledger": "txn_id bigint NOT NULL, description string, amount decimal(10,2)",
+    "remote_ledger": "txn_id bigint NOT NULL, description string, amount decimal(10,2)",
     "orders": """
         o_orderkey bigint NOT NULL, o_custkey bigint, o_orderstatus string, o_totalprice double,
         o_orderdate timestamp_ntz, o_orderpriority string""",
@@ -62,6 +64,8 @@ PRIMARY_KEYS = {
     "disposal": "disposal_id",
 }
 
+UNIQUE_COLUMNS = {"collector": "vehicle_no", "waste_type": "type_name"}
+
 # The parents of each child table. A child carries its parent's key under the same name.
 PARENTS = {
     "waste_collection": ("collector", "client", "waste_type"),

@@ -21,34 +21,33 @@ def folder_list(data_dir: Folders) -> list[str]:
     return [os.fspath(folder).rstrip("/") for folder in folders]
 
 
-def read_table(
-    spark: SparkSession, data_dir: Folders, name: str, *, verify: bool = False
-) -> DataFrame:
-    """Read ``<name>.parquet``, or the table of that name that another job has stored.
-
-    With ``verify``, a file whose columns differ from the declared ones fails here. Without it, a
-    wrong type fails when it is read and a missing column reads as null. Stored tables are always
-    verified.
-    """
-    folders = folder_list(data_dir)
-    for folder in folders:
-        if filesystem.exists(spark, f"{folder}/{name}.parquet"):
-            path = filesystem.literal(f"{folder}/{name}.parquet")
-            if verify:
-                _verified(spark.read.parquet(path), name)
-            return spark.read.schema(schema_of(name)).parquet(path)
-        stored = Table(spark, f"{folder}/{name}")
-        if stored.exists():
-            return _verified(stored.read(), name)
-    raise MissingTableError(f"table {name} is not in {', '.join(folders)}")
-
-
-def read_tables(
-    spark: SparkSession, data_dir: Folders, *names: str, verify: bool = False
-) -> list[DataFrame]:
+def folder_holding(spark: SparkSession, data_dir: Folders, *names: str) -> str | None:
+    """The first folder that holds one of the tables."""
+    for folder in folder_list(data_dir):
+        for path in (f"{folder}/{name}" for name in names):
+            if filesystem.exists(spark, f"{path}.parquet") or Table(spark, path).exists():
+                return folder
+    return None
+
+
+def read_as_stored(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
+    """Read ``<name>.parquet``, or the table of that name that another job has stored, unchecked."""
+    folder = folder_holding(spark, data_dir, name)
+    if folder is None:
+        raise MissingTableError(f"table {name} is not in {', '.join(folder_list(data_dir))}")
+    if filesystem.exists(spark, f"{folder}/{name}.parquet"):
+        return spark.read.parquet(filesystem.literal(f"{folder}/{name}.parquet"))
+    return Table(spark, f"{folder}/{name}").read()
+
+
+def read_table(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
+    """Read a table's declared columns. One that is missing or of another type fails here."""
+    return _verified(read_as_stored(spark, data_dir, name), name)
+
+
+def read_tables(spark: SparkSession, data_dir: Folders, *names: str) -> list[DataFrame]:
     """Read several tables, in the order of their names."""
-    reads = [partial(read_table, spark, data_dir, name, verify=verify) for name in names]
-    return side_by_side(spark, reads) if verify else [read() for read in reads]
+    return side_by_side(spark, [partial(read_table, spark, data_dir, name) for name in names])
 
 
 def warehouse_apart(spark: SparkSession, data_dir: Folders, output_dir: str | None) -> Warehouse:
@@ -63,7 +62,7 @@ def adopt_table(warehouse: Warehouse, data_dir: Folders, name: str) -> Table:
     """The warehouse's table to append to, which starts as a copy of the input the first time."""
     table = warehouse.table(name)
     if not table.exists():
-        table.replace(read_table(warehouse.spark, data_dir, name, verify=True), "opening")
+        table.replace(read_table(warehouse.spark, data_dir, name), "opening")
     return table
 
 

@@ -2,8 +2,8 @@
 
 Every write goes to a new Parquet folder below its table and counts only once Spark has put its
 success marker there. A table is its newest complete replacement plus the complete appends after
-it. Nothing is overwritten or removed, so a job may read the table that it replaces. A table takes
-one writer at a time.
+it. Nothing is overwritten, so a job may read the table that it replaces. A table takes one writer
+at a time.
 """
 
 import re
@@ -26,7 +26,7 @@ T = TypeVar("T")
 
 _MARKER = "_SUCCESS"
 _MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_WRITE_FOLDER = re.compile(r"(\d+)-(replace|append)-(\w+)-[0-9a-f]+")
+_WRITE_FOLDER = re.compile(r"(\d+)-(replace\d*|append)-(\w+)-[0-9a-f]+")
 _CONCURRENT_JOBS = 8
 
 
@@ -37,6 +37,17 @@ class _Write(NamedTuple):
     folder: str
 
 
+def _current(writes: list[_Write]) -> list[_Write]:
+    """The writes that still count. A replacement may name the first write that it replaces."""
+    current: list[_Write] = []
+    for write in writes:
+        if write.mode != "append":
+            first_replaced = int(write.mode.removeprefix("replace") or 0)
+            current = [kept for kept in current if kept.number < first_replaced]
+        current.append(write)
+    return current
+
+
 class Table:
     """One stored table."""
 
@@ -44,6 +55,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._schemas: dict[str, StructType] = {}
+        self._own_writes: set[_Write] = set()
 
     def exists(self) -> bool:
         """Whether any write to the table has completed."""
@@ -55,11 +67,11 @@ class Table:
 
     def part_count(self) -> int:
         """How many writes make up the current rows."""
-        return len(self._current())
+        return len(_current(self._writes()))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(self._current())
+        return self._read(_current(self._writes()))
 
     def read_part(self, label: str) -> DataFrame:
         """The rows that were written under one label."""
@@ -67,7 +79,7 @@ class Table:
 
     def last_row(self, order: Column) -> Row | None:
         """The greatest row of a table that is appended to in ``order``, without a full scan."""
-        for write in reversed(self._current()):
+        for write in reversed(_current(self._writes())):
             if row := self._read([write]).orderBy(order.desc()).first():
                 return row
         return None
@@ -78,15 +90,36 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` to the table and return them as stored. A label is written once."""
-        if current := self._current():
-            if misfits := set(rows.dtypes) - set(self._read(current[:1]).dtypes):
-                raise SchemaMismatchError(f"{self.path} has no such columns: {sorted(misfits)}")
         return self._write(rows, "append", label)
 
+    def combine_newest(self, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the newest parts as one, back to a part that is over twice their size.
+
+        So a row is rewritten only when its part grows by half, however large the table is.
+        """
+        parts = _current(self._writes())
+        sizes = [filesystem.size(self.spark, f"{self.path}/{part.folder}") for part in parts]
+        first = max(0, len(parts) - 2)
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        # Naming all that follows the last kept part also covers what those parts had replaced.
+        mode = f"replace{parts[first - 1].number + 1}" if first else "replace"
+        self._write(combine(self._read(parts[first:])), mode, None)
+
+    def remove_own_superseded(self, spared_label: str) -> None:
+        """Remove the parts, labels included, that this very object wrote and has replaced since."""
+        for write in self._own_writes - set(_current(self._writes())):
+            if write.label != spared_label:
+                filesystem.remove(self.spark, f"{self.path}/{write.folder}")
+                self._own_writes.remove(write)
+
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
         writes = self._writes()
         if done := [write for write in writes if write.label == label]:
             return self._read(done)
+        if mode == "append" and writes:
+            if misfits := set(rows.dtypes) ^ set(self._read(writes[-1:]).dtypes):
+                raise SchemaMismatchError(f"the rows differ from {self.path} in {sorted(misfits)}")
         number = writes[-1].number + 1 if writes else 1
         label = label or f"write{number}"
         folder = f"{number:06d}-{mode}-{label}-{uuid.uuid4().hex[:12]}"
@@ -94,18 +127,14 @@ class Table:
             raise ValueError(f"a label may hold only letters, digits and underscores: {label!r}")
         rows.write.option(_MARKER_OPTION, "true").parquet(f"{self.path}/{folder}")
         self._schemas[folder] = rows.schema
-        return self._read([_Write(number, mode, label, folder)])
+        self._own_writes.add(written := _Write(number, mode, label, folder))
+        return self._read([written])
 
     def _writes(self) -> list[_Write]:
         markers = filesystem.find(self.spark, self.path, f"*/{_MARKER}")
         names = (_WRITE_FOLDER.fullmatch(marker.split("/")[0]) for marker in markers)
         return sorted(_Write(int(name[1]), name[2], name[3], name[0]) for name in names if name)
 
-    def _current(self) -> list[_Write]:
-        writes = self._writes()
-        replacements = [index for index, write in enumerate(writes) if write.mode == "replace"]
-        return writes[max(replacements, default=0) :]
-
     def _read(self, writes: list[_Write]) -> DataFrame:
         if not writes:
             raise MissingTableError(f"no completed write in {self.path}")

@@ -10,15 +10,22 @@ from kerbflow.rules import CHANGE_CHECKS
 from kerbflow.sources.journal import not_yet_in
 from kerbflow.sources.tables import Folders, read_table, read_tables
 from kerbflow.sources.warehouse import Warehouse, side_by_side
-from kerbflow.streaming.feeds import DEFAULT_BATCHES, Inbox, in_any_order, in_order, replay
-from kerbflow.streaming.sinks import IncrementalTable, batch_label, for_each_batch
+from kerbflow.streaming.feeds import (
+    DEFAULT_BATCHES,
+    Inbox,
+    in_any_order,
+    in_order,
+    pin_static_tables,
+    replay,
+)
+from kerbflow.streaming.sinks import IncrementalTable, for_each_batch
 
 _AUDIT_JOB = "audit"
 _MERGE_JOB = "collection_merge"
 
 
 def audit_writer(log: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Extend the audit trail by each batch. Statements must arrive whole and in their order."""
+    """Extend the audit trail by each batch. A late statement has the trail after it rewritten."""
 
     def process(batch: DataFrame, _batch_id: int) -> None:
         AuditTrail(warehouse).extend(batch)
@@ -37,6 +44,7 @@ def stream_audit(
     log = read_table(spark, data_dir, "disposal_log")
     warehouse = Warehouse(spark, output_dir)
     inbox = Inbox(warehouse, _AUDIT_JOB, "disposal_log")
+    log = inbox.undelivered(log, "log_id")
     replay(audit_writer(inbox.stream(), warehouse), {inbox: in_order(log, "statement_id", batches)})
     return AuditTrail(warehouse).table.read()
 
@@ -50,7 +58,8 @@ class LiveCollections:
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table("waste_collection")
-        self.changes = IncrementalTable(warehouse.table("live_collection_change"), deciding_changes)
+        changes = warehouse.table("live_collection_change")
+        self.changes = IncrementalTable(changes, ["collection_id"], deciding_changes)
 
     def read(self) -> DataFrame:
         """The collections as they stand, each with its ``last_change_id`` or null."""
@@ -70,14 +79,14 @@ def collection_merge_writer(
     """
     live = LiveCollections(warehouse)
     live.table.replace(collections, "opening")
-    set_aside = warehouse.table("live_collection_quarantine")
+    set_aside = IncrementalTable(warehouse.table("live_collection_quarantine"), ["change_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         usable, unusable = quarantine(batch, CHANGE_CHECKS)
-        unusable = not_yet_in(set_aside, unusable.distinct(), "change_id")
+        unusable = not_yet_in(set_aside.table, unusable.distinct(), "change_id")
         steps = (
             lambda: live.changes.add(deciding_changes(usable), batch_id),
-            lambda: set_aside.append(unusable, batch_label(batch_id)),
+            lambda: set_aside.add(unusable, batch_id),
         )
         side_by_side(warehouse.spark, steps)
         if (batch_id + 1) % rewrite_every == 0:
@@ -99,7 +108,9 @@ def stream_collection_merge(
     """
     changes, collections = read_tables(spark, data_dir, "collection_change", "waste_collection")
     warehouse = Warehouse(spark, output_dir)
+    pin_static_tables(warehouse, _MERGE_JOB, waste_collection=collections)
     inbox = Inbox(warehouse, _MERGE_JOB, "collection_change")
+    changes = inbox.undelivered(changes, "change_id")
     writer = collection_merge_writer(inbox.stream(), collections, warehouse)
     replay(writer, {inbox: in_any_order(changes, "change_id", batches)})
     return LiveCollections(warehouse).rewrite()

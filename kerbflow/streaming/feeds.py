@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbflow.errors import ConfigurationError
+from kerbflow.operators.joins import lookup
 from kerbflow.schemas import schema_of
 from kerbflow.sources import filesystem
-from kerbflow.sources.warehouse import Warehouse
+from kerbflow.sources.pins import pin_inputs
+from kerbflow.sources.scratch import snapshot
+from kerbflow.sources.warehouse import Table, Warehouse
 
 DEFAULT_BATCHES = 3
 
@@ -22,17 +25,38 @@ class Inbox:
         self._spark = warehouse.spark
         self._table = table
         self._folder = f"{job_folder(warehouse, job)}/inbox/{table}"
+        self._deliveries = f"{filesystem.literal(self._folder)}/delivery-*"
 
     def stream(self) -> DataFrame:
         """All deliveries, past and future, under the table's declared schema."""
-        deliveries = f"{filesystem.literal(self._folder)}/delivery-*"
-        return self._spark.readStream.schema(schema_of(self._table)).parquet(deliveries)
+        return self._spark.readStream.schema(schema_of(self._table)).parquet(self._deliveries)
 
     def delivered(self) -> list[str]:
         """The names of the deliveries made so far."""
         folders = filesystem.find(self._spark, self._folder, "delivery-*")
         return [folder.removeprefix("delivery-") for folder in folders]
 
+    def undelivered(self, rows: DataFrame, key: str, *, ordered: bool = False) -> DataFrame:
+        """The rows whose ``key`` no delivery has held.
+
+        It is an error if a key was delivered with other values, and in an ``ordered`` feed also
+        if a new key lies below one that was delivered.
+        """
+        if not self.delivered():
+            return rows
+        content = F.xxhash64(F.to_json(F.struct(*rows.columns)))
+        sent = self._spark.read.schema(schema_of(self._table)).parquet(self._deliveries)
+        compared = lookup(rows, sent.groupBy(key).agg(F.min(content).alias("_sent")), key, "left")
+        new = snapshot(compared.where(~F.col("_sent").eqNullSafe(content)))
+        faults = {"was delivered with other values": F.col("_sent").isNotNull()}
+        if ordered:
+            latest = sent.agg(F.max(key)).scalar()
+            faults["comes after later ones were judged"] = F.col(key) < latest
+        for fault, applies in faults.items():
+            if row := new.where(applies).select(key).first():
+                raise ConfigurationError(f"{key} {row[key]} {fault}; give a new output folder")
+        return new.select(rows.columns)
+
     def deliver(self, rows: DataFrame, name: str) -> None:
         """Add a delivery, unless one of that name was made before."""
         if name not in self.delivered():
@@ -46,6 +70,11 @@ def job_folder(warehouse: Warehouse, job: str) -> str:
     return f"{warehouse.folder}/streams/{job}"
 
 
+def pin_static_tables(warehouse: Warehouse, job: str, **tables: DataFrame) -> None:
+    """Fail if a replay is continued with other tables than its earlier batches were joined to."""
+    pin_inputs(Table(warehouse.spark, f"{job_folder(warehouse, job)}/static_files"), tables)
+
+
 def in_order(rows: DataFrame, key: str, batches: int) -> list[DataFrame]:
     """Cut rows into consecutive ranges of ``key``. Rows with the same key stay together."""
     lowest, highest = rows.agg(F.min(key), F.max(key)).fillna(0).first()
@@ -69,13 +98,16 @@ def drain(writer: DataStreamWriter) -> None:
 def replay(writer: DataStreamWriter, feeds: Mapping[Inbox, Sequence[DataFrame]]) -> None:
     """Make each inbox's deliveries one by one, draining the stream after each.
 
-    A replay that was stopped can be run again: deliveries already made are not repeated.
+    Deliveries that a stopped replay left unprocessed come first.
     """
     steps = list(zip(*feeds.values(), strict=True))
-    names = [f"{number + 1}-of-{len(steps)}" for number in range(len(steps))]
-    if not steps or any(set(inbox.delivered()) - set(names) for inbox in feeds):
-        raise ConfigurationError("a replay needs a batch or more, and the same number when resumed")
-    for name, deliveries in zip(names, steps):
+    if not steps:
+        raise ConfigurationError("a replay needs at least one batch")
+    if resumed := any(inbox.delivered() for inbox in feeds):
+        drain(writer)
+    for deliveries in steps:
+        if resumed and all(rows.isEmpty() for rows in deliveries):
+            continue
         for inbox, rows in zip(feeds, deliveries):
-            inbox.deliver(rows, name)
+            inbox.deliver(rows, f"replayed-{len(inbox.delivered()) + 1}")
         drain(writer)

@@ -24,8 +24,8 @@ from kerbflow.operators.constraints import Check, not_null, quarantine
 from kerbflow.sources.journal import not_yet_in
 from kerbflow.sources.tables import Folders, read_table, read_tables
 from kerbflow.sources.warehouse import Table, Warehouse, side_by_side
-from kerbflow.streaming.feeds import DEFAULT_BATCHES, Inbox, in_order, replay
-from kerbflow.streaming.sinks import IncrementalTable, batch_label, for_each_batch
+from kerbflow.streaming.feeds import DEFAULT_BATCHES, Inbox, in_order, pin_static_tables, replay
+from kerbflow.streaming.sinks import IncrementalTable, for_each_batch
 
 _VEHICLE_JOB = "vehicle_gate"
 _BUSINESS_JOB = "business_gate"
@@ -38,20 +38,10 @@ _WEIGHABLE_REQUEST = (
 _WEIGHABLE_PICKUP = (Check("chk_weight_positive", "weight_kg > 0"),)
 
 
-class _DayLoads(IncrementalTable):
-    """The ``stored_total`` per collector and day, to which each batch adds what it accepted."""
-
-    def __init__(self, table: Table, keys: Sequence[str]):
-        summed = total("stored_total").alias("stored_total")
-        super().__init__(table, lambda rows: rows.groupBy(*keys).agg(summed))
-        self._keys = list(keys)
-
-    def needed_for(self, batch: DataFrame) -> DataFrame | None:
-        """The loads of the collectors and days in a batch, or None before any is stored."""
-        if not self.table.exists():
-            return None
-        wanted = batch.select(self._keys).distinct()
-        return self._combine(self.table.read().join(wanted, self._keys, "left_semi"))
+def day_loads(table: Table, collector_and_day: Sequence[str]) -> IncrementalTable:
+    """The ``stored_total`` per day and collector, to which each batch adds what it accepted."""
+    keys, summed = collector_and_day[::-1], total("stored_total").alias("stored_total")
+    return IncrementalTable(table, keys, lambda rows: rows.groupBy(*keys).agg(summed))
 
 
 def vehicle_gate_writer(
@@ -62,26 +52,26 @@ def vehicle_gate_writer(
     Decisions go to ``vehicle_gate_decision``, and inserts without a collector, a date or a
     positive weight to ``vehicle_gate_quarantine``. Copies of a request are ignored.
     """
-    decisions = warehouse.table("vehicle_gate_decision")
-    set_aside = warehouse.table("vehicle_gate_quarantine")
-    loads = _DayLoads(warehouse.table("vehicle_gate_loads"), SHIFT)
-    loads.table.append(shift_loads(collections), "opening")
+    decisions = IncrementalTable(warehouse.table("vehicle_gate_decision"), ["change_id"])
+    set_aside = IncrementalTable(warehouse.table("vehicle_gate_quarantine"), ["change_id"])
+    loads = day_loads(warehouse.table("vehicle_gate_loads"), SHIFT)
+    loads.open_with(shift_loads(collections))
 
     def judge(batch: DataFrame, requests: DataFrame, batch_id: int) -> None:
-        requests = not_yet_in(decisions, requests, "change_id")
-        loaded = with_load_and_capacity(requests, loads.needed_for(batch), collectors, like=batch)
+        requests = not_yet_in(decisions.table, requests, "change_id")
+        loaded = with_load_and_capacity(requests, loads.rows_for(batch), collectors, like=batch)
         judged = weigh_against_capacity(loaded, F.col("weight"), like=batch).withColumn(
             "accepted", within(F.col("attempted_total"), F.col("vehicle_capacity"))
         )
-        stored = decisions.append(judged.drop("stored_total"), batch_label(batch_id))
+        stored = decisions.add(judged.drop("stored_total"), batch_id)
         loads.add(shift_loads(stored.where("accepted")), batch_id)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         requests, incomplete = quarantine(requests_to(batch, "INSERT"), _WEIGHABLE_REQUEST)
-        incomplete = not_yet_in(set_aside, incomplete, "change_id")
+        incomplete = not_yet_in(set_aside.table, incomplete, "change_id")
         steps = (
             lambda: judge(batch, requests, batch_id),
-            lambda: set_aside.append(incomplete, batch_label(batch_id)),
+            lambda: set_aside.add(incomplete, batch_id),
         )
         side_by_side(warehouse.spark, steps)
 
@@ -100,35 +90,39 @@ def stream_vehicle_capacity_gate(
         spark, data_dir, "collection_change", "waste_collection", "collector"
     )
     warehouse = Warehouse(spark, output_dir)
+    pin_static_tables(warehouse, _VEHICLE_JOB, waste_collection=collections, collector=collectors)
     inbox = Inbox(warehouse, _VEHICLE_JOB, "collection_change")
+    changes = inbox.undelivered(changes, "change_id", ordered=True)
     writer = vehicle_gate_writer(inbox.stream(), collections, collectors, warehouse)
     replay(writer, {inbox: in_order(changes, "change_id", batches)})
     decisions = warehouse.table("vehicle_gate_decision").read()
     return decisions.select("change_id", "attempted_total", "vehicle_capacity", "accepted")
 
 
-def business_gate_writer(pickups: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def business_gate_writer(
+    pickups: DataFrame, warehouse: Warehouse, rule_folders: Folders = ()
+) -> DataStreamWriter:
     """Judge each arriving pickup against the daily limit that is active when its batch runs.
 
     Decisions go to ``business_gate_decision``, and pickups that weigh zero or less to
-    ``business_gate_quarantine``.
+    ``business_gate_quarantine``. The rule is looked for in the warehouse, then in ``rule_folders``.
     """
-    decisions = warehouse.table("business_gate_decision")
-    set_aside = warehouse.table("business_gate_quarantine")
-    loads = _DayLoads(warehouse.table("business_gate_loads"), COLLECTOR_DAY)
+    decisions = IncrementalTable(warehouse.table("business_gate_decision"), ["arrival_no"])
+    set_aside = IncrementalTable(warehouse.table("business_gate_quarantine"), ["arrival_no"])
+    loads = day_loads(warehouse.table("business_gate_loads"), COLLECTOR_DAY)
 
     def judge(arrivals: DataFrame, batch_id: int) -> None:
-        limit, opening = daily_limit(warehouse), loads.needed_for(arrivals)
+        limit, opening = daily_limit(warehouse, rule_folders), loads.rows_for(arrivals)
         weighed = weigh_against_limit(arrivals, opening, limit, F.col("weight_kg"), like=arrivals)
         judged = weighed.withColumn("accepted", within(F.col("attempted_total"), limit))
-        stored = decisions.append(judged, batch_label(batch_id))
+        stored = decisions.add(judged, batch_id)
         loads.add(day_totals(stored.where("accepted")), batch_id)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         arrivals, weightless = quarantine(batch, _WEIGHABLE_PICKUP)
         steps = (
             lambda: judge(arrivals, batch_id),
-            lambda: set_aside.append(weightless, batch_label(batch_id)),
+            lambda: set_aside.add(weightless, batch_id),
         )
         side_by_side(warehouse.spark, steps)
 
@@ -146,7 +140,8 @@ def stream_business_limit_gate(
     pickups = read_table(spark, data_dir, "collection_fragment")
     warehouse = Warehouse(spark, output_dir)
     inbox = Inbox(warehouse, _BUSINESS_JOB, "collection_fragment")
-    writer = business_gate_writer(inbox.stream(), warehouse)
+    pickups = inbox.undelivered(pickups, "arrival_no", ordered=True)
+    writer = business_gate_writer(inbox.stream(), warehouse, data_dir)
     replay(writer, {inbox: in_order(pickups, "arrival_no", batches)})
     decisions = warehouse.table("business_gate_decision").read()
     return decisions.select("arrival_no", *COLLECTOR_DAY, "attempted_total", "accepted")

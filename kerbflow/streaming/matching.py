@@ -2,20 +2,21 @@
 
 A partner may come any time later, so nothing could ever leave the state of a stream-stream join,
 and one busy collection would sit in one partition of it. Both sides are kept in a stored table
-instead, and each batch is joined to it with hot keys spread out.
+instead, in the order of their collection ids. Each batch is joined to the stretches near its own
+ids, with hot keys spread out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kerbflow.operators.joins import lookup, pair_join
+from kerbflow.operators.joins import pair_join
 from kerbflow.sources.journal import not_yet_in
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.tables import Folders, read_tables
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.streaming.feeds import DEFAULT_BATCHES, Inbox, in_any_order, replay
-from kerbflow.streaming.sinks import batch_label, for_each_batch
+from kerbflow.streaming.sinks import IncrementalTable, batch_label, for_each_batch, stamped
 
 PAIRS = "matched_pair"
 
@@ -26,17 +27,16 @@ def pair_matching_writer(
     pickups: DataFrame, log: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
     """Append each pickup and inserted disposal of one collection to ``matched_pair``, once."""
-    seen, pairs = warehouse.table("pair_matching_seen"), warehouse.table(PAIRS)
+    seen = IncrementalTable(warehouse.table("pair_matching_seen"), ["collection_id"])
+    pairs = warehouse.table(PAIRS)
     inserts = log.where("op = 'INSERT' AND disposal_id IS NOT NULL")
     arrivals = _pickups(pickups).unionByName(_disposals(inserts), allowMissingColumns=True)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        disposals = not_yet_in(seen, _disposals(batch).distinct(), "log_id")
+        disposals = not_yet_in(seen.table, _disposals(batch).distinct(), "log_id")
         fresh = _pickups(batch).unionByName(disposals, allowMissingColumns=True)
-        stamped = fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        new = seen.append(stamped, batch_label(batch_id))
-        arriving_ids = new.select("collection_id").distinct()
-        known = snapshot(lookup(seen.read(), arriving_ids, "collection_id", "left_semi"))
+        new = seen.add(stamped(fresh, batch_id), batch_id)
+        known = snapshot(seen.rows_for(new))
         earlier = known.where(F.col("batch_id") < batch_id)
         pairs.append(_pairs(new, known).union(_pairs(earlier, new)), batch_label(batch_id))
 
@@ -56,6 +56,8 @@ def stream_pair_matching(
     warehouse = Warehouse(spark, output_dir)
     pickup_inbox = Inbox(warehouse, _JOB, "collection_fragment")
     log_inbox = Inbox(warehouse, _JOB, "disposal_log")
+    pickups = pickup_inbox.undelivered(pickups, "arrival_no")
+    log = log_inbox.undelivered(log, "log_id")
     feeds = {
         pickup_inbox: in_any_order(pickups, "arrival_no", batches),
         log_inbox: in_any_order(log, "log_id", batches),

@@ -53,6 +53,7 @@ def stream_fragment_routing(
     pickups = read_table(spark, data_dir, "collection_fragment")
     warehouse = Warehouse(spark, output_dir)
     inbox = Inbox(warehouse, _JOB, "collection_fragment")
+    pickups = inbox.undelivered(pickups, "arrival_no")
     writer = routing_writer(inbox.stream(), warehouse)
     replay(writer, {inbox: in_any_order(pickups, "arrival_no", batches)})
 

@@ -1,7 +1,6 @@
-"""Totals that are kept current by streaming aggregations. Arrival order does not matter.
+"""Totals that are kept current as rows arrive, in whatever order.
 
-The state holds one row per city and day, or per plant. ``like`` may give past rows of the stream,
-from which its hot keys are learnt for when the static side is too large to broadcast.
+The state holds one row per city and day, or per plant.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from kerbflow.functions.measures import TOTAL, total
 from kerbflow.jobs.limits.plants import charges
 from kerbflow.operators.joins import lookup
+from kerbflow.operators.pruning import near_keys
 from kerbflow.sources.tables import Folders, read_tables
 from kerbflow.sources.warehouse import Warehouse
-from kerbflow.streaming.feeds import DEFAULT_BATCHES, Inbox, in_any_order, replay
-from kerbflow.streaming.sinks import UpsertTable, checkpointed
+from kerbflow.streaming.feeds import DEFAULT_BATCHES, Inbox, in_any_order, pin_static_tables, replay
+from kerbflow.streaming.sinks import UpsertTable, for_each_batch
 
 _CITY_JOB = "city_daily_totals"
 _PLANT_JOB = "plant_capacity"
@@ -32,7 +32,11 @@ def city_totals_writer(
     *,
     like: DataFrame | None = None,
 ) -> DataStreamWriter:
-    """Upsert the totals of every city and day that a batch of collections changes."""
+    """Upsert the totals of every city and day that a batch of collections changes.
+
+    ``like`` may give past rows of the stream, from which its hot clients are learnt for when the
+    clients are too many to broadcast.
+    """
     located = lookup(
         collections.select("collection_id", "client_id", "date_collected", "weight"),
         clients.select("client_id", "city"),
@@ -42,8 +46,8 @@ def city_totals_writer(
     totals = located.groupBy("city", "date_collected").agg(
         F.count("*").alias("number_of_collections"), total("weight").alias("total_waste_collected")
     )
-    writer = checkpointed(totals, warehouse, _CITY_JOB).outputMode("update")
-    return writer.foreachBatch(city_totals_table(warehouse).add)
+    writer = for_each_batch(totals, warehouse, _CITY_JOB, city_totals_table(warehouse).add)
+    return writer.outputMode("update")
 
 
 def stream_city_daily_totals(
@@ -59,7 +63,9 @@ def stream_city_daily_totals(
     """
     collections, clients = read_tables(spark, data_dir, "waste_collection", "client")
     warehouse = Warehouse(spark, output_dir)
+    pin_static_tables(warehouse, _CITY_JOB, client=clients)
     inbox = Inbox(warehouse, _CITY_JOB, "waste_collection")
+    collections = inbox.undelivered(collections, "collection_id")
     writer = city_totals_writer(inbox.stream(), clients, warehouse, like=collections)
     replay(writer, {inbox: in_any_order(collections, "collection_id", batches)})
     return city_totals_table(warehouse).read()
@@ -71,34 +77,30 @@ def plant_capacity_table(warehouse: Warehouse) -> UpsertTable:
 
 
 def plant_capacity_writer(
-    disposals: DataFrame,
-    collections: DataFrame,
-    plants: DataFrame,
-    warehouse: Warehouse,
-    *,
-    like: DataFrame | None = None,
+    disposals: DataFrame, collections: DataFrame, plants: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Store all plants at their full capacity, then upsert those that a batch charges."""
+    """Store all plants at their full capacity, then upsert those that a batch charges.
+
+    A batch reads only the collections near its own ids, so keep that table in the order of its id.
+    """
     capacities = plant_capacity_table(warehouse)
-    untouched = plants.selectExpr(
-        "plant_id",
-        "0L AS disposals_charged",
-        f"cast(capacity AS {TOTAL}) AS remaining_capacity",
-        "-1L AS batch_id",
-    )
-    capacities.table.append(untouched, "opening")
-    charged = lookup(
-        charges(disposals, collections, like=like),
-        plants.select("plant_id", "capacity"),
-        "plant_id",
-        like=like,
-    )
-    remaining = charged.groupBy("plant_id").agg(
-        F.count("*").alias("disposals_charged"),
-        (F.max("capacity") - F.sum("weight")).cast(TOTAL).alias("remaining_capacity"),
-    )
-    writer = checkpointed(remaining, warehouse, _PLANT_JOB).outputMode("update")
-    return writer.foreachBatch(capacities.add)
+    full = F.col("capacity").cast(TOTAL).alias("remaining_capacity")
+    capacities.open_with(plants.select("plant_id", F.expr("0L AS disposals_charged"), full))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        charged = (
+            charges(batch, near_keys(collections, batch, "collection_id"))
+            .groupBy("plant_id")
+            .agg(F.count("*").alias("disposals"), total("weight").alias("weight"))
+        )
+        drawn_down = charged.join(capacities.rows_for(batch), "plant_id").selectExpr(
+            "plant_id",
+            "disposals_charged + disposals AS disposals_charged",
+            f"cast(remaining_capacity - weight AS {TOTAL}) AS remaining_capacity",
+        )
+        capacities.add(drawn_down, batch_id)
+
+    return for_each_batch(disposals, warehouse, _PLANT_JOB, process)
 
 
 def stream_plant_capacity(
@@ -116,7 +118,9 @@ def stream_plant_capacity(
         spark, data_dir, "disposal", "waste_collection", "processing_plant"
     )
     warehouse = Warehouse(spark, output_dir)
+    pin_static_tables(warehouse, _PLANT_JOB, waste_collection=collections, processing_plant=plants)
     inbox = Inbox(warehouse, _PLANT_JOB, "disposal")
-    writer = plant_capacity_writer(inbox.stream(), collections, plants, warehouse, like=disposals)
+    disposals = inbox.undelivered(disposals, "disposal_id")
+    writer = plant_capacity_writer(inbox.stream(), collections, plants, warehouse)
     replay(writer, {inbox: in_any_order(disposals, "disposal_id", batches)})
     return plant_capacity_table(warehouse).read()

@@ -35,7 +35,7 @@ class _Dice(random.Random):
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every input table."""
     dice = _Dice(seed)
-    return {**_central(dice), **_nodes(dice), **_graphs(dice), **_sessions(dice)}
+    return _central(dice) | _nodes(dice) | _graphs(dice) | _sessions(dice) | _ledgers(dice)
 
 
 def _central(dice: _Dice) -> dict[str, list[dict]]:
@@ -188,3 +188,13 @@ def _sessions(dice: _Dice) -> dict[str, list[dict]]:
             for pid in range(60 if snapshot == 0 else dice.randrange(1, 8))
         ]
     }
+
+
+def _ledgers(dice: _Dice) -> dict[str, list[dict]]:
+    def deposit(key):
+        amount = dice.maybe([5, 0, -5, 99999999.99])
+        return {"txn_id": key, "description": dice.maybe(CITIES), "amount": amount}
+
+    local = [deposit(key) for key in range(-10, 90)] + [{"txn_id": 200}, {"txn_id": 201}]
+    remote = [dice.choice([row, deposit(row["txn_id"])]) for row in local[15:-2]]
+    return {"local_ledger": local, "remote_ledger": [deposit(300), local[-1], *remote]}

@@ -57,12 +57,22 @@ def test_unsound_input_fails_before_any_write(spark, inputs, warehouse, clients)
 
 
 def test_constraint_report_counts_each_broken_rule(spark, inputs):
-    plants = records("plant_id capacity supervisor", (1, 0, None), (2, -1, "x"), (3, 5, "x"))
-    report = constraint_report(spark, inputs(processing_plant=plants))
-    assert rows_of(report.where("violations > 0")) == [
-        ("chk_capacity_positive", "processing_plant", "capacity > 0", 3, 2),
-        ("supervisor_required", "processing_plant", "supervisor IS NOT NULL", 3, 1),
+    plants = records("plant_id capacity supervisor", (1, 0, None), (2, -1, "x"), (2, 5, "x"))
+    folder = inputs(
+        processing_plant=plants,
+        collector=records("collector_id", (1,), (2,)),
+        disposal=[{"status": "Failed"}],
+    )
+    report = constraint_report(spark, folder).where("violations > 0")
+    assert rows_of(report.drop("check_condition")) == [
+        ("chk_capacity_positive", "processing_plant", 3, 2, "CHECK"),
+        ("fk_collection_id", "disposal", 1, 1, "FOREIGN KEY"),
+        ("pk_plant_id", "processing_plant", 3, 2, "PRIMARY KEY"),
+        ("supervisor_required", "processing_plant", 3, 1, "NOT NULL"),
+        ("unique_vehicle_no", "collector", 2, 2, "UNIQUE"),
     ]
+    wordings = {wording for (wording,) in rows_of(report, "check_condition")}
+    assert {"capacity > 0", "supervisor IS NOT NULL", "PRIMARY KEY (plant_id)"} <= wordings
 
 
 def test_paired_load_leaves_no_half_unit_after_a_stop(spark, sample, warehouse, stopped_at):

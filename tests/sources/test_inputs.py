@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from kerbflow.errors import ConfigurationError, MissingTableError, SchemaMismatchError
+from kerbflow.jobs.reports.core import core_report_run
 from kerbflow.sources import filesystem
 from kerbflow.sources.scratch import scratch_folder, snapshot, temporary_snapshots
 from kerbflow.sources.tables import read_table
@@ -33,7 +34,16 @@ def test_missing_table_is_named(spark, tmp_path):
 def test_verification_names_every_difference(spark, tmp_path):
     spark.sql("SELECT 1 AS s, 'isA' AS p").write.parquet(f"{tmp_path}/material_triple.parquet")
     with pytest.raises(SchemaMismatchError, match="s should be string but is int; o .* missing"):
-        read_table(spark, tmp_path, "material_triple", verify=True)
+        read_table(spark, tmp_path, "material_triple")
+
+
+def test_a_missing_column_fails_before_any_report_is_written(spark, inputs, warehouse, tmp_path):
+    folder = inputs(waste_collection=[{"weight": 5}])
+    renamed = read_table(spark, folder, "waste_collection").withColumnRenamed("weight", "kg")
+    renamed.write.parquet(f"{tmp_path}/renamed/waste_collection.parquet")
+    with pytest.raises(SchemaMismatchError, match="weight .* missing"):
+        core_report_run(spark, [tmp_path / "renamed", folder], warehouse.folder)
+    assert warehouse.table_names() == []
 
 
 def test_snapshot_cuts_the_lineage(spark):

@@ -44,6 +44,14 @@ def test_rows_of_another_shape_cannot_be_appended(spark, warehouse):
     assert table.read().count() == 2
 
 
+def test_rows_that_lack_a_column_cannot_be_appended(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.append(spark.range(2).selectExpr("id", "id AS twin"))
+    with pytest.raises(SchemaMismatchError, match="twin"):
+        table.append(spark.range(2))
+    assert table.read().count() == 2
+
+
 def test_missing_table_is_an_error(warehouse):
     with pytest.raises(MissingTableError):
         warehouse.table("nothing").read()

@@ -1,15 +1,20 @@
 """Stops, batch boundaries and late copies do not change what a stream ends with."""
 
+import re
+from datetime import timedelta
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.catalog import all_jobs, equivalent_sql
-from kerbflow.errors import ConfigurationError
 from kerbflow.jobs.audit.trail import AuditTrail
 from kerbflow.sources.tables import read_table, read_tables
-from kerbflow.streaming import changes, feeds, gates, routing, sinks
+from kerbflow.sources.values import values_frame
+from kerbflow.sources.warehouse import Warehouse
+from kerbflow.streaming import changes, feeds, gates, routing, sinks, totals
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, rows_of, write_tables
+from tests.support import DAY, assert_matches_sql, plan_of, records, rows_of, write_tables
 
 # For each job, a write in the middle of its second batch.
 STOPS = {
@@ -55,8 +60,7 @@ def test_routing_writes_no_row_twice_and_gives_reasons(spark, folder, warehouse)
     assert_matches_sql(job(spark, folder, warehouse.folder, batches=2), equivalent_sql(job), folder)
     misfiled = "(destination = 'quarantine') <> (size(reasons) > 0)"
     assert routing.routed_pickups(warehouse).where(misfiled).isEmpty()
-    with pytest.raises(ConfigurationError, match="same number"):
-        job(spark, folder, warehouse.folder, batches=5)
+    assert_matches_sql(job(spark, folder, warehouse.folder, batches=5), equivalent_sql(job), folder)
 
 
 def with_late_copies(rows, key):
@@ -107,3 +111,53 @@ def test_ordered_batches_cover_the_extreme_keys(spark):
     keys = [-(2**63), -1, 0, 2**63 - 1]
     rows = spark.range(1).select(F.explode(F.lit(keys)).alias("key"))
     assert [key for batch in feeds.in_order(rows, "key", 3) for (key,) in rows_of(batch)] == keys
+
+
+def pushed_filters(rows):
+    return " ".join(re.findall(r"PushedFilters: .*", plan_of(rows)))
+
+
+def test_day_loads_hold_over_many_batches_and_a_restart_without_rewriting_history(spark, warehouse):
+    def loads_table():
+        return gates.day_loads(Warehouse(spark, warehouse.folder).table("loads"), ["who", "day"])
+
+    def loads(*rows):
+        return values_frame(spark, rows, "who bigint, day date, stored_total decimal(20,2)")
+
+    state = loads_table()
+    state.open_with(loads(*((n, DAY - timedelta(days=n % 300), n) for n in range(30_000))))
+    for batch_id in range(20):
+        state.add(loads((0, DAY, 1), (-1, DAY + timedelta(days=batch_id), 1)), batch_id)
+        if batch_id == 15:
+            state = loads_table()
+            state.add(loads((0, DAY, 1000)), batch_id)
+    needed = state.rows_for(loads((0, DAY, 0), (300, DAY, 0)))
+    assert rows_of(needed, "who", "stored_total") == [(0, 20), (300, 300)]
+    assert f"GreaterThanOrEqual(day,{DAY})" in pushed_filters(needed)
+    assert state.table.part_count() < 8
+    assert any("-opening-" in path for path in state.table.read().inputFiles())
+
+
+def test_a_run_removes_the_parts_that_it_has_itself_replaced(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_PARTS", 2)
+    earlier_run = Warehouse(spark, warehouse.folder).table("ids")
+    sinks.IncrementalTable(earlier_run, ["id"]).add(spark.range(1), 0)
+    state = sinks.IncrementalTable(warehouse.table("ids"), ["id"])
+    for batch_id in range(1, 9):
+        state.add(spark.range(batch_id, batch_id + 1), batch_id)
+    assert rows_of(state.read()) == [(n,) for n in range(9)]
+    assert {"batch0", "batch8"} <= set(state.table.labels())
+    assert len(list(Path(state.table.path).iterdir())) <= 5
+
+
+def test_plant_batch_reads_only_the_collections_near_its_own(spark, inputs, monkeypatch):
+    scans, charges = [], totals.charges
+    monkeypatch.setattr(totals, "charges", lambda new, old: scans.append(old) or charges(new, old))
+    folder = inputs(
+        processing_plant=[{"capacity": 9}],
+        waste_collection=records("collection_id", *zip(range(1000))),
+        disposal=records("disposal_id collection_id", (1, 3), (2, 4), (3, 900)),
+    )
+    assert rows_of(totals.stream_plant_capacity(spark, folder, batches=1)) == [(1, 3, 6)]
+    assert "GreaterThanOrEqual(collection_id,900)" in pushed_filters(scans[0])
+    assert scans[0].count() == 3

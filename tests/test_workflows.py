@@ -8,7 +8,7 @@ from kerbflow.jobs.quality.checks import check_foreign_key, check_range
 from kerbflow.plans import central, nodes
 from kerbflow.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import run_sql, sample_folder
+from tests.support import rows_of, run_sql, sample_folder
 
 
 def counts_of(log):
@@ -42,7 +42,18 @@ def test_node_modules_run_singly_and_then_all_in_order(spark, inputs, warehouse)
     assert list(dict.fromkeys(stage for stage, _ in counts)) == [s.name for s in nodes.STAGES]
     _, [(ids,)] = run_sql("SELECT count(DISTINCT collection_id) FROM collection_fragment", folder)
     assert counts["fragment", "collection_a"] + counts["fragment", "collection_b"] == ids
-    assert counts["limits", "collection_fragment"] + counts["limits", "refused_pickup"] == ids
+
+    def arrivals(stage, table="collection_fragment"):
+        stored = Warehouse(spark, f"{warehouse.folder}/{stage}").table(table)
+        return set(rows_of(stored.read(), "arrival_no"))
+
+    removed = arrivals("fragment") - arrivals("recover")
+    quarantined = arrivals("harden", "collection_quarantine")
+    judged = arrivals("limits") | arrivals("limits", "refused_pickup")
+    assert removed and quarantined and judged
+    assert judged == arrivals("fragment") - removed - quarantined
+    hardened = counts["harden", "node_disposal"] + counts["harden", "disposal_quarantine"]
+    assert hardened == counts["recover", "node_disposal"]
 
 
 def test_unknown_stage_is_refused(spark, inputs):
