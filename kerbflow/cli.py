@@ -12,11 +12,16 @@ from decimal import Decimal, InvalidOperation
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbflow.adhoc import register_views
 from kerbflow.catalog import Job, all_jobs
-from kerbflow.errors import KerbflowError
+from kerbflow.errors import ConstraintViolationError, KerbflowError
+from kerbflow.jobs.changes.statements import Delete, Insert, Statement, Update, execute
+from kerbflow.jobs.limits.rulebook import DAILY_WEIGHT_RULE, set_rule, threshold_of
+from kerbflow.schemas import PRIMARY_KEYS
 from kerbflow.session import build_session
+from kerbflow.sources import filesystem
 from kerbflow.sources.remote import Connection
 from kerbflow.sources.scratch import temporary_snapshots
 from kerbflow.sources.warehouse import Warehouse
@@ -46,6 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
     sql = _add_command(commands, "sql", "Run one Spark SQL query over the tables.")
     sql.add_argument("query")
     sql.set_defaults(run=_run_sql)
+    _add_rule_command(commands)
+    _add_statement_commands(commands)
     for name, job in all_jobs().items():
         command = _add_command(commands, name, inspect.getdoc(job))
         command.set_defaults(run=partial(_run_job, job))
@@ -54,7 +61,37 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_command(commands, name: str, description: str) -> argparse.ArgumentParser:
+def _add_rule_command(commands) -> None:
+    rule = _add_command(commands, "rule", "Set or switch a stored business rule.", in_place=True)
+    rule.add_argument("--key", default=DAILY_WEIGHT_RULE, help="default: %(default)s")
+    rule.add_argument("--threshold", type=_decimal, help="default: as it is stored")
+    rule.add_argument("--active", choices=["Y", "N"], default="Y", help="default: %(default)s")
+    rule.set_defaults(run=_run_rule)
+
+
+def _add_statement_commands(commands) -> None:
+    def add(name: str, description: str) -> argparse.ArgumentParser:
+        command = _add_command(commands, name, description, in_place=True)
+        command.add_argument("table", choices=PRIMARY_KEYS)
+        command.add_argument("--label", help="a name under which the statement is run only once")
+        command.set_defaults(run=_run_statement, operation=name)
+        return command
+
+    values = {"action": "append", "type": _assignment, "metavar": "COLUMN=SQL"}
+    insert = add("insert", "Insert rows into a core table, all or none.")
+    rows = insert.add_mutually_exclusive_group(required=True)
+    rows.add_argument("--rows", help="Parquet file or folder of the new rows")
+    rows.add_argument("--set", help="a value of one new row", **values)
+    update = add("update", "Update the matching rows of a core table, all or none.")
+    update.add_argument("--set", required=True, help="a constant or an expression", **values)
+    update.add_argument("--where", required=True, help="SQL condition")
+    delete = add("delete", "Delete the matching rows of a core table, unless any is referenced.")
+    delete.add_argument("--where", required=True, help="SQL condition; it may use `referenced`")
+
+
+def _add_command(
+    commands, name: str, description: str, *, in_place: bool = False
+) -> argparse.ArgumentParser:
     command = commands.add_parser(
         name,
         help=description.splitlines()[0],
@@ -64,10 +101,11 @@ def _add_command(commands, name: str, description: str) -> argparse.ArgumentPars
     command.add_argument(
         "--input",
         action="append",
-        required=True,
+        default=[],
+        required=not in_place,
         help="folder of input tables; if repeated, the first that holds a table supplies it",
     )
-    command.add_argument("--output", help="folder for the tables that the job stores")
+    command.add_argument("--output", required=in_place, help="folder for the tables that it stores")
     command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
     return command
@@ -100,6 +138,42 @@ def _decimal(text: str) -> Decimal:
         raise argparse.ArgumentTypeError(f"not a number: {text!r}") from None
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    column, _, value = map(str.strip, text.partition("="))
+    if not (column and value):
+        raise argparse.ArgumentTypeError(f"not of the form COLUMN=SQL: {text!r}")
+    return column, value
+
+
+def _run_rule(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    warehouse, threshold = Warehouse(spark, arguments.output), arguments.threshold
+    if threshold is None:
+        threshold = threshold_of(warehouse, arguments.key)
+    return set_rule(warehouse, arguments.key, threshold, active=arguments.active == "Y")
+
+
+def _run_statement(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, arguments.output)
+    outcome = execute(_statement(spark, arguments), warehouse, arguments.input, arguments.label)
+    if not (verdict := outcome.first()).applied:
+        raise ConstraintViolationError(
+            f"refused: {verdict.violating_rows} of {verdict.matched_rows} rows would break "
+            + ", ".join(verdict.broken_constraints)
+        )
+    return outcome
+
+
+def _statement(spark: SparkSession, arguments: argparse.Namespace) -> Statement:
+    if arguments.operation == "delete":
+        return Delete(arguments.table, arguments.where)
+    if arguments.operation == "update":
+        return Update(arguments.table, dict(arguments.set), arguments.where)
+    if arguments.rows:
+        return Insert(arguments.table, spark.read.parquet(filesystem.literal(arguments.rows)))
+    values = (F.expr(value).alias(column) for column, value in arguments.set)
+    return Insert(arguments.table, spark.range(1).select(*values))
+
+
 def _run_job(job: Job, spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     options = {option.name: getattr(arguments, option.name, None) for option in _options_of(job)}
     if getattr(arguments, "jdbc_url", None):
