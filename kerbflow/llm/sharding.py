@@ -65,8 +65,8 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of :func:`assign_shards` as one Parquet file per shard, in slot order."""
-    ordered = assigned.repartition("shard").sortWithinPartitions("shard", "slot")
+    """Write the result of :func:`assign_shards` as a folder per shard, its files in slot order."""
+    ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 
 

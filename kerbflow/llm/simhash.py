@@ -100,7 +100,7 @@ def near_duplicate_groups(
     have fingerprint zero and are linked like any other. Texts of any length are read whole.
     """
     members, groups = _grouped(docs, id_column, text, shingle_words, radius)
-    return lookup(members, groups, "root").select("doc_id", "fingerprint", "component_id")
+    return lookup(members, groups, "root").select("identity.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -116,9 +116,9 @@ def drop_near_duplicates(
     Null ids come last. Rows that share the least id are told apart by a hash of their text, and
     any one stays of those that agree in both.
     """
-    _, groups = _grouped(docs, id_column, text, shingle_words, radius)
+    members, groups = _grouped(docs, id_column, text, shingle_words, radius)
     rows = wrapped(docs, identity=_identity(id_column, text))
-    kept = lookup(rows, groups.select("identity"), "identity", "left_semi")
+    kept = lookup(rows, groups.select("identity"), "identity", "left_semi", like=members)
     return unwrapped(kept.groupBy("identity").agg(F.first(ROW).alias(ROW)))
 
 
@@ -146,4 +146,4 @@ def _grouped(
 
     groups = rooted(distinct).groupBy("root").agg(F.min("identity").alias("identity"))
     groups = snapshot(groups.withColumn("component_id", F.col("identity.doc_id")))
-    return rooted(prints.select("identity.doc_id", "fingerprint")), groups
+    return rooted(prints), groups

@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,7 +87,10 @@ def test_fixed_capacity_gives_the_shards_of_a_sequential_packing(spark, as_if_la
     for _, family, size in rows:
         totals[family] += size
     fills = sorted(total for _, total in stored.groupBy("shard").sum("bytes").collect())
-    assert fills == plain_best_fit(totals.values(), 200) and len(stored.inputFiles()) == len(fills)
+    assert fills == plain_best_fit(totals.values(), 200)
+    for shard in (tmp_path / "shards").glob("shard=*"):
+        slots = pq.read_table(shard)["slot"].to_pylist()
+        assert slots == list(range(len(slots)))
     assert rows_of(stored, "nr", "key") == [(n, "key") for n in range(90)]
     with pytest.raises(ConfigurationError):
         assign_shards(table, F.col("bytes"), F.col("family"), F.col("nr"))
