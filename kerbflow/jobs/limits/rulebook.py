@@ -56,13 +56,13 @@ def daily_limit(warehouse: Warehouse, data_dir: Folders = ()) -> Column:
     return daily_limit_in(warehouse.spark, folders)
 
 
-def daily_limit_in(spark: SparkSession, data_dir: Folders) -> Column:
+def daily_limit_in(spark: SparkSession, folders: Folders) -> Column:
     """The weight a collector may bring in per day, null if that rule is not active.
 
     The first folder with a rule table decides. Without any, the default applies.
     """
-    if not folder_holding(spark, data_dir, RULE_TABLE):
+    if not folder_holding(spark, folders, RULE_TABLE):
         return F.lit(DEFAULT_DAILY_WEIGHT).cast(AMOUNT)
     applies = (F.col("rule_key") == DAILY_WEIGHT_RULE) & (F.col("active") == "Y")
-    rule = read_as_stored(spark, data_dir, RULE_TABLE).where(applies).first()
+    rule = read_as_stored(spark, folders, RULE_TABLE).where(applies).first()
     return F.lit(rule.threshold if rule else None).cast(AMOUNT)

@@ -39,12 +39,12 @@ def current_disposals(log: DataFrame) -> DataFrame:
     return latest.where("op <> 'DELETE'").select(*NODE_DISPOSAL_COLUMNS)
 
 
-def read_node_disposals(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def read_node_disposals(spark: SparkSession, folders: Folders) -> DataFrame:
     """The nodes' disposal table as a job has stored it, unless an earlier folder holds the log."""
-    folder = folder_holding(spark, data_dir, NODE_DISPOSALS, "disposal_log")
+    folder = folder_holding(spark, folders, NODE_DISPOSALS, "disposal_log")
     if folder and folder_holding(spark, folder, NODE_DISPOSALS):
         return read_as_stored(spark, folder, NODE_DISPOSALS).select(*NODE_DISPOSAL_COLUMNS)
-    return current_disposals(read_table(spark, data_dir, "disposal_log"))
+    return current_disposals(read_table(spark, folders, "disposal_log"))
 
 
 def transactions(orders: DataFrame) -> DataFrame:
