@@ -100,7 +100,8 @@ def near_duplicate_groups(
     have fingerprint zero and are linked like any other. Texts of any length are read whole.
     """
     members, groups = _grouped(docs, id_column, text, shingle_words, radius)
-    return lookup(members, groups, "root").select("identity.doc_id", "fingerprint", "component_id")
+    labelled = lookup(members, groups.drop("identity"), "root")
+    return labelled.select("identity.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
