@@ -23,8 +23,10 @@ Arrays = dict[str, np.ndarray]
 # Query ids, vector ids and scores, side by side.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-# The components of all vectors in one shard or one batch of queries: 4 MB as doubles.
-BLOCK_COMPONENTS = 1 << 19
+# The components of all vectors in one shard or one batch of queries: 16 MB as doubles. A block is
+# sent once to each block of the other side, so blocks are made smaller only to occupy idle tasks.
+BLOCK_COMPONENTS = 1 << 21
+_SMALLEST_BLOCK = 1 / 4
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,9 @@ def in_blocks(
     Short vectors are padded with zeros. Of several vectors under one id, the smallest counts.
     """
     rows, width = shape
-    count = max(1, math.ceil(rows * width / block_components))
+    full_blocks = rows * width / block_components
+    busy_tasks = min(full_blocks / _SMALLEST_BLOCK, shuffle_partitions(vectors.sparkSession))
+    count = math.ceil(max(1, full_blocks, busy_tasks))
 
     def build(members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
@@ -75,7 +79,7 @@ def in_blocks(
         matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = components
         packed = BytesIO()
         encoded = encode(matrix) if encode else {}
-        np.savez(packed, ids=members["id"].to_numpy(), vectors=matrix, **encoded)
+        np.savez(packed, ids=members["id"].to_numpy(), vectors=_narrowed(matrix), **encoded)
         return pa.table({"block": members["block"][:1], "arrays": [packed.getvalue()]})
 
     blocks = (
@@ -89,6 +93,18 @@ def in_blocks(
     return Blocks(snapshot(blocks), count)
 
 
+def _narrowed(matrix: np.ndarray) -> np.ndarray:
+    """The same numbers in fewer bytes, if that loses nothing."""
+    with np.errstate(over="ignore"):
+        narrow = matrix.astype(np.float32 if matrix.dtype.kind == "f" else np.int16)
+    return narrow if np.array_equal(narrow, matrix) else matrix
+
+
+def _unpacked(block: pa.BinaryScalar) -> Arrays:
+    arrays = dict(np.load(BytesIO(block.as_py())))
+    return arrays | {"vectors": arrays["vectors"].astype(f"{arrays['vectors'].dtype.kind}8")}
+
+
 def search_blocks(
     shards: Blocks,
     queries: Blocks,
@@ -105,8 +121,7 @@ def search_blocks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile in zip(*batch.columns):
-                shard, asked = (dict(np.load(BytesIO(arrays.as_py()))) for arrays in tile)
-                for matches in search(shard, asked):
+                for matches in search(*map(_unpacked, tile)):
                     yield pa.record_batch(list(matches), ["query_id", "vec_id", "score"])
 
     tile = ["shard", "batch"]
