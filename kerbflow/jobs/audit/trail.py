@@ -12,6 +12,7 @@ from kerbflow.sources.warehouse import Warehouse
 AUDIT_KEY = "DISPOSAL_TOTALS"
 
 _STATEMENT_COLUMNS = ("op", "changed_at", "audited")
+_MAX_ENTRY_PARTS = 16
 
 
 def entries_of(log: DataFrame) -> DataFrame:
@@ -48,12 +49,17 @@ class AuditTrail:
 
     def extend(self, log: DataFrame) -> None:
         """Audit the log rows that were not seen before."""
-        label = f"entries{len(self._entries.labels()) + 1}"
+        if self._entries.part_count() > _MAX_ENTRY_PARTS:
+            self._entries.combine_newest(lambda entries: entries.orderBy("log_id"))
+        label = f"entries{len(self._deliveries()) + 1}"
         self._entries.append(not_yet_in(self._entries, entries_of(log), "log_id"), label)
         self._catch_up()
 
+    def _deliveries(self) -> list[str]:
+        return [label for label in self._entries.labels() if label.startswith("entries")]
+
     def _catch_up(self) -> None:
-        for label in set(self._entries.labels()[-1:]) - set(self.table.labels()):
+        for label in set(self._deliveries()[-1:]) - set(self.table.labels()):
             last = self.table.last_row(F.col("audit_id"))
             earliest = last and self._entries.read_part(label).agg(F.min("statement_id")).first()[0]
             if earliest is None or earliest > last.statement_id:

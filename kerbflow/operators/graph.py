@@ -150,7 +150,7 @@ def cycle_edges(edges: DataFrame) -> DataFrame:
 
     Each node learns the lowest label above it and the lowest below it. An edge whose ends disagree
     in either is on no cycle, and where both labels are the same node, that node's group is found.
-    What is left goes round again. No table holds more than a few rows per edge.
+    The rest are labelled anew. No table holds more than a few rows per edge.
     """
     links, found = snapshot(_distinct_links(edges)), []
     while not found or not links.isEmpty():

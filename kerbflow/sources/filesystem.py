@@ -23,6 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def file_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """A file's length and the time of its last change, or None for a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    status = file_system.getFileStatus(hadoop_path)
+    return (status.getLen(), status.getModificationTime()) if status.isFile() else None
+
+
 def size(spark: SparkSession, folder: str) -> int:
     """The bytes of all files below a folder."""
     file_system, hadoop_path = _resolve(spark, folder)

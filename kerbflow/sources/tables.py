@@ -2,9 +2,10 @@
 
 import os
 from collections.abc import Sequence
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kerbflow.errors import ConfigurationError, MissingTableError, SchemaMismatchError
 from kerbflow.schemas import columns_of, schema_of
@@ -35,9 +36,18 @@ def read_as_stored(spark: SparkSession, data_dir: Folders, name: str) -> DataFra
     folder = folder_holding(spark, data_dir, name)
     if folder is None:
         raise MissingTableError(f"table {name} is not in {', '.join(folder_list(data_dir))}")
-    if filesystem.exists(spark, f"{folder}/{name}.parquet"):
-        return spark.read.parquet(filesystem.literal(f"{folder}/{name}.parquet"))
-    return Table(spark, f"{folder}/{name}").read()
+    path, reader = f"{folder}/{name}.parquet", spark.read
+    if not filesystem.exists(spark, path):
+        return Table(spark, f"{folder}/{name}").read()
+    if version := filesystem.file_version(spark, path):
+        reader = reader.schema(_file_schema(spark, path, version))
+    return reader.parquet(filesystem.literal(path))
+
+
+@lru_cache
+def _file_schema(spark: SparkSession, path: str, version: tuple[int, int]) -> StructType:
+    """Looking into a file takes a Spark job, so it is done once for each version of it."""
+    return spark.read.parquet(filesystem.literal(path)).schema
 
 
 def read_table(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbflow.operators.joins import pair_join
-from kerbflow.sources.journal import not_yet_in
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.tables import Folders, read_tables
 from kerbflow.sources.warehouse import Warehouse
@@ -33,12 +32,14 @@ def pair_matching_writer(
     arrivals = _pickups(pickups).unionByName(_disposals(inserts), allowMissingColumns=True)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        disposals = not_yet_in(seen.table, _disposals(batch).distinct(), "log_id")
-        fresh = _pickups(batch).unionByName(disposals, allowMissingColumns=True)
-        new = seen.add(stamped(fresh, batch_id), batch_id)
-        known = snapshot(seen.rows_for(new))
-        earlier = known.where(F.col("batch_id") < batch_id)
-        pairs.append(_pairs(new, known).union(_pairs(earlier, new)), batch_label(batch_id))
+        batch = stamped(batch, batch_id)
+        stored = seen.rows_for(batch)
+        earlier = snapshot((batch if stored is None else stored).where(f"batch_id < {batch_id}"))
+        disposals = batch.where("log_id IS NOT NULL").distinct()
+        unseen = disposals.join(_disposals(earlier), "log_id", "left_anti")
+        new = seen.add(batch.where("log_id IS NULL").unionByName(unseen), batch_id)
+        found = _pairs(new, earlier.unionByName(new)).union(_pairs(earlier, new))
+        pairs.append(found, batch_label(batch_id))
 
     keyed = arrivals.where("collection_id IS NOT NULL")
     return for_each_batch(keyed, warehouse, _JOB, process)

@@ -98,7 +98,9 @@ def test_workflow_refuses_to_resume_on_other_input(spark, inputs, warehouse, run
         run(spark, folder, warehouse.folder)
 
 
-def test_audit_puts_late_statements_and_late_rows_in_their_place(spark, inputs, warehouse):
+def test_audit_puts_late_statements_and_rows_in_their_place(spark, inputs, warehouse, monkeypatch):
+    monkeypatch.setattr("kerbflow.jobs.audit.trail._MAX_ENTRY_PARTS", 1)
+
     def run(*entries):
         log = records("log_id statement_id", *entries, op="INSERT", disposal_id=1)
         trail = disposal_audit_trail(spark, inputs(disposal_log=log), warehouse.folder)
