@@ -27,6 +27,8 @@ def all_jobs() -> dict[str, Job]:
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL over the input tables that gives the job's rows, where SQL can state them."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
 

@@ -18,7 +18,7 @@ from kerbflow.adhoc import register_views
 from kerbflow.catalog import Job, all_jobs
 from kerbflow.errors import ConstraintViolationError, KerbflowError
 from kerbflow.jobs.changes.statements import Delete, Insert, Statement, Update, execute
-from kerbflow.jobs.limits.rulebook import DAILY_WEIGHT_RULE, set_rule, threshold_of
+from kerbflow.jobs.limits.rulebook import DAILY_WEIGHT_RULE, rule_as_stored, set_rule
 from kerbflow.schemas import PRIMARY_KEYS
 from kerbflow.session import build_session
 from kerbflow.sources import filesystem
@@ -64,8 +64,10 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_rule_command(commands) -> None:
     rule = _add_command(commands, "rule", "Set or switch a stored business rule.", in_place=True)
     rule.add_argument("--key", default=DAILY_WEIGHT_RULE, help="default: %(default)s")
-    rule.add_argument("--threshold", type=_decimal, help="default: as it is stored")
-    rule.add_argument("--active", choices=["Y", "N"], default="Y", help="default: %(default)s")
+    threshold = rule.add_mutually_exclusive_group()
+    threshold.add_argument("--threshold", type=_decimal, help="default: as it is stored")
+    threshold.add_argument("--no-threshold", action="store_true", help="let every weight pass")
+    rule.add_argument("--active", choices=["Y", "N"], help="default: as it is stored")
     rule.set_defaults(run=_run_rule)
 
 
@@ -146,10 +148,13 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _run_rule(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    warehouse, threshold = Warehouse(spark, arguments.output), arguments.threshold
-    if threshold is None:
-        threshold = threshold_of(warehouse, arguments.key)
-    return set_rule(warehouse, arguments.key, threshold, active=arguments.active == "Y")
+    warehouse = Warehouse(spark, arguments.output)
+    threshold, active = rule_as_stored(warehouse, arguments.key)
+    if arguments.threshold is not None or arguments.no_threshold:
+        threshold = arguments.threshold
+    if arguments.active:
+        active = arguments.active == "Y"
+    return set_rule(warehouse, arguments.key, threshold, active=active)
 
 
 def _run_statement(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

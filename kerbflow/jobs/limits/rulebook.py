@@ -37,12 +37,12 @@ def _is_amount(number: Decimal) -> bool:
     return number.is_finite() and abs(number) < 10**8 and number == round(number, 2)
 
 
-def threshold_of(warehouse: Warehouse, key: str) -> Decimal | None:
-    """A rule's threshold, active or not. The daily weight has a default until it is stored."""
+def rule_as_stored(warehouse: Warehouse, key: str) -> tuple[Decimal | None, bool]:
+    """A rule's threshold and whether it is active. One that is not stored starts out active."""
     table = warehouse.table(RULE_TABLE)
     if table.exists() and (rule := table.read().where(F.col("rule_key") == key).first()):
-        return rule.threshold
-    return DEFAULT_DAILY_WEIGHT if key == DAILY_WEIGHT_RULE else None
+        return rule.threshold, rule.active == "Y"
+    return DEFAULT_DAILY_WEIGHT if key == DAILY_WEIGHT_RULE else None, True
 
 
 def daily_limit(warehouse: Warehouse, data_dir: Folders = ()) -> Column:

@@ -65,5 +65,8 @@ def test_updates_follow_the_rule_that_a_command_stores(spark, inputs, warehouse)
     assert request(1) == (False, (1, 2, "over_limit", 105, 15))
     assert cli.main([*rule, "--active", "N"]) == 0
     assert request(2) == (True, (2, 2, "applied", 105, 25))
-    assert str(warehouse.table("business_limits").read().first().threshold) == "104.99"
+    rules = warehouse.table("business_limits")
+    assert str(rules.read().first().threshold) == "104.99"
     assert cli.main([*rule, "--threshold", "0.001"]) == 1
+    assert cli.main([*rule, "--no-threshold"]) == 0
+    assert rows_of(rules.read(), "threshold", "active") == [(None, "N")]
