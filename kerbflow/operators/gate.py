@@ -3,8 +3,8 @@
 A refused request uses nothing, so this is not a running sum: with room for 100, the weights
 80, 30, 15 are accepted, refused, accepted.
 
-Up to the first refusal it is one, though, and after that nothing changes until a lighter request
-squeezes in. Windows settle those rows, and only the rest go through a loop.
+Up to the first refusal it is one, though. A window settles those rows, and so every group that fits
+whole. Only the rest go through a loop.
 
 An ordinary group is decided by one task. A hot group is cut into ordered blocks that are decided
 side by side, once it is known how much was accepted before each. That takes a few passes. Given
@@ -69,17 +69,11 @@ def _decide(blocks: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Add ``_used``: the amount carried into the row's block and accepted there before it."""
     place = [*keys, BLOCK]
     so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    all_fit = F.col("_asked") <= F.col("_room")
-    squeezes_in = ~all_fit & F.expr("_amount > 0 AND _filled + _amount <= _room")
-    summed = (
-        blocks.withColumn("_asked", F.col("_carried") + F.sum("_amount").over(so_far))
-        .withColumn("_filled", F.max(F.when(all_fit, F.col("_asked"))).over(so_far))
-        .withColumn("_filled", F.coalesce("_filled", "_carried"))
-        .withColumn("_looped", F.bool_or(squeezes_in).over(so_far))
-    )
-    used = F.when(all_fit, F.col("_asked") - F.col("_amount")).otherwise(F.col("_filled"))
-    looped = folds.fold_groups(summed.where("_looped"), place, order, folds.admit, "_used bigint")
-    return summed.where("NOT _looped").withColumn("_used", used).unionByName(looped)
+    asked_before = F.col("_carried") + F.sum("_amount").over(so_far) - F.col("_amount")
+    summed = blocks.withColumn("_filled", asked_before)
+    all_fit = F.expr("_amount = 0 OR _filled + _amount <= _room")
+    looped = folds.fold_groups(summed.where(~all_fit), place, order, folds.admit, "_used bigint")
+    return summed.where(all_fit).withColumn("_used", F.col("_filled")).unionByName(looped)
 
 
 def _with_hot_groups_in_blocks(

@@ -6,6 +6,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.operators.joins import fits_broadcast
+
 _RANGES = 16
 
 
@@ -13,8 +15,11 @@ def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows whose ``key``, an integer or a date, is in a few ranges around the batch's.
 
     The ranges cover every non-null key of the batch. They are constants, so the scan skips the
-    files and row groups that lie outside them.
+    files and row groups that lie outside them. A table so small that reading it costs less than
+    finding the ranges is returned whole.
     """
+    if fits_broadcast(stored):
+        return stored
     is_date = dict(batch.dtypes)[key] == "date"
     keys = batch.select((F.unix_date(key) if is_date else F.col(key)).alias("number")).dropna()
     lowest, highest = keys.agg(F.min("number"), F.max("number")).fillna(0).first()

@@ -8,7 +8,7 @@ from kerbflow.operators.gate import admit_in_order
 from tests.support import largest_share, plan_of, records, rows_of
 
 
-def test_only_rows_after_a_request_squeezes_in_reach_the_loop(spark, monkeypatch):
+def test_only_rows_from_the_first_refusal_on_reach_the_loop(spark, monkeypatch):
     looped, fold = [], folds.fold_groups
 
     def watched(rows, *arguments):
@@ -21,7 +21,8 @@ def test_only_rows_after_a_request_squeezes_in_reach_the_loop(spark, monkeypatch
     requests = spark.range(1).select(queues).select("key", F.posexplode("value"))
     decided = admit_in_order(requests, ["key"], ["pos"], F.col("col"), F.lit(100))
     assert [row[-1] for row in rows_of(decided)] == [0, 90, 90, 0, 50, 0, 80, 80, 95, 95]
-    assert rows_of(looped[0], "key", "pos") == [("squeezed", n) for n in (2, 3, 4)]
+    expected = [("fills", 1), ("fills", 2), *(("squeezed", n) for n in range(1, 5))]
+    assert rows_of(looped[0], "key", "pos") == expected
 
 
 def test_pairs_are_made_once_in_order_by_many_tasks_and_not_shuffled(spark, as_if_large, inputs):

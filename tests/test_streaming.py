@@ -117,7 +117,7 @@ def pushed_filters(rows):
     return " ".join(re.findall(r"PushedFilters: .*", plan_of(rows)))
 
 
-def test_day_loads_hold_over_many_batches_and_a_restart_without_rewriting_history(spark, warehouse):
+def test_day_loads_hold_over_many_batches_and_a_restart(spark, as_if_large, warehouse):
     def loads_table():
         return gates.day_loads(Warehouse(spark, warehouse.folder).table("loads"), ["who", "day"])
 
@@ -150,7 +150,7 @@ def test_a_run_removes_the_parts_that_it_has_itself_replaced(spark, warehouse, m
     assert len(list(Path(state.table.path).iterdir())) <= 5
 
 
-def test_plant_batch_reads_only_the_collections_near_its_own(spark, inputs, monkeypatch):
+def test_plant_batch_reads_only_nearby_collections(spark, as_if_large, inputs, monkeypatch):
     scans, charges = [], totals.charges
     monkeypatch.setattr(totals, "charges", lambda new, old: scans.append(old) or charges(new, old))
     folder = inputs(
