@@ -46,9 +46,11 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch at the sources' target weights. Null is a source of its own."""
-    rows = wrapped(docs, source=F.col("source"), identity=F.xxhash64("doc_id", "text"))
+    # The prefix keeps the documents' own columns apart from the two that mixing adds.
+    rows = docs.toDF(*(f"own_{name}" for name in docs.columns))
     rates = repetition_rates(docs, **settings.MIXTURE)
-    return unwrapped(mix_sources(rows, rates, identity=["identity"]))
+    mixed = mix_sources(rows, rates, source="own_source", identity=["own_doc_id", "own_text"])
+    return mixed.drop("copy", "shuffle_key").toDF(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

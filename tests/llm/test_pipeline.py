@@ -2,13 +2,16 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kerbflow.llm import settings
+from kerbflow.llm.queries import read_corpus_table
 from kerbflow.llm.tokens import tokenizer_file
 from kerbflow.sources.values import values_frame
 from tests.llm.support import documents, odd_rows, prose, write_folder
+from tests.support import rows_of
 
 
 def run(spark, tmp_path, rows, marks):
@@ -46,5 +49,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert max(row.n_tokens for row in sequences) <= settings.SEQUENCE_TOKENS
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_stage_with_a_hot_row_can_be_read_in_part(spark, as_if_large, tmp_path, name, stage):
+    docs = documents(spark, [(1, prose(1))] * 30 + [(key, prose(key)) for key in range(2, 20)])
+    labels = values_frame(spark, [(1, 1)], "doc_id bigint, quality int")
+    folder = write_folder(tmp_path, documents=docs, labels=labels)
+    kept = stage(spark, read_corpus_table(spark, folder, "documents"), folder)
+    found = set(rows_of(kept, "source", "n_chars", "doc_id"))
+    assert found and found <= set(rows_of(docs, "source", "n_chars", "doc_id")), name
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert run(spark, tmp_path, [], []) == ([[]] * 4, [])
