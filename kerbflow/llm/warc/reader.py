@@ -26,10 +26,11 @@ from kerbflow.operators.skew import shuffle_partitions
 from kerbflow.sources import filesystem
 from kerbflow.sources.scratch import snapshot
 
+Rows = Iterator[dict]
+
 _ARCHIVE_NAME = r"\.warc(\.gz)?$"
 _INDEX_NAME = r"^indexes/.*\.cdxj?(\.gz)?$"
 _INDEX_FIELDS = "url string, filename string, offset string, length string"
-_SPLIT_BYTES = 1 << 18
 _BATCH_BYTES, _ROW_OVERHEAD = 8 << 20, 1024
 
 
@@ -42,12 +43,8 @@ def list_members(spark: SparkSession, folder: str) -> DataFrame:
     """``(package, name, method, start, size)`` for the members of a folder's packages."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{wacz,zip}")
     packages = files.load(filesystem.literal(folder)).select(F.col("path").alias("package"))
-
-    def directory(file: pa.NativeFile, _: dict) -> Iterator[dict]:
-        return members(file)
-
     columns = "name string, method int, start bigint, size bigint"
-    return snapshot(_from_packages(packages, directory, columns))
+    return snapshot(_from_packages(packages, lambda file, _: members(file), columns))
 
 
 def locate_records(listed: DataFrame) -> DataFrame:
@@ -57,9 +54,10 @@ def locate_records(listed: DataFrame) -> DataFrame:
     An archive that the ZIP itself compresses has no byte ranges, and fails the job.
     """
 
-    def lines(file: pa.NativeFile, index: dict) -> Iterator[dict]:
-        found = member_lines(file, index["method"], index["start"], index["size"])
-        return ({"line": line} for line in found)
+    def lines(file: pa.NativeFile, indexes: Rows) -> Rows:
+        for index in indexes:
+            for line in member_lines(file, index["method"], index["start"], index["size"]):
+                yield {"line": line}
 
     tasks, in_package = shuffle_partitions(listed.sparkSession), ["package", "filename"]
     indexes = listed.where(F.col("name").rlike(_INDEX_NAME)).repartition(tasks, "package", "name")
@@ -94,10 +92,9 @@ def read_records(places: DataFrame) -> DataFrame:
     it is ``intact`` by that digest (null if it cannot be told), and all ``fields``. Damage to a
     directory or a record fails the job with the package's name.
     """
-    split = F.expr(f"start div {_SPLIT_BYTES}")
     in_file_order = (
         places.select("package", "start", "size")
-        .repartition(shuffle_partitions(places.sparkSession), "package", split)
+        .repartitionByRange(shuffle_partitions(places.sparkSession), "package", "start")
         .sortWithinPartitions("package", "start")
     )
     fields = F.col("fields")
@@ -116,8 +113,18 @@ def read_records(places: DataFrame) -> DataFrame:
     )
 
 
-def _records_at(file: pa.NativeFile, place: dict) -> Iterator[dict]:
-    start, size = place["start"], place["size"]
+def _records_at(file: pa.NativeFile, places: Rows) -> Rows:
+    """The records at ascending places. Neighbouring ones are fetched by one read."""
+    start = stop = 0
+    for place in places:
+        if place["start"] != stop or stop - start + place["size"] > _BATCH_BYTES:
+            yield from _records_in(file, start, stop - start)
+            start = place["start"]
+        stop = place["start"] + place["size"]
+    yield from _records_in(file, start, stop - start)
+
+
+def _records_in(file: pa.NativeFile, start: int, size: int) -> Rows:
     small = size <= _BATCH_BYTES
     raw = io.BytesIO(read_range(file, start, size)) if small else file.get_stream(start, size)
     stream = io.BufferedReader(raw)
@@ -131,20 +138,19 @@ def _records_at(file: pa.NativeFile, place: dict) -> Iterator[dict]:
 
 
 def _from_packages(
-    rows: DataFrame, read: Callable[[pa.NativeFile, dict], Iterator[dict]], columns: str
+    rows: DataFrame, read: Callable[[pa.NativeFile, Rows], Rows], columns: str
 ) -> DataFrame:
-    """What ``read(file, row)`` finds for each row in its ``package``, opened once per run."""
+    """What ``read(file, rows)`` finds for each run of rows with the same ``package``."""
     schema = StructType.fromDDL(f"package string, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
-    def found_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def found_in(batches: Iterator[pa.RecordBatch]) -> Rows:
         wanted = (row for batch in batches for row in batch.to_pylist())
         for package, same_package in groupby(wanted, itemgetter("package")):
             file_system, path = locate(package)
             try:
                 with file_system.open_input_file(path) as file:
-                    for row in same_package:
-                        yield from ({"package": package, **found} for found in read(file, row))
+                    yield from ({"package": package, **row} for row in read(file, same_package))
             except (ArchiveError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
                 raise ArchiveError(f"{package}: {damage}") from damage
 

@@ -72,7 +72,8 @@ def test_packages_are_plain_zip_files_whose_records_can_be_read_singly(spark, tm
         write_packages(pages(spark, rows), folder)
 
 
-def test_packages_of_other_writers_with_compressed_indexes_or_none(spark, tmp_path):
+def test_packages_of_other_writers_with_compressed_indexes_or_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reader, "_BATCH_BYTES", 100)
     first, second = (record_bytes({"WARC-Type": "resource"}, body) for body in (b"one", b"two"))
     line = {"url": "u", "filename": "a.warc", "offset": str(len(first)), "length": len(second)}
     index = gzip.compress(b"!meta 0 {}\n") + gzip.compress(b"key 2020 " + json.dumps(line).encode())
