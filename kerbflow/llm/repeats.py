@@ -72,13 +72,15 @@ def with_repeated_spans(
     texts = docs.select(*identity.values(), utf8(text)).toDF(*_DOCUMENT, "body")
     anchors = _anchor_lengths(window)
     with short_lived_shuffles(docs.sparkSession):
-        shared = _stretches_with_shared_anchors(texts, window, anchors[0])
-        marked = lookup(texts, shared, _DOCUMENT).withColumn("start", F.lit(0))
+        names, shared = _stretches_with_shared_anchors(texts, window, anchors[0])
+        # Each piece of a later copy would be combined away, so it is not even cut.
+        uncopied = shared.where("is_earliest_copy").drop("is_earliest_copy")
+        marked = lookup(texts, uncopied, _DOCUMENT, like=names).withColumn("start", F.lit(0))
         originals = _originals(_in_buckets(marked, window, anchors, bucket_suffixes), window)
         spans = _spans(F.col("stretches.first"), F.col("stretches.windows"), F.col("runs"), window)
         found = shared.join(originals, _DOCUMENT, "left").select(*_DOCUMENT, spans.alias(SPANS))
         found = snapshot(found).where(F.size(SPANS) > 0)
-    rows = lookup(wrapped(docs, **identity), found, _DOCUMENT, "left")
+    rows = lookup(wrapped(docs, **identity), found, _DOCUMENT, "left", like=names)
     none = F.array().cast(found.schema[SPANS].dataType)
     return unwrapped(rows.withColumn(SPANS, F.coalesce(SPANS, none)), SPANS)
 
@@ -125,9 +127,12 @@ def _anchor_lengths(window: int) -> list[int]:
     return sorted({*(length // 8 * 8 or length for length in thirds), window})
 
 
-def _stretches_with_shared_anchors(texts: DataFrame, window: int, anchor: int) -> DataFrame:
-    """For each document that has any, the ``stretches`` whose anchor occurs more than once."""
-    cut = texts.select(*_DOCUMENT, stretches("body", window, anchor).alias("stretches"))
+def _stretches_with_shared_anchors(
+    texts: DataFrame, window: int, anchor: int
+) -> tuple[DataFrame, DataFrame]:
+    """The document of each row, and its ``stretches``, if any, whose anchor occurs again."""
+    digest = F.unhex(F.sha2("body", 256)).alias("digest")
+    cut = texts.select(*_DOCUMENT, digest, stretches("body", window, anchor).alias("stretches"))
     # A row number is a shorter address than the document, and holds once it is written down.
     with temporary_snapshot(cut.withColumn("row", F.monotonically_increasing_id())) as rows:
         each = rows.select("row", F.inline("stretches"))
@@ -138,7 +143,15 @@ def _stretches_with_shared_anchors(texts: DataFrame, window: int, anchor: int) -
             .groupBy("row")
             .agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("stretches"))
         )
-        return snapshot(rows.groupBy(_DOCUMENT).agg(F.min("row").alias("row")).join(shared, "row"))
+        names = snapshot(rows.drop("stretches"))
+        holders = names.groupBy("digest").agg(F.min("doc"), F.max("doc"))
+        copied = snapshot(holders.toDF("digest", "earliest", "latest").where("earliest < latest"))
+        documents = (
+            lookup(names, copied, "digest", "left")
+            .groupBy(*_DOCUMENT, F.expr("(doc = earliest) IS NOT FALSE").alias("is_earliest_copy"))
+            .agg(F.min("row").alias("row"))
+        )
+        return names, snapshot(documents.join(shared, "row").drop("row"))
 
 
 def _in_buckets(texts: DataFrame, window: int, anchors: list[int], most: int) -> DataFrame:
