@@ -43,6 +43,7 @@ _DOCUMENT = ["doc", "variant"]
 _PIECE = "anchor bigint, doc bigint, variant bigint, start int, body binary"
 _LAST_ID = 2**63 - 1
 _SUFFIXES_PER_SORT = 1 << 16
+_PIECES_WORTH_SPLITTING = 500
 _BYTES_PER_BATCH = 4 << 20
 
 
@@ -60,7 +61,7 @@ def with_repeated_spans(
     id or in the same one. Overlaps count, matches never cross documents, and a null text or one
     shorter than the window has none. Null ids come last. Different texts under one id are ordered
     by their hashes, and rows that agree in id and text are one document and get the same spans.
-    A bucket of more than ``bucket_suffixes`` is split.
+    A bucket is split if it has more than ``bucket_suffixes``, or more than one task's share.
     """
     if not 1 <= window <= MAX_WINDOW:
         raise ConfigurationError(f"the window must be from 1 to {MAX_WINDOW} bytes")
@@ -154,7 +155,9 @@ def _stretches_with_shared_anchors(
         return names, snapshot(documents.join(shared, "row").drop("row"))
 
 
-def _in_buckets(texts: DataFrame, window: int, anchors: list[int], most: int) -> DataFrame:
+def _in_buckets(
+    texts: DataFrame, window: int, anchors: list[int], most: int, fair_share: int | None = None
+) -> DataFrame:
     """The earliest of each distinct piece that the texts' ``stretches``, or else all, cover.
 
     The last of the anchor lengths is the window itself, and then a bucket is a single piece.
@@ -175,11 +178,15 @@ def _in_buckets(texts: DataFrame, window: int, anchors: list[int], most: int) ->
     )
     if not longer:
         return pieces
-    sizes = pieces.groupBy("anchor").agg(F.sum(F.length("body") - window + 1).alias("suffixes"))
-    crowded = snapshot(sizes.where(F.col("suffixes") > most).select("anchor"))
+    tasks = shuffle_partitions(texts.sparkSession)
+    fair_share = fair_share or max(pieces.count() // tasks, _PIECES_WORTH_SPLITTING)
+    too_large = (F.sum(F.length("body") - window + 1) > most) | (F.count("*") > fair_share)
+    judged = pieces.groupBy("anchor").agg(too_large.alias("crowded"))
+    crowded = snapshot(judged.where("crowded").select("anchor"))
     if crowded.isEmpty():
         return pieces
-    finer = _in_buckets(lookup(pieces, crowded, "anchor", "left_semi"), window, longer, most)
+    recut = lookup(pieces, crowded, "anchor", "left_semi")
+    finer = _in_buckets(recut, window, longer, most, fair_share)
     return lookup(pieces, crowded, "anchor", "left_anti").unionByName(finer)
 
 
