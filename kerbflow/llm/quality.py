@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.functions.draws import uniform
 from kerbflow.llm.batches import (
     flat_bytes,
     offsets_of,
@@ -24,6 +25,7 @@ from kerbflow.llm.batches import (
 from kerbflow.llm.columns import utf8
 from kerbflow.llm.svm import Example, fit_log_odds, sigmoid
 from kerbflow.llm.words import hash_strings, scrambled, split_words
+from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.values import values_frame
 
 _LONGEST_WORD_GRAM, _LONGEST_SHAPE_GRAM = 2, 3
@@ -116,7 +118,10 @@ def _bounded_sample(texts: DataFrame, marks: DataFrame, max_rows: int, max_bytes
         .where("label = highest")
     )
     sizes = texts.groupBy("id").agg(F.max(F.length("text")).alias("size"))
-    drawn = sizes.join(agreed, "id").select("id", "label", "size").orderBy(F.xxhash64("id"), "id")
+    labelled = snapshot(sizes.join(agreed, "id").select("id", "label", "size"))
+    # Every task would offer its own lowest draws, so those far beyond the sample are left out.
+    draw, reach = uniform("id", 0, "sample"), (2 * max_rows + 100) / max(labelled.count(), 1)
+    drawn = labelled.where(draw < reach).orderBy(draw, "id")
     sample = []
     for key, label, size in drawn.take(max_rows):
         if size <= max_bytes:
