@@ -119,8 +119,12 @@ def drop_near_duplicates(
     """
     members, groups = _grouped(docs, id_column, text, shingle_words, radius)
     rows = wrapped(docs, identity=_identity(id_column, text))
-    kept = lookup(rows, groups.select("identity"), "identity", "left_semi", like=members)
-    return unwrapped(kept.groupBy("identity").agg(F.first(ROW).alias(ROW)))
+    # Unlike a struct, a plain key lets the join's shuffle serve the grouping too.
+    rows, firsts, members = (
+        side.withColumn("key", F.to_json("identity")) for side in (rows, groups, members)
+    )
+    kept = lookup(rows, firsts.select("key"), "key", "left_semi", like=members)
+    return unwrapped(kept.groupBy("key").agg(F.first(ROW).alias(ROW)))
 
 
 def _identity(id_column: str, text: str) -> Column:

@@ -11,7 +11,7 @@ from kerbflow.llm import components, queries
 from kerbflow.llm.simhash import drop_near_duplicates, fingerprint_links
 from kerbflow.sources.values import values_frame
 from tests.llm.support import documents, odd_rows, prose, sample_rows, write_folder
-from tests.support import rows_of
+from tests.support import configured, plan_of, rows_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -75,6 +75,12 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert [row[0] for row in rows_of(kept)] == [None, -5, 0, 3, 4, 5, 7, 8, 8, 9, 2**62]
 
 
+def test_texts_are_shuffled_only_once(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(documents(spark, [(1, "one"), (2, "two")])))
+    assert "SortMergeJoin" in plan and "Exchange" not in plan.partition("SortMergeJoin")[0]
+
+
 def test_no_documents_give_no_groups(spark, tmp_path):
     folder = write_folder(tmp_path, documents=documents(spark, []))
     assert queries.simhash_components(spark, folder).isEmpty()
