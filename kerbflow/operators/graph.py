@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from kerbflow.errors import ConfigurationError
 from kerbflow.functions.measures import or_zero
 from kerbflow.operators.frames import rows_per_key, union_all
-from kerbflow.operators.joins import expand, fits_broadcast, lookup, with_match
+from kerbflow.operators.joins import expand, lookup, with_match
+from kerbflow.operators.sizes import fits_broadcast
 from kerbflow.operators.skew import hot_key_rows
 from kerbflow.sources.scratch import snapshot
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.operators.sizes import fits_broadcast, kept_from_broadcast, looks_small
 from kerbflow.operators.skew import KEY_HASH, hot_key_rows, hot_keys, shuffle_partitions
 from kerbflow.sources.values import values_frame
 
@@ -17,12 +18,6 @@ from kerbflow.sources.values import values_frame
 _PIECES_AT_THRESHOLD = 8
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -33,7 +28,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key: inner, left, left_semi or left_anti.
 
-    A table within the broadcast threshold is broadcast. Beyond it both sides are shuffled, with
+    A table that is found small enough is broadcast. Otherwise both sides are shuffled, with
     each hot key's rows spread over several tasks and its one table row copied to them. Rows
     are spread by their content, so keep an id among their columns.
 
@@ -46,7 +41,7 @@ def lookup(
     typical = rows if like is None else like
     hot = {} if typical.isStreaming else hot_keys(typical, keys)
     grid = {key: (_pieces(rows, size), 1) for key, size in hot.items()}
-    return _grid_join(rows, table, keys, how, grid)
+    return _grid_join(rows, kept_from_broadcast(table), keys, how, grid)
 
 
 def with_match(
@@ -87,12 +82,12 @@ def expand(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFr
     """Inner join to a ``table`` with any number of rows per key, broadcast if it is small."""
     if fits_broadcast(table):
         return _spread_if_small(rows).join(F.broadcast(table), _key_list(on))
-    return pair_join(rows, table, on)
+    return pair_join(rows, kept_from_broadcast(table), on)
 
 
 def _spread_if_small(rows: DataFrame) -> DataFrame:
     """A single task would read a small table, and then have to make all of its matches."""
-    if not fits_broadcast(rows):
+    if not looks_small(rows):
         return rows
     spark = rows.sparkSession
     tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
@@ -118,7 +113,8 @@ def _grid_shape(lefts: int, rights: int, cells: int) -> tuple[int, int]:
 
 def _hashed(rows: DataFrame, typed_like: DataFrame, keys: list[str]) -> DataFrame:
     """Add the key's hash. Equal keys hash alike only if they have the same type."""
-    typed = (F.col(key).try_cast(typed_like.schema[key].dataType) for key in keys)
+    schema = typed_like.schema.toNullable()
+    typed = (F.col(key).try_cast(schema[key].dataType) for key in keys)
     return rows.withColumn(KEY_HASH, F.xxhash64(*typed))
 
 

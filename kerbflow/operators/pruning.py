@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.joins import fits_broadcast
+from kerbflow.operators.sizes import looks_small
 
 _RANGES = 16
 
@@ -18,7 +18,7 @@ def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     files and row groups that lie outside them. A table so small that reading it costs less than
     finding the ranges is returned whole.
     """
-    if fits_broadcast(stored):
+    if looks_small(stored):
         return stored
     is_date = dict(batch.dtypes)[key] == "date"
     keys = batch.select((F.unix_date(key) if is_date else F.col(key)).alias("number")).dropna()

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the shared folder so that they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 # Dictionary encoding can shrink repetitive rows without limit. Snappy alone cannot, so the size of
 # a snapshot's files bounds the memory that its rows would take when broadcast.
 _SNAPSHOT_FORMAT = {"parquet.enable.dictionary": "false", "compression": "snappy"}
+_SNAPSHOT_FILE = re.compile(r"/kerbflow-[^/]+/snapshot-[0-9a-f]{32}/[^/]+$")
 
 _temporary: ContextVar[list[str] | None] = ContextVar("temporary_snapshots", default=None)
 
@@ -51,6 +53,11 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return _written(rows, path)
 
 
+def is_snapshot_file(path: str) -> bool:
+    """Whether a file is part of a :func:`snapshot`."""
+    return bool(_SNAPSHOT_FILE.search(path))
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.options(**_SNAPSHOT_FORMAT).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))

@@ -28,10 +28,28 @@ def test_small_table_is_broadcast_and_large_one_is_not(spark, rows, table):
         assert "Broadcast" not in plan_of(lookup(rows, table, "key"))
 
 
+@pytest.mark.parametrize("join", [lookup, expand])
+@pytest.mark.parametrize("wide", ["repeat('x', 5000)", "array(binary(repeat('x', 5000)))"])
+def test_small_file_of_large_values_is_not_broadcast(spark, rows, table, tmp_path, join, wide):
+    table.selectExpr("*", f"{wide} AS `a.name`").write.parquet(path := str(tmp_path / "table"))
+    stored = spark.read.parquet(path)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "100000"}):
+        joined = join(rows, stored, "key")
+        assert "Broadcast" not in plan_of(joined)
+        assert "Broadcast" in plan_of(join(rows, stored.where("key < 10"), "key"))
+        assert rows_of(joined, "key", "id", "value") == rows_of(rows.join(table, "key"))
+
+
 def test_hot_key_is_spread_over_the_tasks(as_if_large, rows, table):
     assert largest_share(lookup(rows, table, "key", "left")) < 0.4
 
 
+def test_hot_struct_key_may_be_nullable_on_one_side_only(spark, as_if_large, rows):
+    required = spark.range(100).selectExpr("id", "struct(7L AS number) AS key")
+    optional = rows.selectExpr("struct(key AS number) AS key").distinct()
+    assert lookup(required, optional, "key").count() == 100
+
+
 def test_match_flag_is_never_null(rows, table):
     flags = with_match(rows.where("id IN (1, 3, 401)"), table, "key", "known")
     assert rows_of(flags, "id", "known") == [(1, True), (3, False), (401, False)]
