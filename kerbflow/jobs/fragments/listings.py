@@ -10,6 +10,7 @@ from kerbflow.jobs.fragments.layout import read_pickups
 from kerbflow.jobs.progress import report_rows
 from kerbflow.operators.joins import expand, lookup
 from kerbflow.operators.ordering import BLOCK, ordered_blocks
+from kerbflow.operators.sizes import fits_broadcast
 from kerbflow.operators.skew import shuffle_partitions
 from kerbflow.sources.remote import Connection
 from kerbflow.sources.tables import Folders, read_table
@@ -71,7 +72,7 @@ def cross_fragment_pairs(
     ``cross_fragment_pair_counts`` tells beforehand. The local rows are cut into ordered blocks and
     the remote rows are sent to those, so the pairs are made where they belong and never shuffled.
     """
-    pickups, tasks = read_pickups(spark, data_dir, connection), shuffle_partitions(spark)
+    pickups = read_pickups(spark, data_dir, connection)
 
     def side(node: str, name: str) -> DataFrame:
         return _fragment(pickups, node).selectExpr(
@@ -89,11 +90,8 @@ def cross_fragment_pairs(
     remote = side(REMOTE_NODE, "remote").withColumn("partner", F.explode(offered))
     keys = ["collector_id", "partner"]
     order = ["collector_id", F.asc_nulls_last("local_id"), "local_arrival"]
-    blocks = ordered_blocks(local.dropna(subset=keys), order, tasks)
-    visiting = expand(remote, blocks.select(*keys, BLOCK).distinct(), keys)
     return (
-        blocks.repartitionById(tasks, BLOCK)
-        .join(visiting.repartitionById(tasks, BLOCK).hint("merge"), [BLOCK, *keys])
+        _joined_in_blocks(local.dropna(subset=keys), remote, keys, order)
         .sortWithinPartitions(*order)
         .select(
             "local_id",
@@ -133,6 +131,19 @@ def cross_fragment_pair_counts(
     )
 
 
+def _joined_in_blocks(
+    local: DataFrame, remote: DataFrame, keys: list[str], order: list[str | Column]
+) -> DataFrame:
+    """An inner join whose partitions are consecutive ranges of the local rows' ``order``."""
+    tasks = shuffle_partitions(local.sparkSession)
+    if fits_broadcast(remote):
+        return local.repartitionByRange(tasks, *order).join(F.broadcast(remote), keys)
+    blocks = ordered_blocks(local, order, tasks)
+    visiting = expand(remote, blocks.select(*keys, BLOCK).distinct(), keys)
+    visiting = visiting.repartitionById(tasks, BLOCK).hint("merge")
+    return blocks.repartitionById(tasks, BLOCK).join(visiting, [BLOCK, *keys])
+
+
 def _fragment(pickups: DataFrame, node: str) -> DataFrame:
     return pickups.where(F.col("node") == node)
 

@@ -1,11 +1,12 @@
 """How much work some jobs do, as their executed plans and their loops show it."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.jobs.fragments.listings import cross_fragment_pairs
 from kerbflow.operators import folds, skew
 from kerbflow.operators.gate import admit_in_order
-from tests.support import largest_share, plan_of, records, rows_of
+from tests.support import AS_IF_LARGE, configured, largest_share, plan_of, records, rows_of
 
 
 def test_only_rows_from_the_first_refusal_on_reach_the_loop(spark, monkeypatch):
@@ -25,14 +26,16 @@ def test_only_rows_from_the_first_refusal_on_reach_the_loop(spark, monkeypatch):
     assert rows_of(looped[0], "key", "pos") == expected
 
 
-def test_pairs_are_made_once_in_order_by_many_tasks_and_not_shuffled(spark, as_if_large, inputs):
+@pytest.mark.parametrize("size, join", [(AS_IF_LARGE, "SortMergeJoin"), ({}, "BroadcastHashJoin")])
+def test_pairs_are_made_once_in_order_by_many_tasks_and_not_shuffled(spark, inputs, size, join):
     pickups = [(n, "AB"[n % 2], n * 37 % 101 or None) for n in range(120)]
     rows = records("arrival_no node collection_id", *pickups, collector_id=1, weight_kg=30)
-    pairs = cross_fragment_pairs(spark, inputs(collection_fragment=rows))
-    assert "Exchange" not in plan_of(pairs).partition("SortMergeJoin")[0]
-    ids = [row.local_id or 999 for row in pairs.collect()]
-    assert ids == sorted(ids) and len(ids) == 60 * 60
-    assert largest_share(pairs) < 0.4
+    with configured(spark, size):
+        pairs = cross_fragment_pairs(spark, inputs(collection_fragment=rows))
+        assert "Exchange" not in plan_of(pairs).partition(join)[0]
+        ids = [row.local_id or 999 for row in pairs.collect()]
+        assert ids == sorted(ids) and len(ids) == 60 * 60
+        assert largest_share(pairs) < 0.4
 
 
 def test_a_table_is_profiled_once_per_key(spark, as_if_large, monkeypatch):
