@@ -66,8 +66,10 @@ def mix_sources(
     The mean is the source's rate in ``rates``, a table of :func:`repetition_rates`. The result
     has the input columns, ``copy`` (from 0) and ``shuffle_key``, and is in the order of that key.
     Counts and keys follow from the ``identity`` columns and the seed alone, so they do not change
-    with the partitioning or when a task is retried. Nulls are hashed like values, texts pass
-    through unchanged, and repeated rows each get the same count.
+    with the partitioning or when a task is retried. Nulls are hashed like values, and texts pass
+    through unchanged. Rows that share an identity are told apart by their other columns. Those
+    equal throughout are drawn as one at the sum of their rates, which is the law of separate
+    draws, so even a row that makes up most of a source is spread over the whole order.
     """
     partitions = shuffle_partitions(docs.sparkSession)
     # As a struct, a null source is a join key like any other.
@@ -75,15 +77,8 @@ def mix_sources(
     # Numbered rather than wrapped: Spark 4.1 fails to prune a struct that passes two explodes.
     own = [f"column_{number}" for number in range(len(docs.columns))]
     rows = docs.select("*", key, F.xxhash64(*identity)).toDF(*own, "key", "row_hash")
-    laws = _with_poisson_range(rates.select(F.struct("source").alias("key"), "rate"))
-    blocks = (
-        lookup(rows, laws, "key")
-        .select(*own, "row_hash", _poisson_quantile(uniform("row_hash", seed, "count")).alias("n"))
-        .where(F.col("n") > 0)
-        .withColumn("first", _counting(F.lit(0), F.col("n"), _COPIES_PER_TASK))
-    )
-    if not rates.where(F.col("rate") > _COPIES_PER_TASK).isEmpty():
-        blocks = blocks.repartition(partitions, "row_hash", "first")
+    keyed_rates = rates.select(F.struct("source").alias("key"), "rate")
+    blocks = _blocks_of_copies(rows, keyed_rates, own, uniform("row_hash", seed, "count"))
     block_end = F.least(F.col("first") + _COPIES_PER_TASK, F.col("n"))
     # The keys are uniform, so equal ranges of them make a global sort that needs no sampling.
     shuffled = (
@@ -97,6 +92,34 @@ def mix_sources(
     return unwrapped(shuffled.withColumn(ROW, row), "copy", "shuffle_key")
 
 
+def _blocks_of_copies(rows: DataFrame, rates: DataFrame, own: list[str], draw: Column) -> DataFrame:
+    """Each drawn row with its count ``n``, once for the ``first`` of each block of its copies."""
+
+    def drawn(with_laws: DataFrame) -> DataFrame:
+        return (
+            with_laws.select(*own, "row_hash", _poisson_quantile(draw).alias("n"))
+            .where(F.col("n") > 0)
+            .withColumn("first", _counting(F.lit(0), F.col("n"), _COPIES_PER_TASK))
+        )
+
+    def spread(blocks: DataFrame) -> DataFrame:
+        return blocks.repartition(shuffle_partitions(rows.sparkSession), "row_hash", "first")
+
+    shared = snapshot(rows.groupBy("row_hash").count().where("count > 1").drop("count"))
+    all_differ = shared.isEmpty()
+    single = rows if all_differ else lookup(rows, shared, "row_hash", "left_anti")
+    blocks = drawn(lookup(single, _with_poisson_range(rates), "key", like=rows))
+    if not rates.where(F.col("rate") > _COPIES_PER_TASK).isEmpty():
+        blocks = spread(blocks)
+    if all_differ:
+        return blocks
+    equal = lookup(rows, shared, "row_hash", "left_semi").groupBy(*own, "key").count()
+    combined = lookup(equal, rates, "key", like=rows).withColumns(
+        {"rate": F.col("rate") * F.col("count"), "row_hash": F.xxhash64(F.to_json(F.struct(*own)))}
+    )
+    return blocks.union(spread(drawn(_with_poisson_range(combined))))
+
+
 def _counting(start: Column, stop: Column, step: int) -> Column:
     return F.explode(F.sequence(start, stop - 1, F.lit(step)))
 
@@ -125,13 +148,17 @@ def _poisson_quantile(draw: Column) -> Column:
 def _walk_distribution(target: Column) -> Column:
     """Step through the counts from ``least`` until their summed probability exceeds ``target``."""
 
-    def state(count: Column, probability: Column, reached: Column) -> Column:
-        return F.struct(count.alias("count"), probability.alias("last"), reached.alias("reached"))
-
     def step(before: Column, count: Column) -> Column:
         probability = before["last"] * F.col("rate") / count
-        after = state(count, probability, before["reached"] + probability)
-        return F.when(before["reached"] > target, before).otherwise(after)
+        after = _walk_state(count, probability, before["reached"] + probability, before["target"])
+        return F.when(before["reached"] > before["target"], before).otherwise(after)
 
-    start = state(F.col("least"), F.lit(1.0), F.lit(1.0))
+    # As part of the state, the target is computed once and not at every step.
+    start = _walk_state(F.col("least"), F.lit(1.0), F.lit(1.0), target)
     return F.aggregate(F.sequence(F.col("least") + 1, F.col("most")), start, step)
+
+
+def _walk_state(count: Column, last: Column, reached: Column, target: Column) -> Column:
+    return F.struct(
+        count.alias("count"), last.alias("last"), reached.alias("reached"), target.alias("target")
+    )

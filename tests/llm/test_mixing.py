@@ -51,6 +51,21 @@ def test_mix_reaches_the_weights_in_one_order_whatever_the_partitioning(spark, a
     assert largest_share(mixed) < 0.3
 
 
+@pytest.mark.parametrize("extra", ["map('same', 1)", "id"])
+def test_rows_of_one_identity_keep_their_weight_and_are_spread(spark, as_if_large, extra):
+    docs = spark.range(6000).selectExpr(
+        "if(id < 3000, NULL, id) AS doc_id", "'same' AS text", "'web' AS source", f"{extra} AS more"
+    )
+    rates = repetition_rates(docs)
+    mixed = mix_sources(docs, rates)
+    found = mixed.collect()
+    assert sum(row.doc_id is None for row in found) == pytest.approx(3000, rel=0.06)
+    assert sum(row.doc_id is None for row in found[:1000]) == pytest.approx(500, rel=0.15)
+    assert len({row.shuffle_key for row in found}) == len(found)
+    assert found == mix_sources(docs.repartition(7), rates).collect()
+    assert largest_share(mixed) < 0.3
+
+
 def test_temperature_flattens_the_sizes(spark):
     size = F.expr("CASE source WHEN 'web' THEN 0.5 WHEN 'x' THEN 1 WHEN 'books' THEN -1 END")
     rates = repetition_rates(lopsided(spark), size=size, temperature=2)
