@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.measures import or_zero, rounded_mean, total
 from kerbflow.operators.frames import tagged_union
 from kerbflow.operators.joins import lookup
+from kerbflow.operators.sizes import size_checked
 from kerbflow.sources.tables import Folders, read_tables
 from kerbflow.sources.warehouse import Warehouse
 
@@ -29,7 +30,7 @@ def waste_by_city(spark: SparkSession, data_dir: Folders) -> DataFrame:
         total("weight").alias("weight"), F.count("*").alias("collections")
     )
     return (
-        per_client.join(clients, "client_id")
+        per_client.join(size_checked(clients.select("client_id", "city")), "client_id")
         .groupBy("city")
         .agg(
             total("weight").alias("total_waste_collected"),
@@ -55,8 +56,9 @@ def top_recycling_collectors(spark: SparkSession, data_dir: Folders) -> DataFram
         F.count("*").alias("number_of_collections"),
         rounded_mean("weight").alias("average_weight_per_collection"),
     )
+    named = collectors.selectExpr("collector_id", "full_name AS collector_name", "area_zone")
     return (
-        collectors.selectExpr("collector_id", "full_name AS collector_name", "area_zone")
+        size_checked(named)
         .join(totals, "collector_id")
         .orderBy(F.desc("total_recycling_weight"), "collector_id")
     )
@@ -80,7 +82,8 @@ def plant_processing_summary(spark: SparkSession, data_dir: Folders) -> DataFram
         rounded_mean("weight").alias("average_waste_per_process"),
         *states,
     )
-    plants.join(per_plant, "plant_id", "left").select(
+    described = plants.select("plant_id", "plant_location", "supervisor", "capacity")
+    size_checked(described).join(per_plant, "plant_id", "left").select(
         "plant_id",
         "plant_location",
         "supervisor",
@@ -120,8 +123,9 @@ def collector_totals(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every collector with vehicle capacity and lifetime weight. Idle ones lead, with a null."""
     collectors, collections = read_tables(spark, data_dir, "collector", "waste_collection")
     totals = collections.groupBy("collector_id").agg(total("weight").alias("total_collected"))
+    named = collectors.select("collector_id", "full_name", "area_zone", "vehicle_capacity")
     return (
-        collectors.select("collector_id", "full_name", "area_zone", "vehicle_capacity")
+        size_checked(named)
         .join(totals, "collector_id", "left")
         .orderBy(F.desc_nulls_first("total_collected"), "collector_id")
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.sizes import fits_broadcast, kept_from_broadcast, looks_small
+from kerbflow.operators.sizes import fits_broadcast, looks_small, size_checked
 from kerbflow.operators.skew import KEY_HASH, hot_key_rows, hot_keys, shuffle_partitions
 from kerbflow.sources.values import values_frame
 
@@ -41,7 +41,7 @@ def lookup(
     typical = rows if like is None else like
     hot = {} if typical.isStreaming else hot_keys(typical, keys)
     grid = {key: (_pieces(rows, size), 1) for key, size in hot.items()}
-    return _grid_join(rows, kept_from_broadcast(table), keys, how, grid)
+    return _grid_join(rows, size_checked(table), keys, how, grid)
 
 
 def with_match(
@@ -82,7 +82,7 @@ def expand(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFr
     """Inner join to a ``table`` with any number of rows per key, broadcast if it is small."""
     if fits_broadcast(table):
         return _spread_if_small(rows).join(F.broadcast(table), _key_list(on))
-    return pair_join(rows, kept_from_broadcast(table), on)
+    return pair_join(rows, size_checked(table), on)
 
 
 def _spread_if_small(rows: DataFrame) -> DataFrame:

@@ -32,9 +32,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _decoded_bytes(reading) <= _DECODED_PER_STORED_BYTE * _threshold(table)
 
 
-def kept_from_broadcast(table: DataFrame) -> DataFrame:
-    """A table that does not fit, marked if Spark would broadcast it by its estimate alone."""
-    return table.hint("merge") if looks_small(table) else table
+def size_checked(table: DataFrame) -> DataFrame:
+    """A join side that Spark will not broadcast if it only looks small."""
+    return table.hint("merge") if looks_small(table) and not fits_broadcast(table) else table
 
 
 @dataclass(frozen=True)

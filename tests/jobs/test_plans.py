@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.jobs.fragments.listings import cross_fragment_pairs
+from kerbflow.jobs.reports.core import collector_totals, waste_by_city
 from kerbflow.operators import folds, skew
 from kerbflow.operators.gate import admit_in_order
 from tests.support import AS_IF_LARGE, configured, largest_share, plan_of, records, rows_of
@@ -38,6 +39,19 @@ def test_pairs_are_made_once_in_order_by_many_tasks_and_not_shuffled(spark, inpu
         assert largest_share(pairs) < 0.4
 
 
+@pytest.mark.parametrize("report", [waste_by_city, collector_totals])
+@pytest.mark.parametrize("length, is_broadcast", [(5, True), (5000, False)])
+def test_report_broadcasts_by_decoded_size(spark, inputs, report, length, is_broadcast):
+    ids = [(n,) for n in range(400)]
+    folder = inputs(
+        client=records("client_id", *ids, city="x" * length),
+        collector=records("collector_id", *ids, full_name="x" * length),
+        waste_collection=records("collection_id", *ids, client_id=1, collector_id=1, weight=2),
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "100000"}):
+        assert ("Broadcast" in plan_of(report(spark, folder))) == is_broadcast
+
+
 def test_a_table_is_profiled_once_per_key(spark, as_if_large, monkeypatch):
     scans, profile = [], skew._profile
     monkeypatch.setattr(skew, "_profile", lambda *question: scans.append(1) or profile(*question))
