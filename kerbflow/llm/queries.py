@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.llm import settings
+from kerbflow.llm.collocations.counting import count_phrases
+from kerbflow.llm.collocations.scoring import top_collocations
 from kerbflow.llm.columns import utf8
 from kerbflow.llm.impact_search import ImpactIndex
 from kerbflow.llm.language_model.model import LanguageModel
@@ -18,6 +20,7 @@ from kerbflow.llm.quality import QualityClassifier
 from kerbflow.llm.repeats import SPANS, kept_bytes, with_repeated_spans
 from kerbflow.llm.sharding import assign_shards
 from kerbflow.llm.simhash import near_duplicate_groups
+from kerbflow.llm.token_counts import with_token_counts
 from kerbflow.llm.tokens import token_pieces, tokenizer_file
 from kerbflow.llm.warc.reader import read_packages
 from kerbflow.llm.warc.writer import write_packages
@@ -189,3 +192,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(SPANS).cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that hold together best."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    counts = count_phrases(docs, **settings.FREQUENT_PHRASES)
+    return top_collocations(counts, **settings.COLLOCATIONS)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for one context."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    sized = docs.withColumn("n_bytes", F.length(utf8("text")).cast("bigint"))
+    counted = with_token_counts(sized, tokenizer_file(settings.COUNTING_TOKENIZER)).drop("text")
+    return counted.withColumn("over_limit", F.col("n_tokens") > settings.CONTEXT_TOKENS)

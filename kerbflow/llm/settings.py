@@ -13,3 +13,10 @@ MIXTURE = {"temperature": 2.0, "epochs": 1.0}
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 1024
+
+COUNTING_TOKENIZER = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
+
+FREQUENT_PHRASES = {"max_words": 4, "min_count": 30}
+COLLOCATIONS = {"top": 2000, "subsumed_percent": 80}
+MIN_RUN_WORDS = 12
