@@ -12,6 +12,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)
 
 
+def union_with_gaps(*frames: DataFrame) -> DataFrame:
+    """Like :func:`union_all`, with nulls for the columns that a frame lacks."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
+
+
 def tagged_union(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """Like :func:`union_all`, with a leading column ``tag`` that names each row's frame."""
     return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())

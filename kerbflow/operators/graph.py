@@ -6,23 +6,26 @@ survive the loss of executors. Where roots matter, an edge with a null ``src`` m
 """
 
 from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.errors import ConfigurationError
-from kerbflow.functions.measures import or_zero
-from kerbflow.operators.frames import rows_per_key, union_all
-from kerbflow.operators.joins import expand, lookup, with_match
+from kerbflow.operators.frames import union_all
+from kerbflow.operators.joins import lookup, with_match
 from kerbflow.operators.sizes import fits_broadcast
-from kerbflow.operators.skew import hot_key_rows
+from kerbflow.operators.walks import (
+    STRIDE_GROWTH,
+    distinct_links,
+    join_ends,
+    join_size,
+    meet,
+    shortest,
+)
 from kerbflow.sources.scratch import snapshot
 
 Step = Callable[[DataFrame], DataFrame]
 
-# A stride does not double where that would multiply the rows by more than this.
-_STRIDE_GROWTH = 8
 _PATH_COUNT = "decimal(38,0)"
 
 
@@ -57,7 +60,7 @@ def rooted_paths(edges: DataFrame) -> DataFrame:
 def reachable_nodes(edges: DataFrame) -> DataFrame:
     """Every ``node`` that is a root or lies below one."""
     links = _counted_links(edges).drop("copies")
-    return _walk_from_roots(links, _join_ends, _shortest).selectExpr("dst AS node")
+    return _walk_from_roots(links, join_ends, shortest).selectExpr("dst AS node")
 
 
 def rooted_path_counts(edges: DataFrame) -> DataFrame:
@@ -118,7 +121,7 @@ def descendant_totals(edges: DataFrame, values: DataFrame) -> DataFrame:
     exits = snapshot(lifted.selectExpr("explode(path) AS src", "dst", "1 AS steps").distinct())
     entered = exits.selectExpr("dst AS src").distinct()
     onward = transitive_closure(lookup(exits, entered, "src", "left_semi"))
-    tops = exits.unionByName(_join_ends(_meet(exits, onward)))
+    tops = exits.unionByName(join_ends(meet(exits, onward)))
     tops = snapshot(tops.selectExpr("src AS node", "dst AS top").distinct())
     whole_trees = lookup(tops, in_tree.where("node = top").drop("node"), "top")
     # A node that a cycle leads back to its own top has that whole tree, its own part included.
@@ -132,18 +135,18 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     A node is paired with itself only if it lies on a cycle. Where a long stride would find the
     same pairs over and over, as inside a large cycle, a pass advances by a single edge.
     """
-    pairs, reach = snapshot(_distinct_links(edges)), 1
+    pairs, reach = snapshot(distinct_links(edges)), 1
     # Any longer shortest path begins with a shortest path of exactly `reach` steps.
     while True:
         farthest = pairs.where(F.col("steps") == reach)
-        size = _join_size(farthest, pairs)
+        size = join_size(farthest, pairs)
         if not size.matches:
             return pairs
-        if size.matches <= _STRIDE_GROWTH * size.onward:
-            met, reach = _meet(farthest, pairs, size), 2 * reach
+        if size.matches <= STRIDE_GROWTH * size.onward:
+            met, reach = meet(farthest, pairs, size), 2 * reach
         else:
-            met, reach = _meet(farthest, pairs.where("steps = 1")), reach + 1
-        pairs = snapshot(_shortest(pairs.unionByName(_join_ends(met))))
+            met, reach = meet(farthest, pairs.where("steps = 1")), reach + 1
+        pairs = snapshot(shortest(pairs.unionByName(join_ends(met))))
 
 
 def cycle_edges(edges: DataFrame) -> DataFrame:
@@ -153,7 +156,7 @@ def cycle_edges(edges: DataFrame) -> DataFrame:
     in either is on no cycle, and where both labels are the same node, that node's group is found.
     The rest are labelled anew. No table holds more than a few rows per edge.
     """
-    links, found = snapshot(_distinct_links(edges)), []
+    links, found = snapshot(distinct_links(edges)), []
     while not found or not links.isEmpty():
         links = _without_open_ends(links)
         labels = _lowest_labels(links)
@@ -196,12 +199,12 @@ def _without_open_ends(links: DataFrame) -> DataFrame:
     strides, budget = links, None
     while True:
         strides = snapshot(_between(strides, strides.select("dst"), strides.select("src")))
-        size = _join_size(strides, strides)
+        size = join_size(strides, strides)
         if not size.dead_ends:
             return snapshot(_between(links, strides.select("src"), strides.select("src")))
-        budget = budget or _STRIDE_GROWTH * size.onward
+        budget = budget or STRIDE_GROWTH * size.onward
         if size.matches <= budget:
-            strides = snapshot(_shortest(_join_ends(_meet(strides, strides, size))))
+            strides = snapshot(shortest(join_ends(meet(strides, strides, size))))
 
 
 def _between(links: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
@@ -240,9 +243,9 @@ def nodes_within(edges: DataFrame, starts: DataFrame, max_steps: int) -> DataFra
 
     Only the nodes in the column ``src`` of ``starts`` are walked from.
     """
-    links = snapshot(_distinct_links(edges))
+    links = snapshot(distinct_links(edges))
     first = lookup(links, starts.select("src").distinct(), "src", "left_semi")
-    reached = _walk_levels(first, links, lambda met: _join_ends(met).distinct(), max_steps)
+    reached = _walk_levels(first, links, lambda met: join_ends(met).distinct(), max_steps)
     return reached.select("src", "dst").distinct()
 
 
@@ -260,15 +263,11 @@ def walks_within(edges: DataFrame, max_steps: int, at_start: Step = lambda rows:
 
     def longer(met: DataFrame) -> DataFrame:
         further = "array_append(path, next_dst) AS path"
-        return _join_ends(met, "xxhash64(tag, next_tag) AS tag", further, *carried)
+        return join_ends(met, "xxhash64(tag, next_tag) AS tag", further, *carried)
 
     return _walk_levels(first.withColumn("path", F.array("src", "dst")), links, longer, max_steps)
 
 
-def _distinct_links(edges: DataFrame) -> DataFrame:
-    return edges.select("src", "dst").dropna().distinct().withColumn("steps", F.lit(1))
-
-
 def _counted_links(edges: DataFrame) -> DataFrame:
     """The distinct edges other than self-loops, with their ``copies``; a root takes 0 steps."""
     return (
@@ -279,57 +278,16 @@ def _counted_links(edges: DataFrame) -> DataFrame:
     )
 
 
-class _JoinSize(NamedTuple):
-    onward: int
-    matches: float
-    heaviest_node: float
-    dead_ends: int
-
-
-def _join_size(walks: DataFrame, onward: DataFrame) -> _JoinSize:
-    """Count what :func:`_meet` would make, without making it."""
-    ends = {
-        "entering": walks.selectExpr("dst AS node"),
-        "leaving": onward.selectExpr("src AS node"),
-    }
-    entering, leaving = F.col("entering").cast("double"), F.col("leaving")
-    matches = entering * leaving
-    heaviest = F.max(matches + entering + leaving)
-    totals = (F.sum(leaving), F.sum(matches), heaviest, F.count_if(matches == 0))
-    return _JoinSize(*rows_per_key(ends, "node").agg(*map(or_zero, totals)).first())
-
-
-def _meet(walks: DataFrame, onward: DataFrame, size: _JoinSize | None = None) -> DataFrame:
-    """Each walk beside every ``onward`` walk from its end, whose columns start with ``next_``.
-
-    A join whose ``size`` is known to be modest and even needs no balancing.
-    """
-    renamed = (f"{name} AS next_{name}" for name in onward.columns if name != "src")
-    onward = onward.selectExpr("src AS dst", *renamed)
-    is_modest = size is not None and size.matches <= _STRIDE_GROWTH * size.onward
-    if is_modest and size.heaviest_node <= hot_key_rows(walks.sparkSession):
-        return walks.join(onward, "dst")
-    return expand(walks, onward, "dst")
-
-
-def _join_ends(met: DataFrame, *more: str) -> DataFrame:
-    return met.selectExpr("src", "next_dst AS dst", "steps + next_steps AS steps", *more)
-
-
 def _join_trails(met: DataFrame) -> DataFrame:
     """Join walks whose trails, the nodes they may not meet again, have nothing in common."""
     disjoint = met.where(
         "NOT arrays_overlap(trail, next_trail) AND array_contains(next_trail, src) IS NOT TRUE"
     )
-    return _join_ends(
+    return join_ends(
         disjoint, "concat(trail, next_trail) AS trail", "copies * next_copies AS copies"
     )
 
 
-def _shortest(walks: DataFrame) -> DataFrame:
-    return walks.groupBy("src", "dst").agg(F.min("steps").alias("steps"))
-
-
 def _walk_levels(first: DataFrame, links: DataFrame, join: Step, max_steps: int) -> DataFrame:
     """Extend ``first`` one link at a time. Over broadcast links that needs no written passes."""
     if max_steps < 1:
@@ -338,7 +296,7 @@ def _walk_levels(first: DataFrame, links: DataFrame, join: Step, max_steps: int)
     levels = [first]
     while len(levels) < max_steps:
         levels[-1] = keep(levels[-1])
-        levels.append(join(_meet(levels[-1], links)))
+        levels.append(join(meet(levels[-1], links)))
     return union_all(levels)
 
 
@@ -355,15 +313,15 @@ def _walk_from_roots(links: DataFrame, join: Step, condense: Step = lambda rows:
     while not walks.where(f"src IS NULL AND steps = {reach - 1}").isEmpty():
         rooted, strides = walks.where("src IS NULL"), walks.where("src IS NOT NULL")
         if doubling:
-            size = _join_size(walks, strides)
-            stride_budget = stride_budget or _STRIDE_GROWTH * size.onward
+            size = join_size(walks, strides)
+            stride_budget = stride_budget or STRIDE_GROWTH * size.onward
             doubling = size.matches <= stride_budget
         if doubling:
-            grown = join(_meet(walks, strides, size)).unionByName(rooted)
+            grown = join(meet(walks, strides, size)).unionByName(rooted)
             reach = stride = 2 * stride
         else:
             deepest = rooted.where(F.col("steps") >= reach - stride)
-            grown = join(_meet(deepest, strides)).unionByName(walks)
+            grown = join(meet(deepest, strides)).unionByName(walks)
             reach += stride
         walks = snapshot(condense(grown))
     return walks.where("src IS NULL")

@@ -1,17 +1,20 @@
 """Calculations along the order of a whole table, without moving it to one task."""
 
 from collections.abc import Mapping, Sequence
+from decimal import Context, localcontext
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.operators.joins import lookup
+from kerbflow.operators.skew import hot_keys, split_hot
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.values import values_frame
 
 BLOCK = "_block"
 _NEIGHBOURHOOD_ROWS = 4096
+_DECIMAL_DIGITS = 38
 
 
 def ordered_blocks(
@@ -28,18 +31,20 @@ def ordered_blocks(
 def running_counts(
     rows: DataFrame, order: Sequence[str], steps: Mapping[str, Column]
 ) -> DataFrame:
-    """Add, for each named whole number in ``steps``, its sum up to and including the row.
+    """Add, for each named integer or decimal in ``steps``, its sum up to and including the row.
 
     Each block sums its own rows and adds what came before it. Only the totals of the blocks,
     one row per shuffle partition, are brought together.
     """
     blocks = ordered_blocks(rows.withColumns(dict(steps)), order)
-    totals = sorted(blocks.groupBy(BLOCK).agg(*(F.sum(n).alias(n) for n in steps)).collect())
-    before = (accumulate([block[name] for block in totals], initial=0) for name in steps)
+    sums = blocks.groupBy(BLOCK).agg(*(F.sum(n).alias(n) for n in steps))
+    totals = sorted(sums.collect())
+    with localcontext(Context(prec=_DECIMAL_DIGITS)):
+        before = [list(accumulate((block[name] for block in totals), initial=0)) for name in steps]
     carried = values_frame(
         rows.sparkSession,
         zip((block[BLOCK] for block in totals), *before),
-        ", ".join([f"{BLOCK} int", *(f"_before_{name} bigint" for name in steps)]),
+        ", ".join([f"{BLOCK} int", *(f"_before_{name} {kind}" for name, kind in sums.dtypes[1:])]),
     )
     so_far = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -61,6 +66,40 @@ def running_within(
     return opened.select(*rows.columns, (F.col(name) - F.col("_opening")).alias(name))
 
 
+def with_count_and_next(
+    rows: DataFrame, key: str, order: str, counted: Column, shown: Column, *, like: DataFrame
+) -> DataFrame:
+    """Along each key's rows, add how many were ``counted`` ``so_far``, and the ``next`` one.
+
+    ``next`` is what is ``shown`` of the following row, null for the last. An ordinary key takes one
+    window. The hot keys, which are looked for in the plain table ``like``, are cut into blocks.
+    """
+
+    def along(part: DataFrame, *group: str) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(order)
+        so_far = F.count_if(counted).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        return part.withColumns({"so_far": so_far, "next": F.lead(shown).over(window)})
+
+    if not (hot := hot_keys(like, [key])):
+        return along(rows, key)
+    crowded, ordinary = split_hot(rows, [key], hot)
+    blocks, in_turn = ordered_blocks(crowded, [key, order]), Window.partitionBy(key).orderBy(BLOCK)
+    seams = (
+        blocks.groupBy(key, BLOCK)
+        .agg(F.count_if(counted).alias("_own"), F.min_by(shown, order).alias("_first"))
+        .select(
+            key,
+            BLOCK,
+            (F.sum("_own").over(in_turn) - F.col("_own")).alias("_earlier"),
+            F.lead("_first").over(in_turn).alias("_following"),
+        )
+    )
+    sewn = lookup(along(blocks, key, BLOCK), snapshot(seams), [key, BLOCK], like=blocks).select(
+        *rows.columns, F.expr("so_far + _earlier AS so_far"), F.coalesce("next", "_following")
+    )
+    return along(ordinary, key).union(sewn)
+
+
 def with_serial(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2`` and so on, in ``order`` and without gaps."""
     numbered = running_counts(rows, order, {name: F.lit(1)})

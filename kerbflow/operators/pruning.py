@@ -1,33 +1,46 @@
 """Reading only the part of a large table that a small batch can match."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.sizes import looks_small
 
-_RANGES = 16
+# The batch's keys are summed up in this many equal cells, and those joined into fewer ranges.
+_CELLS = 1 << 14
+_RANGES = 128
 
 
-def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose ``key``, an integer or a date, is in a few ranges around the batch's.
+def near_keys(stored: DataFrame, batch: DataFrame, key: str, *, width: int = 1) -> DataFrame:
+    """The stored rows whose ``key``, an integer or a date, is in some ranges around the batch's.
 
-    The ranges cover every non-null key of the batch. They are constants, so the scan skips the
-    files and row groups that lie outside them. A table so small that reading it costs less than
-    finding the ranges is returned whole.
+    The ranges cover ``width`` values from every non-null key of the batch on, and leave out the
+    widest gaps between them, so that a few stray keys do not draw in all that lies in between.
+    They are constants, so the scan skips the files and row groups outside them. A table so small
+    that reading it costs less than finding the ranges is returned whole.
     """
     if looks_small(stored):
         return stored
     is_date = dict(batch.dtypes)[key] == "date"
     keys = batch.select((F.unix_date(key) if is_date else F.col(key)).alias("number")).dropna()
     lowest, highest = keys.agg(F.min("number"), F.max("number")).fillna(0).first()
-    cell = F.floor((F.col("number") - float(lowest)) * (_RANGES / (highest - lowest + 1)))
-    ranges = sorted(keys.groupBy(cell).agg(F.min("number"), F.max("number")).collect())
+    cell = F.floor((F.col("number") - float(lowest)) * (_CELLS / (highest - lowest + 1)))
+    cells = keys.groupBy(cell).agg(F.min("number"), F.max("number")).collect()
+    ranges = _split_at_widest_gaps(sorted((low, high + width - 1) for _, low, high in cells))
 
     def bound(number: int) -> Column:
         return F.date_from_unix_date(F.lit(number)) if is_date else F.lit(number)
 
-    inside = (F.col(key).between(bound(low), bound(high)) for _, low, high in ranges)
-    return stored.where(reduce(or_, inside, F.lit(False)))
+    inside = [F.col(key).between(bound(low), bound(high)) for low, high in ranges]
+    return stored.where(_any_of(inside or [F.lit(False)]))
+
+
+def _split_at_widest_gaps(cells: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    gaps = sorted((cells[at - 1][1] - cells[at][0], at) for at in range(1, len(cells)))
+    cuts = [0, *sorted(at for gap, at in gaps[: _RANGES - 1] if gap < -1), len(cells)]
+    return [(cells[first][0], cells[stop - 1][1]) for first, stop in zip(cuts, cuts[1:]) if stop]
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """Nested by halves, because Spark and Parquet recurse once per level."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]

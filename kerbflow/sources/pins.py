@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.errors import ConfigurationError
+from kerbflow.operators.digests import table_digest
 from kerbflow.operators.frames import tagged_union
 from kerbflow.sources import filesystem
 from kerbflow.sources.warehouse import Table
@@ -29,7 +30,27 @@ def pin_inputs(pins: Table, tables: Mapping[str, DataFrame]) -> None:
     pins.append(files)
 
 
+def require_same_rows(copied: DataFrame, given: DataFrame, name: str) -> None:
+    """Fail if an input table no longer holds exactly the rows that an earlier run has copied."""
+    both = {"copied": copied.select(given.columns), "given": given}
+    digests = tagged_union({side: table_digest(rows) for side, rows in both.items()}, "side")
+    found = {row.side: row for row in digests.collect()}
+    if found["copied"].digest != found["given"].digest:
+        raise ConfigurationError(
+            f"table {name} has changed since its {found['copied'].rows} rows were copied to the "
+            f"output folder, and now has {found['given'].rows}; give a new output folder"
+        )
+
+
+def file_listing(rows: DataFrame) -> DataFrame:
+    """One row for each file that a table is read from."""
+    return rows.sparkSession.read.format("binaryFile").load(list(map(path_of, rows.inputFiles())))
+
+
+def path_of(uri: str) -> str:
+    """The path under which Spark's readers find exactly the file that Spark has named."""
+    return filesystem.literal(unquote(uri))
+
+
 def _files_of(rows: DataFrame) -> DataFrame:
-    paths = [filesystem.literal(unquote(uri)) for uri in rows.inputFiles()]
-    listing = rows.sparkSession.read.format("binaryFile").load(paths)
-    return listing.select("path", "length", "modificationTime")
+    return file_listing(rows).select("path", "length", "modificationTime")

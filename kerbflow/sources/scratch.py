@@ -47,10 +47,29 @@ def snapshot(rows: DataFrame) -> DataFrame:
     Like a reliable checkpoint this cuts the lineage. Being Parquet, the copy also gives later
     steps a measured size, column pruning and filter pushdown.
     """
-    path = scratch_folder(rows.sparkSession, "snapshot")
+    return _written(rows, _snapshot_folder(rows.sparkSession))
+
+
+class Passes:
+    """The snapshots of a loop in which each pass needs only the one before it."""
+
+    def __init__(self):
+        self._own_folder: str | None = None
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Take a :func:`snapshot`, and remove the previous one that this object took."""
+        previous, self._own_folder = self._own_folder, _snapshot_folder(rows.sparkSession)
+        kept = _written(rows, self._own_folder)
+        if previous:
+            filesystem.remove(rows.sparkSession, previous)
+        return kept
+
+
+def _snapshot_folder(spark: SparkSession) -> str:
+    path = scratch_folder(spark, "snapshot")
     if (taken := _temporary.get()) is not None:
         taken.append(path)
-    return _written(rows, path)
+    return path
 
 
 def is_snapshot_file(path: str) -> bool:

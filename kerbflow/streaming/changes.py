@@ -7,6 +7,7 @@ from kerbflow.jobs.audit.trail import AuditTrail
 from kerbflow.jobs.changes.merges import deciding_changes, merged_collections
 from kerbflow.operators.constraints import quarantine
 from kerbflow.rules import CHANGE_CHECKS
+from kerbflow.sources.incremental import IncrementalTable
 from kerbflow.sources.journal import not_yet_in
 from kerbflow.sources.tables import Folders, read_table, read_tables
 from kerbflow.sources.warehouse import Warehouse, side_by_side
@@ -18,7 +19,7 @@ from kerbflow.streaming.feeds import (
     pin_static_tables,
     replay,
 )
-from kerbflow.streaming.sinks import IncrementalTable, for_each_batch
+from kerbflow.streaming.sinks import for_each_batch
 
 _AUDIT_JOB = "audit"
 _MERGE_JOB = "collection_merge"

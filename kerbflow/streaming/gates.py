@@ -21,11 +21,12 @@ from kerbflow.jobs.limits.vehicle import (
 )
 from kerbflow.jobs.views import requests_to
 from kerbflow.operators.constraints import Check, not_null, quarantine
+from kerbflow.sources.incremental import IncrementalTable
 from kerbflow.sources.journal import not_yet_in
 from kerbflow.sources.tables import Folders, read_table, read_tables
 from kerbflow.sources.warehouse import Table, Warehouse, side_by_side
 from kerbflow.streaming.feeds import DEFAULT_BATCHES, Inbox, in_order, pin_static_tables, replay
-from kerbflow.streaming.sinks import IncrementalTable, for_each_batch
+from kerbflow.streaming.sinks import for_each_batch
 
 _VEHICLE_JOB = "vehicle_gate"
 _BUSINESS_JOB = "business_gate"

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbflow.operators.joins import pair_join
+from kerbflow.sources.incremental import IncrementalTable, batch_label, stamped
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.tables import Folders, read_tables
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.streaming.feeds import DEFAULT_BATCHES, Inbox, in_any_order, replay
-from kerbflow.streaming.sinks import IncrementalTable, batch_label, for_each_batch, stamped
+from kerbflow.streaming.sinks import for_each_batch
 
 PAIRS = "matched_pair"
 

@@ -11,10 +11,11 @@ from kerbflow.functions.measures import TOTAL, total
 from kerbflow.jobs.limits.plants import charges
 from kerbflow.operators.joins import lookup
 from kerbflow.operators.pruning import near_keys
+from kerbflow.sources.incremental import UpsertTable
 from kerbflow.sources.tables import Folders, read_tables
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.streaming.feeds import DEFAULT_BATCHES, Inbox, in_any_order, pin_static_tables, replay
-from kerbflow.streaming.sinks import UpsertTable, for_each_batch
+from kerbflow.streaming.sinks import for_each_batch
 
 _CITY_JOB = "city_daily_totals"
 _PLANT_JOB = "plant_capacity"

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from kerbflow.catalog import all_jobs, equivalent_sql
 from kerbflow.jobs.audit.trail import AuditTrail
+from kerbflow.sources import incremental
 from kerbflow.sources.tables import read_table, read_tables
 from kerbflow.sources.values import values_frame
 from kerbflow.sources.warehouse import Warehouse
-from kerbflow.streaming import changes, feeds, gates, routing, sinks, totals
+from kerbflow.streaming import changes, feeds, gates, routing, totals
 from tests.awkward import awkward_tables
 from tests.support import DAY, assert_matches_sql, plan_of, records, rows_of, write_tables
 
@@ -45,7 +46,7 @@ def test_stream_resumes_in_the_middle_of_a_batch(spark, folder, warehouse, stopp
 def test_aggregation_keeps_its_state_when_a_written_batch_is_repeated(
     spark, folder, warehouse, stopped_at, monkeypatch
 ):
-    monkeypatch.setattr(sinks, "MAX_PARTS", 1)
+    monkeypatch.setattr(incremental, "MAX_PARTS", 1)
     job = all_jobs()["stream_city_daily_totals"]
     # The third write combines the parts, just after the second batch has been stored.
     with stopped_at("city_daily_total_updates", write=3):
@@ -139,10 +140,10 @@ def test_day_loads_hold_over_many_batches_and_a_restart(spark, as_if_large, ware
 
 
 def test_a_run_removes_the_parts_that_it_has_itself_replaced(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_PARTS", 2)
+    monkeypatch.setattr(incremental, "MAX_PARTS", 2)
     earlier_run = Warehouse(spark, warehouse.folder).table("ids")
-    sinks.IncrementalTable(earlier_run, ["id"]).add(spark.range(1), 0)
-    state = sinks.IncrementalTable(warehouse.table("ids"), ["id"])
+    incremental.IncrementalTable(earlier_run, ["id"]).add(spark.range(1), 0)
+    state = incremental.IncrementalTable(warehouse.table("ids"), ["id"])
     for batch_id in range(1, 9):
         state.add(spark.range(batch_id, batch_id + 1), batch_id)
     assert rows_of(state.read()) == [(n,) for n in range(9)]
