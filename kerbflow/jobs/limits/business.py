@@ -8,7 +8,7 @@ from kerbflow.jobs.limits import outcomes
 from kerbflow.jobs.limits.rulebook import daily_limit
 from kerbflow.operators.gate import admit_in_order
 from kerbflow.operators.joins import lookup
-from kerbflow.sources.journal import Journal, not_yet_in
+from kerbflow.sources.journal import Journal, not_yet_in, require_in_order
 from kerbflow.sources.tables import Folders, read_table, warehouse_apart
 from kerbflow.sources.warehouse import Warehouse
 
@@ -47,8 +47,9 @@ def business_limit_load(
 
     Each is accepted or else invalid, a duplicate or over the limit. A refused pickup adds
     nothing, so a later, lighter one can pass. A later run judges only new arrivals, on top of
-    what is stored. With ``strict``, any refusal fails the run and no pickup is written. Returns
-    all decisions so far.
+    what is stored, and fails if one belongs before a judged pickup of its id or collector's day.
+    With ``strict``, any refusal fails the run and no pickup is written. Returns all decisions so
+    far.
     """
     pickups = read_table(spark, data_dir, "collection_fragment")
     warehouse = warehouse_apart(spark, data_dir, output_dir)
@@ -59,6 +60,9 @@ def business_limit_load(
     journal = Journal(warehouse, "pickup_decision", outputs)
     earlier = journal.table.read() if journal.table.exists() else None
     arrivals = not_yet_in(journal.table, pickups, "arrival_no")
+    if earlier is not None:
+        valid = earlier.where("outcome <> 'invalid'")
+        require_in_order(arrivals, valid, ["arrival_no"], ["collection_id"], COLLECTOR_DAY)
     decisions = _judge(arrivals, earlier, daily_limit(warehouse, data_dir))
     journal.record(outcomes.all_accepted(decisions) if strict else decisions)
     return journal.table.read().select("arrival_no", "collection_id", "outcome", "attempted_total")

@@ -15,12 +15,11 @@ from kerbflow.operators.gate import admit_in_order
 from kerbflow.operators.joins import lookup
 from kerbflow.rules import DISPOSAL_STATUSES
 from kerbflow.schemas import columns_of
-from kerbflow.sources.journal import Journal, not_yet_in
+from kerbflow.sources.journal import Journal, not_yet_in, require_in_order
 from kerbflow.sources.tables import Folders, read_tables, warehouse_apart
 
 # A plant must keep some capacity, and this is the least that can be stored.
 _SMALLEST_CAPACITY = Decimal("0.01")
-_LARGEST_AMOUNT = Decimal("99999999.99")
 
 
 def charges(
@@ -50,8 +49,8 @@ def plant_capacity_remaining(
 ) -> DataFrame:
     """Subtract all disposals from each plant's capacity, refusing none, and store the plants.
 
-    ``processing_plant`` is stored with the remaining capacities, for later jobs to read. One that
-    its column cannot hold is stored at that column's limit, and exactly in ``plant_capacity``.
+    ``processing_plant`` is stored with the remaining capacities, for later jobs to read. If one
+    needs more than the declared ten digits, the column is stored with twenty.
     """
     plants, disposals, collections = read_tables(
         spark, data_dir, "processing_plant", "disposal", "waste_collection"
@@ -59,7 +58,8 @@ def plant_capacity_remaining(
     closing = drawn_down(plants, charges(disposals, collections))
     warehouse = warehouse_apart(spark, data_dir, output_dir)
     stored = warehouse.table("plant_capacity").replace(closing)
-    warehouse.table("processing_plant").replace(_as_plants(stored))
+    all_fit = stored.where(F.col("remaining_capacity").try_cast(AMOUNT).isNull()).isEmpty()
+    warehouse.table("processing_plant").replace(_as_plants(stored, AMOUNT if all_fit else TOTAL))
     return stored.selectExpr(
         "plant_id", "capacity AS opening_capacity", "charged_weight", "remaining_capacity"
     )
@@ -90,8 +90,8 @@ def disposal_intake(
 
     A disposal is refused as unknown_reference, invalid or plant_full, whichever applies first. A
     refused one uses nothing, so a later, lighter one can pass. The input plants hold the opening
-    capacities. A later run judges only new disposals, after those charged before. Returns all
-    decisions so far.
+    capacities. A later run judges only new disposals, and fails if one belongs before a judged
+    disposal of its plant. Returns all decisions so far.
     """
     plants, disposals, collections = read_tables(
         spark, data_dir, "processing_plant", "disposal", "waste_collection"
@@ -103,6 +103,9 @@ def disposal_intake(
     }
     journal = Journal(warehouse, "disposal_decision", outputs)
     new = not_yet_in(journal.table, disposals, "disposal_id")
+    if journal.table.exists():
+        weighed = journal.table.read().where("remaining IS NOT NULL")
+        require_in_order(new, weighed, ["date_processed", "disposal_id"], ["plant_id"])
     decisions = _judge(new, collections, _after_charges(plants, journal))
     journal.record(outcomes.all_accepted(decisions) if strict else decisions)
     warehouse.table("processing_plant").replace(_after_charges(plants, journal))
@@ -115,10 +118,9 @@ def _after_charges(plants: DataFrame, journal: Journal) -> DataFrame:
     return _as_plants(drawn_down(plants, outcomes.accepted(journal.table.read())))
 
 
-def _as_plants(closing: DataFrame) -> DataFrame:
-    bound = F.lit(_LARGEST_AMOUNT)
-    left = F.least(F.greatest("remaining_capacity", -bound), bound)
-    return closing.withColumn("capacity", left.cast(AMOUNT)).select(columns_of("processing_plant"))
+def _as_plants(closing: DataFrame, kind: str = AMOUNT) -> DataFrame:
+    left = F.col("remaining_capacity").cast(kind)
+    return closing.withColumn("capacity", left).select(columns_of("processing_plant"))
 
 
 def _judge(disposals: DataFrame, collections: DataFrame, plants: DataFrame) -> DataFrame:

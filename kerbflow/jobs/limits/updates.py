@@ -11,7 +11,7 @@ from kerbflow.operators.changes import last_per_key, update_from
 from kerbflow.operators.guarded import apply_in_order
 from kerbflow.operators.joins import lookup
 from kerbflow.operators.ordering import running_within
-from kerbflow.sources.journal import Journal, not_yet_in
+from kerbflow.sources.journal import Journal, not_yet_in, require_in_order
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.tables import Folders, adopt_table, read_table
 from kerbflow.sources.warehouse import Table, Warehouse
@@ -27,7 +27,8 @@ def business_limit_update(
     An update is refused as not_found, invalid or over_limit, whichever applies first, and then
     changes nothing. It is over the limit if its collection's day would then weigh more than the
     active rule allows, even where it lowers that total. A later run judges only new requests, on
-    the table as it is stored. Returns all decisions so far.
+    the table as it is stored, and fails if one belongs before a judged request of its day. Returns
+    all decisions so far.
     """
     changes = read_table(spark, data_dir, "collection_change")
     warehouse = Warehouse(spark, output_dir)
@@ -36,6 +37,13 @@ def business_limit_update(
     journal = Journal(warehouse, "update_decision", outputs)
     _apply_decided(journal.table, collections)
     updates = not_yet_in(journal.table, requests_to(changes, "UPDATE"), "change_id")
+    if journal.table.exists():
+        shifts = collections.read().select("collection_id", *SHIFT)
+        new, judged = (
+            lookup(requests.select(*_REQUEST), shifts, "collection_id")
+            for requests in (updates, journal.table.read())
+        )
+        require_in_order(new, judged, ["change_id"], SHIFT)
     limit = daily_limit(warehouse, data_dir)
     journal.record(_judge(updates.select(*_REQUEST, "op"), collections.read(), limit, changes))
     _apply_decided(journal.table, collections)

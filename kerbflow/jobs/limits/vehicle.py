@@ -12,7 +12,7 @@ from kerbflow.operators.gate import admit_in_order
 from kerbflow.operators.joins import lookup, with_match
 from kerbflow.rules import WHOLE_COLLECTION
 from kerbflow.schemas import PARENTS, PRIMARY_KEYS, columns_of
-from kerbflow.sources.journal import Journal, not_yet_in
+from kerbflow.sources.journal import Journal, not_yet_in, require_in_order
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.tables import (
     Folders,
@@ -63,8 +63,9 @@ def collection_intake(
 
     A request is refused as invalid, unknown_reference, duplicate or over_capacity, whichever
     applies first. A refused request uses no capacity, so a later, lighter one can pass. A later
-    run judges only new requests, on top of what is stored. With ``strict``, any refusal fails the
-    run and nothing is written. Returns all decisions so far.
+    run judges only new requests, on top of what is stored, and fails if one belongs before a judged
+    request of its id or shift. With ``strict``, any refusal fails the run and nothing is written.
+    Returns all decisions so far.
     """
     changes = read_table(spark, data_dir, "collection_change")
     warehouse = warehouse_apart(spark, data_dir, output_dir)
@@ -77,6 +78,8 @@ def collection_intake(
     outputs = {"waste_collection": admitted, "refused_collection": outcomes.rejected}
     journal = Journal(warehouse, "collection_decision", outputs)
     inserts = not_yet_in(journal.table, requests_to(changes, "INSERT"), "change_id")
+    if journal.table.exists():
+        require_in_order(inserts, _claims(journal), ["change_id"], ["collection_id"], SHIFT)
     decisions = _judge_inserts(spark, [warehouse.folder, *folder_list(data_dir)], inserts, journal)
     if strict:
         decisions = outcomes.all_accepted(decisions)
@@ -85,6 +88,10 @@ def collection_intake(
     return journal.table.read().select("change_id", "collection_id", "outcome", "attempted_total")
 
 
+def _claims(journal: Journal) -> DataFrame:
+    return journal.table.read().where("outcome NOT IN ('invalid', 'unknown_reference')")
+
+
 def _judge_inserts(
     spark: SparkSession, tables: Folders, inserts: DataFrame, journal: Journal
 ) -> DataFrame:
@@ -100,8 +107,7 @@ def _judge_inserts(
 
     taken = collections.select("collection_id")
     if journal.table.exists():
-        judged = journal.table.read().where("outcome NOT IN ('invalid', 'unknown_reference')")
-        taken = taken.union(judged.select("collection_id"))
+        taken = taken.union(_claims(journal).select("collection_id"))
     claimed = outcomes.reject_duplicates(screened, taken, "collection_id", "change_id")
     weighed = weigh_against_capacity(
         with_load_and_capacity(claimed, shift_loads(collections), collectors, like=screened),

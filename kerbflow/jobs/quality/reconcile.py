@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from kerbflow.errors import verify
 from kerbflow.functions.measures import or_zero
-from kerbflow.jobs.views import NODE_DISPOSALS, current_disposals
+from kerbflow.jobs.views import NODE_DISPOSALS, read_node_disposals
 from kerbflow.operators.changes import delete_keys
 from kerbflow.operators.frames import row_counts, rows_per_key, tagged_union
 from kerbflow.schemas import PRIMARY_KEYS
 from kerbflow.sources.scratch import snapshot
-from kerbflow.sources.tables import Folders, read_tables
+from kerbflow.sources.tables import Folders, read_table, read_tables
 from kerbflow.sources.warehouse import Warehouse
 
 BUSINESS_TABLES = (
@@ -55,10 +55,11 @@ def orphan_counts(
     A pickup with two disposals makes two pairs. ``above_id`` confines the check to the
     collections written since a known good id.
     """
-    pickups, log = read_tables(spark, data_dir, "collection_fragment", "disposal_log")
+    pickups = read_table(spark, data_dir, "collection_fragment")
+    disposals = read_node_disposals(spark, data_dir)
     key, sent, disposed = F.col("collection_id"), F.col("sent"), F.col("disposed")
     return (
-        rows_per_key({"sent": pickups, "disposed": current_disposals(log)}, "collection_id")
+        rows_per_key({"sent": pickups, "disposed": disposals}, "collection_id")
         .where(key.isNotNull() if above_id is None else key > above_id)
         .agg(
             or_zero(F.sum(sent * disposed)).alias("matched_pairs"),
@@ -76,8 +77,8 @@ def orphan_recovery(
     Rows without a collection id are no orphans and stay. The cleaned tables are stored as
     ``collection_fragment`` and ``node_disposal``, and checked again from there.
     """
-    pickups, log = read_tables(spark, data_dir, "collection_fragment", "disposal_log")
-    before = {"collection": pickups, "disposal": snapshot(current_disposals(log))}
+    pickups = read_table(spark, data_dir, "collection_fragment")
+    before = {"collection": pickups, "disposal": snapshot(read_node_disposals(spark, data_dir))}
     orphaned = snapshot(_orphaned_ids(before))
     cleaned = (delete_keys(rows, orphaned, "collection_id").remaining for rows in before.values())
     stored = Warehouse(spark, output_dir).replace_all(

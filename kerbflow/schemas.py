@@ -64,6 +64,9 @@ PRIMARY_KEYS = {
     "disposal": "disposal_id",
 }
 
+# Other types that a column may have. A capacity drawn down without a check can outgrow its own.
+WIDER_TYPES = {("processing_plant", "capacity"): "decimal(20,2)"}
+
 UNIQUE_COLUMNS = {"collector": "vehicle_no", "waste_type": "type_name"}
 
 # The parents of each child table. A child carries its parent's key under the same name.

@@ -1,11 +1,12 @@
 """Appending to several tables exactly once, by writing down the decisions first."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.errors import ConfigurationError
 from kerbflow.sources.warehouse import Table, Warehouse, side_by_side
 
 
@@ -17,6 +18,26 @@ def not_yet_in(table: Table, rows: DataFrame, key: str) -> DataFrame:
     return rows.join(stored.select(key), key, "left_anti").select(rows.columns)
 
 
+def require_in_order(
+    new: DataFrame, judged: DataFrame, order: Sequence[str], *groups: Sequence[str]
+) -> None:
+    """Fail if a new request belongs before a judged one with which it shares one of the groups.
+
+    Only then could judging it now give other decisions than one run over all requests would.
+    """
+    place = F.struct(*order)
+    later = judged.where(F.col(order[0]) >= new.agg(F.min(order[0])).scalar())
+    for group in map(list, groups):
+        first = new.groupBy(group).agg(F.min(place).alias("late"))
+        last = later.groupBy(group).agg(F.max(place).alias("judged"))
+        if clash := first.join(last, group).where("late < judged").first():
+            shared = ", ".join(f"{name} {clash[name]}" for name in group)
+            raise ConfigurationError(
+                f"{order[-1]} {clash.late[-1]} comes too late: it belongs before {clash.judged[-1]}"
+                f", which was judged for the same {shared}; give a new output folder"
+            )
+
+
 class Journal:
     """A table of decisions, and the tables that follow from it.
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbflow.errors import ConfigurationError, MissingTableError, SchemaMismatchError
-from kerbflow.schemas import columns_of, schema_of
+from kerbflow.schemas import WIDER_TYPES, columns_of, schema_of
 from kerbflow.sources import filesystem
+from kerbflow.sources.pins import require_same_rows
 from kerbflow.sources.warehouse import Table, Warehouse, side_by_side
 
 # One folder of tables, or several of which the first that holds a table supplies it.
@@ -69,10 +70,16 @@ def warehouse_apart(spark: SparkSession, data_dir: Folders, output_dir: str | No
 
 
 def adopt_table(warehouse: Warehouse, data_dir: Folders, name: str) -> Table:
-    """The warehouse's table to append to, which starts as a copy of the input the first time."""
-    table = warehouse.table(name)
+    """The warehouse's table to append to, which starts as a copy of the input the first time.
+
+    It is an error if the input has changed since, for the copy would silently lack the change.
+    """
+    table, spark = warehouse.table(name), warehouse.spark
     if not table.exists():
-        table.replace(read_table(warehouse.spark, data_dir, name), "opening")
+        table.replace(read_table(spark, data_dir, name), "opening")
+    elif "opening" in table.labels():
+        if folder_holding(spark, data_dir, name) not in (None, warehouse.folder):
+            require_same_rows(table.read_part("opening"), read_table(spark, data_dir, name), name)
     return table
 
 
@@ -82,7 +89,7 @@ def _verified(rows: DataFrame, name: str) -> DataFrame:
     differences = [
         f"{column} should be {kind} but is {found.get(column, 'missing')}"
         for column, kind in declared.items()
-        if found.get(column) != kind
+        if found.get(column) not in (kind, WIDER_TYPES.get((name, column), kind))
     ]
     if differences:
         raise SchemaMismatchError(f"table {name}: {'; '.join(differences)}")

@@ -13,9 +13,11 @@ from kerbflow.jobs.changes.inserts import collection_insert_ignore
 from kerbflow.jobs.changes.merges import collection_merge
 from kerbflow.jobs.limits.plants import plant_capacity_remaining
 from kerbflow.jobs.limits.vehicle import collection_intake
+from kerbflow.jobs.quality.reconcile import orphan_recovery
 from kerbflow.jobs.reports.core import plant_processing_summary
 from kerbflow.plans.central import core_end_to_end_run
 from kerbflow.plans.nodes import node_end_to_end_run
+from kerbflow.sources.tables import adopt_table
 from kerbflow.streaming.gates import stream_business_limit_gate
 from kerbflow.streaming.totals import stream_city_daily_totals
 from tests.awkward import awkward_tables
@@ -159,3 +161,73 @@ def test_reports_see_the_capacity_that_is_left(spark, inputs, warehouse):
     assert rows_of(summary, "remaining_capacity") == [(70,)]
     with pytest.raises(ConfigurationError, match="both input and output"):
         plant_capacity_remaining(spark, [warehouse.folder, folder], warehouse.folder)
+
+
+def test_a_capacity_beyond_its_declared_type_is_stored_exactly(spark, inputs, warehouse):
+    folder = inputs(
+        processing_plant=[{"capacity": 100}],
+        waste_collection=[{"weight": 90_000_000}],
+        disposal=records("disposal_id", (1,), (2,)),
+    )
+    plant_capacity_remaining(spark, folder, warehouse.folder)
+    summary = plant_processing_summary(spark, [warehouse.folder, folder])
+    assert rows_of(summary, "remaining_capacity") == [(-179_999_900,)]
+
+
+def gate_tables(name, requests):
+    """The input of a gate for requests ``(number, group, weight)``, where each group has 100 kg."""
+    shift = {"client_id": 1, "type_id": 1, "date_collected": DAY}
+    tables = {
+        "collector": records("collector_id", (1,), (2,), vehicle_capacity=100),
+        "client": [{}],
+        "waste_type": [{}],
+        "processing_plant": records("plant_id", (1,), (2,), capacity=100),
+        "waste_collection": records(
+            "collection_id collector_id weight", (1, 1, 1), (2, 2, 1), (30, 9, 30), (80, 9, 80)
+        ),
+    }
+    numbered = [(number, 100 + number, group, weight) for number, group, weight in requests]
+    columns = "change_id collection_id collector_id weight"
+    feeds = {
+        "collection_intake": records(columns, *numbered, op="INSERT", **shift),
+        "business_limit_update": records("change_id collection_id weight", *requests, op="UPDATE"),
+    }
+    pickups = "arrival_no collection_id collector_id weight_kg"
+    return tables | {
+        "collection_change": feeds.get(name, []),
+        "collection_fragment": records(pickups, *numbered, collection_date=DAY),
+        "disposal": records("disposal_id plant_id collection_id", *requests, status="Pending"),
+    }
+
+
+@pytest.mark.parametrize(
+    "name", ["business_limit_load", "business_limit_update", "collection_intake", "disposal_intake"]
+)
+def test_gate_takes_a_late_request_only_if_its_order_cannot_matter(spark, inputs, warehouse, name):
+    def run(output_dir, *requests):
+        return rows_of(all_jobs()[name](spark, inputs(**gate_tables(name, requests)), output_dir))
+
+    newer, unrelated, older = (9, 1, 30), (4, 2, 80), (5, 1, 80)
+    run(warehouse.folder, newer)
+    with pytest.raises(ConfigurationError, match="5 comes too late: it belongs before 9"):
+        run(warehouse.folder, newer, older)
+    assert run(warehouse.folder, newer, unrelated) == run(None, newer, unrelated)
+
+
+@pytest.mark.parametrize(
+    "name", ["business_limit_update", "collection_intake", "collection_insert_ignore"]
+)
+def test_a_grown_input_table_is_refused_and_not_passed_over(spark, inputs, warehouse, name):
+    adopt_table(warehouse, inputs(waste_collection=[{}]), "waste_collection")
+    grown = inputs(waste_collection=records("collection_id", (1,), (2,)))
+    with pytest.raises(ConfigurationError, match="waste_collection has changed .* now has 2"):
+        all_jobs()[name](spark, grown, warehouse.folder)
+
+
+def test_a_second_recovery_finds_no_orphan(spark, inputs, warehouse):
+    log = records("log_id disposal_id collection_id", (1, 1, 1), (2, 2, 9), op="INSERT")
+    pickups = records("arrival_no collection_id", (1, 1), (2, 2))
+    folder = inputs(collection_fragment=pickups, disposal_log=log)
+    assert rows_of(orphan_recovery(spark, folder, warehouse.folder), "orphans") == [(1,), (1,)]
+    for again in (warehouse.folder, [warehouse.folder, folder]):
+        assert rows_of(orphan_recovery(spark, again), "orphans") == [(0,), (0,)]
