@@ -1,33 +1,44 @@
-"""General inserts, updates and deletes on the core tables, each applied whole or refused whole.
+"""General inserts, updates and deletes on stored tables, each applied whole or refused whole.
 
 Conditions and values are SQL over the table's columns. A statement is refused if any of its rows
-would break a key, a required column, a check, a reference or a column's type.
+would break a key, a required column, a check, a reference, a column's type or a weight limit. An
+applied one also draws down plants, cascades or is audited, as its table calls for.
+
+The matched rows and the verdict are stored first. Writing the statement's own table then makes it
+count, and whatever a stop leaves undone after that is completed before the next statement.
 """
 
 import hashlib
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow.errors import ConfigurationError, SchemaMismatchError
 from kerbflow.functions.measures import AMOUNT, TOTAL, or_zero, total
+from kerbflow.jobs.changes.node_tables import NODE_KEYS, with_generated_columns, with_node_checks
+from kerbflow.jobs.changes.triggers import ALSO_CHANGED, CHARGE, follow_up, with_limit_checks
 from kerbflow.jobs.quality.core_constraints import row_checks, with_key_checks
+from kerbflow.jobs.views import NODE_DISPOSALS, read_node_disposals
 from kerbflow.operators.changes import conform, default_of, delete_where
-from kerbflow.operators.constraints import Check, breaks_any
+from kerbflow.operators.constraints import REASONS, Check, with_reasons
+from kerbflow.operators.digests import table_digest
 from kerbflow.operators.frames import union_all
 from kerbflow.operators.joins import with_match
 from kerbflow.schemas import PARENTS, PRIMARY_KEYS
-from kerbflow.sources.scratch import snapshot
-from kerbflow.sources.tables import Folders, adopt_table, folder_list, read_tables, warehouse_apart
-from kerbflow.sources.warehouse import Warehouse
+from kerbflow.sources.scratch import snapshot, temporary_snapshots
+from kerbflow.sources.tables import Folders, adopt_table, folder_list, read_tables
+from kerbflow.sources.warehouse import Table, Warehouse
 
 STATEMENT_LOG = "statement_log"
+# The tables that statements can change, with their keys.
+TABLE_KEYS = PRIMARY_KEYS | NODE_KEYS
 
 _LATEST_VERDICT = "statement_verdict"
+_MATCHED_ROWS = "statement_rows"
 
 
 class _Effect(NamedTuple):
@@ -40,52 +51,69 @@ class _Effect(NamedTuple):
 
 @dataclass(frozen=True)
 class Insert:
-    """Add rows. A column that they lack takes its default, or else null."""
+    """Add rows. A column that they lack is generated, takes its default, or else is null."""
 
     table: str
     rows: DataFrame
 
     def text(self) -> str:
-        """The statement in words, with a checksum that stands for its rows."""
-        checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)"))
-        count, digest = self.rows.agg(F.count("*"), checksum).first()
-        return f"INSERT INTO {self.table} {count} rows with checksum {digest}"
+        """The statement in words, with a digest that stands for its rows."""
+        return f"INSERT INTO {self.table} {_described(self.rows)}"
+
+    def without(self, refused: DataFrame) -> "Insert":
+        """The statement less its :func:`refused_rows`."""
+        return replace(self, rows=self.rows.exceptAll(conform(refused, self.rows.schema)))
 
     def effect(self, stored: DataFrame, tables: Folders) -> _Effect:
         """What the statement would do to the ``stored`` table."""
+        rows = with_generated_columns(self.table, self.rows, stored)
         values = {field.name: default_of(field) for field in stored.schema}
-        values |= {name: F.col(name) for name in self.rows.columns}
-        return _with_new_rows(self.table, self.rows, values, stored, tables)
+        values |= {name: F.col(name) for name in rows.columns}
+        return _with_new_rows(self.table, "INSERT", rows, values, stored, tables)
 
 
 @dataclass(frozen=True)
 class Update:
-    """Set columns where a condition is true. All expressions see the old row."""
+    """Set columns where a condition is true, but for ``spared`` keys. Values see the old row."""
 
     table: str
     values: Mapping[str, str]
     where: str = "true"
+    spared: DataFrame | None = None
 
     def text(self) -> str:
         """The statement as SQL."""
         assignments = ", ".join(f"{name} = {value}" for name, value in self.values.items())
-        return f"UPDATE {self.table} SET {assignments} WHERE {self.where}"
+        exception = "" if self.spared is None else f" EXCEPT {_described(self.spared)}"
+        return f"UPDATE {self.table} SET {assignments} WHERE {self.where}{exception}"
+
+    def without(self, refused: DataFrame) -> "Update":
+        """The statement less its :func:`refused_rows`."""
+        spared = [refused] if self.spared is None else [refused, self.spared]
+        keys = union_all(rows.select(TABLE_KEYS[self.table]) for rows in spared)
+        return replace(self, spared=keys)
 
     def effect(self, stored: DataFrame, tables: Folders) -> _Effect:
         """What the statement would do to the ``stored`` table."""
-        others, matched = delete_where(stored, F.expr(self.where))
-        key, guards = PRIMARY_KEYS[self.table], []
+        key, guards, matches = TABLE_KEYS[self.table], [], F.expr(self.where)
+        if self.spared is not None:
+            stored = with_match(stored, self.spared.select(key).distinct(), key, "_spared")
+            matches &= ~F.col("_spared")
+        others, matched = (part.drop("_spared") for part in delete_where(stored, matches))
         if key in self.values:
             matched = _with_referenced(self.table, matched, tables).withColumn("_old", F.col(key))
             guards.append(Check(f"{key}_still_referenced", f"NOT referenced OR {key} = _old"))
         values = {name: F.expr(value) for name, value in self.values.items()}
-        effect = _with_new_rows(self.table, matched, values, others, tables)
+        effect = _with_new_rows(self.table, "UPDATE", matched, values, others, tables)
         return effect._replace(checks=effect.checks + guards)
 
 
 @dataclass(frozen=True)
 class Delete:
-    """Remove the rows where a condition is true. It may test whether a row is ``referenced``."""
+    """Remove the rows where a condition is true. It may test whether a row is ``referenced``.
+
+    A collection takes its disposals with it. Any other referenced row refuses the statement.
+    """
 
     table: str
     where: str = "true"
@@ -96,10 +124,13 @@ class Delete:
 
     def effect(self, stored: DataFrame, tables: Folders) -> _Effect:
         """What the statement would do to the ``stored`` table."""
-        flagged = _with_referenced(self.table, stored, tables)
-        others, matched = delete_where(flagged, F.expr(self.where))
-        guard = Check(f"{PRIMARY_KEYS[self.table]}_still_referenced", "NOT referenced")
-        return _Effect(matched, [guard], others.drop("referenced"))
+        guards = []
+        if (self.table, "DELETE") not in ALSO_CHANGED and _children_of(self.table):
+            guards.append(Check(f"{PRIMARY_KEYS[self.table]}_still_referenced", "NOT referenced"))
+        if guards or "referenced" in self.where.lower():
+            stored = _with_referenced(self.table, stored, tables)
+        others, matched = delete_where(stored, F.expr(self.where))
+        return _Effect(matched, guards, others.drop("referenced"))
 
 
 Statement = Insert | Update | Delete
@@ -113,102 +144,114 @@ def execute(
     Tables that the warehouse lacks are read from ``data_dir``. A statement that was stopped
     half-way is not applied again when it is repeated, and nor is one whose ``label`` is logged.
     """
-    if statement.table not in PRIMARY_KEYS:
-        raise ConfigurationError(f"{statement.table} is not a core table")
+    if statement.table not in TABLE_KEYS:
+        raise ConfigurationError(f"{statement.table} is neither a core table nor one of a node")
     log, text = warehouse.table(STATEMENT_LOG), statement.text()
     label = label or f"statement{len(log.labels())}_{hashlib.sha256(text.encode()).hexdigest()[:8]}"
-    _log_latest_verdict(warehouse)
+    _complete_latest(warehouse)
     if label not in log.labels():
-        _decide(statement, warehouse, [warehouse.folder, *folder_list(data_dir)], label, text)
-        _log_latest_verdict(warehouse)
+        with temporary_snapshots(warehouse.spark):
+            _decide(statement, warehouse, [warehouse.folder, *folder_list(data_dir)], label, text)
+        _complete_latest(warehouse)
     elif (earlier := log.read_part(label).first().statement) != text:
         raise ConfigurationError(f"{label} has already run as: {earlier}")
     return log.read_part(label)
 
 
-def table_change_run(
-    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
-) -> DataFrame:
-    """Load the plants into an empty table, derate them and retire the idle ones, by statements.
+def refused_rows(warehouse: Warehouse, label: str) -> DataFrame:
+    """The rows for which a logged statement was refused, each with the rules it would break."""
+    return _matched_rows(warehouse, label).where(F.size(REASONS) > 0)
 
-    The plants with a positive capacity are inserted. Then 10,000 kg are taken off every capacity,
-    150.50 kg off those above that, every plant is deleted, and the plants without a disposal are.
-    A statement that would leave a capacity at zero or less, or delete a plant in use, changes
-    nothing. Returns each statement's outcome and the table's totals after it.
-    """
-    table = "processing_plant"
-    plants, _ = read_tables(spark, data_dir, table, "disposal")
-    warehouse = warehouse_apart(spark, data_dir, output_dir)
-    warehouse.table(table).replace(plants.limit(0), "emptied")
-    statements = (
-        Insert(table, plants.where("capacity > 0")),
-        Update(table, {"capacity": "capacity - 10000.00"}),
-        Update(table, {"capacity": "capacity - 150.50"}, "capacity > 150.50"),
-        Delete(table),
-        Delete(table, "NOT referenced"),
-    )
-    outcomes = [
-        execute(statement, warehouse, data_dir, f"plant_change{number}").select(
-            F.lit(number).alias("statement_no"),
-            F.substring_index("statement", " ", 1).alias("operation"),
-            "matched_rows",
-            "violating_rows",
-            "applied",
-            "rows_after",
-            F.col("total_after").alias("total_capacity"),
-        )
-        for number, statement in enumerate(statements, start=1)
-    ]
-    return union_all(outcomes)
+
+def _matched_rows(warehouse: Warehouse, label: str) -> DataFrame:
+    table = warehouse.table(_MATCHED_ROWS)
+    attempts = [attempt for attempt in table.labels() if attempt.rpartition("_")[0] == label]
+    if not attempts:
+        raise ConfigurationError(f"no statement has run as {label}")
+    return table.read_part(attempts[-1])
 
 
 def _decide(
     statement: Statement, warehouse: Warehouse, tables: Folders, label: str, text: str
 ) -> None:
-    """Store the verdict, and then the changed table if the verdict allows it."""
-    table = adopt_table(warehouse, tables, statement.table)
-    stored = table.read()
+    """Store the matched rows and the verdict, and then the changed table if that allows it."""
+    table = _adopted(warehouse, tables, statement.table)
+    if other := ALSO_CHANGED.get((statement.table, _operation_of(text))):
+        _adopted(warehouse, tables, other)
+    stored, attempts = table.read(), warehouse.table(_MATCHED_ROWS)
     matched, checks, after = statement.effect(stored, tables)
-    broken = F.array(*(F.when(F.bool_or(check.broken), check.name) for check in checks))
-    verdict = matched.agg(
+    kept = [name for name in (*stored.columns, CHARGE) if name in matched.columns]
+    judged = with_reasons(matched, checks).select(*kept, REASONS)
+    judged = attempts.replace(judged, f"{label}_{len(attempts.labels())}")
+    broken = (F.when(F.bool_or(F.array_contains(REASONS, c.name)), c.name) for c in checks)
+    verdict = judged.agg(
         F.lit(label).alias("label"),
         F.lit(statement.table).alias("table_name"),
         F.lit(text).alias("statement"),
         F.count("*").alias("matched_rows"),
-        F.count_if(breaks_any(checks)).alias("violating_rows"),
-        F.array_compact(broken).alias("broken_constraints"),
+        F.count_if(F.size(REASONS) > 0).alias("violating_rows"),
+        F.array_compact(F.array(*broken).cast("array<string>")).alias("broken_constraints"),
     ).withColumn("applied", F.col("violating_rows") == 0)
-    if warehouse.table(_LATEST_VERDICT).replace(verdict).first().applied:
-        if isinstance(statement, Insert):
-            table.append(conform(matched, stored.schema), label)
+    if (verdict := warehouse.table(_LATEST_VERDICT).replace(verdict).first()).applied:
+        if isinstance(statement, Insert) or not verdict.matched_rows:
+            table.append(conform(judged, stored.schema), label)
         else:
-            table.replace(after, label)
+            table.replace(conform(after, stored.schema), label)
 
 
-def _log_latest_verdict(warehouse: Warehouse) -> None:
-    """Log the last verdict with its table's totals, unless a stop kept it from taking effect."""
+def _complete_latest(warehouse: Warehouse) -> None:
+    """Follow up and log the last verdict, unless a stop kept it from taking effect."""
     verdicts, log = warehouse.table(_LATEST_VERDICT), warehouse.table(STATEMENT_LOG)
     if not verdicts.exists() or (verdict := verdicts.read().first()).label in log.labels():
         return
-    table = warehouse.table(verdict.table_name)
-    if not verdict.applied or verdict.label in table.labels():
-        rows = table.read()
-        amounts = (or_zero(total(name)) for name, kind in rows.dtypes if kind == AMOUNT)
-        amount = next(amounts, F.lit(None).cast(TOTAL))
-        totals = F.struct(F.count("*").alias("rows_after"), amount.alias("total_after"))
-        logged = verdicts.read().withColumn("totals", rows.agg(totals).scalar())
-        log.append(logged.select("*", "totals.*").drop("totals"), verdict.label)
+    table, label = warehouse.table(verdict.table_name), verdict.label
+    if verdict.applied:
+        if label not in table.labels():
+            return
+        operation = _operation_of(verdict.statement)
+        follow_up(warehouse, verdict.table_name, operation, _matched_rows(warehouse, label), label)
+    rows = table.read()
+    amounts = (or_zero(total(name)) for name, kind in rows.dtypes if kind in (AMOUNT, TOTAL))
+    amount = next(amounts, F.lit(None).cast(TOTAL))
+    totals = F.struct(F.count("*").alias("rows_after"), amount.alias("total_after"))
+    logged = verdicts.read().withColumn("totals", rows.agg(totals).scalar())
+    log.append(logged.select("*", "totals.*").drop("totals"), label)
+
+
+def _adopted(warehouse: Warehouse, tables: Folders, name: str) -> Table:
+    if name == NODE_DISPOSALS and not warehouse.table(name).exists():
+        warehouse.table(name).replace(read_node_disposals(warehouse.spark, tables))
+    return adopt_table(warehouse, tables, name)
+
+
+def _operation_of(text: str) -> str:
+    return text.split()[0]
+
+
+def _described(rows: DataFrame) -> str:
+    count, digest = table_digest(rows).first()
+    return f"{count} rows with digest {digest}"
 
 
 def _with_new_rows(
-    table: str, rows: DataFrame, values: Mapping[str, Column], others: DataFrame, tables: Folders
+    table: str,
+    operation: str,
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    others: DataFrame,
+    tables: Folders,
 ) -> _Effect:
     """The effect of putting ``rows``, with ``values`` set on them, beside the ``others``."""
     # Written down, the rows that are stored are those that were checked, whatever the values use.
     new = snapshot(_typed(rows, values, others.schema))
     after = others.unionByName(conform(new, others.schema))
-    flagged, key_checks = with_key_checks(table, new, after, tables, values)
-    return _Effect(flagged, [*_type_checks(values), *row_checks(table), *key_checks], after)
+    flagged, limits = with_limit_checks(table, operation, new, after, tables)
+    if table in NODE_KEYS:
+        flagged, constraints = with_node_checks(table, flagged, after, values)
+    else:
+        flagged, key_checks = with_key_checks(table, flagged, after, tables, values)
+        constraints = [*row_checks(table), *key_checks]
+    return _Effect(flagged, [*_type_checks(values), *constraints, *limits], after)
 
 
 def _typed(rows: DataFrame, values: Mapping[str, Column], schema: StructType) -> DataFrame:
@@ -223,9 +266,13 @@ def _type_checks(columns: Collection[str]) -> list[Check]:
     return [Check(f"{name}_fits_type", f"_fits_{name}") for name in columns]
 
 
+def _children_of(table: str) -> list[str]:
+    return [child for child, parents in PARENTS.items() if table in parents]
+
+
 def _with_referenced(table: str, rows: DataFrame, tables: Folders) -> DataFrame:
-    key, children = PRIMARY_KEYS[table], [child for child in PARENTS if table in PARENTS[child]]
-    if not children:
+    if not (children := _children_of(table)):
         return rows.withColumn("referenced", F.lit(False))
+    key = PRIMARY_KEYS[table]
     links = (child.select(key) for child in read_tables(rows.sparkSession, tables, *children))
     return with_match(rows, union_all(links).distinct(), key, "referenced")
