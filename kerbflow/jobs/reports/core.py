@@ -16,7 +16,7 @@ from kerbflow.sources.warehouse import Warehouse
 
 PLANT_SUMMARY_VIEW = "plant_processing_summary"
 
-_STATUS_COLUMNS = {
+STATUS_COLUMNS = {
     "completed_processes": "Completed",
     "ongoing_processes": "Processing",
     "pending_processes": "Pending",
@@ -75,7 +75,7 @@ def plant_processing_summary(spark: SparkSession, data_dir: Folders) -> DataFram
         "collection_id",
         "left",
     )
-    states = (F.count_if(F.col("status") == s).alias(name) for name, s in _STATUS_COLUMNS.items())
+    states = (F.count_if(F.col("status") == s).alias(name) for name, s in STATUS_COLUMNS.items())
     per_plant = loads.groupBy("plant_id").agg(
         F.count("*").alias("records"),
         total("weight").alias("total_waste_processed"),
@@ -91,7 +91,7 @@ def plant_processing_summary(spark: SparkSession, data_dir: Folders) -> DataFram
         or_zero("records").alias("total_processed_records"),
         "total_waste_processed",
         "average_waste_per_process",
-        *(or_zero(name).alias(name) for name in _STATUS_COLUMNS),
+        *(or_zero(name).alias(name) for name in STATUS_COLUMNS),
     ).createOrReplaceTempView(PLANT_SUMMARY_VIEW)
     summary = spark.table(PLANT_SUMMARY_VIEW)
     return summary.orderBy(F.desc_nulls_first("total_waste_processed"), "plant_id")
