@@ -6,10 +6,15 @@ Collectors in or below a cycle, or below a leader who does not exist, belong to
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.measures import or_zero, total
+from kerbflow.functions.measures import TOTAL, or_zero, total
 from kerbflow.jobs.graphs.catalogue import PATH_SEPARATOR
 from kerbflow.operators.graph import reachable_nodes, tree_paths
-from kerbflow.sources.tables import Folders, read_tables
+from kerbflow.operators.intervals import interval_totals, tree_intervals
+from kerbflow.sources.scratch import temporary_snapshots
+from kerbflow.sources.tables import Folders, read_table, read_tables
+from kerbflow.sources.warehouse import Warehouse
+
+TEAM_INDEX = "team_interval"
 
 
 def team_rollup(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -36,17 +41,34 @@ def team_rollup(spark: SparkSession, data_dir: Folders) -> DataFrame:
 def team_subtree_rollup(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Total each leader's collections together with those of everyone below them."""
     collectors, collections = read_tables(spark, data_dir, "collector", "waste_collection")
-    return (
-        _chains(collectors)
-        .join(_own_collections(collections), "collector_id", "left")
-        .select(F.explode("path").alias("collector_id"), "collections", "weight")
-        .groupBy("collector_id")
-        .agg(
-            F.count("*").alias("team_size"),
-            or_zero(F.sum("collections")).alias("team_collections"),
-            or_zero(total("weight")).alias("team_weight"),
-        )
-    )
+    own = _own_collections(collections).toDF("collector_id", "team_collections", "team_weight")
+    totals = team_totals(_numbered(collectors), own)
+    return totals.withColumn("team_weight", F.col("team_weight").cast(TOTAL))
+
+
+def team_interval_index(
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
+) -> DataFrame:
+    """Number the collectors so that every team, however deep, is one interval of positions.
+
+    A leader comes first, then the teams of their subordinates by ascending id. One collector is in
+    another's team exactly if their first position lies between the other's two. The numbers are
+    stored as ``team_interval``, from which ``team_totals`` sums any figure without listing paths.
+    """
+    collectors = read_table(spark, data_dir, "collector")
+    with temporary_snapshots(spark):
+        return Warehouse(spark, output_dir).table(TEAM_INDEX).replace(_numbered(collectors))
+
+
+def team_totals(index: DataFrame, figures: DataFrame) -> DataFrame:
+    """Each numbered collector's ``team_size``, and their team's sum of each of the ``figures``.
+
+    ``figures`` has a ``collector_id`` and numeric columns, in any number of rows per collector.
+    """
+    intervals = index.select("collector_id", "first_position", "last_position")
+    values = figures.withColumnRenamed("collector_id", "node")
+    totals = interval_totals(intervals.toDF("node", "first", "last"), values)
+    return totals.toDF("collector_id", "team_size", *totals.columns[2:])
 
 
 def team_unreachable_collectors(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -69,6 +91,11 @@ def _reporting_lines(collectors: DataFrame) -> DataFrame:
     return collectors.selectExpr("parent_id AS src", "collector_id AS dst")
 
 
+def _numbered(collectors: DataFrame) -> DataFrame:
+    intervals = tree_intervals(_reporting_lines(collectors))
+    return intervals.toDF("collector_id", "root_leader", "depth", "first_position", "last_position")
+
+
 def _chains(collectors: DataFrame) -> DataFrame:
     return tree_paths(_reporting_lines(collectors)).withColumnRenamed("node", "collector_id")
 
