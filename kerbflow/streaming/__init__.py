@@ -4,7 +4,7 @@ Each has two entry points. ``*_writer`` takes any streaming DataFrame and return
 caller to start with a trigger of their choice. ``stream_*`` backfills: it replays a stored table
 through that writer in several batches and returns the outcome.
 
-There are no watermarks, because the rules hold for any date however old. State that grows with
-the data is therefore kept in stored tables, where a hot key can be split, and only small totals
+Only the orphan alerts have a watermark; the other rules hold for any date however old. State that
+grows with the data is kept in stored tables, where a hot key can be split, and only small totals
 in Spark's state store. Every job resumes after a stop with nothing lost or counted twice.
 """

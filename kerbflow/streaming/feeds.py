@@ -3,11 +3,12 @@
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbflow.errors import ConfigurationError
+from kerbflow.operators.frames import union_all
 from kerbflow.operators.joins import lookup
 from kerbflow.schemas import schema_of
 from kerbflow.sources import filesystem
@@ -77,11 +78,20 @@ def pin_static_tables(warehouse: Warehouse, job: str, **tables: DataFrame) -> No
 
 def in_order(rows: DataFrame, key: str, batches: int) -> list[DataFrame]:
     """Cut rows into consecutive ranges of ``key``. Rows with the same key stay together."""
-    lowest, highest = rows.agg(F.min(key), F.max(key)).fillna(0).first()
-    span = highest - lowest + 1
-    starts = [lowest + span * batch // batches for batch in range(batches)]
-    ends = [F.col(key) < start for start in starts[1:]] + [F.lit(True)]
-    return [rows.where((F.col(key) >= start) & end) for start, end in zip(starts, ends)]
+    return in_step([(rows, F.col(key))], batches)[0]
+
+
+def in_step(feeds: Sequence[tuple[DataFrame, Column]], batches: int) -> list[list[DataFrame]]:
+    """Cut several feeds at the same values of the whole number that orders each of them."""
+    keys = union_all(rows.select(key.alias("key")) for rows, key in feeds)
+    lowest, highest = keys.agg(F.min("key"), F.max("key")).fillna(0).first()
+    starts = [lowest + (highest - lowest + 1) * batch // batches for batch in range(batches)]
+
+    def cut(rows: DataFrame, key: Column) -> list[DataFrame]:
+        ends = [key < start for start in starts[1:]] + [F.lit(True)]
+        return [rows.where((key >= start) & end) for start, end in zip(starts, ends)]
+
+    return [cut(*feed) for feed in feeds]
 
 
 def in_any_order(rows: DataFrame, key: str, batches: int) -> list[DataFrame]:
