@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.measures import TOTAL, or_zero, total
+from kerbflow.operators.bitmaps import member_bitmaps, member_counts, merged_upward
 from kerbflow.operators.graph import (
     cycle_members,
     descendant_totals,
@@ -16,6 +17,7 @@ from kerbflow.operators.graph import (
     rooted_paths,
 )
 from kerbflow.operators.joins import lookup
+from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.tables import Folders, read_table
 
 PATH_SEPARATOR = " -> "
@@ -72,6 +74,23 @@ def category_subtree_rollup(spark: SparkSession, data_dir: Folders) -> DataFrame
     )
 
 
+def category_client_reach(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Count exactly how many different clients hand in waste at or below each reachable node.
+
+    The clients of each waste type form a bitmap, and the bitmaps are merged up the catalogue, so
+    no client is ever paired with all the groups above their waste.
+    """
+    edges, pickups = _edges(spark, data_dir), read_table(spark, data_dir, "collection_fragment")
+    own = snapshot(member_bitmaps(pickups, "waste_type", "client_id"))
+    return (
+        reachable_nodes(edges)
+        .join(member_counts(own, "own_clients"), "node", "left")
+        .join(member_counts(merged_upward(own, edges), "subtree_clients"), "node", "left")
+        .withColumnRenamed("node", "node_id")
+        .fillna(0)
+    )
+
+
 def hierarchy_unreachable_nodes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the catalogue nodes that no root reaches, and the collections that roll-ups miss."""
     edges = _edges(spark, data_dir)

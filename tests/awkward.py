@@ -10,6 +10,7 @@ from datetime import date, datetime, timedelta
 DAYS = [date(2024, 6, 29), date(2024, 6, 30), date(2024, 1, 14), date(2023, 12, 31)]
 WEIGHTS = [15, 0.01, 5, 16, 20, 35, 49.99, 50, 80, 100, 0, -7.25, 999999.99, -1000000]
 COLLECTORS = [1, -2, 0, 2, 3, 4, 5, 6, 99]
+CLIENTS = [3, 3, 3, None, 0, -1, 32768, 32769, 2**40]
 COLLECTIONS = [7, *range(-6, 70)]
 # Misspelt, padded and oddly encoded on purpose.
 CITIES = ["Ashby", "ashby", "Ashby ", "Café", "Café", ""]
@@ -122,6 +123,7 @@ def _nodes(dice: _Dice) -> dict[str, list[dict]]:
                 "arrival_no": key * 2,
                 "node": dice.choice("AAABBBa"),
                 "collection_id": dice.maybe(COLLECTIONS + list(range(70, 140))),
+                "client_id": CLIENTS[key % len(CLIENTS)],
                 "collector_id": dice.maybe(COLLECTORS),
                 "collection_date": dice.maybe(DAYS),
                 "weight_kg": dice.maybe(WEIGHTS),
