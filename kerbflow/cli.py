@@ -7,7 +7,7 @@ import os
 import sys
 import typing
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 from functools import partial
 
@@ -17,13 +17,25 @@ from pyspark.sql import functions as F
 from kerbflow.adhoc import register_views
 from kerbflow.catalog import Job, all_jobs
 from kerbflow.errors import ConstraintViolationError, KerbflowError
-from kerbflow.jobs.changes.statements import Delete, Insert, Statement, Update, execute
+from kerbflow.jobs.audit.history import HISTORY, disposals_as_of
+from kerbflow.jobs.changes.statements import (
+    TABLE_KEYS,
+    Delete,
+    Insert,
+    Statement,
+    Update,
+    execute,
+    refused_rows,
+)
+from kerbflow.jobs.graphs.recursive import DEFAULT_MAX_DEPTH, catalogue_walk
 from kerbflow.jobs.limits.rulebook import DAILY_WEIGHT_RULE, rule_as_stored, set_rule
-from kerbflow.schemas import PRIMARY_KEYS
+from kerbflow.jobs.storage.months import MONTHLY_TABLE, change_months, monthly_store
 from kerbflow.session import build_session
 from kerbflow.sources import filesystem
 from kerbflow.sources.remote import Connection
 from kerbflow.sources.scratch import temporary_snapshots
+from kerbflow.sources.tables import read_as_stored, read_table
+from kerbflow.sources.values import values_frame
 from kerbflow.sources.warehouse import Warehouse
 
 PASSWORD_VARIABLE = "KERBFLOW_JDBC_PASSWORD"
@@ -53,6 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
     sql.set_defaults(run=_run_sql)
     _add_rule_command(commands)
     _add_statement_commands(commands)
+    _add_lookup_commands(commands)
     for name, job in all_jobs().items():
         command = _add_command(commands, name, inspect.getdoc(job))
         command.set_defaults(run=partial(_run_job, job))
@@ -74,23 +87,34 @@ def _add_rule_command(commands) -> None:
 def _add_statement_commands(commands) -> None:
     def add(name: str, description: str) -> argparse.ArgumentParser:
         command = _add_command(commands, name, description, in_place=True)
-        command.add_argument("table", choices=PRIMARY_KEYS)
+        command.add_argument("table", choices=[*TABLE_KEYS, MONTHLY_TABLE])
         command.add_argument("--label", help="a name under which the statement is run only once")
         command.set_defaults(run=_run_statement, operation=name)
         return command
 
     values = {"action": "append", "type": _assignment, "metavar": "COLUMN=SQL"}
-    insert = add("insert", "Insert rows into a core table, all or none.")
+    insert = add("insert", "Insert rows into a stored table, all or none.")
     rows = insert.add_mutually_exclusive_group(required=True)
     rows.add_argument("--rows", help="Parquet file or folder of the new rows")
     rows.add_argument("--set", help="a value of one new row", **values)
-    update = add("update", "Update the matching rows of a core table, all or none.")
+    update = add("update", "Update the matching rows of a stored table, all or none.")
     update.add_argument("--set", required=True, help="a constant or an expression", **values)
     update.add_argument("--where", required=True, help="SQL condition")
-    delete = add("delete", "Delete the matching rows of a core table, unless any is referenced.")
+    delete = add("delete", "Delete the matching rows of a stored table, all or none.")
     delete.add_argument("--where", required=True, help="SQL condition; it may use `referenced`")
 
 
+def _add_lookup_commands(commands) -> None:
+    as_of = _add_command(commands, "as-of", "Show the disposals at a time, from their history.")
+    as_of.add_argument("moment", type=datetime.fromisoformat, help="as in 2024-06-01T12:00")
+    as_of.set_defaults(run=_run_as_of)
+    walk = _add_command(commands, "walk", "List the catalogue's paths from some nodes.")
+    walk.add_argument("nodes", nargs="+")
+    walk.add_argument("--upward", action="store_true", help="go to parents, not to children")
+    walk.add_argument("--max-depth", type=int, default=DEFAULT_MAX_DEPTH, help="fail beyond this")
+    walk.set_defaults(run=_run_walk)
+
+
 def _add_command(
     commands, name: str, description: str, *, in_place: bool = False
 ) -> argparse.ArgumentParser:
@@ -159,8 +183,12 @@ def _run_rule(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _run_statement(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, arguments.output)
-    outcome = execute(_statement(spark, arguments), warehouse, arguments.input, arguments.label)
+    statement = _statement(spark, arguments)
+    if statement.table == MONTHLY_TABLE:
+        return change_months(statement, monthly_store(warehouse, arguments.input), arguments.label)
+    outcome = execute(statement, warehouse, arguments.input, arguments.label)
     if not (verdict := outcome.first()).applied:
+        refused_rows(warehouse, verdict.label).show(arguments.show, truncate=60)
         raise ConstraintViolationError(
             f"refused: {verdict.violating_rows} of {verdict.matched_rows} rows would break "
             + ", ".join(verdict.broken_constraints)
@@ -191,6 +219,18 @@ def _run_job(job: Job, spark: SparkSession, arguments: argparse.Namespace) -> Da
     return _stored(job(spark, arguments.input, **options), job.__name__, arguments.output)
 
 
+def _run_as_of(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    table = disposals_as_of(read_as_stored(spark, arguments.input, HISTORY), arguments.moment)
+    return _stored(table, "disposals_as_of", arguments.output)
+
+
+def _run_walk(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    edges = read_table(spark, arguments.input, "category_hier")
+    starts = values_frame(spark, zip(arguments.nodes), "node_id string")
+    paths = catalogue_walk(edges, starts, upward=arguments.upward, max_depth=arguments.max_depth)
+    return _stored(paths, "catalogue_walk", arguments.output)
+
+
 def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     register_views(spark, arguments.input)
     return _stored(spark.sql(arguments.query), "query_result", arguments.output)
