@@ -1,4 +1,4 @@
-"""Reaching an archive from inside a task."""
+"""Reaching shared files from inside a task."""
 
 from urllib.parse import urlsplit
 
@@ -8,15 +8,16 @@ from pyarrow import fs
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-class ArchiveError(ValueError):
-    """An archive is damaged, or uses a feature that cannot be read in place."""
-
-
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark writes it, without URL escapes, and the path on it."""
+    """The file system of a path as Spark writes it, without URL escapes, and the path on it.
+
+    The path must have a scheme, since a task cannot know Spark's default file system.
+    """
     scheme, authority = urlsplit(path)[:2]
+    if not scheme:
+        raise ValueError(f"{path} does not name its file system")
     inside = path.removeprefix(f"{scheme}:").removeprefix(f"//{authority}")
-    if scheme in ("", "file"):
+    if scheme == "file":
         return fs.LocalFileSystem(), inside
     file_system, root = fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{authority}/")
     return file_system, root.rstrip("/") + inside

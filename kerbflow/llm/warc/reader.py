@@ -13,15 +13,17 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbflow.llm.warc.files import ArchiveError, locate
+from kerbflow.llm.files import locate
+from kerbflow.llm.warc.errors import ArchiveError
 from kerbflow.llm.warc.records import PAGE_ID_FIELD, parse_records, sha1_label
 from kerbflow.llm.warc.zip_directory import STORED, member_lines, members, read_range
 from kerbflow.operators.joins import lookup
+from kerbflow.operators.ordering import running_counts, with_previous
 from kerbflow.operators.skew import shuffle_partitions
 from kerbflow.sources import filesystem
 from kerbflow.sources.scratch import snapshot
@@ -40,48 +42,76 @@ def read_packages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_members(spark: SparkSession, folder: str) -> DataFrame:
-    """``(package, name, method, start, size)`` for the members of a folder's packages."""
+    """``(package, name, method, crc, start, size)`` for the members of a folder's packages."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{wacz,zip}")
     packages = files.load(filesystem.literal(folder)).select(F.col("path").alias("package"))
-    columns = "name string, method int, start bigint, size bigint"
+    columns = "name string, method int, crc bigint, start bigint, size bigint"
     return snapshot(_from_packages(packages, lambda file, _: members(file), columns))
 
 
 def locate_records(listed: DataFrame) -> DataFrame:
     """``(package, url, start, size)`` for each record in the indexes of the ``listed`` members.
 
-    An archive that no index mentions is one place without a URL, so its records are still read.
-    An archive that the ZIP itself compresses has no byte ranges, and fails the job.
+    Each stretch of an archive that no index covers is a place without a URL, so its records are
+    still read. The job fails if an index has a wrong checksum or a line that cannot be parsed, if
+    its entries overlap or lie outside their archive, or if the ZIP itself compresses an archive.
     """
 
-    def lines(file: pa.NativeFile, indexes: Rows) -> Rows:
-        for index in indexes:
-            for line in member_lines(file, index["method"], index["start"], index["size"]):
-                yield {"line": line}
+    def failure(subject: Column | str, fault: str) -> Column:
+        return F.raise_error(F.concat("package", F.lit(": "), subject, F.lit(f" {fault}")))
 
-    tasks, in_package = shuffle_partitions(listed.sparkSession), ["package", "filename"]
+    tasks = shuffle_partitions(listed.sparkSession)
     indexes = listed.where(F.col("name").rlike(_INDEX_NAME)).repartition(tasks, "package", "name")
-    stated = F.regexp_extract(F.col("line").cast("string"), r"(?s)^[^ ]+ [^ ]+ (\{.*)", 1)
+    line = F.col("line").cast("string")
+    entry = F.from_json(F.regexp_extract(line, r"(?s)^[^ ]+ [^ ]+ (\{.*)", 1), _INDEX_FIELDS)
+    offset, size = (F.col(f"entry.{name}").try_cast("bigint") for name in ("offset", "length"))
+    is_sound = F.col("entry.filename").isNotNull() & (offset >= 0) & (size > 0)
+    size = F.when(is_sound, size).otherwise(failure(line, "is not an index entry"))
     entries = snapshot(
-        _from_packages(indexes, lines, "line binary")
-        .select("package", F.inline(F.array(F.from_json(stated, _INDEX_FIELDS))))
-        .dropna(subset=["filename", "offset", "length"])
+        _from_packages(indexes, _entry_lines, "line binary")
+        .withColumn("entry", entry)
+        .select("package", "entry.url", "entry.filename", offset.alias("skip"), size.alias("size"))
     )
-    refusal = F.raise_error(F.concat("name", F.lit(" is not stored as it is in "), "package"))
+    is_stored, compressed = F.col("method") == STORED, failure("name", "is not stored as it is")
     archives = listed.where(F.col("name").rlike(_ARCHIVE_NAME)).select(
         "package",
         F.regexp_replace("name", "^archive/", "").alias("filename"),
-        F.when(F.col("method") == STORED, F.col("start")).otherwise(refusal).alias("start"),
-        "size",
-    )
-    indexed = lookup(entries, archives, in_package).select(
-        "package",
-        "url",
-        (F.col("start") + F.col("offset").cast("bigint")).alias("start"),
-        F.col("length").cast("bigint").alias("size"),
+        F.when(is_stored, F.col("start")).otherwise(compressed).alias("start"),
+        F.col("size").alias("room"),
     )
-    unindexed = archives.join(entries.select(in_package).distinct(), in_package, "left_anti")
-    return indexed.unionByName(unindexed.drop("filename"), allowMissingColumns=True)
+    start = F.when(F.expr("size <= room - skip"), F.expr("start + skip"))
+    start = start.otherwise(failure("filename", "lacks a record that its index lists"))
+    indexed = lookup(entries, archives, ["package", "filename"], "left")
+    indexed = snapshot(indexed.select("package", "url", start.alias("start"), "size"))
+    return indexed.unionByName(_uncovered(archives, indexed), allowMissingColumns=True)
+
+
+def _entry_lines(file: pa.NativeFile, indexes: Rows) -> Rows:
+    """The lines that must be entries. An index of the older kind, without JSON, is not used."""
+    for index in indexes:
+        for number, line in enumerate(member_lines(file, index)):
+            if number == 0 and line.startswith(b" CDX "):
+                break
+            if line.strip() and not line.startswith((b"!meta ", b"@")):
+                yield {"line": line}
+
+
+def _uncovered(archives: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The stretches of the archives outside all indexed records.
+
+    Where one record ends and the next begins, the two edges cancel out. Complete indexes leave no
+    edge at all, and the others are put in order to tell how often each stretch is covered.
+    """
+    owed = archives.selectExpr("package", "stack(2, start, 1, start + room, -1) AS (at, owed)")
+    edges = owed.union(indexed.selectExpr("package", "stack(2, start, -1, start + size, 1)"))
+    edges = snapshot(edges.groupBy("package", "at").agg(F.sum("owed").alias("n")).where("n <> 0"))
+    if edges.isEmpty():
+        return indexed.limit(0)
+    counted = running_counts(edges, ["package", "at"], {"owed": F.col("n"), "place": F.lit(1)})
+    stretches = with_previous(counted, "place", "at", "start")
+    overlap = F.raise_error(F.concat("package", F.lit(": index entries overlap")))
+    is_gap = F.when(F.expr("owed - n < 0"), overlap).otherwise(F.expr("owed - n > 0"))
+    return snapshot(stretches.where(is_gap).selectExpr("package", "start", "at - start AS size"))
 
 
 def read_records(places: DataFrame) -> DataFrame:

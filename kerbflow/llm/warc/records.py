@@ -5,7 +5,7 @@ import hashlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
-from kerbflow.llm.warc.files import ArchiveError
+from kerbflow.llm.warc.errors import ArchiveError
 
 PAGE_ID_FIELD = "WARC-Page-ID"
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.errors import ConfigurationError
 from kerbflow.llm.columns import utf8
-from kerbflow.llm.warc.files import locate
+from kerbflow.llm.files import locate
 from kerbflow.llm.warc.records import PAGE_ID_FIELD, record_bytes
 from kerbflow.operators.joins import lookup
 from kerbflow.sources import filesystem
@@ -51,7 +51,8 @@ def write_packages(
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id
     is a response and the others revisit it. A null id is the smallest, the larger URL breaks a
     tie, and a repeated row is written as the same record again. A null html is an empty payload,
-    a missing URL becomes ``about:blank``, and white space in a URL is percent-encoded.
+    a missing URL becomes ``about:blank``, and white space in a URL is percent-encoded. A page of
+    any length is one record.
 
     Each task writes one package under a hidden name and renames it when complete, so a retried
     task replaces its earlier attempt. No pages give no packages.
@@ -59,6 +60,7 @@ def write_packages(
     if filesystem.find(pages.sparkSession, folder, "*.wacz"):
         raise ConfigurationError(f"{folder} already holds packages")
     when = (captured_at or datetime.now()).astimezone(timezone.utc)
+    folder = filesystem.qualified(pages.sparkSession, folder)
     file_system, inside = locate(folder)
     file_system.create_dir(inside)
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 
-from kerbflow.llm.warc.files import ArchiveError
+from kerbflow.llm.warc.errors import ArchiveError
 
 
 class _Record:
@@ -29,7 +29,7 @@ class _Record:
 _END = _Record(b"PK\x05\x06", "<4x H 4x H I I H")
 _ZIP64_LOCATOR = _Record(b"PK\x06\x07", "<8x Q 4x")
 _ZIP64_END = _Record(b"PK\x06\x06", "<16x I 12x Q Q Q")
-_ENTRY = _Record(b"PK\x01\x02", "<8x H H 8x I I H H H 8x I")
+_ENTRY = _Record(b"PK\x01\x02", "<8x H H 4x I I I H H H 8x I")
 _LOCAL_HEADER = _Record(b"PK\x03\x04", "<26x H H")
 STORED, DEFLATED = 0, 8
 _ZIP64_FIELD, _IN_ZIP64_FIELD, _MAX_COMMENT = 1, 0xFFFFFFFF, 0xFFFF
@@ -39,12 +39,12 @@ _READ_BYTES = 1 << 18
 
 
 def members(file: pa.NativeFile) -> Iterator[dict]:
-    """Each member's ``name``, ``method``, and the ``start`` and ``size`` of its bytes."""
+    """Each member's ``name``, ``method``, ``crc``, and the ``start`` and ``size`` of its bytes."""
     count, directory_size, directory_start = _find_directory(file)
     directory = io.BytesIO(read_range(file, directory_start, directory_size))
     for _ in range(count):
         entry = _ENTRY.unpack(directory.read(_ENTRY.size))
-        flags, method, size, plain_size, *lengths, header = entry
+        flags, method, crc, size, plain_size, *lengths, header = entry
         name, extra, _ = map(directory.read, lengths)
         if flags & _ENCRYPTED_FLAG:
             raise ArchiveError(f"member {name!r} is encrypted")
@@ -54,13 +54,15 @@ def members(file: pa.NativeFile) -> Iterator[dict]:
         yield {
             "name": name.decode("utf-8" if flags & _UTF8_FLAG else "cp437", "replace"),
             "method": method,
+            "crc": crc,
             "start": header + _LOCAL_HEADER.size + sum(local_lengths),
             "size": size,
         }
 
 
-def member_lines(file: pa.NativeFile, method: int, start: int, size: int) -> Iterator[bytes]:
+def member_lines(file: pa.NativeFile, member: dict) -> Iterator[bytes]:
     """The lines of a stored or deflated member, which may itself be a series of gzip blocks."""
+    method, start, size = member["method"], member["start"], member["size"]
     if method not in (STORED, DEFLATED):
         raise ArchiveError(f"compression method {method} is not supported")
     steps = range(start, start + size, _READ_BYTES)
@@ -68,7 +70,7 @@ def member_lines(file: pa.NativeFile, method: int, start: int, size: int) -> Ite
     if method == DEFLATED:
         chunks = map(zlib.decompressobj(-zlib.MAX_WBITS).decompress, chunks)
     rest = b""
-    for chunk in _gunzipped(chunks):
+    for chunk in _gunzipped(_checked(chunks, member)):
         *lines, rest = (rest + chunk).split(b"\n")
         yield from lines
     yield rest
@@ -81,6 +83,15 @@ def read_range(file: pa.NativeFile, start: int, size: int) -> bytes:
     return file.read_at(size, start)
 
 
+def _checked(chunks: Iterator[bytes], member: dict) -> Iterator[bytes]:
+    crc = 0
+    for chunk in chunks:
+        crc = zlib.crc32(chunk, crc)
+        yield chunk
+    if crc != member["crc"]:
+        raise ArchiveError(f"{member['name']} does not have its stated CRC-32")
+
+
 def _gunzipped(chunks: Iterator[bytes]) -> Iterator[bytes]:
     chunk = next(chunks, b"")
     if not chunk.startswith(b"\x1f\x8b"):

@@ -1,6 +1,8 @@
 """The addresses, pages and damaged archives here are made up for the tests."""
 
+import base64
 import gzip
+import hashlib
 import io
 import json
 import zipfile
@@ -11,8 +13,9 @@ import pytest
 
 from kerbflow.errors import ConfigurationError
 from kerbflow.llm import queries
+from kerbflow.llm.files import locate
 from kerbflow.llm.warc import reader, zip_directory
-from kerbflow.llm.warc.files import ArchiveError
+from kerbflow.llm.warc.errors import ArchiveError
 from kerbflow.llm.warc.records import parse_records, record_bytes
 from kerbflow.llm.warc.writer import write_packages
 from kerbflow.sources.values import values_frame
@@ -58,7 +61,7 @@ def test_pages_read_back_as_their_sql_says(spark, as_if_large, tmp_path):
 def test_packages_are_plain_zip_files_whose_records_can_be_read_singly(spark, tmp_path):
     folder, rows = str(tmp_path / "100% [new]"), [*ODD_PAGES[2:5], (None, "http://c.example/", "c")]
     written = write_packages(pages(spark, rows).coalesce(1), folder, records_per_member=3)
-    with zipfile.ZipFile(written.first().package) as archive:
+    with zipfile.ZipFile(locate(written.first().package)[1]) as archive:
         assert archive.testzip() is None
         manifest = json.loads(archive.read("datapackage.json"))
         listed = [entry["path"] for entry in manifest["resources"]]
@@ -84,7 +87,49 @@ def test_packages_of_other_writers_with_compressed_indexes_or_none(spark, tmp_pa
     }
     (tmp_path / "foreign.wacz").write_bytes(zipped(contents))
     found = rows_of(reader.read_packages(spark, str(tmp_path)), "payload", "intact")
-    assert found == [(b"one", None), (b"one", None), (b"two", None)]
+    assert found == [(b"one", None)] * 3 + [(b"two", None)]
+
+
+RECORD = record_bytes({"WARC-Type": "resource"}, b"body")
+
+
+def entry(offset=0, length=len(RECORD), filename="a.warc"):
+    place = {"url": "u", "filename": filename, "offset": offset, "length": length}
+    return f"key 2020 {json.dumps(place)}\n".encode()
+
+
+@pytest.mark.parametrize(
+    "index, fault",
+    [
+        (b"flipped" + entry(), "does not have its stated CRC-32"),
+        (entry()[:-9], "is not an index entry"),
+        (entry(filename="b.warc"), "b.warc lacks a record"),
+        (entry(offset=2 * len(RECORD)), "a.warc lacks a record"),
+        (entry() + entry(length=2 * len(RECORD)), "index entries overlap"),
+    ],
+    ids=["checksum", "line", "file", "range", "overlap"],
+)
+def test_a_damaged_index_fails_the_job(spark, tmp_path, index, fault):
+    contents = {"archive/a.warc": RECORD * 2, "indexes/index.cdxj": index}
+    package = zipped({name: (data, zipfile.ZIP_STORED) for name, data in contents.items()})
+    (tmp_path / "damaged.wacz").write_bytes(package.replace(b"flipped", b"flippeD"))
+    with pytest.raises(Exception, match=f"damaged.wacz: .*{fault}"):
+        reader.read_packages(spark, str(tmp_path)).collect()
+
+
+def test_revisits_are_chosen_as_a_plain_loop_would_above_a_least_size(spark, tmp_path):
+    rows = [(key, f"http://d.example/{key}", "é" * (key % 5)) for key in range(-8, 12)]
+    write_packages(pages(spark, rows), str(tmp_path), min_revisit_bytes=4)
+    records = {row.page_id: row for row in reader.read_packages(spark, str(tmp_path)).collect()}
+    assert len(records) == len(rows)
+    for key, _, html in rows:
+        holder = max(other for other, _, same in rows if same == html)
+        digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+        expected = ("response", None, html.encode())
+        if holder != key and len(html.encode()) >= 4:
+            expected = ("revisit", records[holder].record_id, b"")
+        assert (records[key].record_type, records[key].refers_to, records[key].payload) == expected
+        assert records[key].payload_digest == f"sha1:{digest}"
 
 
 @pytest.mark.parametrize("zip64_above", [0, 40, 2**31])
