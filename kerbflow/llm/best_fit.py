@@ -4,22 +4,27 @@ from collections.abc import Iterable, Iterator
 
 
 def best_fit_decreasing(
-    histogram: Iterable[tuple[int, int]], capacity: int
+    histogram: Iterable[tuple[int, int]], capacity: int, most_bins: int | None = None
 ) -> Iterator[tuple[int, int]]:
     """Pack ``(size, count)`` items, and yield ``(bin, count)`` for them from the largest down.
 
     Each item enters the bin with the least room that holds it, or else a new one; bins are
     numbered from 0. That bin stays the tightest for equal items until it is too full for them,
     so they enter together. An item above the capacity has a bin to itself. Sizes are positive.
+    Once ``most_bins`` are open, an item that fits none of them overfills the emptiest.
     """
     open_bins, opened = RoomTree(), 0
     for size, count in sorted(histogram, reverse=True):
         while count:
-            room, number = open_bins.pop_tightest(size) or (max(capacity, size), opened)
-            opened = max(opened, number + 1)
-            entering = min(count, room // size)
+            if tightest := open_bins.pop_tightest(size):
+                room, number = tightest
+            elif opened == most_bins:
+                room, number = open_bins.pop_emptiest()
+            else:
+                room, number, opened = capacity, opened, opened + 1
+            entering = min(count, max(1, room // size))
             count -= entering
-            if room > entering * size:
+            if most_bins or room > entering * size:
                 open_bins.add(room - entering * size, number)
             yield number, entering
 
@@ -60,6 +65,13 @@ class RoomTree:
             self._root = _removed(self._root, node.room)
         return found
 
+    def pop_emptiest(self) -> tuple[int, int]:
+        """Take out a bin with the most room. There must be one."""
+        node = self._root
+        while node.children[1]:
+            node = node.children[1]
+        return self.pop_tightest(node.room)
+
     def _tightest(self, size: int) -> _Node | None:
         node, best = self._root, None
         while node:

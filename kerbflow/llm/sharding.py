@@ -1,8 +1,9 @@
 """Sharding by best-fit-decreasing bin packing of groups that must stay together.
 
 Best-fit decreasing needs to know only how many groups there are of each size. So the packing is
-planned on a histogram, which is bounded however many groups there are, and Spark hands the plan
-out to the groups by their rank in order of size. The result is that of one sequential packing.
+planned on a histogram, and Spark hands the plan out to the groups by their rank in order of size.
+The result is that of one sequential packing. Sizes that add up to n take fewer than the square root
+of 2n distinct values, which is 14 million for 100 TB in the very worst case.
 """
 
 from collections.abc import Sequence
@@ -20,9 +21,6 @@ from kerbflow.operators.skew import shuffle_partitions
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.values import values_frame
 
-# Group sizes are rounded up to this many binary digits. That overstates one by at most 1 in 8,192
-# and leaves fewer than 420,000 distinct 64-bit sizes.
-_SIZE_DIGITS = 14
 _RANKS_PER_TASK = 1 << 16
 
 Histogram = Sequence[tuple[int, int]]
@@ -37,22 +35,27 @@ def assign_shards(
     *,
     capacity: int | None = None,
     shards: int | None = None,
+    size_digits: int | None = None,
 ) -> DataFrame:
     """Add to every row its ``shard`` and its ``slot`` there, both gapless from 0.
 
     Rows with equal ``group``, a string or binary of any length, share a shard and lie side by
     side in ``order``; null is a group too. Give either the ``capacity`` of a shard in units of
-    ``size``, to get as few shards as best fit finds, or a number of ``shards``, to get the least
-    capacity found to do with them, which makes their sizes near equal. A group above the capacity
-    has a shard to itself. A null or negative size counts 0, and a group at least 1. Repeated
-    rows each get a slot, and no rows give no rows.
+    ``size``, to get as few shards as best fit finds, or a number of ``shards``, to get that many of
+    near equal size if there are enough groups. A group above the capacity has a shard to itself.
+    A null or negative size counts 0, and a group at least 1. Groups of equal size go by a digest of
+    their value. Repeated rows each get a slot, and no rows give no rows.
+
+    Sizes are exact. To make the histogram smaller still, give ``size_digits``: they are then
+    rounded up to that many binary digits.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ConfigurationError("give either a positive capacity or a positive number of shards")
     digest = F.coalesce(F.unhex(F.sha2(group, 256)), F.lit(b""))
     members = snapshot(wrapped(rows, key=digest, size=F.greatest(size, F.lit(0)), order=order))
     total = F.greatest(F.sum("size").cast("bigint"), F.lit(1))
-    groups = snapshot(members.groupBy("key").agg((-_rounded_up(total)).alias("minus_size")))
+    total = _rounded_up(total, size_digits) if size_digits else total
+    groups = snapshot(members.groupBy("key").agg((-total).alias("minus_size")))
     histogram = [(-minus, count) for minus, count in groups.groupBy("minus_size").count().collect()]
     plan = plan_evenly(histogram, shards) if shards else best_fit_decreasing(histogram, capacity)
     ranked = with_serial(groups, ["minus_size", "key"], "rank", after=-1)
@@ -71,22 +74,20 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
 
 
 def plan_evenly(histogram: Histogram, shards: int) -> Plan:
-    """A best-fit packing into at most ``shards`` bins, at a capacity raised until it succeeds."""
+    """A best-fit packing into ``shards`` bins that each hold an even share.
+
+    A group above that share has a bin to itself, and the others share the remaining bins.
+    """
     total, sharing = sum(size * count for size, count in histogram), shards
     for size, count in sorted(histogram, reverse=True):
         if size * sharing <= total:
             break
         total, sharing = total - size * count, sharing - count
-    even_share, slack = -(-total // sharing), 0
-    while True:
-        plan = list(best_fit_decreasing(histogram, even_share + slack))
-        if all(number < shards for number, _ in plan):
-            return plan
-        slack = max(1, even_share >> 20, slack + slack // 2 + 1)
+    return list(best_fit_decreasing(histogram, total // sharing, shards))
 
 
-def _rounded_up(size: Column) -> Column:
-    spare_digits = F.greatest(F.length(F.bin(size)) - _SIZE_DIGITS, F.lit(0))
+def _rounded_up(size: Column, digits: int) -> Column:
+    spare_digits = F.greatest(F.length(F.bin(size)) - digits, F.lit(0))
     return size + F.pmod(-size, F.pow(2.0, spare_digits).cast("bigint"))
 
 

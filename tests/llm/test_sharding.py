@@ -56,6 +56,21 @@ def test_a_huge_group_leaves_the_other_shards_even():
     assert huge == 10**6 and len(others) == 7 and max(others) - min(others) <= 7
 
 
+@pytest.mark.parametrize("size", [1, 100_000])
+def test_equal_groups_leave_no_shard_empty_and_none_a_group_ahead(size):
+    for count in range(1, 40):
+        fills = fills_of(plan_evenly([(size, count)], 8), [size] * count)
+        assert len(fills) == min(count, 8) and max(fills) - min(fills) <= size
+
+
+@pytest.mark.parametrize("digits, shards", [(None, 1), (14, 2)])
+def test_sizes_are_exact_unless_rounding_is_asked_for(spark, digits, shards):
+    rows = values_frame(spark, [("a", 50_001), ("b", 49_999)], "family string, bytes int")
+    columns = map(F.col, ("bytes", "family", "family"))
+    assigned = assign_shards(rows, *columns, capacity=100_000, size_digits=digits)
+    assert len(set(rows_of(assigned, "shard"))) == shards
+
+
 def test_documents_fill_eight_even_shards_with_equal_texts_together(spark, tmp_path):
     sample = sample_rows("documents", "doc_id", "text", scale="sf0.01")
     rows = sample + odd_rows() + [(2000 + n, "one hot text") for n in range(500)]
