@@ -25,6 +25,7 @@ def repetition_rates(
     source: str = "source",
     size: Column | None = None,
     temperature: float = 2.0,
+    emphasis: Mapping[str, float] | None = None,
     epochs: float = 1.0,
 ) -> DataFrame:
     """Per source ``(source, size, share, rate)``: how often to repeat it to reach its share.
@@ -33,9 +34,11 @@ def repetition_rates(
     negative size counts 0. The mix is to be ``epochs`` times as large as the input. ``weights``
     need not add up to 1. A source that they do not name, or that has no size, gets no share, and
     null is a source like any other. Without weights, a source weighs its size to the power
-    ``1 / temperature``.
+    ``1 / temperature``. Either way, ``emphasis`` multiplies the weights of the sources it names.
     """
-    if temperature <= 0 or not all(0 <= x < math.inf for x in (epochs, *(weights or {}).values())):
+    emphasis = emphasis or {}
+    factors = (epochs, *(weights or {}).values(), *emphasis.values())
+    if temperature <= 0 or not all(0 <= factor < math.inf for factor in factors):
         raise ConfigurationError("weights and epochs must not be negative, nor temperature zero")
     measured = F.lit(1.0) if size is None else F.greatest(size.cast("double"), F.lit(0.0))
     sizes = docs.groupBy(F.col(source).cast("string")).agg(F.sum(measured)).toDF("source", "size")
@@ -46,6 +49,9 @@ def repetition_rates(
         given = values_frame(docs.sparkSession, named, "name string, weight double")
         weighed = sizes.join(given, F.col("source").eqNullSafe(F.col("name")), "left")
     weight = F.coalesce(F.when(F.col("size") > 0, F.col("weight")), F.lit(0.0))
+    if emphasis:
+        by_name = F.map_from_arrays(F.lit([*emphasis]), F.lit([*map(float, emphasis.values())]))
+        weight *= F.coalesce(F.try_element_at(by_name, "source"), F.lit(1.0))
     weighed = snapshot(weighed.select("source", "size", weight.alias("weight")))
     total_size, total_weight = weighed.agg(F.sum("size"), F.sum("weight")).first()
     share = F.col("weight") / (total_weight or 1.0)
@@ -69,7 +75,8 @@ def mix_sources(
     with the partitioning or when a task is retried. Nulls are hashed like values, and texts pass
     through unchanged. Rows that share an identity are told apart by their other columns. Those
     equal throughout are drawn as one at the sum of their rates, which is the law of separate
-    draws, so even a row that makes up most of a source is spread over the whole order.
+    draws, so even a row that makes up most of a source is spread over the whole order. No rows give
+    no rows.
     """
     partitions = shuffle_partitions(docs.sparkSession)
     # As a struct, a null source is a join key like any other.

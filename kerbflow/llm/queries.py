@@ -93,7 +93,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One shuffled epoch of the documents, in which small sources weigh more than they did."""
+    """One shuffled epoch of the documents, in which each source has its target share."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return mix_sources(docs, repetition_rates(docs, **settings.MIXTURE))
 

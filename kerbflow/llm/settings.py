@@ -8,7 +8,12 @@ LANGUAGE_MODEL_HELD_OUT_FOLD = 1
 MIN_QUALITY = 0.3
 NEAR_DUPLICATES = {"shingle_words": 3, "radius": 2}
 REPEAT_BYTES = 100
-MIXTURE = {"temperature": 2.0, "epochs": 1.0}
+# A source weighs the square root of its size, times its emphasis if it has one.
+MIXTURE = {
+    "temperature": 2.0,
+    "emphasis": {"src1": 3.0, "src2": 2.0, "src3": 0.5, "src4": 0.25},
+    "epochs": 1.0,
+}
 
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2

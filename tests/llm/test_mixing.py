@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.errors import ConfigurationError
 from kerbflow.functions.draws import uniform
-from kerbflow.llm import queries
+from kerbflow.llm import queries, settings
 from kerbflow.llm.mixing import mix_sources, repetition_rates
 from kerbflow.sources.values import values_frame
 from tests.llm.support import CLASHING, documents, odd_rows
@@ -87,6 +87,21 @@ def test_no_documents_give_no_rows(spark):
     assert mix_sources(docs, repetition_rates(docs)).isEmpty()
 
 
+def test_query_draws_equally_large_sources_at_their_unequal_rates(spark):
+    folder = sample_folder("sf0.1")
+    docs = queries.read_corpus_table(spark, folder, "documents")
+    hashed = docs.withColumn("hash", F.xxhash64("doc_id", "text"))
+    draws = hashed.select("doc_id", "source", uniform("hash", 0, "count")).collect()
+    sizes = Counter(source for _, source, _ in draws)
+    weights = {s: n**0.5 * settings.MIXTURE["emphasis"].get(s, 1) for s, n in sizes.items()}
+    rates = {s: len(draws) * weights[s] / sum(weights.values()) / sizes[s] for s in sizes}
+    expected = Counter({(key, s): poisson_quantile(rates[s], draw) for key, s, draw in draws})
+    drawn = rows_of(queries.mixed_documents(spark, folder), "doc_id", "source")
+    assert Counter(drawn) == expected
+    reached = [n / sizes[source] for source, n in Counter(s for _, s in drawn).items()]
+    assert min(reached) < 0.3 and max(reached) > 2.5
+
+
 def test_mixing_runs_no_python(spark):
     plan = plan_of(queries.mixed_documents(spark, sample_folder("sf0.001")))
     assert not [word for word in ("Python", "Pandas", "Arrow", "rangepartitioning") if word in plan]
