@@ -20,29 +20,43 @@ from kerbflow.functions.draws import uniform
 from kerbflow.llm.batches import binaries, bounded_runs, flat_bytes, offsets_of
 from kerbflow.llm.columns import utf8
 from kerbflow.llm.language_model.network import Learner, Network
-from kerbflow.llm.language_model.vocabulary import (
-    SMOOTHING,
-    SYMBOL,
-    Vocabulary,
-    WordList,
-    tokens_of,
-)
+from kerbflow.llm.language_model.vocabulary import SMOOTHING, Vocabulary, WordList, tokens_of
 from kerbflow.operators.joins import lookup
-from kerbflow.operators.skew import shuffle_partitions
 from kerbflow.sources.scratch import short_lived_shuffles, snapshot, temporary_snapshot
 
-# Averaging helps only among weights that agree on what each unit means, so one task goes first.
-_OPENING_TOKENS = 1_000_000
-_TOKENS_PER_TASK = 3_500_000
 _SYMBOL_BYTES_PER_RUN = 16 << 20
 _AVERAGED_AT_ONCE = 32
-_MAX_WORD_SYMBOLS = 60_000
 _WEIGHTS_COLUMNS = "task int, tokens bigint, weights binary"
 _SCORE_FIELDS = (
     "n_tokens bigint, n_known bigint, log_counts double, symbol_score double, rare array<binary>"
 )
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """How an epoch is dealt out. The model depends on this, and on no setting of the cluster.
+
+    Averaging helps only among weights that agree on what each unit means, so one model first learns
+    from ``opening_tokens``. The rest is taken in up to ``averagings`` steps. Each step averages one
+    model per ``tokens_per_model``, or ``most_models`` that each learn from more.
+    """
+
+    opening_tokens: int = 1_000_000
+    tokens_per_model: int = 3_500_000
+    most_models: int = 4096
+    averagings: int = 3
+
+    def steps(self, tokens: int) -> list[tuple[float, float, int]]:
+        """Each step's range of draws, which together hold every document, and its models."""
+        if tokens <= self.opening_tokens:
+            return [(0.0, 1.0, 1)]
+        steps = min(self.averagings, math.ceil(tokens / self.tokens_per_model))
+        edges = np.linspace(self.opening_tokens / tokens, 1, steps + 1).tolist()
+        models = 1 + (tokens - self.opening_tokens) // (steps * self.tokens_per_model)
+        later = ((*draws, min(models, self.most_models)) for draws in zip(edges, edges[1:]))
+        return [(0.0, edges[0], 1), *later]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A vocabulary and the network that predicts its symbols.
@@ -62,30 +76,33 @@ class LanguageModel:
         text: str = "text",
         *,
         hidden: int = 16,
-        word_symbols: int = 1024,
+        word_symbols: int | None = 1024,
         listed_words: int = 1 << 18,
         window: int = 16,
-        averagings: int = 3,
+        schedule: Schedule = Schedule(),
         epochs: int = 1,
         rate: float = 0.02,
         seed: int = 0,
     ) -> "LanguageModel":
         """Learn from every token of every row, repeated rows and null ids included.
 
-        Gradients flow back through ``window`` tokens. Weights are averaged up to ``averagings``
-        times in each of the ``epochs``. Without rows, all symbols stay equally likely.
+        The ``word_symbols`` commonest words are predicted by the network alone, and the others by
+        their spelling group and their count. With None every word has a symbol, and every task
+        must then hold the whole vocabulary. Gradients flow back through ``window`` tokens. Without
+        rows, all symbols stay equally likely.
         """
-        if not 1 <= word_symbols <= _MAX_WORD_SYMBOLS:
-            raise ConfigurationError(f"word symbols must number from 1 to {_MAX_WORD_SYMBOLS}")
+        if min(vars(schedule).values()) < 1 or (word_symbols is not None and word_symbols < 1):
+            raise ConfigurationError("the word symbols and the schedule's numbers must be positive")
         texts = docs.select(F.xxhash64(id_column, text).alias("key"), utf8(text).alias("text"))
         with short_lived_shuffles(docs.sparkSession):
             vocabulary = Vocabulary.count(texts, word_symbols, listed_words)
             network = Network.untrained(vocabulary.common.masses, hidden, seed)
             with temporary_snapshot(_encoded(texts, vocabulary.common, seed)) as encoded:
-                for step, (low, high) in enumerate(_shares(vocabulary.tokens, averagings) * epochs):
+                symbol, steps = vocabulary.common.symbols.dtype, schedule.steps(vocabulary.tokens)
+                for step, (low, high, models) in enumerate(steps * epochs):
                     share = encoded.where((F.col("draw") >= low) & (F.col("draw") < high))
-                    tokens = (high - low) * vocabulary.tokens
-                    network = _trained(network, share, tokens, window, rate / math.sqrt(1 + step))
+                    slowed = rate / math.sqrt(1 + step)
+                    network = _trained(network, share, symbol, models, window, slowed)
         return cls(vocabulary, network)
 
     def score(self, docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -93,6 +110,7 @@ class LanguageModel:
 
         ``score`` is the model's log10 probability of the whole text, however long, and
         ``base_score`` that under the smoothed word counts alone. Known tokens occur in training.
+        Repeated rows are each scored, and no rows give no rows.
         """
         measured = _measured(docs, id_column, text, self.vocabulary.common, self.network)
         # Row numbers depend on how the rows reach the tasks, so they are written down once.
@@ -130,28 +148,20 @@ def _encoded(texts: DataFrame, common: WordList, seed: int) -> DataFrame:
     return texts.select(uniform("key", seed, "turn").alias("draw"), encode("text").alias("symbols"))
 
 
-def _shares(tokens: int, averagings: int) -> list[tuple[float, float]]:
-    """The ranges of draws that the steps of an epoch take, which together hold every document."""
-    if tokens <= _OPENING_TOKENS:
-        return [(0.0, 1.0)]
-    steps = min(averagings, math.ceil(tokens / _TOKENS_PER_TASK))
-    edges = [0.0, *np.linspace(_OPENING_TOKENS / tokens, 1, steps + 1).tolist()]
-    return list(zip(edges, edges[1:]))
-
-
-def _trained(start: Network, share: DataFrame, tokens: float, window: int, rate: float) -> Network:
+def _trained(
+    start: Network, share: DataFrame, symbol: np.dtype, tasks: int, window: int, rate: float
+) -> Network:
     """The average of the networks that tasks learn from their parts of ``share``."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner, seen = Learner(start, window, rate), 0
         for run in bounded_runs(batches, _SYMBOL_BYTES_PER_RUN):
-            symbols = flat_bytes(run["symbols"])[0].view(SYMBOL)
+            symbols = flat_bytes(run["symbols"])[0].view(symbol)
             learner.learn(symbols)
             seen += len(symbols)
         if seen:
             yield _weights_row(seen, learner.flat)
 
-    tasks = min(1 + int(tokens / _TOKENS_PER_TASK), shuffle_partitions(share.sparkSession))
     dealt = share.repartitionById(tasks, F.hash("draw")).sortWithinPartitions("draw")
     learned = dealt.mapInArrow(learn, _WEIGHTS_COLUMNS)
     while tasks > 1:

@@ -17,7 +17,6 @@ from kerbflow.llm.batches import binaries, flat_bytes, text_slices
 from kerbflow.llm.words import scrambled, split_words
 from kerbflow.sources.scratch import snapshot
 
-SYMBOL = np.dtype("<u2")
 # What is added to every count, that of an unseen word included.
 SMOOTHING = 0.5
 
@@ -74,15 +73,21 @@ class Vocabulary:
     common: WordList
 
     @classmethod
-    def count(cls, texts: DataFrame, word_symbols: int, listed_words: int) -> "Vocabulary":
-        """Count all tokens of a binary column ``text``, and list at most ``listed_words``."""
+    def count(cls, texts: DataFrame, word_symbols: int | None, listed_words: int) -> "Vocabulary":
+        """Count all tokens of a binary column ``text``, and list the commonest words.
+
+        Those are ``listed_words`` or ``word_symbols``, whichever is more, or with None all words.
+        """
         partial = texts.select("text").mapInArrow(_counts, "word binary, spelling int, n bigint")
         table = snapshot(partial.groupBy("word", "spelling").agg(F.sum("n").alias("count")))
         groups = table.groupBy("spelling").agg(F.sum("count"), F.count("*")).collect()
         numbers, tokens, distinct = np.array(groups, np.int64).reshape(-1, 3).T
         group_masses = np.full(1 << _GROUP_BITS, SMOOTHING)
         group_masses[numbers] += tokens + SMOOTHING * distinct
-        common = _word_list(_commonest(table, listed_words), group_masses, word_symbols)
+        listed = _commonest(table, max(listed_words, word_symbols)) if word_symbols else table
+        words = listed.select("word", "count").toArrow()
+        by_count = words.sort_by([("count", "descending"), ("word", "ascending")])
+        common = _word_list(by_count, group_masses, word_symbols)
         return cls(table.drop("spelling"), int(tokens.sum()), int(distinct.sum()), common)
 
 
@@ -99,7 +104,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": found["word"], "spelling": groups, "n": found["n_sum"]})
 
 
-def _commonest(table: DataFrame, most: int) -> pa.Table:
+def _commonest(table: DataFrame, most: int) -> DataFrame:
     """The end mark and the short words above a count that leaves at most ``most`` of them."""
     short = table.where(F.length("word") <= _LONGEST_LISTED_WORD)
     too_rare = 0
@@ -108,12 +113,10 @@ def _commonest(table: DataFrame, most: int) -> pa.Table:
         if (most := most - words) < 0:
             too_rare = count
             break
-    wanted = (F.col("count") > too_rare) | (F.length("word") == 0)
-    listed = short.where(wanted).select("word", "count").toArrow()
-    return listed.sort_by([("count", "descending"), ("word", "ascending")])
+    return short.where((F.col("count") > too_rare) | (F.length("word") == 0))
 
 
-def _word_list(listed: pa.Table, group_masses: np.ndarray, word_symbols: int) -> WordList:
+def _word_list(listed: pa.Table, group_masses: np.ndarray, word_symbols: int | None) -> WordList:
     """Number the symbols: the end mark first, and then by descending mass."""
     is_end = pc.equal(pc.binary_length(listed["word"]), 0)
     ends, others = listed.filter(is_end), listed.filter(pc.invert(is_end))
@@ -123,6 +126,7 @@ def _word_list(listed: pa.Table, group_masses: np.ndarray, word_symbols: int) ->
     taken = np.bincount(groups[: len(own)], own * (own > SMOOTHING), len(group_masses))
     masses = np.concatenate([own, group_masses - taken])
     order = np.append(0, 1 + np.argsort(-masses[1:], kind="stable"))
-    own_symbols, group_symbols = np.split(np.argsort(order).astype(SYMBOL), [len(own)])
+    numbers = np.argsort(order).astype(np.min_scalar_type(len(order)))
+    own_symbols, group_symbols = np.split(numbers, [len(own)])
     symbols = np.concatenate([own_symbols, group_symbols[groups[len(own) :]]])
     return WordList(words, counts, symbols, group_symbols, masses[order])

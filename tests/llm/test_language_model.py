@@ -7,10 +7,12 @@ import pytest
 
 from kerbflow.llm import queries
 from kerbflow.llm.language_model import model, network
-from kerbflow.llm.language_model.model import LanguageModel
+from kerbflow.llm.language_model.model import LanguageModel, Schedule
 from kerbflow.llm.language_model.network import END, Network
 from tests.llm.support import documents, odd_rows, prose, sample_rows
-from tests.support import rows_of, sample_folder
+from tests.support import configured, rows_of, sample_folder
+
+SEVERAL_MODELS = Schedule(opening_tokens=600, tokens_per_model=500, most_models=4, averagings=2)
 
 
 def tokens(text):
@@ -86,17 +88,34 @@ def test_model_beats_word_counts_on_held_out_documents(spark):
 
 
 def test_averaged_tasks_learn_word_order(spark, monkeypatch):
-    small = {"_OPENING_TOKENS": 600, "_TOKENS_PER_TASK": 500, "_AVERAGED_AT_ONCE": 2}
-    for name, value in small.items():
-        monkeypatch.setattr(model, name, value)
+    monkeypatch.setattr(model, "_AVERAGED_AT_ONCE", 2)
     forwards, backwards = "a b c d e " * 20, "e d c b a " * 20
     training = documents(spark, [(key, forwards) for key in range(60)])
-    fitted = LanguageModel.fit(training, averagings=2)
+    fitted = LanguageModel.fit(training, schedule=SEVERAL_MODELS)
     usual, odd = sorted(fitted.score(documents(spark, [(1, forwards), (2, backwards)])).collect())
     assert usual.base_score == pytest.approx(odd.base_score)
     assert odd.score < odd.base_score < usual.base_score / 4 < usual.score
 
 
+def test_scores_do_not_depend_on_the_shuffle_partitions(spark):
+    docs, scores = documents(spark, [(key, prose(key)) for key in range(50)]), []
+    assert [models for *_, models in SEVERAL_MODELS.steps(50 * 81)] == [1, 4, 4]
+    for partitions in "14":
+        with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+            fitted = LanguageModel.fit(docs, schedule=SEVERAL_MODELS)
+            scores.append(rows_of(fitted.score(docs), "doc_id", "score"))
+    assert scores[0] == scores[1]
+
+
+def test_every_word_can_have_a_symbol_of_its_own(spark):
+    rows = [(1, " ".join(f"w{n}" for n in range(66_000))), (2, "x" * 100)]
+    fitted = LanguageModel.fit(documents(spark, rows), word_symbols=None, hidden=2)
+    assert len(set(fitted.vocabulary.common.symbols)) == fitted.vocabulary.distinct == 66_002
+    found = fitted.score(documents(spark, rows[1:])).collect()
+    assert_counts(found, [text for _, text in rows], rows[1:])
+    assert -math.inf < found[0].score < 0
+
+
 def test_odd_rows_and_words_beyond_the_list_are_counted_exactly(spark, as_if_large):
     training = [row for row in odd_rows() if row[0] != 5]
     rows = [*odd_rows(), (20, "never seen " + prose(7))]
