@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 
 The input folder holds ``documents.parquet`` and ``labels.parquet``. All stages but the last return
-the columns that they were given, whatever their names, and no rows give no rows.
+the columns that they were given, whatever their names, and no rows give no rows. Run again with the
+same output folder, it continues after the last complete stage.
 """
 
 import argparse
@@ -38,9 +39,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur earlier, and drop the rows of which nothing is left.
 
-    Null and empty texts stay, and ``n_chars`` is counted anew.
+    Null and empty texts stay, and ``n_chars``, if there is such a column, is counted anew.
     """
     kept = drop_repeated_passages(docs, settings.REPEAT_BYTES)
+    if "n_chars" not in docs.columns:
+        return kept
     return kept.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
