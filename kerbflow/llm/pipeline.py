@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences, one stored stage after another."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.llm.queries import read_corpus_table
 from kerbflow.sources import filesystem
+from kerbflow.sources.pins import pin_inputs
 from kerbflow.sources.scratch import scratch_folder, temporary_snapshots
+from kerbflow.sources.warehouse import Table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -16,17 +19,25 @@ def run_stages(
     data_dir: str,
     stages: Sequence[tuple[str, Stage]],
     output_dir: str | None = None,
+    tables: Sequence[str] = ("documents", "labels"),
 ) -> DataFrame:
     """Apply the stages to ``documents``. Each is written as Parquet, and the next one reads that.
 
-    The stages' folders must not exist yet. Without ``output_dir`` they go to the shared scratch
-    folder. A stage's own intermediate results are removed as soon as it is written.
+    A stage's folder gets its name only when it is complete, and its own intermediate results are
+    then removed. Run again with the same ``output_dir``, the pipeline continues after the last
+    complete stage, or fails if the files of its ``tables`` have changed since. Without
+    ``output_dir`` the stages go to the shared scratch folder.
     """
     folder = output_dir or scratch_folder(spark, "corpus")
-    docs = read_corpus_table(spark, data_dir, "documents")
+    inputs = {name: read_corpus_table(spark, data_dir, name) for name in {"documents", *tables}}
+    pin_inputs(Table(spark, f"{folder}/input_files"), inputs)
+    docs = inputs["documents"]
     for number, (name, stage) in enumerate(stages, start=1):
         path = f"{folder}/{number}-{name}"
-        with temporary_snapshots(spark):
-            stage(spark, docs, data_dir).write.parquet(path)
+        if not filesystem.exists(spark, path):
+            unfinished = f"{folder}/unfinished-{uuid.uuid4().hex}"
+            with temporary_snapshots(spark):
+                stage(spark, docs, data_dir).write.parquet(unfinished)
+            filesystem.rename(spark, unfinished, path)
         docs = spark.read.parquet(filesystem.literal(path))
     return docs

@@ -6,7 +6,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from kerbflow.errors import ConfigurationError
 from kerbflow.llm import settings
+from kerbflow.llm.pipeline import run_stages
 from kerbflow.llm.queries import read_corpus_table
 from kerbflow.llm.tokens import tokenizer_file
 from kerbflow.sources.values import values_frame
@@ -19,7 +21,7 @@ def run(spark, tmp_path, rows, marks):
     labels = values_frame(spark, marks, "doc_id bigint, quality int")
     folder = write_folder(tmp_path / "in", documents=docs, labels=labels)
     sequences = corpus_pipeline.run(spark, folder, str(tmp_path / "out")).collect()
-    stages = [pq.read_table(path) for path in sorted((tmp_path / "out").iterdir())[:-1]]
+    stages = [pq.read_table(path) for path in sorted((tmp_path / "out").glob("[1-5]-*"))[:-1]]
     assert [stage.column_names for stage in stages] == [docs.columns] * 4
     return [stage.to_pylist() for stage in stages], sequences
 
@@ -59,5 +61,44 @@ def test_stage_with_a_hot_row_can_be_read_in_part(spark, as_if_large, tmp_path,
     assert found and found <= set(rows_of(docs, "source", "n_chars", "doc_id")), name
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_is_given_the_odd_rows_directly(spark, tmp_path, name, stage):
+    docs = documents(spark, odd_rows(), clashing=True).drop("n_chars")
+    labels = values_frame(spark, [(3, 1)], "doc_id bigint, quality int")
+    folder = write_folder(tmp_path, documents=docs, labels=labels)
+    result = stage(spark, read_corpus_table(spark, folder, "documents"), folder)
+    if name == "best_fit_packing":
+        packed = Counter(key for row in result.collect() for key in row.doc_ids)
+        assert set(packed) == {key for key, _ in odd_rows()} and packed[None] == 3
+        return
+    assert result.columns == docs.columns
+    kept = Counter(key for (key,) in rows_of(result, "doc_id"))
+    expected = {
+        "quality_classifier": {0: 1, 1: 1, 5: 1, 6: 1, 7: 2, None: 3},
+        "simhash_near_dedup": {0: 1, 1: 0, 2: 0, 5: 1, 6: 0, 7: 1},
+        "suffix_array_dedup": {0: 1, 1: 1, 5: 1, 6: 0, 9: 1},
+    }.get(name, {})
+    assert kept and {key: kept[key] for key in expected} == expected
+
+
+def test_stopped_pipeline_continues_after_its_last_complete_stage(spark, tmp_path):
+    calls, output = [], str(tmp_path / "out")
+
+    def run(last_step):
+        def stage(step):
+            return lambda spark, docs, folder: calls.append(step) or docs.selectExpr(step)
+
+        stages = [("first", stage("doc_id + 1 AS doc_id")), ("last", stage(last_step))]
+        return rows_of(run_stages(spark, folder, stages, output, tables=()))
+
+    folder = write_folder(tmp_path / "in", documents=documents(spark, [(1, "one")]))
+    with pytest.raises(Exception, match="stopped by the test"):
+        run("bigint(raise_error('stopped by the test')) AS doc_id")
+    assert run("10 * doc_id AS doc_id") == run("doc_id") == [(20,)] and len(calls) == 3
+    write_folder(tmp_path / "in", documents=documents(spark, [(2, "another")]))
+    with pytest.raises(ConfigurationError, match="table documents has changed"):
+        run("doc_id")
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert run(spark, tmp_path, [], []) == ([[]] * 4, [])
