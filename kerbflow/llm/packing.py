@@ -53,7 +53,11 @@ def pack(
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row ``(sequence_id, n_tokens, doc_ids, lengths, ids)`` per sequence of token pieces."""
+    """One row ``(sequence_id, n_tokens, doc_ids, lengths, ids)`` per sequence of token pieces.
+
+    Null and repeated ids are listed like any other, a long document is in several sequences, other
+    columns are left out, and no pieces give no rows.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = packed.repartition("sequence_id").groupBy("sequence_id")
     return sequences.agg(F.sum("length").alias("n_tokens"), parts.alias("parts")).select(

@@ -95,7 +95,7 @@ class QualityClassifier:
     def score(self, docs: DataFrame, text: str = "text", name: str = "score") -> DataFrame:
         """Add to every row the probability of label 1, from its whole text and nothing else.
 
-        A null text scores like an empty one, and equal texts score the same.
+        A null text scores like an empty one, equal texts score the same, and no rows give no rows.
         """
         prefer_small_batches(docs.sparkSession)
         weights, bias = docs.sparkSession.sparkContext.broadcast(self.weights), self.bias

@@ -62,6 +62,7 @@ def with_repeated_spans(
     shorter than the window has none. Null ids come last. Different texts under one id are ordered
     by their hashes, and rows that agree in id and text are one document and get the same spans.
     A bucket is split if it has more than ``bucket_suffixes``, or more than one task's share.
+    A text of any length is searched whole, and no rows give no rows.
     """
     if not 1 <= window <= MAX_WINDOW:
         raise ConfigurationError(f"the window must be from 1 to {MAX_WINDOW} bytes")
@@ -109,7 +110,7 @@ def drop_repeated_passages(
     """The same columns, with the :func:`with_repeated_spans` cut out of the texts.
 
     A character that a span splits goes too, and so does a document that was nothing but repeats.
-    Null and empty texts stay as they are.
+    Null and empty texts stay as they are, and no rows give no rows.
     """
     rows = wrapped(docs, doc_id=F.col(id_column), text=F.col(text))
     rows = rows.withColumn(ROW, F.col(ROW).dropFields(text))

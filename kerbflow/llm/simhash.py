@@ -97,7 +97,8 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest id that links of at most ``radius`` differing bits reach, the
     row's own included; it is null only if no row of the group has an id. Null and empty texts
-    have fingerprint zero and are linked like any other. Texts of any length are read whole.
+    have fingerprint zero and are linked like any other. Texts of any length are read whole, and no
+    rows give no rows.
     """
     members, groups = _grouped(docs, id_column, text, shingle_words, radius)
     labelled = lookup(members, groups.drop("identity"), "root")
@@ -115,7 +116,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the :func:`near_duplicate_groups`: that with the least id.
 
     Null ids come last. Rows that share the least id are told apart by a hash of their text, and
-    any one stays of those that agree in both.
+    any one stays of those that agree in both. No rows give no rows.
     """
     members, groups = _grouped(docs, id_column, text, shingle_words, radius)
     rows = wrapped(docs, identity=_identity(id_column, text))

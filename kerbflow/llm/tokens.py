@@ -55,7 +55,7 @@ def token_pieces(
     A document is its ids followed by ``end_id``, so a null or empty text is one token. Only a
     document above ``max_length`` is cut, into full pieces of which the first may be shorter.
     ``ids`` holds little-endian unsigned 32-bit numbers. Every row is a document of its own, also
-    when its id is null or repeated.
+    when its id is null or repeated, and no rows give no rows.
     """
     if max_length < 1:
         raise ConfigurationError("a piece must hold at least one token")

@@ -1,3 +1,4 @@
+import re
 import zlib
 
 import numpy as np
@@ -100,3 +101,48 @@ def test_coordinate_descent_reaches_the_least_hinge_loss():
 
     nearby = found + random.normal(0, 0.05, (500, 4))
     assert objective(found) <= min(map(objective, nearby)) + 1e-3
+
+
+def plain_features(text):
+    """The n-grams of words and of their shapes by name, each kind of them with unit norm."""
+    words = [*(text or "").encode().split(), b""]
+    shapes = []
+    for previous, word in zip([None, *words], words):
+        shape = re.sub(rb"[a-z\x80-\xff]", b"a", re.sub(rb"[A-Z]", b"A", word))
+        squeezed = re.sub(rb"(.)\1+", rb"\1", re.sub(rb"[0-9]", b"0", shape))
+        shapes.append((squeezed, word == previous))
+    features = {}
+    for kind, units, longest in (("word", words, 2), ("shape", shapes, 3)):
+        for size in range(1, longest + 1):
+            grams = {(kind, *units[at : at + size]) for at in range(len(units) - size + 1)}
+            features |= {gram: len(grams) ** -0.5 for gram in grams}
+    return features
+
+
+def plain_margins(training, truths, texts):
+    """Dense matrices without hashing, and the dual solved by projected gradient steps."""
+    names = list({name for text in training for name in plain_features(text)})
+    known, asked = (
+        np.array([[found.get(name, 0) for name in names] for found in map(plain_features, some)])
+        for some in (training, texts)
+    )
+    good, bad = (1 + np.count_nonzero(known[side], axis=0) for side in (truths, ~truths))
+    ratios, signs = np.log(good / good.sum() * bad.sum() / bad), np.where(truths, 1, -1)
+    gram = np.outer(signs, signs) * (known * ratios**2 @ known.T + 1)
+    duals, step = np.zeros(len(signs)), 1 / np.linalg.norm(gram, 2)
+    for _ in range(20_000):
+        duals = np.clip(duals + step * (1 - gram @ duals), 0, 1)
+    return (asked * ratios**2 @ known.T + 1) @ (duals * signs)
+
+
+def test_log_odds_are_a_straight_line_of_the_plain_margins(spark):
+    blends = [f"{prose(key, key)} {shouted(key)[: 600 - 8 * key]}" for key in range(0, 75, 3)]
+    texts = [None, "", "so so so 12.5 Ünë", *blends, *(text for _, text in TRAINING[:6])]
+    classifier = QualityClassifier.fit(documents(spark, TRAINING), labels(spark, MARKS))
+    scored = rows_of(classifier.score(documents(spark, list(enumerate(texts)))), "doc_id", "score")
+    log_odds = np.array([np.log(score / (1 - score)) for _, score in scored])
+    truths = np.array([bool(mark) for _, mark in MARKS])
+    margins = plain_margins([text for _, text in TRAINING], truths, texts)
+    slope, intercept = np.polyfit(log_odds, margins, 1)
+    # The solver stops when every margin is within 0.05 of where it belongs.
+    assert slope > 0 and np.abs(slope * log_odds + intercept - margins).max() < 0.05
