@@ -120,14 +120,20 @@ class PlantSummary:
 
     def _effects(self, collections: RowChanges, disposals: RowChanges, state_no: int) -> DataFrame:
         """The signed collections and disposals, and the new sums, told apart by ``target``."""
-        cascaded = []
+        cascaded = None
         if collections.deleted is not None:
             gone = snapshot(self.collections.rows_for(collections.deleted))
-            cascaded.append(self._disposals_by_collection.rows_for(gone))
+            cascaded = self._disposals_by_collection.rows_for(gone)
         weights = _signed_changes(self.collections, "collection_id", collections)
-        loads = _signed_changes(self.disposals, "disposal_id", disposals, *cascaded)
-        old_weights = self.collections.rows_for(loads).drop("sign")
-        new_loads = self._disposals_by_collection.rows_for(weights).unionByName(loads)
+        loads = _signed_changes(self.disposals, "disposal_id", disposals, cascaded)
+        old_weights, old_loads = side_by_side(
+            self._spark,
+            [
+                lambda: snapshot(self.collections.rows_for(loads).drop("sign")),
+                lambda: snapshot(self._disposals_by_collection.rows_for(weights)),
+            ],
+        )
+        new_loads = old_loads.unionByName(loads)
         both_joins = _contributions(loads, old_weights), _reweighed(new_loads, weights)
         gains = snapshot(_added_up(*both_joins))
         stored = last_per_key(self._sums.rows_for(gains), ["plant_id"], "state_no")
@@ -195,7 +201,7 @@ def _batches(
 
 
 def _signed_changes(
-    table: SignedTable, key: str, changes: RowChanges, *also_deleted: DataFrame
+    table: SignedTable, key: str, changes: RowChanges, cascaded: DataFrame | None = None
 ) -> DataFrame:
     """Take back the stored rows of all keys named, and add the upserted ones."""
     new = table.table.read().limit(0)
@@ -203,11 +209,12 @@ def _signed_changes(
         new = snapshot(conform(signed(changes.upserted, 1), new.schema))
         if unfit := new.groupBy(key).count().where(f"count > 1 OR {key} IS NULL").first():
             raise ConstraintViolationError(f"a batch needs one row per {key}, unlike {unfit[key]}")
-    named = [rows for rows in (*changes, *also_deleted) if rows is not None]
-    if not named:
+    keys = new.select(key)
+    if deleted := [rows.select(key) for rows in (changes.deleted, cascaded) if rows is not None]:
+        keys = keys.union(snapshot(union_all(deleted)))
+    elif changes.upserted is None:
         return new
-    old = table.rows_for(union_all(rows.select(key) for rows in named))
-    return snapshot(netted(signed(old, -1).unionByName(new)))
+    return snapshot(netted(signed(table.rows_for(keys), -1).unionByName(new)))
 
 
 def _contributions(loads: DataFrame, weights: DataFrame) -> DataFrame:

@@ -104,26 +104,39 @@ def _replay_in_turns(blocks: DataFrame, keys: list[str], order: str) -> DataFram
         .select(*keys, BLOCK, F.count_if("_may_bind").over(so_far).alias("_turn"))
     )
     first, last = turns.agg(F.min("_turn"), F.max("_turn")).first()
+    last_turns = snapshot(
+        lookup(blocks, turns, [*keys, BLOCK])
+        .groupBy(*keys, "_item")
+        .agg(F.max("_turn").alias("_last_turn"), F.min("_turn").alias("_turn"))
+        .where("_last_turn > _turn")
+        .orderBy("_turn")
+    )
     done, changed = [], None
     for number in range(first, last + 1):
         current = turns.where(F.col("_turn") == number)
         due = near_keys(blocks, current, BLOCK).join(current, [*keys, BLOCK], "left_semi")
         if done:
-            changed = snapshot(_changed_items(changed, done[-1], keys, order))
+            in_play = last_turns.where(f"_turn < {number} AND _last_turn >= {number}")
+            changed = snapshot(_changed_items(changed, done[-1], in_play, keys, order))
             due = _continued(due, changed, keys)
         done.append(snapshot(_replay(due, keys if number else [*keys, "_item"], order)))
     return union_all(done)
 
 
 def _changed_items(
-    before: DataFrame | None, replayed: DataFrame, keys: list[str], order: str
+    before: DataFrame | None, replayed: DataFrame, in_play: DataFrame, keys: list[str], order: str
 ) -> DataFrame:
-    """Each item changed so far, with its total ``_gain`` and its ``_latest`` amount, 0 if gone."""
+    """Each item changed so far, with its total ``_gain`` and its ``_latest`` amount, 0 if gone.
+
+    Of the items that are no longer ``in_play`` only the gain matters, so they share one row.
+    """
     applied = replayed.where("effect = 'applied'").selectExpr(
         *keys, "_item", order, "_gain", "if(op = 'DELETE', 0, _amount) AS _latest"
     )
     history = applied if before is None else applied.unionByName(before)
-    return history.groupBy(*keys, "_item").agg(
+    item = F.when(F.col("_last_turn").isNotNull(), F.col("_item")).alias("_item")
+    history = history.join(in_play, [*keys, "_item"], "left")
+    return history.groupBy(*keys, item).agg(
         F.max(order).alias(order),
         F.sum("_gain").alias("_gain"),
         F.max_by("_latest", order).alias("_latest"),

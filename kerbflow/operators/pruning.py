@@ -1,14 +1,16 @@
 """Reading only the part of a large table that a small batch can match."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.sizes import looks_small
 
 # The batch's keys are summed up in this many equal cells, and those joined into fewer ranges.
-_CELLS = 1 << 14
+_CELLS = 4096
 _RANGES = 128
 
+Range = tuple[int, int]
+
 
 def near_keys(stored: DataFrame, batch: DataFrame, key: str, *, width: int = 1) -> DataFrame:
     """The stored rows whose ``key``, an integer or a date, is in some ranges around the batch's.
@@ -22,25 +24,28 @@ def near_keys(stored: DataFrame, batch: DataFrame, key: str, *, width: int = 1)
         return stored
     is_date = dict(batch.dtypes)[key] == "date"
     keys = batch.select((F.unix_date(key) if is_date else F.col(key)).alias("number")).dropna()
-    lowest, highest = keys.agg(F.min("number"), F.max("number")).fillna(0).first()
-    cell = F.floor((F.col("number") - float(lowest)) * (_CELLS / (highest - lowest + 1)))
+    lowest, highest = keys.agg(F.min("number"), F.max("number")).first()
+    if lowest is None:
+        return stored.limit(0)
+    cell_width = max(1.0, (highest - lowest) / _CELLS)
+    cell = F.floor((F.col("number") - float(lowest)) / cell_width)
     cells = keys.groupBy(cell).agg(F.min("number"), F.max("number")).collect()
-    ranges = _split_at_widest_gaps(sorted((low, high + width - 1) for _, low, high in cells))
-
-    def bound(number: int) -> Column:
-        return F.date_from_unix_date(F.lit(number)) if is_date else F.lit(number)
-
-    inside = [F.col(key).between(bound(low), bound(high)) for low, high in ranges]
-    return stored.where(_any_of(inside or [F.lit(False)]))
+    ranges = _joined(sorted((low, high + width - 1) for _, low, high in cells), cell_width)
+    return stored.where(_inside(key, ranges, "date_from_unix_date({})" if is_date else "{}"))
 
 
-def _split_at_widest_gaps(cells: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    gaps = sorted((cells[at - 1][1] - cells[at][0], at) for at in range(1, len(cells)))
-    cuts = [0, *sorted(at for gap, at in gaps[: _RANGES - 1] if gap < -1), len(cells)]
-    return [(cells[first][0], cells[stop - 1][1]) for first, stop in zip(cuts, cuts[1:]) if stop]
+def _joined(cells: list[Range], least_gap: float) -> list[Range]:
+    """Join neighbouring cells across all but the widest gaps."""
+    gaps = sorted((cells[at][0] - cells[at - 1][1], at) for at in range(1, len(cells)))
+    cuts = [0, *sorted(at for gap, at in gaps[1 - _RANGES :] if gap > least_gap), len(cells)]
+    return [(cells[first][0], cells[stop - 1][1]) for first, stop in zip(cuts, cuts[1:])]
 
 
-def _any_of(conditions: list[Column]) -> Column:
-    """Nested by halves, because Spark and Parquet recurse once per level."""
-    half = len(conditions) // 2
-    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
+def _inside(key: str, ranges: list[Range], literal: str) -> str:
+    """A condition that is nested by halves, so that a row is tested by a binary search."""
+    low, high = literal.format(ranges[0][0]), literal.format(ranges[-1][1])
+    whole, half = f"`{key}` >= {low} AND `{key}` <= {high}", len(ranges) // 2
+    if not half:
+        return whole
+    lower, upper = (_inside(key, part, literal) for part in (ranges[:half], ranges[half:]))
+    return f"{whole} AND ({lower} OR {upper})"

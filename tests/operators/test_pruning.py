@@ -11,7 +11,8 @@ def test_late_keys_all_over_a_table_do_not_draw_in_the_rest(spark, as_if_large):
     recent, late = range(199_000, 200_000), range(7, 199_000, 1990)
     near = near_keys(stored, values_frame(spark, zip([*recent, *late, None]), "id bigint"), "id")
     assert rows_of(near) == sorted(zip([*recent, *late]))
-    assert "PushedFilters: [Or(Or(" in plan_of(near)
+    assert "PushedFilters: [IsNotNull(id), GreaterThanOrEqual(id,7)" in plan_of(near)
+    assert "GreaterThanOrEqual(id,1997),LessThanOrEqual(id,1997)" in plan_of(near)
 
 
 def test_every_key_is_covered_however_many_there_are(spark, as_if_large):
