@@ -1,11 +1,11 @@
 """Ranking counted phrases by how firmly their words hold together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.collocations.counting import PhraseCounts
 from kerbflow.operators.joins import lookup
-from kerbflow.operators.skew import shuffle_partitions
+from kerbflow.operators.ordering import running_within
 from kerbflow.sources.scratch import snapshot
 
 # DuckDB SQL over ``documents`` for the collocations at the default settings.
@@ -49,7 +49,6 @@ QUALIFY rank <= 2000
 
 # Products of counts may pass 64 bits.
 _WIDE = "decimal(20,0)"
-_RANKING_FAN_IN = 64
 
 
 def top_collocations(
@@ -69,10 +68,9 @@ def top_collocations(
     scored = _weakest_cuts(candidates, counts.phrases)
     contained = scored.join(_most_in_longer(candidates).hint("merge"), ["lang", "phrase"], "left")
     subsumed = 100 * F.col("longer").cast(_WIDE) >= subsumed_percent * F.col("a").cast(_WIDE)
-    best = snapshot(_first_per_language(contained.where(~subsumed.eqNullSafe(True)), top))
-    return lookup(best, counts.totals, "lang").select(
-        "lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score"
-    )
+    best = _ranked(contained.where(~subsumed.eqNullSafe(True))).where(F.col("rank") <= top)
+    totalled = lookup(best, counts.totals, "lang")
+    return totalled.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def _weakest_cuts(candidates: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -99,13 +97,8 @@ def _most_in_longer(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _first_per_language(scored: DataFrame, top: int) -> DataFrame:
-    """Rank in ever fewer heats, so that no task sorts all the phrases of a language."""
-    heats = shuffle_partitions(scored.sparkSession)
-    while True:
-        heat = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), heats))
-        rank = F.row_number().over(heat.orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        scored = scored.withColumn("rank", rank).where(F.col("rank") <= top)
-        if heats == 1:
-            return scored
-        heats = -(-heats // _RANKING_FAN_IN)
+def _ranked(scored: DataFrame) -> DataFrame:
+    """Add the ``rank`` within the language. Many tasks share the phrases of a large one."""
+    ordered = snapshot(scored.withColumn("order", F.expr("struct(-score AS s, -a AS a, phrase)")))
+    counted = running_within(ordered, ["lang"], "order", F.lit(1), "better")
+    return counted.withColumn("rank", F.col("better") + 1)
