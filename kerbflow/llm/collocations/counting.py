@@ -5,9 +5,9 @@ phrase that starts at each word. A full trie spills its subtrees as one sorted r
 partition. Where a partition's runs are merged, the windows that begin with a phrase lie side by
 side, and their sum is its count.
 
-A window's partition follows from its words up to the first that is not hot, so no subtree has more
-windows than that word has occurrences. Only a phrase of hot words alone is spread over several
-partitions, and its partial counts are added up afterwards.
+A word is hot if it could fill half a partition. A window's partition follows from its words up to
+the first that is not hot, so no subtree has more windows than that word has occurrences. Only a
+phrase of hot words alone is spread over several partitions, and its partial counts are added up.
 """
 
 from collections.abc import Iterator
@@ -25,11 +25,13 @@ from kerbflow.llm.collocations.hat_trie import WORD_ID, HatTrie, as_ids, as_keys
 from kerbflow.llm.collocations.terms import BREAK, Numbering, SharedTerms, is_word, split_terms
 from kerbflow.llm.columns import utf8
 from kerbflow.llm.words import hash_strings
+from kerbflow.operators.skew import shuffle_partitions
 from kerbflow.sources.scratch import short_lived_shuffles, snapshot
 
 UNKNOWN_LANGUAGE = "und"
 
-_RUN = "prefix_partition bigint, windows binary, counts binary, own_terms array<binary>"
+_PHRASE = "terms array<binary>, occurrences bigint"
+_RUN = "prefix_partition int, windows binary, counts binary, own_terms array<binary>"
 
 
 class Limits(NamedTuple):
@@ -102,10 +104,11 @@ def _longer_phrases(
     texts: DataFrame, frequent: DataFrame, width: int, min_count: int, limits: Limits
 ) -> DataFrame:
     """Rows ``(terms, occurrences)`` whose sums are exact for the frequent phrases."""
-    chosen = SharedTerms.choose(frequent, limits.shared_terms, limits.partition_windows)
-    shared = texts.sparkSession.sparkContext.broadcast(chosen)
     windows = frequent.agg(F.sum("occurrences")).first()[0] or 0
-    partitions = windows // limits.partition_windows + 1
+    tasks = shuffle_partitions(texts.sparkSession)
+    partitions = tasks * (1 + windows // (tasks * limits.partition_windows))
+    chosen = SharedTerms.choose(frequent, limits.shared_terms, windows // (2 * partitions))
+    shared = texts.sparkSession.sparkContext.broadcast(chosen)
 
     def spill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for trie, own_terms in _filled_tries(batches, shared.value, width, limits):
@@ -114,8 +117,8 @@ def _longer_phrases(
     def merge(runs: pa.Table) -> pa.Table:
         return _phrases_in(*_merged(runs, shared.value, width), shared.value, min_count)
 
-    runs = texts.mapInArrow(spill, _RUN).groupBy("prefix_partition")
-    return runs.applyInArrow(merge, "terms array<binary>, occurrences bigint")
+    runs = texts.mapInArrow(spill, _RUN).repartitionById(tasks, "prefix_partition")
+    return runs.groupBy("prefix_partition").applyInArrow(merge, _PHRASE)
 
 
 def _filled_tries(
@@ -169,7 +172,7 @@ def _sorted_runs(
         number = int(partition[members[0]])
         runs.append((number, ids.tobytes(), counts[members].tobytes(), own_terms.take(used)))
     if runs:
-        kinds = pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.binary())
+        kinds = pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.binary())
         columns = list(map(pa.array, zip(*runs), kinds))
         yield pa.record_batch(columns, ["prefix_partition", "windows", "counts", "own_terms"])
 
