@@ -3,6 +3,7 @@
 The estimator and its error bound are those of Gao and Long, "RaBitQ" (SIGMOD 2024). A unit vector
 is split into its shard's centre and a residual. The code holds the signs of the rotated residual,
 and two scalars turn a query's product with those signs into an unbiased estimate and its spread.
+The query is rounded to four bits a component, so that product is four counts of common bits.
 """
 
 import math
@@ -32,6 +33,7 @@ from kerbflow.llm.vectors import (
 _STEP_CELLS = 1 << 20
 # Estimates are made in single precision, so every bound is widened by this much.
 _ROUNDING = 1e-5
+_QUERY_BITS = 4
 
 
 @dataclass(frozen=True)
@@ -116,9 +118,22 @@ def encode_shard(vectors: np.ndarray, bits: int, seed: int) -> Arrays:
     }
 
 
-def decoded(shard: Arrays) -> np.ndarray:
-    """The scaled signs whose product with a rotated query estimates that with the residual."""
-    return (np.unpackbits(shard["codes"], axis=1) * np.float32(2) - 1) * shard["scales"][:, None]
+def estimated(shard: Arrays, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each rotated query's product with each residual, from the packed codes, and its error."""
+    lowest = rotated.min(axis=1, keepdims=True)
+    step = np.maximum(np.ptp(rotated, axis=1, keepdims=True) / (2**_QUERY_BITS - 1), _ROUNDING)
+    levels = np.rint((rotated - lowest) / step).astype(np.uint8)
+    words = np.ascontiguousarray(shard["codes"].view(np.uint64).T)
+    planes = np.stack([np.packbits(levels >> bit & 1, axis=1) for bit in range(_QUERY_BITS)], 1)
+    common = np.zeros((len(rotated), words.shape[1]), np.float32)
+    for row, query_planes in zip(common, planes.view(np.uint64)):
+        for bit, plane in enumerate(query_planes):
+            row += np.bitwise_count(words & plane[:, None]).sum(axis=0, dtype=np.int32) << bit
+    at_ones = step * common + lowest * np.bitwise_count(words).sum(axis=0, dtype=np.float32)
+    rounded = lowest + step * levels
+    blur = np.linalg.norm(rotated - rounded, axis=1, keepdims=True) * shard["scales"]
+    products = (2 * at_ones - rounded.sum(axis=1, keepdims=True)) * shard["scales"]
+    return products, np.sqrt(np.square(blur) + np.square(shard["errors"]))
 
 
 def _search_shard(
@@ -131,7 +146,6 @@ def _search_shard(
     units = queries / query_norms[:, None]
     rotated = (units @ random_rotation(width, bits, seed)).astype(np.float32)
     at_centre = (units @ shard["centre"]).astype(np.float32)
-    signs, margins = decoded(shard), confidence * shard["errors"] + _ROUNDING
 
     def cosines(asked: np.ndarray, found: np.ndarray) -> np.ndarray:
         steps = 1 + len(asked) * width // _STEP_CELLS
@@ -140,7 +154,8 @@ def _search_shard(
         return products / (query_norms[asked] * norms[found])
 
     for asked in np.array_split(np.arange(len(queries)), 1 + len(queries) * size // _STEP_CELLS):
-        estimates = rotated[asked] @ signs.T + at_centre[asked, None]
+        products, errors = estimated(shard, rotated[asked])
+        estimates, margins = products + at_centre[asked, None], confidence * errors + _ROUNDING
         estimates[batch["ids"][asked, None] == shard["ids"]] = -np.inf
         to_beat = np.full(len(asked), -np.inf)
         if size > k:
