@@ -10,6 +10,7 @@ few rows unable to reach the top k, and those few are scored exactly.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -37,6 +38,10 @@ _PROOF_POINTS = (1 / 8, 1 / 16, 1 / 32, 1 / 64, 1 / 256, 0)
 _RESCORED_SHARE = 1 / 16
 # Bounds are summed as doubles, and widened by this part of the largest possible score.
 _ROUNDING = 2.0**-36
+# Vectors whose squares stay below this have products that 64 bits hold at every step.
+_MODEST_SQUARE = 2.0**62
+# A score that 64 bits cannot hold is ranked at this limit, or its negative.
+_SCORE_LIMIT = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -60,12 +65,15 @@ class ImpactIndex:
         """Index every row, with each component ``x`` turned into ``floor(scale * x)``.
 
         Rows without an id, and vectors that are null or hold a null or non-finite component, take
-        no part; nor does a vector whose product with itself would overflow 64 bits. Zero and
-        empty vectors score 0. Short vectors are padded with zeros, and an id that is repeated
-        counts once, with its smallest vector.
+        no part. A vector too large for 64-bit arithmetic has no postings, and is scored with
+        unbounded integers. Zero and empty vectors score 0. Short vectors are padded with zeros,
+        and an id that is repeated counts once, with its smallest vector.
         """
-        vectors = _quantised(rows, id_column, vector, scale)
-        encode = partial(invert_shard, impact_levels=impact_levels)
+
+        def encode(block: np.ndarray) -> Arrays:
+            return invert_shard(_quantised(block, scale)[0], impact_levels)
+
+        vectors = finite_vectors(rows, id_column, vector)
         return cls(in_blocks(vectors, measure(vectors), block_components, encode), scale)
 
     def search(
@@ -80,22 +88,34 @@ class ImpactIndex:
         """Each query's ``k`` highest scores, exactly: ``(query_id, rank, vec_id, score)``.
 
         Ties go to the smaller id, and a query never finds its own id. Queries are read like
-        indexed rows. An empty side gives no rows.
+        indexed rows. An empty side gives no rows. The job fails if one of the ``k`` scores is
+        beyond 64 bits.
         """
         if k < 1:
             raise ConfigurationError("k must be at least 1")
-        vectors = _quantised(queries, id_column, vector, self.scale)
+        vectors = finite_vectors(queries, id_column, vector)
         batches = in_blocks(vectors, measure(vectors), block_components)
-        return search_blocks(self.shards, batches, partial(_search_shard, k=k), k, "bigint")
+        search = partial(_search_shard, k=k, scale=self.scale)
+        overflow = F.format_string("the score of %s with %s overflows", "query_id", "vec_id")
+        score = F.when(F.abs("score") < _SCORE_LIMIT, F.col("score"))
+        found = search_blocks(self.shards, batches, search, k, "bigint")
+        return found.withColumn("score", score.otherwise(F.raise_error(overflow)))
+
+
+def _quantised(vectors: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors as integers, with zeros for those that are not modest, and which are."""
+    with np.errstate(over="ignore"):
+        whole = np.floor(vectors * scale)
+        is_modest = np.square(whole).sum(axis=1) < _MODEST_SQUARE
+    return np.where(is_modest[:, None], whole, 0).astype(np.int64), is_modest
+
 
+def _unbounded_scores(vectors: np.ndarray, query: np.ndarray, scale: float) -> np.ndarray:
+    def floor(x: float) -> int:
+        return math.floor(x * scale if math.isfinite(x * scale) else Fraction(x) * Fraction(scale))
 
-def _quantised(rows: DataFrame, id_column: str, vector: str, scale: float) -> DataFrame:
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (F.abs(x * scale) + 1) ** 2)
-    return (
-        finite_vectors(rows, id_column, vector)
-        .where(square < 2.0**63)
-        .withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale)))
-    )
+    whole = np.frompyfunc(floor, 1, 1)
+    return np.clip(whole(vectors) @ whole(query), -_SCORE_LIMIT, _SCORE_LIMIT).astype(np.int64)
 
 
 def invert_shard(vectors: np.ndarray, impact_levels: int) -> Arrays:
@@ -147,10 +167,16 @@ def _postings(shard: Arrays, chosen: np.ndarray) -> np.ndarray:
     return np.concatenate([postings[:0], *(postings[a:b] for a, b in zip(cuts[::2], cuts[1::2]))])
 
 
-def _search_shard(shard: Arrays, batch: Arrays, k: int) -> Iterator[Matches]:
-    ids, vectors, found = shard["ids"], shard["vectors"], []
-    for query_id, query in zip(batch["ids"], with_width(batch["vectors"], vectors.shape[1])):
-        rows = possible_members(shard, query, ids != query_id, k)
-        scored = np.full(len(rows), query_id), ids[rows], vectors[rows] @ query
-        found.append(best_matches(scored, k))
+def _search_shard(shard: Arrays, batch: Arrays, k: int, scale: float) -> Iterator[Matches]:
+    ids, originals, found = shard["ids"], shard["vectors"], []
+    vectors, is_modest = _quantised(originals, scale)
+    shard, asked = shard | {"vectors": vectors}, with_width(batch["vectors"], vectors.shape[1])
+    for query_id, original, query, modest in zip(batch["ids"], asked, *_quantised(asked, scale)):
+        indexed, others = is_modest & modest, ids != query_id
+        rows = possible_members(shard, query, others & indexed, k)
+        scores = vectors[rows] @ query
+        if len(large := np.flatnonzero(others & ~indexed)):
+            rows = np.append(rows, large)
+            scores = np.append(scores, _unbounded_scores(originals[large], original, scale))
+        found.append(best_matches((np.full(len(rows), query_id), ids[rows], scores), k))
     yield tuple(map(np.concatenate, zip(*found)))

@@ -1,21 +1,25 @@
 """Searching a sharded vector index with a query set of any size.
 
-Vectors are hashed into shards and queries into batches, both of bounded size. A task searches one
-shard with one batch, and only each query's best few of that shard go on to be merged. Nothing is
-broadcast, and equal vectors spread like any others.
+Vectors are hashed into shards and queries into batches, both of bounded size and both stored. A
+task scans its shards where they lie, and takes the batches past each straight from their files.
+So the index is shuffled once, when it is built, and a search shuffles only each task's best few
+matches per query. Nothing is broadcast, and equal vectors spread like any others.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from io import BytesIO
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm.batches import ranges, run_starts
+from kerbflow.llm.files import locate
 from kerbflow.operators.skew import shuffle_partitions
 from kerbflow.sources.scratch import snapshot
 
@@ -23,8 +27,8 @@ Arrays = dict[str, np.ndarray]
 # Query ids, vector ids and scores, side by side.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-# The components of all vectors in one shard or one batch of queries: 16 MB as doubles. A block is
-# sent once to each block of the other side, so blocks are made smaller only to occupy idle tasks.
+# The components of all vectors in one shard or one batch of queries: 16 MB as doubles. Every batch is
+# read once per shard, so blocks are made smaller only to occupy idle tasks.
 BLOCK_COMPONENTS = 1 << 21
 _SMALLEST_BLOCK = 1 / 4
 
@@ -96,13 +100,13 @@ def in_blocks(
 def _narrowed(matrix: np.ndarray) -> np.ndarray:
     """The same numbers in fewer bytes, if that loses nothing."""
     with np.errstate(over="ignore"):
-        narrow = matrix.astype(np.float32 if matrix.dtype.kind == "f" else np.int16)
+        narrow = matrix.astype(np.float32)
     return narrow if np.array_equal(narrow, matrix) else matrix
 
 
 def _unpacked(block: pa.BinaryScalar) -> Arrays:
     arrays = dict(np.load(BytesIO(block.as_py())))
-    return arrays | {"vectors": arrays["vectors"].astype(f"{arrays['vectors'].dtype.kind}8")}
+    return arrays | {"vectors": arrays["vectors"].astype(np.float64)}
 
 
 def search_blocks(
@@ -113,31 +117,30 @@ def search_blocks(
     score_type: str,
 ) -> DataFrame:
     """Merge what ``search(shard, batch)`` finds into ``(query_id, rank, vec_id, score)``."""
-
-    def tiles_of(blocks: Blocks, own: str, other: str, others: int) -> DataFrame:
-        partners = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
-        return blocks.table.toDF(own, f"{own}_arrays").select("*", partners)
+    batch_files = sorted(map(unquote, queries.table.inputFiles()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile in zip(*batch.columns):
-                for matches in search(*map(_unpacked, tile)):
+        for shard in (_unpacked(block) for batch in batches for block in batch["arrays"]):
+            for asked in _blocks_in(batch_files):
+                for matches in search(shard, asked):
                     yield pa.record_batch(list(matches), ["query_id", "vec_id", "score"])
 
-    tile = ["shard", "batch"]
-    tasks = min(shards.count * queries.count, shuffle_partitions(shards.table.sparkSession))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        tiles_of(shards, "shard", "batch", queries.count)
-        .repartition(tasks, *tile)
-        .join(tiles_of(queries, "batch", "shard", shards.count).repartition(tasks, *tile), tile)
-        .select("shard_arrays", "batch_arrays")
+        shards.table.coalesce(shuffle_partitions(shards.table.sparkSession))
         .mapInArrow(run, f"query_id bigint, vec_id bigint, score {score_type}")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
 
 
+def _blocks_in(files: Iterable[str]) -> Iterator[Arrays]:
+    for file_system, path in map(locate, files):
+        with file_system.open_input_file(path) as file:
+            for row in pq.ParquetFile(file).iter_batches(1, columns=["arrays"], use_threads=False):
+                yield _unpacked(row["arrays"][0])
+
+
 def best_matches(matches: Matches, k: int) -> Matches:
     """Each query's ``k`` highest scores, ties to the smaller vector id."""
     query_ids, vec_ids, scores = matches

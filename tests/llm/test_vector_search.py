@@ -1,11 +1,12 @@
 import math
+import re
 
 import numpy as np
 import pytest
 
 from kerbflow.llm import queries
 from kerbflow.llm.impact_search import ImpactIndex, invert_shard, possible_members
-from kerbflow.llm.onebit_search import OneBitIndex, decoded, encode_shard, random_rotation
+from kerbflow.llm.onebit_search import OneBitIndex, encode_shard, estimated, random_rotation
 from kerbflow.sources.values import values_frame
 from tests.llm.support import assert_equals_sql, sample_rows, with_clashing_columns
 from tests.support import plan_of, rows_of, sample_folder
@@ -58,7 +59,9 @@ def test_one_bit_search_merges_shards_and_skips_unusable_rows(spark):
     result = index.search(vectors.where("vec_id % 10 = 0"), 5, confidence=6, block_components=120)
     expected = brute_force([*rows[:-1], (260, [3.0, 1.0])], 10, 5, cosine)
     found = rows_of(result)
-    assert index.shards.count > 3 and "Cartesian" not in plan_of(result)
+    shuffled_by = set(re.findall(r"Arguments: \w+[pP]artition\w*\((\w+)", plan_of(result)))
+    assert index.shards.count > 3 and "Join" not in plan_of(result) and shuffled_by == {"query_id"}
+    assert "Cartesian" not in plan_of(result)
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=1e-14)
     assert [row[2] for row in found if row[0] == 30] == [0, 3, 6, 9, 12]
 
@@ -68,10 +71,10 @@ def test_error_bound_holds_as_often_as_it_promises():
     vectors, asked = random.standard_normal((500, 48)) + 0.5, random.standard_normal((40, 48))
     vectors, asked = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (vectors, asked))
     shard = encode_shard(vectors, bits=128, seed=3)
-    estimates = asked @ random_rotation(48, 128, 3) @ decoded(shard).T
+    estimates, spreads = estimated(shard, asked @ random_rotation(48, 128, 3))
     errors = estimates + (asked @ shard["centre"])[:, None] - asked @ vectors.T
     assert shard["codes"].shape == (500, 16) and abs(errors.mean()) < 0.005
-    assert 0.97 < np.mean(np.abs(errors) <= 2.5 * shard["errors"]) < 1
+    assert 0.97 < np.mean(np.abs(errors) <= 2.5 * spreads) < 1
 
 
 def test_impact_search_matches_its_sql(spark):
@@ -82,12 +85,21 @@ def test_impact_search_matches_its_sql(spark):
 
 def test_impact_search_is_exact_across_shards_with_ties_and_odd_rows(spark):
     rows = [*crowded_vectors(), (300, [0.0] * 12), (310, []), (320, [2e6, -1e6])]
-    vectors = table(spark, [*rows, *UNUSABLE, rows[10], (330, [1e30])])
+    rows += [(330, [4e6, 0.0]), (331, [0.0, 0.0, 1e12])]
+    vectors = table(spark, [*rows, *UNUSABLE, rows[10]])
     index = ImpactIndex.build(vectors, block_components=600)
     result = index.search(vectors.where("vec_id % 10 = 0"), 10, block_components=120)
     assert rows_of(result) == brute_force(rows, 10, 10, integer_product)
 
 
+def test_only_a_returned_score_beyond_64_bits_fails_the_search(spark):
+    rows = [(0, [1.0, 1.0]), (1, [1e307, -1e307]), (2, [-1.0, 0.0]), (3, [-1e30, 0.0])]
+    index, asked = ImpactIndex.build(table(spark, rows)), table(spark, rows[:1])
+    assert rows_of(index.search(asked, 2)) == [(0, 1, 1, 0), (0, 2, 2, -(1024**2))]
+    with pytest.raises(Exception, match="the score of 0 with 3 overflows"):
+        index.search(asked, 3).collect()
+
+
 @pytest.mark.parametrize("levels", [1, 8, 64])
 def test_proof_never_excludes_a_member(levels):
     vectors = np.floor(np.random.default_rng(2).standard_normal((3000, 32)) * 100).astype(np.int64)
