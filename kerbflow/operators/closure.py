@@ -9,7 +9,7 @@ A pair inside a cycle can therefore never keep itself alive.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.frames import union_all, union_with_gaps
+from kerbflow.operators.frames import tagged_union, union_all, union_with_gaps
 from kerbflow.operators.joins import expand, lookup
 from kerbflow.operators.walks import (
     STRIDE_GROWTH,
@@ -31,16 +31,16 @@ def closure_changes(pairs: DataFrame, added: DataFrame, deleted: DataFrame) -> D
     Edges are deleted first and then added, and either may name an edge in vain. Only the pairs
     that start at or above a changed edge, or one step on from there, are worked with.
     """
-    edges = pairs.where("steps = 1")
-    added, deleted = distinct_links(added), distinct_links(deleted)
-    changed = snapshot(
-        union_with_gaps(
-            added.join(edges, _ENDS, "left_anti").withColumn("is_added", F.lit(True)),
-            edges.join(deleted.join(added, _ENDS, "left_anti"), _ENDS, "left_semi"),
-        )
+    named = snapshot(
+        tagged_union({"add": distinct_links(added), "delete": distinct_links(deleted)}, "request")
+        .groupBy(*_ENDS, "steps")
+        .agg(F.bool_or(F.col("request") == "add").alias("is_added"))
     )
+    present = lookup(pairs, named, _ENDS, "left_semi").withColumn("is_there", F.lit(True))
+    compared = named.join(present, [*_ENDS, "steps"], "left")
+    changed = snapshot(compared.where("is_added = (is_there IS NULL)").drop("is_there"))
     added = changed.where("is_added").drop("is_added")
-    deleted = changed.where("is_added IS NULL").drop("is_added")
+    deleted = changed.where("NOT is_added").drop("is_added")
     above = lookup(pairs, changed.selectExpr("src AS dst").distinct(), "dst", "left_semi")
     starts = snapshot(above.select("src").union(changed.select("src")).distinct())
     own = snapshot(lookup(pairs, starts, "src", "left_semi"))

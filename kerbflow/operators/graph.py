@@ -22,7 +22,7 @@ from kerbflow.operators.walks import (
     meet,
     shortest,
 )
-from kerbflow.sources.scratch import snapshot
+from kerbflow.sources.scratch import GrowingSnapshot, snapshot
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -133,9 +133,11 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every pair ``(src, dst)`` that edges connect, with the fewest ``steps`` between them.
 
     A node is paired with itself only if it lies on a cycle. Where a long stride would find the
-    same pairs over and over, as inside a large cycle, a pass advances by a single edge.
+    same pairs over and over, as inside a large cycle, a pass advances by a single edge. Each pass
+    writes only the pairs that it adds.
     """
-    pairs, reach = snapshot(distinct_links(edges)), 1
+    found = GrowingSnapshot()
+    pairs, reach = found.add(distinct_links(edges)), 1
     # Any longer shortest path begins with a shortest path of exactly `reach` steps.
     while True:
         farthest = pairs.where(F.col("steps") == reach)
@@ -146,7 +148,8 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
             met, reach = meet(farthest, pairs, size), 2 * reach
         else:
             met, reach = meet(farthest, pairs.where("steps = 1")), reach + 1
-        pairs = snapshot(shortest(pairs.unionByName(join_ends(met))))
+        new = shortest(join_ends(met)).join(pairs, ["src", "dst"], "left_anti")
+        pairs = found.add(new)
 
 
 def cycle_edges(edges: DataFrame) -> DataFrame:

@@ -65,6 +65,20 @@ class Passes:
         return kept
 
 
+class GrowingSnapshot:
+    """Rows that a loop adds to. Each part is written once, and all are read by one scan."""
+
+    def __init__(self):
+        self._folders: list[str] = []
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write further rows of the same columns, and return all so far."""
+        spark = rows.sparkSession
+        self._folders.append(_snapshot_folder(spark))
+        schema = _written(rows, self._folders[-1]).schema
+        return spark.read.schema(schema).parquet(*map(filesystem.literal, self._folders))
+
+
 def _snapshot_folder(spark: SparkSession) -> str:
     path = scratch_folder(spark, "snapshot")
     if (taken := _temporary.get()) is not None:

@@ -73,13 +73,13 @@ def test_nearby_nodes_are_found_once_and_only_from_the_starts(edges):
 
 
 def test_closure_of_a_large_cycle_does_not_find_each_pair_through_every_node(edges, monkeypatch):
-    spokes, joined, meet = range(1, 201), [], graph._meet
+    spokes, joined, meet = range(1, 201), [], graph.meet
 
     def counted_meet(*sides):
         joined.append(meet(*sides).count())
         return meet(*sides)
 
-    monkeypatch.setattr(graph, "_meet", counted_meet)
+    monkeypatch.setattr(graph, "meet", counted_meet)
     star = edges([*((n, 0) for n in spokes), *((0, n) for n in spokes)])
     assert graph.transitive_closure(star).count() == 201**2
     assert sum(joined) < 3 * 201**2

@@ -1,9 +1,12 @@
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from kerbflow.operators.pruning import near_keys
+from kerbflow.sources.incremental import IncrementalTable
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.values import values_frame
-from tests.support import DAY, plan_of, rows_of
+from tests.support import DAY, configured, plan_of, rows_of
 
 
 def test_late_keys_all_over_a_table_do_not_draw_in_the_rest(spark, as_if_large):
@@ -15,6 +18,22 @@ def test_late_keys_all_over_a_table_do_not_draw_in_the_rest(spark, as_if_large):
     assert "GreaterThanOrEqual(id,1997),LessThanOrEqual(id,1997)" in plan_of(near)
 
 
+def rows_scanned(rows):
+    """How many rows the files gave up to the filter."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_batch_with_late_keys_reads_few_pages_of_a_stored_state(spark, warehouse, as_if_large):
+    state = IncrementalTable(warehouse.table("state"), ["id"])
+    with configured(spark, {"parquet.page.row.count.limit": "1000"}):
+        state.open_with(spark.range(1_000_000).orderBy(F.xxhash64("id")))
+    late = range(7, 990_000, 25_000)
+    batch = values_frame(spark, zip([*range(999_500, 1_000_000), *late]), "id bigint")
+    assert rows_scanned(near_keys(state.table.read(), batch, "id")) <= 1000 * (len(late) + 2)
+
+
 def test_every_key_is_covered_however_many_there_are(spark, as_if_large):
     days = [DAY + timedelta(days=n) for n in range(3000)]
     wanted = [day for n, day in enumerate(days) if n % 7 in (0, 2)]
