@@ -80,15 +80,15 @@ class OrphanWatch:
         latest = max(clock.collection, clock.disposal) + self._wait + 1
         watermark = latest if moment is None else (moment - _EPOCH) // _TICK
         if watermark > clock.watermark:
-            label = f"advance{len(self._clocks.labels())}_{watermark - _NEVER}"
+            label = f"advance{watermark - _NEVER}"
             with temporary_snapshots(self._warehouse.spark):
                 self._step(self._no_rows(), clock, clock._replace(watermark=watermark), label)
 
     def waiting(self) -> DataFrame:
         """The rows that are still held. ``settled`` ones are held only as counterparts."""
-        if not (labels := self._clocks.labels()):
+        if not self._clocks.exists():
             return self._no_rows().withColumn("settled", F.lit(False))
-        return self._rows.read_part(labels[-1]).where("is_open").select(*_ROW, "settled")
+        return self._judged().where("is_open").select(*_ROW, "settled")
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         self._publish()
@@ -114,18 +114,24 @@ class OrphanWatch:
             (_ticks("seen_at") + self._wait >= after.watermark).alias("is_open"),
             "is_late",
         )
-        self._rows.replace(judged, label)
+        step = f"{label}_{len(self._clocks.labels()) + 1}"
+        self._rows.replace(judged, step)
         columns = ", ".join(f"{name} bigint" for name in after._fields)
         self._clocks.replace(values_frame(self._warehouse.spark, [after], columns), label)
         self._publish()
-        self._rows.remove_own_superseded(spared_label=label)
+        self._rows.remove_own_superseded(spared_label=step)
 
     def _publish(self) -> None:
         for label in self._clocks.labels()[-1:]:
-            judged = self._rows.read_part(label)
+            judged = self._judged()
             self.alerts.append(judged.where("NOT (settled OR is_open)").select(*_ROW), label)
             self.late.append(judged.where("is_late").select(*_ROW), label)
 
+    def _judged(self) -> DataFrame:
+        """The rows of the last step that counts. Its number tells them from a stopped attempt's."""
+        labels = self._clocks.labels()
+        return self._rows.read_part(f"{labels[-1]}_{len(labels)}")
+
     def _clock(self) -> _Clock:
         return _Clock(*self._clocks.read().first()) if self._clocks.exists() else _Clock(self._wait)
 

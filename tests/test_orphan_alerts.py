@@ -72,6 +72,14 @@ def test_a_stop_loses_and_repeats_no_alert(deliver, warehouse, stopped_at, table
         OrphanWatch(warehouse, 2 * WAIT)
 
 
+def test_a_stopped_batch_is_judged_anew_after_the_clock_was_advanced(deliver, stopped_at):
+    watch = deliver([(1, 1, 0)], [(11, 2, 0)])
+    with stopped_at("orphan_watch_clock"):
+        deliver([(2, 3, 30)], [(12, 3, 30)])
+    watch.advance(NOON + 2 * WAIT)
+    assert ids(deliver().alerts.read()) == [1, 11]
+
+
 def test_a_busy_collection_is_judged_without_pairing_its_rows(deliver):
     rows = range(30_000)
     watch = deliver([(n, 7, n / 1000) for n in rows], [(n, 7, 15.0005 + n / 1000) for n in rows])
