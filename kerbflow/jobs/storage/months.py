@@ -18,7 +18,7 @@ from kerbflow.schemas import schema_of
 from kerbflow.sources.partitioned import PartitionedTable
 from kerbflow.sources.pins import require_same_rows
 from kerbflow.sources.scratch import snapshot, temporary_snapshots
-from kerbflow.sources.tables import Folders, read_table
+from kerbflow.sources.tables import Folders, folder_holding, read_table
 from kerbflow.sources.warehouse import Warehouse
 
 MONTHLY_TABLE = "collection_by_month"
@@ -29,11 +29,18 @@ _OPENING = "opening"
 
 
 def monthly_store(warehouse: Warehouse, data_dir: Folders = ()) -> PartitionedTable:
-    """The collections with their ``month_start``, which start as a copy of the input."""
+    """The collections with their ``month_start``, which start as a copy of the input.
+
+    It is an error if an input is given later that no longer holds the rows that were copied.
+    """
     schema = StructType([*schema_of(_SOURCE), StructField(MONTH, DateType())])
     store = PartitionedTable(warehouse, MONTHLY_TABLE, schema, MONTH)
     if not store.labels():
         store.rewrite((), _with_month(read_table(warehouse.spark, data_dir, _SOURCE)), _OPENING)
+    elif folder_holding(warehouse.spark, data_dir, _SOURCE):
+        seen = warehouse.table(f"inputs/{MONTHLY_TABLE}")
+        given = read_table(warehouse.spark, data_dir, _SOURCE)
+        require_same_rows(seen, store.read(_OPENING), given, _SOURCE)
     return store
 
 
@@ -66,8 +73,6 @@ def monthly_store_changes(
     """
     collections = read_table(spark, data_dir, _SOURCE)
     store = monthly_store(Warehouse(spark, output_dir), data_dir)
-    if output_dir:
-        require_same_rows(store.read(_OPENING), collections, _SOURCE)
     newest = collections.agg(or_zero(F.max("collection_id"))).first()[0]
     late_january = "date_collected BETWEEN DATE '2024-01-29' AND DATE '2024-01-31'"
     statements = (

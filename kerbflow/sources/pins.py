@@ -30,16 +30,21 @@ def pin_inputs(pins: Table, tables: Mapping[str, DataFrame]) -> None:
     pins.append(files)
 
 
-def require_same_rows(copied: DataFrame, given: DataFrame, name: str) -> None:
-    """Fail if an input table no longer holds exactly the rows that an earlier run has copied."""
-    both = {"copied": copied.select(given.columns), "given": given}
-    digests = tagged_union({side: table_digest(rows) for side, rows in both.items()}, "side")
-    found = {row.side: row for row in digests.collect()}
-    if found["copied"].digest != found["given"].digest:
+def require_same_rows(seen: Table, copied: DataFrame, given: DataFrame, name: str) -> None:
+    """Fail if an input table no longer holds exactly the rows that an earlier run has copied.
+
+    Files that were found to hold them are noted in ``seen``, and not read for that again.
+    """
+    files = _files_of(given)
+    if (label := f"files{table_digest(files).first().digest}") in seen.labels():
+        return
+    then, now = (table_digest(rows.select(given.columns)).first() for rows in (copied, given))
+    if then.digest != now.digest:
         raise ConfigurationError(
-            f"table {name} has changed since its {found['copied'].rows} rows were copied to the "
-            f"output folder, and now has {found['given'].rows}; give a new output folder"
+            f"table {name} has changed since its {then.rows} rows were copied to the output "
+            f"folder, and now has {now.rows}; give a new output folder"
         )
+    seen.append(files, label)
 
 
 def file_listing(rows: DataFrame) -> DataFrame:

@@ -79,7 +79,8 @@ def adopt_table(warehouse: Warehouse, data_dir: Folders, name: str) -> Table:
         table.replace(read_table(spark, data_dir, name), "opening")
     elif "opening" in table.labels():
         if folder_holding(spark, data_dir, name) not in (None, warehouse.folder):
-            require_same_rows(table.read_part("opening"), read_table(spark, data_dir, name), name)
+            seen, given = warehouse.table(f"inputs/{name}"), read_table(spark, data_dir, name)
+            require_same_rows(seen, table.read_part("opening"), given, name)
     return table
 
 
