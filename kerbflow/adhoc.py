@@ -1,21 +1,45 @@
 """The tables as views, for questions that no job answers."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.errors import MissingTableError
 from kerbflow.functions.fragments import NODES
+from kerbflow.jobs.audit.history import HISTORY
 from kerbflow.jobs.fragments.layout import ALL_FRAGMENTS_VIEW, fragment_table
-from kerbflow.jobs.views import current_disposals, transactions
+from kerbflow.jobs.graphs.teams import TEAM_INDEX
+from kerbflow.jobs.graphs.upkeep import Inferences
+from kerbflow.jobs.reports.plant_summary import CURRENT_SUMMARY_VIEW, PlantSummary
+from kerbflow.jobs.storage.colocation import colocated_collections
+from kerbflow.jobs.storage.months import MONTHLY_TABLE, monthly_store
+from kerbflow.jobs.views import NODE_DISPOSALS, read_node_disposals, transactions
 from kerbflow.schemas import TABLES
-from kerbflow.sources.tables import Folders, read_table
+from kerbflow.sources.tables import Folders, folder_holding, read_table
+from kerbflow.sources.warehouse import Warehouse
+
+# For each structure that jobs keep: its view, the table that shows it is there, and how to read it.
+_KEPT: tuple[tuple[str, str, Callable[[Warehouse], DataFrame]], ...] = (
+    (MONTHLY_TABLE, f"{MONTHLY_TABLE}_location", lambda at: monthly_store(at).read()),
+    (CURRENT_SUMMARY_VIEW, "plant_summary", lambda at: PlantSummary(at).read()),
+    ("current_inference", "inference_pair", lambda at: Inferences(at).pairs()),
+    (
+        "colocated_disposal",
+        "colocated_collection_layout",
+        lambda at: colocated_collections(at).joined(),
+    ),
+    (TEAM_INDEX, TEAM_INDEX, lambda at: at.table(TEAM_INDEX).read()),
+    (HISTORY, HISTORY, lambda at: at.table(HISTORY).read()),
+)
 
 
 def register_views(spark: SparkSession, data_dir: Folders) -> list[str]:
     """Make every table of a folder available to ``spark.sql``, and return the names.
 
     Beside the tables themselves come each node's fragment, their union, the nodes' current
-    disposals and the money transactions, as far as the tables behind them are there.
+    disposals, the money transactions and what other jobs keep current, as far as the tables
+    behind them are there.
     """
     views = {}
     for name in TABLES:
@@ -26,8 +50,11 @@ def register_views(spark: SparkSession, data_dir: Folders) -> list[str]:
     if (pickups := views.get("collection_fragment")) is not None:
         views |= {fragment_table(node): pickups.where(F.col("node") == node) for node in NODES}
         views[ALL_FRAGMENTS_VIEW] = pickups.where(F.col("node").isin(*NODES))
-    if "disposal_log" in views:
-        views["node_disposal"] = current_disposals(views["disposal_log"])
+    if folder_holding(spark, data_dir, NODE_DISPOSALS, "disposal_log"):
+        views[NODE_DISPOSALS] = read_node_disposals(spark, data_dir)
+    for view, table, read in _KEPT:
+        if folder := folder_holding(spark, data_dir, table):
+            views[view] = read(Warehouse(spark, folder))
     if "orders" in views:
         views["transactions"] = transactions(views["orders"])
     for name, rows in views.items():

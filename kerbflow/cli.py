@@ -6,7 +6,7 @@ import logging
 import os
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 from functools import partial
@@ -27,19 +27,24 @@ from kerbflow.jobs.changes.statements import (
     execute,
     refused_rows,
 )
+from kerbflow.jobs.graphs.inference import IS_A
 from kerbflow.jobs.graphs.recursive import DEFAULT_MAX_DEPTH, catalogue_walk
+from kerbflow.jobs.graphs.upkeep import Inferences
 from kerbflow.jobs.limits.rulebook import DAILY_WEIGHT_RULE, rule_as_stored, set_rule
+from kerbflow.jobs.reports.plant_summary import PlantSummary, RowChanges
 from kerbflow.jobs.storage.months import MONTHLY_TABLE, change_months, monthly_store
 from kerbflow.session import build_session
 from kerbflow.sources import filesystem
 from kerbflow.sources.remote import Connection
 from kerbflow.sources.scratch import temporary_snapshots
-from kerbflow.sources.tables import read_as_stored, read_table
+from kerbflow.sources.tables import read_as_stored, read_table, read_tables
 from kerbflow.sources.values import values_frame
 from kerbflow.sources.warehouse import Warehouse
 
 PASSWORD_VARIABLE = "KERBFLOW_JDBC_PASSWORD"
 
+_SUMMARISED = ("collections", "disposals", "plants")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and print the start of its result. Returns the exit status."""
@@ -65,6 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
     sql.set_defaults(run=_run_sql)
     _add_rule_command(commands)
     _add_statement_commands(commands)
+    _add_refresh_commands(commands)
     _add_lookup_commands(commands)
     for name, job in all_jobs().items():
         command = _add_command(commands, name, inspect.getdoc(job))
@@ -104,6 +110,21 @@ def _add_statement_commands(commands) -> None:
     delete.add_argument("--where", required=True, help="SQL condition; it may use `referenced`")
 
 
+def _add_refresh_commands(commands) -> None:
+    def add(name: str, description: str, run: Callable, *batches: str) -> None:
+        first_time = "\n\nGive --input the first time, to say what it starts from."
+        command = _add_command(commands, name, description + first_time, in_place=True)
+        command.add_argument("--label", required=True, help="a name under which it is taken once")
+        for batch in batches:
+            command.add_argument(f"--{batch}", metavar="PARQUET", help="a file or folder of rows")
+        command.set_defaults(run=run)
+
+    changes = (f"{kind}{table}" for table in _SUMMARISED for kind in ("", "deleted-"))
+    add("refresh-summary", "Bring the plant summary up to changed rows.", _run_summary, *changes)
+    description = "Bring the inferences up to changed facts (s, o)."
+    add("refresh-inferences", description, _run_inferences, "added", "deleted")
+
+
 def _add_lookup_commands(commands) -> None:
     as_of = _add_command(commands, "as-of", "Show the disposals at a time, from their history.")
     as_of.add_argument("moment", type=datetime.fromisoformat, help="as in 2024-06-01T12:00")
@@ -202,7 +223,7 @@ def _statement(spark: SparkSession, arguments: argparse.Namespace) -> Statement:
     if arguments.operation == "update":
         return Update(arguments.table, dict(arguments.set), arguments.where)
     if arguments.rows:
-        return Insert(arguments.table, spark.read.parquet(filesystem.literal(arguments.rows)))
+        return Insert(arguments.table, _rows(spark, arguments.rows))
     values = (F.expr(value).alias(column) for column, value in arguments.set)
     return Insert(arguments.table, spark.range(1).select(*values))
 
@@ -219,6 +240,31 @@ def _run_job(job: Job, spark: SparkSession, arguments: argparse.Namespace) -> Da
     return _stored(job(spark, arguments.input, **options), job.__name__, arguments.output)
 
 
+def _rows(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return spark.read.parquet(filesystem.literal(path)) if path else None
+
+
+def _run_summary(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    summary, given = PlantSummary(Warehouse(spark, arguments.output)), vars(arguments)
+    if arguments.input:
+        names = ("processing_plant", "waste_collection", "disposal")
+        summary.open_with(*read_tables(spark, arguments.input, *names))
+    changes = {
+        table: RowChanges(_rows(spark, given[table]), _rows(spark, given[f"deleted_{table}"]))
+        for table in _SUMMARISED
+    }
+    return summary.read(summary.refresh(arguments.label, **changes))
+
+
+def _run_inferences(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    stored = Inferences(Warehouse(spark, arguments.output))
+    if arguments.input:
+        triples = read_table(spark, arguments.input, "material_triple")
+        stored.open_with(triples.where(F.col("p") == IS_A))
+    added, deleted = _rows(spark, arguments.added), _rows(spark, arguments.deleted)
+    return stored.refresh(arguments.label, added, deleted)
+
+
 def _run_as_of(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     table = disposals_as_of(read_as_stored(spark, arguments.input, HISTORY), arguments.moment)
     return _stored(table, "disposals_as_of", arguments.output)

@@ -22,14 +22,13 @@ class Inferences:
     """Every pair of terms that a chain of facts connects, with the fewest facts that do.
 
     The facts are stored as the pairs of one step, so they can never disagree with the rest. A
-    refresh appends only the pairs that it changes. Opening completes one that was stopped.
+    refresh appends only the pairs that it changes. One that was stopped is completed by the next.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.changes = warehouse.table("inference_change")
         self._pairs = UpsertTable(warehouse.table("inference_pair"), _PAIR)
         self._spark = warehouse.spark
-        self._catch_up()
 
     def open_with(self, facts: DataFrame) -> None:
         """Derive all pairs from the facts ``(s, o)``, unless that was done before."""

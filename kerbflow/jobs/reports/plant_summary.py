@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.errors import ConstraintViolationError
+from kerbflow.errors import ConstraintViolationError, MissingTableError
 from kerbflow.functions.measures import AMOUNT, TOTAL, or_zero
 from kerbflow.jobs.reports.core import STATUS_COLUMNS
 from kerbflow.operators.changes import conform, last_per_key
@@ -40,6 +40,7 @@ CURRENT_SUMMARY_VIEW = "current_plant_summary"
 _COLLECTION = ("collection_id", "weight")
 _DISPOSAL = ("disposal_id", "collection_id", "plant_id", "status")
 _SUMS = {
+    "listed": "bigint",
     "records": "bigint",
     "weighed": "bigint",
     "processed": TOTAL,
@@ -55,34 +56,35 @@ class RowChanges(NamedTuple):
 
 
 class PlantSummary:
-    """The stored summary. Opening it completes a refresh that was stopped half-way."""
+    """The stored summary. A refresh that was stopped half-way is completed by the next."""
 
     def __init__(self, warehouse: Warehouse):
         def indexed(name: str, key: str) -> SignedTable:
             return SignedTable(warehouse.table(f"plant_summary_{name}"), [key])
 
+        self._plants = indexed("plant", "plant_id")
         self.collections = indexed("collection", "collection_id")
         self.disposals = indexed("disposal", "disposal_id")
         self._disposals_by_collection = indexed("link", "collection_id")
         self._sums = IncrementalTable(warehouse.table("plant_summary"), ["plant_id"])
         self._journal = warehouse.table("plant_summary_change")
         self._spark = warehouse.spark
-        self._catch_up()
 
     def open_with(self, plants: DataFrame, collections: DataFrame, disposals: DataFrame) -> None:
-        """Build state 0, unless that was done before. Only these plants will ever be listed."""
+        """Build state 0, unless that was done before."""
         if self._sums.table.exists():
             return
         weights, loads = collections.select(*_COLLECTION), signed(disposals.select(*_DISPOSAL), 1)
+        sites = signed(plants.select("plant_id"), 1)
         openings = {
+            self._plants: sites,
             self.collections: signed(weights, 1),
             self.disposals: loads,
             self._disposals_by_collection: loads,
         }
         side_by_side(self._spark, [partial(t.open_with, rows) for t, rows in openings.items()])
-        sums = _added_up(_contributions(loads, weights))
-        listed = plants.select("plant_id").join(sums, "plant_id", "left").fillna(0, list(_SUMS))
-        self._sums.open_with(listed.withColumn("state_no", F.lit(0)))
+        sums = _added_up(_contributions(loads, weights), _listings(sites))
+        self._sums.open_with(sums.withColumn("state_no", F.lit(0)))
         self._catch_up()
 
     def refresh(
@@ -90,17 +92,22 @@ class PlantSummary:
         label: str,
         collections: RowChanges = RowChanges(),
         disposals: RowChanges = RowChanges(),
+        plants: RowChanges = RowChanges(),
     ) -> int:
         """Take a batch of changes once, and return the number of the state that it leads to.
 
-        A stored collection that is deleted takes its stored disposals with it.
+        A stored collection that is deleted takes its stored disposals with it. Those of a plant
+        that is not listed are summed all the same, and show as soon as it is.
         """
+        if not self._sums.table.exists():
+            raise MissingTableError(f"there is no summary to refresh in {self._sums.table.path}")
         labels = self._journal.labels()
         self._catch_up()
         if label in labels:
             return labels.index(label) + 1
         with temporary_snapshots(self._spark):
-            self._journal.append(self._effects(collections, disposals, len(labels) + 1), label)
+            effects = self._effects(collections, disposals, plants)
+            self._journal.append(effects.withColumn("state_no", F.lit(len(labels) + 1)), label)
         self._catch_up()
         return len(labels) + 1
 
@@ -110,7 +117,8 @@ class PlantSummary:
         if state_no is not None:
             rows = rows.where(F.col("state_no") <= state_no)
         average = F.round(F.try_divide("processed", "weighed"), 2).cast(AMOUNT)
-        return last_per_key(rows, ["plant_id"], "state_no").select(
+        latest = last_per_key(rows, ["plant_id"], "state_no")
+        return latest.where("listed > 0").select(
             "plant_id",
             F.col("records").alias("total_processed_records"),
             F.when(F.col("weighed") > 0, F.col("processed")).alias("total_waste_processed"),
@@ -118,8 +126,10 @@ class PlantSummary:
             *STATUS_COLUMNS,
         )
 
-    def _effects(self, collections: RowChanges, disposals: RowChanges, state_no: int) -> DataFrame:
-        """The signed collections and disposals, and the new sums, told apart by ``target``."""
+    def _effects(
+        self, collections: RowChanges, disposals: RowChanges, plants: RowChanges
+    ) -> DataFrame:
+        """The signed rows of each table and the new sums, told apart by ``target``."""
         cascaded = None
         if collections.deleted is not None:
             gone = snapshot(self.collections.rows_for(collections.deleted))
@@ -135,14 +145,11 @@ class PlantSummary:
         )
         new_loads = old_loads.unionByName(loads)
         both_joins = _contributions(loads, old_weights), _reweighed(new_loads, weights)
-        gains = snapshot(_added_up(*both_joins))
-        stored = last_per_key(self._sums.rows_for(gains), ["plant_id"], "state_no")
-        sums = _added_up(stored, gains.join(stored, "plant_id", "left_semi"))
-        return union_with_gaps(
-            weights.withColumn("target", F.lit("collection")),
-            loads.withColumn("target", F.lit("disposal")),
-            sums.withColumns({"target": F.lit("plant"), "state_no": F.lit(state_no)}),
-        )
+        sites = _signed_changes(self._plants, "plant_id", plants)
+        gains = snapshot(_added_up(*both_joins, _listings(sites)))
+        sums = _added_up(last_per_key(self._sums.rows_for(gains), ["plant_id"], "state_no"), gains)
+        parts = {"collection": weights, "disposal": loads, "plant": sites, "sums": sums}
+        return union_with_gaps(*(rows.withColumn("target", F.lit(n)) for n, rows in parts.items()))
 
     def _catch_up(self) -> None:
         """Hand the newest entry of the journal to the tables that lack it, and renew the view."""
@@ -151,7 +158,8 @@ class PlantSummary:
             self.collections: "collection",
             self.disposals: "disposal",
             self._disposals_by_collection: "disposal",
-            self._sums: "plant",
+            self._plants: "plant",
+            self._sums: "sums",
         }
 
         def fill(table: IncrementalTable) -> None:
@@ -243,6 +251,10 @@ def _reweighed(loads: DataFrame, signed_weights: DataFrame) -> DataFrame:
     )
 
 
+def _listings(signed_plants: DataFrame) -> DataFrame:
+    return signed_plants.withColumnRenamed("sign", "listed")
+
+
 def _added_up(*parts: DataFrame) -> DataFrame:
     sums = (or_zero(F.sum(name)).cast(kind).alias(name) for name, kind in _SUMS.items())
     return union_with_gaps(*parts).groupBy("plant_id").agg(*sums)

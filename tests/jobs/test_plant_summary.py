@@ -23,13 +23,17 @@ def disposal_rows(spark, loads):
 
 
 def opened(spark, warehouse, weights, loads):
-    summary, plants = PlantSummary(warehouse), values_frame(spark, zip(PLANTS), "plant_id bigint")
+    summary, plants = PlantSummary(warehouse), plant_rows(spark, PLANTS)
     summary.open_with(plants, collection_rows(spark, weights), disposal_rows(spark, loads))
     return summary
 
 
-def recomputed(weights, loads):
-    for plant in PLANTS:
+def plant_rows(spark, plants):
+    return values_frame(spark, zip(plants), "plant_id bigint")
+
+
+def recomputed(weights, loads, plants=PLANTS):
+    for plant in sorted(plants):
         own = [(key, status) for key, place, status in loads.values() if place == plant]
         known = [weights[key] for key, _ in own if key in weights]
         total = sum(known) if known else None
@@ -54,20 +58,22 @@ def test_mixed_batches_give_what_a_recomputation_would(spark, warehouse, monkeyp
 
     weights, loads = some_weights(16), some_loads(50)
     summary = opened(spark, warehouse, weights, loads)
-    states = [list(recomputed(weights, loads))]
-    for number in (1, 2, 3):
+    states, plants = [list(recomputed(weights, loads))], set(PLANTS)
+    for number, (built, closed) in enumerate([({5}, {2}), ({1}, {9}), ({2}, {0})], start=1):
         gone, new_weights = some_weights(5), some_weights(9)
         dropped, new_loads = some_loads(8), some_loads(25)
         summary.refresh(
             f"batch_of_day{number}",
             RowChanges(collection_rows(spark, new_weights), collection_rows(spark, gone)),
             RowChanges(disposal_rows(spark, new_loads), disposal_rows(spark, dropped)),
+            RowChanges(plant_rows(spark, built), plant_rows(spark, closed)),
         )
+        plants = plants - closed | built
         cascading = gone.keys() & weights.keys()
         loads = {k: v for k, v in loads.items() if k not in dropped and v[0] not in cascading}
         loads |= new_loads
         weights = {key: weights[key] for key in weights.keys() - gone.keys()} | new_weights
-        states.append(list(recomputed(weights, loads)))
+        states.append(list(recomputed(weights, loads, plants)))
     assert [rows_of(summary.read(number)) for number in range(4)] == states
     assert rows_of(spark.table(CURRENT_SUMMARY_VIEW)) == states[-1]
 
