@@ -44,7 +44,7 @@ def comparisons(request, spark, tmp_path_factory):
     items = request.session.items
     cases = (item.callspec.params for item in items if item.module is request.module)
     selected = [case["job"] for case in cases if case["comparisons"] == request.param]
-    with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+    with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(8) as pool:
         return {job: pool.submit(compare, spark, job, folder) for job in selected}
 
 
