@@ -27,7 +27,7 @@ Arrays = dict[str, np.ndarray]
 # Query ids, vector ids and scores, side by side.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-# The components of all vectors in one shard or one batch of queries: 16 MB as doubles. Every batch is
+# The components of all vectors in one shard or one batch of queries: 16 MB as doubles. A batch is
 # read once per shard, so blocks are made smaller only to occupy idle tasks.
 BLOCK_COMPONENTS = 1 << 21
 _SMALLEST_BLOCK = 1 / 4
