@@ -20,6 +20,8 @@ END = 0
 _SYMBOLS_PER_WINDOW, _LONGEST_SCORING_WINDOW = 8192, 256
 # A stream is read in as many lanes as still leave it this many updates.
 _WANTED_UPDATES = 400
+# Up to this size, logits need no shifting for their exponentials to fit single precision.
+_SAFE_LOGIT = 60
 
 
 class Network:
@@ -99,7 +101,7 @@ class Network:
         d_state = np.zeros_like(steps[0][-1])
         for at, (before, gates, recalled, proposal, _) in reversed(list(enumerate(steps))):
             reset, keep, d_step = gates[:hidden], gates[hidden:], d_gates[at]
-            d_state += d_rows[at, :, :hidden].T
+            d_state += d_rows[at].T
             d_step[2 * hidden :] = d_state * (1 - keep) * (1 - proposal * proposal)
             d_step[hidden : 2 * hidden] = d_state * (before - proposal)
             d_step[:hidden] = d_step[2 * hidden :] * recalled
@@ -123,7 +125,12 @@ class Network:
         for drive, goes_on in zip(driven, (inputs != END).astype(driven.dtype)):
             before = state * goes_on
             recurrent = weights["recurrent"] @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[:gated] + recurrent[:gated]))
+            gates = drive[:gated]
+            gates += recurrent[:gated]
+            gates *= 0.5
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
             proposal = np.tanh(drive[gated:] + gates[: self.hidden] * recurrent[gated:])
             state = proposal + gates[self.hidden :] * (before - proposal)
             yield before, gates, recurrent[gated:], proposal, state
@@ -135,27 +142,34 @@ class Network:
         classes = self._class_of[targets]
         order = np.argsort(classes, kind="stable")
         rows, targets, classes = rows.take(order, axis=0), targets[order], classes[order]
-        layers = [("classes", slice(None), slice(None), classes)]
-        cuts = [*run_starts(classes).tolist(), len(classes)]
-        for start, stop in zip(cuts, cuts[1:]):
-            first, end = self.class_edges[classes[start] : classes[start] + 2]
-            members = slice(start, stop)
-            layers.append(("symbols", slice(first, end), members, targets[members] - first))
-        scores, d_rows = np.zeros(len(rows), rows.dtype), np.zeros_like(rows)
+        places, edges = np.arange(len(rows)), self.class_edges.tolist()
+        layers = [("classes", slice(None), slice(None), classes.astype(np.intp))]
+        cuts = np.searchsorted(classes, np.arange(len(edges))).tolist()
+        within = targets - self.class_edges.take(classes)
+        for first, end, start, stop in zip(edges, edges[1:], cuts, cuts[1:]):
+            # The only symbol of a class is certain.
+            if end - first > 1 and stop > start:
+                members = slice(start, stop)
+                layers.append(("symbols", slice(first, end), members, within[members]))
+        scores = np.zeros(len(rows), rows.dtype)
+        d_rows = np.zeros((len(rows), self.hidden), rows.dtype) if gradients else None
+        largest = max(rows.max(), -rows.min())
+        reach = {n: largest * np.abs(self.weights[n]).sum(1).max() for n in ("classes", "symbols")}
         for name, choices, part, chosen in layers:
             weights = self.weights[name][choices]
             logits = weights @ rows[part].T
-            logits -= logits.max(axis=0)
-            picked = chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
+            if reach[name] > _SAFE_LOGIT:
+                logits -= logits.max(axis=0)
+            picked = chosen * len(chosen) + places[: len(chosen)]
             scores[part] += logits.take(picked)
             odds = np.exp(logits, out=logits)
-            total = odds.sum(axis=0)
+            total = np.ones(len(odds), odds.dtype) @ odds
             scores[part] -= np.log(total)
             if gradients:
                 odds *= 1 / total
                 odds.ravel()[picked] -= 1
                 gradients[name][choices] = odds @ rows[part]
-                d_rows[part] += odds.T @ weights
+                d_rows[part] += odds.T @ weights[:, :-1]
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         return scores[back], d_rows.take(back, axis=0) if gradients else None
