@@ -8,7 +8,7 @@ from kerbflow.jobs.limits import outcomes
 from kerbflow.jobs.limits.rulebook import daily_limit
 from kerbflow.operators.gate import admit_in_order
 from kerbflow.operators.joins import lookup
-from kerbflow.sources.journal import Journal, not_yet_in, require_in_order
+from kerbflow.sources.journal import Journal, not_yet_in, overtaken
 from kerbflow.sources.tables import Folders, read_table, warehouse_apart
 from kerbflow.sources.warehouse import Warehouse
 
@@ -41,15 +41,20 @@ def weigh_against_limit(
 
 
 def business_limit_load(
-    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: Folders,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    rejudge: bool = False,
 ) -> DataFrame:
     """Load the nodes' pickups in arrival order, under the daily limit per collector.
 
     Each is accepted or else invalid, a duplicate or over the limit. A refused pickup adds
     nothing, so a later, lighter one can pass. A later run judges only new arrivals, on top of
-    what is stored, and fails if one belongs before a judged pickup of its id or collector's day.
-    With ``strict``, any refusal fails the run and no pickup is written. Returns all decisions so
-    far.
+    what is stored. If one belongs before judged pickups of its id or collector's day, the run
+    fails, or with ``rejudge`` judges those again under the present limit. With ``strict``, any
+    refusal fails the run and no pickup is written. Returns all decisions so far.
     """
     pickups = read_table(spark, data_dir, "collection_fragment")
     warehouse = warehouse_apart(spark, data_dir, output_dir)
@@ -57,21 +62,22 @@ def business_limit_load(
         "collection_fragment": lambda rows: outcomes.accepted(rows).select(pickups.columns),
         "refused_pickup": outcomes.rejected,
     }
-    journal = Journal(warehouse, "pickup_decision", outputs)
-    earlier = journal.table.read() if journal.table.exists() else None
-    arrivals = not_yet_in(journal.table, pickups, "arrival_no")
-    if earlier is not None:
-        valid = earlier.where("outcome <> 'invalid'")
-        require_in_order(arrivals, valid, ["arrival_no"], ["collection_id"], COLLECTOR_DAY)
-    decisions = _judge(arrivals, earlier, daily_limit(warehouse, data_dir))
-    journal.record(outcomes.all_accepted(decisions) if strict else decisions)
+    journal = Journal(warehouse, "pickup_decision", outputs, "arrival_no")
+    arrivals, reopened = not_yet_in(journal.table, pickups, "arrival_no"), None
+    if journal.table.exists():
+        judged, groups = outcomes.weighed(journal.table.read()), (["collection_id"], COLLECTOR_DAY)
+        reopened = overtaken(arrivals, judged, ["arrival_no"], *groups, rejudge=rejudge)
+    if reopened is not None:
+        arrivals = arrivals.unionByName(reopened.select(arrivals.columns))
+    decisions = _judge(arrivals, journal.standing(reopened), daily_limit(warehouse, data_dir))
+    journal.record(outcomes.all_accepted(decisions) if strict else decisions, reopened)
     return journal.table.read().select("arrival_no", "collection_id", "outcome", "attempted_total")
 
 
 def _judge(pickups: DataFrame, earlier: DataFrame | None, limit: Column) -> DataFrame:
     taken = stored = None
     if earlier is not None:
-        taken = earlier.where("outcome <> 'invalid'")
+        taken = outcomes.weighed(earlier)
         stored = day_totals(outcomes.accepted(earlier))
     invalid = F.when(F.expr("collection_id IS NULL OR weight_kg <= 0"), "invalid")
     screened = outcomes.reject_duplicates(

@@ -20,6 +20,11 @@ def rejected(decisions: DataFrame) -> DataFrame:
     return decisions.where(F.col("outcome") != ACCEPTED)
 
 
+def weighed(decisions: DataFrame) -> DataFrame:
+    """The requests that got as far as the limit. They hold their key, accepted or not."""
+    return decisions.where("outcome NOT IN ('invalid', 'unknown_reference', 'duplicate')")
+
+
 def reject_duplicates(
     requests: DataFrame, taken: DataFrame | None, key: str, order: str
 ) -> DataFrame:

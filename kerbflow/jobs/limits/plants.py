@@ -9,17 +9,23 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbflow.errors import ConfigurationError
 from kerbflow.functions.measures import AMOUNT, TOTAL, or_zero, total
 from kerbflow.jobs.limits import outcomes
+from kerbflow.operators.changes import first_per_key
 from kerbflow.operators.gate import admit_in_order
 from kerbflow.operators.joins import lookup
 from kerbflow.rules import DISPOSAL_STATUSES
 from kerbflow.schemas import columns_of
-from kerbflow.sources.journal import Journal, not_yet_in, require_in_order
+from kerbflow.sources.journal import Journal, not_yet_in, overtaken
+from kerbflow.sources.scratch import snapshot, temporary_snapshots
 from kerbflow.sources.tables import Folders, read_tables, warehouse_apart
+from kerbflow.sources.warehouse import Warehouse
+from kerbflow.streaming.feeds import in_order
 
 # A plant must keep some capacity, and this is the least that can be stored.
 _SMALLEST_CAPACITY = Decimal("0.01")
+_DRAW_ORDER = ("date_processed", "disposal_id")
 
 
 def charges(
@@ -84,38 +90,92 @@ def plant_daily_drawdown(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def disposal_intake(
-    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: Folders,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    rejudge: bool = False,
 ) -> DataFrame:
     """Admit disposals plant by plant in date order, refusing any that would exhaust the plant.
 
     A disposal is refused as unknown_reference, invalid or plant_full, whichever applies first. A
     refused one uses nothing, so a later, lighter one can pass. The input plants hold the opening
-    capacities. A later run judges only new disposals, and fails if one belongs before a judged
-    disposal of its plant. Returns all decisions so far.
+    capacities. A later run judges only new disposals. If one belongs before judged disposals of its
+    plant, the run fails, or with ``rejudge`` judges those again. Returns all decisions so far.
     """
     plants, disposals, collections = read_tables(
         spark, data_dir, "processing_plant", "disposal", "waste_collection"
     )
     warehouse = warehouse_apart(spark, data_dir, output_dir)
+    journal = _intake_journal(warehouse)
+    _admit(journal, disposals, collections, plants, strict=strict, rejudge=rejudge)
+    warehouse.table("processing_plant").replace(_after_charges(plants, journal.standing()))
+    return journal.table.read().select("disposal_id", "plant_id", "outcome", "remaining")
+
+
+def late_disposal_revisions(
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, *, batches: int = 3
+) -> DataFrame:
+    """Admit disposals batch by batch as they were entered, and list what late entries overturn.
+
+    Ids give the order of entry, but a plant is drawn down in date order, so a late entry reopens
+    its plant's later disposals. The stored tables end as those of one ``disposal_intake``. Returns
+    each disposal whose decision was ever revised, with its first decision and its final one.
+    """
+    if batches < 1:
+        raise ConfigurationError("an intake needs at least one batch")
+    plants, disposals, collections = read_tables(
+        spark, data_dir, "processing_plant", "disposal", "waste_collection"
+    )
+    warehouse = warehouse_apart(spark, data_dir, output_dir)
+    journal = _intake_journal(warehouse)
+    for entered in in_order(disposals, "disposal_id", batches):
+        with temporary_snapshots(spark):
+            _admit(journal, entered, collections, plants, strict=False, rejudge=True)
+    final = journal.table.read()
+    warehouse.table("processing_plant").replace(_after_charges(plants, final))
+    first = final.limit(0)
+    if journal.revisions.exists():
+        first = first_per_key(journal.revisions.read().where("withdrawn"), ["disposal_id"], "batch")
+    return first.selectExpr(
+        "disposal_id", "plant_id", "outcome AS first_outcome", "remaining AS first_remaining"
+    ).join(final.select("disposal_id", "outcome", "remaining"), "disposal_id")
+
+
+def _intake_journal(warehouse: Warehouse) -> Journal:
     outputs = {
-        "disposal": lambda rows: outcomes.accepted(rows).select(disposals.columns),
+        "disposal": lambda rows: outcomes.accepted(rows).select(columns_of("disposal")),
         "refused_disposal": outcomes.rejected,
     }
-    journal = Journal(warehouse, "disposal_decision", outputs)
-    new = not_yet_in(journal.table, disposals, "disposal_id")
+    return Journal(warehouse, "disposal_decision", outputs, "disposal_id")
+
+
+def _admit(
+    journal: Journal,
+    disposals: DataFrame,
+    collections: DataFrame,
+    plants: DataFrame,
+    *,
+    strict: bool,
+    rejudge: bool,
+) -> None:
+    """Judge the disposals that are new, and any that they overtake, at the weights they had."""
+    new, reopened = not_yet_in(journal.table, disposals, "disposal_id"), None
+    loads = lookup(new, collections.select("collection_id", "weight"), "collection_id", "left")
     if journal.table.exists():
-        weighed = journal.table.read().where("remaining IS NOT NULL")
-        require_in_order(new, weighed, ["date_processed", "disposal_id"], ["plant_id"])
-    decisions = _judge(new, collections, _after_charges(plants, journal))
-    journal.record(outcomes.all_accepted(decisions) if strict else decisions)
-    warehouse.table("processing_plant").replace(_after_charges(plants, journal))
-    return journal.table.read().select("disposal_id", "plant_id", "outcome", "remaining")
+        judged = outcomes.weighed(journal.table.read())
+        reopened = overtaken(new, judged, _DRAW_ORDER, ["plant_id"], rejudge=rejudge)
+    if reopened is not None:
+        new = loads = snapshot(loads.unionByName(reopened.select(loads.columns)))
+    decisions = _judge(loads, _after_charges(plants, journal.standing(reopened)), like=new)
+    journal.record(outcomes.all_accepted(decisions) if strict else decisions, reopened)
 
 
-def _after_charges(plants: DataFrame, journal: Journal) -> DataFrame:
-    if not journal.table.exists():
+def _after_charges(plants: DataFrame, decisions: DataFrame | None) -> DataFrame:
+    if decisions is None:
         return plants
-    return _as_plants(drawn_down(plants, outcomes.accepted(journal.table.read())))
+    return _as_plants(drawn_down(plants, outcomes.accepted(decisions)))
 
 
 def _as_plants(closing: DataFrame, kind: str = AMOUNT) -> DataFrame:
@@ -123,10 +183,8 @@ def _as_plants(closing: DataFrame, kind: str = AMOUNT) -> DataFrame:
     return closing.withColumn("capacity", left).select(columns_of("processing_plant"))
 
 
-def _judge(disposals: DataFrame, collections: DataFrame, plants: DataFrame) -> DataFrame:
-    weights = collections.select("collection_id", "weight")
-    loads = lookup(disposals, weights, "collection_id", "left")
-    loads = lookup(loads, plants.select("plant_id", "capacity"), "plant_id", "left", like=disposals)
+def _judge(loads: DataFrame, plants: DataFrame, *, like: DataFrame) -> DataFrame:
+    loads = lookup(loads, plants.select("plant_id", "capacity"), "plant_id", "left", like=like)
     weight, capacity = F.col("weight"), F.col("capacity")
     refusal = F.when(weight.isNull() | capacity.isNull(), "unknown_reference").when(
         ~F.col("status").isin(*DISPOSAL_STATUSES) | (weight <= 0), "invalid"
@@ -134,16 +192,16 @@ def _judge(disposals: DataFrame, collections: DataFrame, plants: DataFrame) -> D
     weighed = admit_in_order(
         loads,
         ["plant_id"],
-        ["date_processed", "disposal_id"],
+        _DRAW_ORDER,
         amount=F.when(refusal.isNull(), weight),
         room=capacity - _SMALLEST_CAPACITY,
-        like=disposals,
+        like=like,
     )
     left = capacity - F.col("accepted_before")
     verdict = F.when(weight < left, outcomes.ACCEPTED).otherwise("plant_full")
     remaining = F.when(weight < left, left - weight).otherwise(left)
     return weighed.select(
-        *disposals.columns,
+        *columns_of("disposal"),
         "weight",
         F.coalesce(refusal, verdict).alias("outcome"),
         F.when(refusal.isNull(), remaining).cast(AMOUNT).alias("remaining"),

@@ -7,11 +7,11 @@ from kerbflow.functions.measures import AMOUNT, TOTAL, from_hundredths, to_hundr
 from kerbflow.jobs.limits.rulebook import daily_limit
 from kerbflow.jobs.limits.vehicle import SHIFT, shift_loads
 from kerbflow.jobs.views import requests_to
-from kerbflow.operators.changes import last_per_key, update_from
+from kerbflow.operators.changes import first_per_key, last_per_key, update_from
 from kerbflow.operators.guarded import apply_in_order
 from kerbflow.operators.joins import lookup
 from kerbflow.operators.ordering import running_within
-from kerbflow.sources.journal import Journal, not_yet_in, require_in_order
+from kerbflow.sources.journal import Journal, changed_since, not_yet_in, overtaken
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.tables import Folders, adopt_table, read_table
 from kerbflow.sources.warehouse import Table, Warehouse
@@ -20,34 +20,36 @@ _REQUEST = ("change_id", "collection_id", "weight")
 
 
 def business_limit_update(
-    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, *, rejudge: bool = False
 ) -> DataFrame:
     """Apply the requested weights in request order, under the stored daily limit.
 
     An update is refused as not_found, invalid or over_limit, whichever applies first, and then
     changes nothing. It is over the limit if its collection's day would then weigh more than the
     active rule allows, even where it lowers that total. A later run judges only new requests, on
-    the table as it is stored, and fails if one belongs before a judged request of its day. Returns
-    all decisions so far.
+    the table as it is stored. If one belongs before judged requests of its day, the run fails, or
+    with ``rejudge`` takes those back and judges them again under the present limit. Returns all
+    decisions so far.
     """
     changes = read_table(spark, data_dir, "collection_change")
     warehouse = Warehouse(spark, output_dir)
     collections = adopt_table(warehouse, data_dir, "waste_collection")
     outputs = {"refused_update": lambda rows: rows.where("outcome <> 'applied'")}
-    journal = Journal(warehouse, "update_decision", outputs)
-    _apply_decided(journal.table, collections)
+    journal = Journal(warehouse, "update_decision", outputs, "change_id")
+    _apply_decided(journal, collections)
     updates = not_yet_in(journal.table, requests_to(changes, "UPDATE"), "change_id")
+    updates, stored, reopened = updates.select(*_REQUEST, "op"), collections.read(), None
     if journal.table.exists():
-        shifts = collections.read().select("collection_id", *SHIFT)
-        new, judged = (
-            lookup(requests.select(*_REQUEST), shifts, "collection_id")
-            for requests in (updates, journal.table.read())
-        )
-        require_in_order(new, judged, ["change_id"], SHIFT)
-    limit = daily_limit(warehouse, data_dir)
-    journal.record(_judge(updates.select(*_REQUEST, "op"), collections.read(), limit, changes))
-    _apply_decided(journal.table, collections)
-    return journal.table.read().drop("weight")
+        shifts = stored.select("collection_id", *SHIFT)
+        new, judged = (lookup(rows, shifts, "collection_id") for rows in (updates, _found(journal)))
+        reopened = overtaken(new, judged, ["change_id"], SHIFT, rejudge=rejudge)
+    if reopened is not None:
+        again = reopened.selectExpr(*_REQUEST, "'UPDATE' AS op")
+        changes = updates = snapshot(updates.unionByName(again))
+        stored = _rolled_back(stored, reopened)
+    journal.record(_judge(updates, stored, daily_limit(warehouse, data_dir), changes), reopened)
+    _apply_decided(journal, collections)
+    return journal.table.read().drop("weight", "weight_before")
 
 
 def _judge(updates: DataFrame, collections: DataFrame, limit: Column, like: DataFrame) -> DataFrame:
@@ -70,6 +72,7 @@ def _judge(updates: DataFrame, collections: DataFrame, limit: Column, like: Data
         *_REQUEST,
         F.col("effect").alias("outcome"),
         attempted.cast(TOTAL).alias("attempted_total"),
+        F.col("amount_before").cast(AMOUNT).alias("weight_before"),
         (F.col("amount_before") + F.col("gain")).cast(AMOUNT).alias("weight_after"),
     )
     missing = located.where(~found).select(*_REQUEST, F.lit("not_found").alias("outcome"))
@@ -77,10 +80,31 @@ def _judge(updates: DataFrame, collections: DataFrame, limit: Column, like: Data
     return judged.unionByName(missing, allowMissingColumns=True)
 
 
-def _apply_decided(decisions: Table, collections: Table) -> None:
+def _rolled_back(collections: DataFrame, reopened: DataFrame) -> DataFrame:
+    """The collections with the weights that they had before the reopened updates."""
+    latest = F.max_by("weight_after", "change_id").alias("latest")
+    ends = snapshot(first_per_key(reopened, ["collection_id"], "change_id", latest))
+    compared = lookup(collections, ends.select("collection_id", "latest"), "collection_id")
+    if changed := compared.where("weight <> latest").first():
+        raise changed_since("waste_collection", "collection_id", changed.collection_id)
+    weights = ends.selectExpr("collection_id", "weight_before AS weight")
+    return update_from(collections, weights, "collection_id")
+
+
+def _apply_decided(journal: Journal, collections: Table) -> None:
     """Write the weights of each batch of decisions that the table has not taken yet."""
     taken = set(collections.labels())
-    for label in (label for label in decisions.labels() if label not in taken):
-        applied = decisions.read_part(label).where("outcome = 'applied'").select(*_REQUEST)
-        weights = last_per_key(applied, ["collection_id"], "change_id").drop("change_id")
+    for label in (label for label in journal.table.labels() if label not in taken):
+        if label in journal.revisions.labels():
+            applied = journal.revisions.read_part(label).where("outcome = 'applied'")
+            touched = applied.select("collection_id").distinct()
+            decided = lookup(_found(journal), touched, "collection_id", "left_semi")
+        else:
+            decided = journal.table.read_part(label).where("outcome = 'applied'")
+        left = decided.selectExpr("change_id", "collection_id", "weight_after AS weight")
+        weights = last_per_key(left, ["collection_id"], "change_id").drop("change_id")
         collections.replace(update_from(collections.read(), weights, "collection_id"), label)
+
+
+def _found(journal: Journal) -> DataFrame:
+    return journal.table.read().where("outcome <> 'not_found'")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.errors import ConstraintViolationError
 from kerbflow.functions.measures import TOTAL, or_zero, total, within
 from kerbflow.jobs.limits import outcomes
 from kerbflow.jobs.limits.rulebook import daily_limit_in
@@ -12,7 +13,7 @@ from kerbflow.operators.gate import admit_in_order
 from kerbflow.operators.joins import lookup, with_match
 from kerbflow.rules import WHOLE_COLLECTION
 from kerbflow.schemas import PARENTS, PRIMARY_KEYS, columns_of
-from kerbflow.sources.journal import Journal, not_yet_in, require_in_order
+from kerbflow.sources.journal import Journal, not_yet_in, overtaken, without
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.tables import (
     Folders,
@@ -57,15 +58,20 @@ def weigh_against_capacity(requests: DataFrame, weight: Column, *, like: DataFra
 
 
 def collection_intake(
-    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: Folders,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    rejudge: bool = False,
 ) -> DataFrame:
     """Admit new collections in request order, under their keys and the vehicle's capacity.
 
     A request is refused as invalid, unknown_reference, duplicate or over_capacity, whichever
     applies first. A refused request uses no capacity, so a later, lighter one can pass. A later
-    run judges only new requests, on top of what is stored, and fails if one belongs before a judged
-    request of its id or shift. With ``strict``, any refusal fails the run and nothing is written.
-    Returns all decisions so far.
+    run judges only new requests, on top of what is stored. If one belongs before judged requests
+    of its id or shift, the run fails, or with ``rejudge`` judges those again. With ``strict``, any
+    refusal fails the run and nothing is written. Returns all decisions so far.
     """
     changes = read_table(spark, data_dir, "collection_change")
     warehouse = warehouse_apart(spark, data_dir, output_dir)
@@ -76,28 +82,45 @@ def collection_intake(
         return insertable(outcomes.accepted(decisions).select(columns), stored.schema)
 
     outputs = {"waste_collection": admitted, "refused_collection": outcomes.rejected}
-    journal = Journal(warehouse, "collection_decision", outputs)
+    journal = Journal(warehouse, "collection_decision", outputs, "change_id")
     inserts = not_yet_in(journal.table, requests_to(changes, "INSERT"), "change_id")
+    tables, reopened = [warehouse.folder, *folder_list(data_dir)], None
     if journal.table.exists():
-        require_in_order(inserts, _claims(journal), ["change_id"], ["collection_id"], SHIFT)
-    decisions = _judge_inserts(spark, [warehouse.folder, *folder_list(data_dir)], inserts, journal)
+        judged, groups = outcomes.weighed(journal.table.read()), (["collection_id"], SHIFT)
+        reopened = overtaken(inserts, judged, ["change_id"], *groups, rejudge=rejudge)
+    decisions = _judge_inserts(spark, tables, inserts, journal, reopened)
+    if reopened is not None and warehouse.table("disposal").exists():
+        decisions = snapshot(decisions)
+        _require_no_orphans(reopened, decisions, warehouse.table("disposal").read())
     if strict:
         decisions = outcomes.all_accepted(decisions)
     adopt_table(warehouse, data_dir, "waste_collection")
-    journal.record(decisions)
+    journal.record(decisions, reopened)
     return journal.table.read().select("change_id", "collection_id", "outcome", "attempted_total")
 
 
-def _claims(journal: Journal) -> DataFrame:
-    return journal.table.read().where("outcome NOT IN ('invalid', 'unknown_reference')")
+def _require_no_orphans(reopened: DataFrame, decisions: DataFrame, disposals: DataFrame) -> None:
+    evicted = without(outcomes.accepted(reopened), outcomes.accepted(decisions), "collection_id")
+    if used := lookup(disposals, evicted.select("collection_id"), "collection_id").first():
+        raise ConstraintViolationError(
+            f"collection_id {used.collection_id} would now be refused, but disposal "
+            f"{used.disposal_id} refers to it"
+        )
 
 
 def _judge_inserts(
-    spark: SparkSession, tables: Folders, inserts: DataFrame, journal: Journal
+    spark: SparkSession,
+    tables: Folders,
+    inserts: DataFrame,
+    journal: Journal,
+    reopened: DataFrame | None,
 ) -> DataFrame:
     feed, collections, collectors = read_tables(
         spark, tables, "collection_change", "waste_collection", "collector"
     )
+    if reopened is not None:
+        feed = inserts = snapshot(inserts.unionByName(reopened.select(inserts.columns)))
+        collections = without(collections, outcomes.accepted(reopened), "collection_id")
     parents, linked = PARENTS["waste_collection"], inserts
     for name, parent in zip(parents, read_tables(spark, tables, *parents)):
         linked = with_match(linked, parent, PRIMARY_KEYS[name], f"has_{name}", like=feed)
@@ -106,8 +129,8 @@ def _judge_inserts(
     screened = snapshot(linked.select(*inserts.columns, refusal.alias("outcome")))
 
     taken = collections.select("collection_id")
-    if journal.table.exists():
-        taken = taken.union(_claims(journal).select("collection_id"))
+    if (earlier := journal.standing(reopened)) is not None:
+        taken = taken.union(outcomes.weighed(earlier).select("collection_id"))
     claimed = outcomes.reject_duplicates(screened, taken, "collection_id", "change_id")
     weighed = weigh_against_capacity(
         with_load_and_capacity(claimed, shift_loads(collections), collectors, like=screened),

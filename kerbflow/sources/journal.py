@@ -1,4 +1,4 @@
-"""Appending to several tables exactly once, by writing down the decisions first."""
+"""Changing several tables exactly once, by writing down the decisions first."""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.errors import ConfigurationError
+from kerbflow.operators.frames import union_all
+from kerbflow.operators.joins import lookup
+from kerbflow.schemas import PRIMARY_KEYS
+from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.warehouse import Table, Warehouse, side_by_side
 
 
@@ -34,15 +38,43 @@ def require_in_order(
             shared = ", ".join(f"{name} {clash[name]}" for name in group)
             raise ConfigurationError(
                 f"{order[-1]} {clash.late[-1]} comes too late: it belongs before {clash.judged[-1]}"
-                f", which was judged for the same {shared}; give a new output folder"
+                f", which was judged for the same {shared}; rejudge, or give a new output folder"
             )
 
 
+def overtaken(
+    new: DataFrame, judged: DataFrame, order: Sequence[str], *groups: Sequence[str], rejudge: bool
+) -> DataFrame | None:
+    """The judged requests whose decisions a new one can change, or None if there are none.
+
+    These follow a new request in the first of the groups, or follow one of all those in the next,
+    and so on. So name a group before those whose decisions depend on it. The last column of
+    ``order`` identifies a request. Without ``rejudge``, finding any is an error.
+    """
+    if not rejudge:
+        require_in_order(new, judged, order, *groups)
+        return None
+    place, key = F.struct(*order), order[-1]
+    later = judged.where(F.col(order[0]) >= F.lit(new.agg(F.min(order[0])).first()[0]))
+    found: list[DataFrame] = []
+    for group in map(list, groups):
+        causes = union_all(rows.select(*group, place.alias("_late")) for rows in (new, *found))
+        first = snapshot(causes.groupBy(group).agg(F.min("_late").alias("_late")))
+        behind = lookup(later, first, group).where(place > F.col("_late"))
+        for known in found:
+            behind = behind.join(known.select(key), key, "left_anti")
+        found.append(snapshot(behind.select(judged.columns)))
+    reopened = union_all(found)
+    return None if reopened.isEmpty() else reopened
+
+
 class Journal:
-    """A table of decisions, and the tables that follow from it.
+    """A table of decisions, one per ``key``, and the tables that follow from it.
 
     ``outputs`` maps each of those tables to the function that picks its rows from a batch of
-    decisions. Opening a journal completes the appends that a stopped run left undone.
+    decisions. Decisions that overturn earlier ones are first written to ``<name>_revision``,
+    beside those that are ``withdrawn``, and stay there as a record. Opening a journal completes
+    the writes that a stopped run left undone.
     """
 
     def __init__(
@@ -50,26 +82,91 @@ class Journal:
         warehouse: Warehouse,
         name: str,
         outputs: Mapping[str, Callable[[DataFrame], DataFrame]],
+        key: str = "id",
     ):
         self.table = warehouse.table(name)
+        self.revisions = warehouse.table(f"{name}_revision")
         self._name = name
         self._warehouse = warehouse
         self._outputs = outputs
+        self._key = key
         self._catch_up()
 
-    def record(self, decisions: DataFrame) -> None:
-        """Store a batch of decisions, and append what follows from it."""
-        self.table.append(decisions, f"{self._name}{len(self.table.labels()) + 1}")
+    def standing(self, reopened: DataFrame | None = None) -> DataFrame | None:
+        """The stored decisions but for the reopened ones, or None before the first batch."""
+        if not self.table.exists():
+            return None
+        stored = self.table.read()
+        return stored if reopened is None else without(stored, reopened, self._key)
+
+    def record(self, decisions: DataFrame, reopened: DataFrame | None = None) -> None:
+        """Store a batch of decisions in place of the ``reopened`` ones, and what follows from it.
+
+        A decision that comes out as before is not written again, and only a table that loses a
+        row is rewritten. It is an error if another job has changed a reopened decision's row.
+        """
+        number = len(self.table.labels()) + 1
+        label = f"{self._name}{number}"
+        if reopened is None:
+            self.table.append(decisions, label)
+        else:
+            before, after = reopened.select(decisions.columns), snapshot(decisions)
+            self._for_each_output(self._require_untouched, before)
+            withdrawn = before.exceptAll(after).withColumn("withdrawn", F.lit(True))
+            made = after.exceptAll(before).withColumn("withdrawn", F.lit(False))
+            self.revisions.append(withdrawn.union(made).withColumn("batch", F.lit(number)), label)
         self._catch_up()
 
+    def _for_each_output(self, action: Callable, argument: object) -> None:
+        actions = [partial(action, name, argument) for name in self._outputs]
+        side_by_side(self._warehouse.spark, actions)
+
     def _catch_up(self) -> None:
+        for label in set(self.revisions.labels()) - set(self.table.labels()):
+            self._revise(self._name, lambda rows: rows, label)
         if labels := self.table.labels():
-            fills = [partial(self._fill, name, labels) for name in self._outputs]
-            side_by_side(self._warehouse.spark, fills)
+            self._for_each_output(self._fill, labels)
 
     def _fill(self, name: str, labels: list[str]) -> None:
-        output = self._warehouse.table(name)
-        done = set(output.labels())
-        for label in labels:
-            if label not in done:
-                output.append(self._outputs[name](self.table.read_part(label)), label)
+        output, pick = self._warehouse.table(name), self._outputs[name]
+        done, revised = set(output.labels()), set(self.revisions.labels())
+        for label in (label for label in labels if label not in done):
+            if label in revised:
+                self._revise(name, pick, label)
+            else:
+                output.append(pick(self.table.read_part(label)), label)
+
+    def _revise(self, name: str, pick: Callable[[DataFrame], DataFrame], label: str) -> None:
+        table, revision = self._warehouse.table(name), self.revisions.read_part(label)
+        before, after = (
+            pick(revision.where(side).drop("withdrawn", "batch"))
+            for side in ("withdrawn", "NOT withdrawn")
+        )
+        lost, gained = snapshot(before.exceptAll(after)), after.exceptAll(before)
+        if lost.isEmpty():
+            table.append(gained, label)
+        else:
+            kept = without(table.read(), lost, self._key_in(name, lost))
+            table.replace(kept.unionByName(gained), label)
+
+    def _require_untouched(self, name: str, reopened: DataFrame) -> None:
+        written = self._outputs[name](reopened)
+        key = self._key_in(name, written)
+        stored = lookup(self._warehouse.table(name).read(), written.select(key), key, "left_semi")
+        if changed := written.exceptAll(stored.select(written.columns)).first():
+            raise changed_since(name, key, changed[key])
+
+    def _key_in(self, name: str, rows: DataFrame) -> str:
+        return self._key if self._key in rows.columns else PRIMARY_KEYS[name]
+
+
+def without(rows: DataFrame, gone: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not in ``gone``, which holds each value once."""
+    return lookup(rows, gone.select(key), key, "left_anti").select(rows.columns)
+
+
+def changed_since(table: str, key: str, value: object) -> ConfigurationError:
+    """The error for a decision that cannot be taken back without undoing another job's work."""
+    return ConfigurationError(
+        f"{key} {value} cannot be judged again: its row in {table} has changed since"
+    )
