@@ -26,7 +26,10 @@ from kerbflow.llm.columns import text_or_empty, unwrapped, wrapped
 _SPACE_MARK = "▁"
 _BEFORE_WORD_GAP = r"(?<=\w)(?= \w)"
 _BEFORE_LINE_END = r"(?<=\S)(?=\n)"
+_BETWEEN_WORD_AND_LINE_END = r"(?<=\w)(?=\n)"
 _NOWHERE = r"(?!)"
+# Every character from the first printable one up to the surrogates, and an accent left uncomposed.
+_NORMALISER_PROBE = "".join(map(chr, range(0x21, 0xD800))) + "e\u0301"
 
 
 def with_token_counts(
@@ -69,7 +72,9 @@ class PieceCounter:
     """A SentencePiece model, whose vocabulary and normaliser tell where texts may be cut.
 
     A gap between two words is safe if no piece has a space after another character. A line end is
-    safe if no piece holds one and it is spelled as a byte, which helps scripts without spaces.
+    safe if no piece holds one and it is spelled as a byte. If nothing is normalised either, a word
+    may be cut before any character that no piece holds after its first, which bounds the parts of
+    scripts without spaces and of encoded data.
     """
 
     def __init__(self, model: bytes):
@@ -82,15 +87,25 @@ class PieceCounter:
                 safe.append(_BEFORE_WORD_GAP)
             if "\n" in normal and "<0x0A>" in pieces and "\n" not in "".join(pieces):
                 safe.append(_BEFORE_LINE_END)
+                if self._model.normalize(_NORMALISER_PROBE) == _SPACE_MARK + _NORMALISER_PROBE:
+                    safe.append(rf"(?<=\w)(?=[^\W{re.escape(self._joining(pieces))}])")
         self.boundary = re.compile("|".join(safe))
 
+    def _joining(self, pieces: list[str]) -> str:
+        """The characters that can share a token with the one before them."""
+        reserved = (self._model.is_byte, self._model.is_control, self._model.is_unknown)
+        spelled = (piece for at, piece in enumerate(pieces) if not any(t(at) for t in reserved))
+        return "".join({character for piece in spelled for character in piece[1:]})
+
     def continuation(self, part: str) -> tuple[str, int]:
         """What to encode for a part that follows a cut, and how many tokens too many that gives.
 
         The model puts a space before whatever it encodes. That stands in for a word gap, and is
-        a token of its own before a line end.
+        a token of its own before a line end. The rest of a word is kept from it by a line end.
         """
-        return (part[1:], 0) if part[0] == " " else (part, 1)
+        if part[0] == " ":
+            return part[1:], 0
+        return (part, 1) if part[0] == "\n" else ("\n" + part, 2)
 
     def lengths(self, parts: list[str]) -> list[int]:
         """The number of tokens of each part."""
@@ -100,8 +115,9 @@ class PieceCounter:
 class DefinitionCounter:
     """A tokenizer of the ``tokenizers`` library.
 
-    The byte-level splitter starts a new word at a gap between two words. Nothing is known to be
-    safe with another splitter, a normaliser or added tokens that take in spaces.
+    The byte-level splitter starts a new word at a gap between two words, and at a line end after
+    a word. Nothing is known to be safe with another splitter, a normaliser or added tokens that
+    take in spaces.
     """
 
     def __init__(self, definition: bytes):
@@ -118,7 +134,15 @@ class DefinitionCounter:
             and not steps.get("normalizer")
             and not any(" " in token["content"] or token.get("rstrip") for token in added)
         )
-        self.boundary = re.compile(_BEFORE_WORD_GAP if splits_at_gaps else _NOWHERE)
+        splits_at_lines = (
+            splits_at_gaps
+            and not splitter.get("add_prefix_space", True)
+            and not any("\n" in token["content"] for token in added)
+        )
+        safe = [_BEFORE_WORD_GAP if splits_at_gaps else _NOWHERE]
+        if splits_at_lines:
+            safe.append(_BETWEEN_WORD_AND_LINE_END)
+        self.boundary = re.compile("|".join(safe))
 
     def continuation(self, part: str) -> tuple[str, int]:
         """A part that follows a cut is encoded as it is, with no token too many."""

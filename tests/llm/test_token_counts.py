@@ -1,3 +1,4 @@
+import base64
 import random
 
 import pyarrow as pa
@@ -57,6 +58,35 @@ def test_scripts_without_spaces_are_cut_at_line_ends():
     assert "".join(parts) == text and max(map(len, parts)) <= 108
 
 
+def unspaced_texts():
+    """Made up for the test: encoded data, digits, and a script without spaces on one line."""
+    dice = random.Random(2)
+    yield base64.b64encode(dice.randbytes(60_000)).decode()
+    yield "".join(dice.choices("0123456789", k=50_000))
+    yield "".join(dice.choices("これは文です語鬱龘。、", k=50_000))
+
+
+@pytest.mark.parametrize("text", list(unspaced_texts()), ids=["base64", "digits", "japanese"])
+def test_a_long_word_is_cut_where_no_piece_can_span(text):
+    counter = counter_of(PIECES)
+    assert max(map(len, safe_parts(text, counter.boundary, 100))) < 250
+    counts = count_tokens(counter, pa.array([text]), part_chars=100, batch_bytes=4000)
+    assert counts.tolist() == whole_lengths(PIECES, [text])
+
+
+@pytest.mark.parametrize("name", COUNTERS)
+def test_no_character_makes_a_cut_unsafe(name):
+    characters = map(chr, [*range(0x3400), *range(0xF900, 0x10400), *range(0x1D400, 0x1D800)])
+    texts = [f"a{c}{c}1{c} {c}\n{c}e" for c in characters]
+    counts = count_tokens(counter_of(name), pa.array(texts), part_chars=1, batch_bytes=1 << 16)
+    assert counts.tolist() == whole_lengths(name, texts)
+
+
+def test_a_list_of_single_words_is_cut_at_its_line_ends():
+    boundary = counter_of("byte_bpe_50k.json").boundary
+    assert max(map(len, safe_parts("word\n" * 1000, boundary, 100))) <= 105
+
+
 def test_batches_have_equal_bytes_however_unequal_the_texts(monkeypatch):
     counter, sizes = counter_of(PIECES), []
 
