@@ -6,10 +6,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import offsets_of, prefer_small_batches, text_slices
+from kerbflow.llm.batches import binaries, flat_bytes, offsets_of, prefer_small_batches, text_slices
 from kerbflow.llm.columns import ROW, unwrapped, utf8, wrapped
 from kerbflow.llm.synchronising import Stretches, find_runs
-from kerbflow.llm.words import split_words
+from kerbflow.llm.words import split_words, word_stops
 
 _RESULT = "runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed binary"
 # Every scale passes over the words again, so a step is kept small enough for the processor's cache.
@@ -40,6 +40,24 @@ def with_periodic_runs(docs: DataFrame, min_words: int = 12, text: str = "text")
     return unwrapped(found.select(ROW, "found.runs", collapsed), "runs", "collapsed")
 
 
+def drop_periodic_runs(docs: DataFrame, min_words: int = 12, text: str = "text") -> DataFrame:
+    """Cut each run down to its first period, and leave every other byte of the text as it is.
+
+    The words that go are those of :func:`with_periodic_runs`, each with the white space before it.
+    So lines and indentation survive, and a text without runs is unchanged, null and empty ones too.
+    Texts of any length are searched whole. Every row stays, repeated or not, with its other
+    columns as they are, and no rows give no rows.
+    """
+    prefer_small_batches(docs.sparkSession)
+
+    @F.arrow_udf("binary")
+    def trim(texts: pa.Array) -> pa.Array:
+        steps = text_slices(texts, _TEXT_BYTES_PER_STEP)
+        return pa.concat_arrays([_trimmed(texts[step], min_words) for step in steps])
+
+    return docs.withColumn(text, F.when(F.col(text).isNotNull(), trim(utf8(text)).cast("string")))
+
+
 def run_report(docs: DataFrame, min_words: int = 12) -> DataFrame:
     """Per ``doc_id``, the number of runs, the longest, and digests of all runs and of what is left.
 
@@ -64,22 +82,33 @@ def run_report(docs: DataFrame, min_words: int = 12) -> DataFrame:
     )
 
 
-def _searched(texts: pa.Array, min_words: int) -> pa.StructArray:
-    words, sizes = split_words(texts)
-    edges = offsets_of(sizes)
+def _runs_in(words: pa.DictionaryArray, sizes: np.ndarray, min_words: int) -> Stretches:
     # An end mark of its own keeps each text's runs from reaching into the next.
-    symbols, end_marks = words.indices.to_numpy().copy(), edges[1:] - 1
-    symbols[end_marks] = len(words.dictionary) + np.arange(len(sizes))
+    symbols = words.indices.to_numpy().copy()
+    symbols[np.cumsum(sizes) - 1] = len(words.dictionary) + np.arange(len(sizes))
     runs = find_runs(symbols, int(sizes.max()))
-    runs = runs.take(runs.stop - runs.start >= min_words)
+    return runs.take(runs.stop - runs.start >= min_words)
+
+
+def _trimmed(texts: pa.Array, min_words: int) -> pa.Array:
+    words, sizes = split_words(texts)
+    is_kept = ~_repeats(_runs_in(words, sizes, min_words), len(words))
+    widths = np.diff(word_stops(texts), prepend=0)
+    kept = flat_bytes(texts)[0][np.repeat(is_kept, widths)]
+    return binaries(kept, offsets_of(widths * is_kept)[offsets_of(sizes)])
+
+
+def _searched(texts: pa.Array, min_words: int) -> pa.StructArray:
+    words, sizes = split_words(texts)
+    edges, runs = offsets_of(sizes), _runs_in(words, sizes, min_words)
     run_edges = np.searchsorted(runs.start, edges)
     start = runs.start - np.repeat(edges[:-1], np.diff(run_edges))
     listed = pa.StructArray.from_arrays(
         [start, runs.stop - runs.start, runs.period], ["start", "length", "period"]
     )
-    is_kept = ~_repeats(runs, len(symbols))
-    is_kept[end_marks] = False
-    kept = np.flatnonzero(is_kept)
+    is_kept = ~_repeats(runs, len(words))
+    is_kept[edges[1:] - 1] = False
+    kept, symbols = np.flatnonzero(is_kept), words.indices.to_numpy()
     kept_words = _lists(words.dictionary.take(symbols[kept]), np.searchsorted(kept, edges))
     return pa.StructArray.from_arrays(
         [_lists(listed, run_edges), pc.binary_join(kept_words, b" ")], ["runs", "collapsed"]

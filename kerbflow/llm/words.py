@@ -12,7 +12,7 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     Words are separated by ASCII white space. Every text ends with one empty word, its end mark.
     """
     data, text_edges = flat_bytes(texts)
-    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    in_word = _in_word(data)
     is_edge = np.diff(in_word, prepend=False, append=False)
     is_edge[text_edges] = True
     edges = np.flatnonzero(is_edge)
@@ -23,6 +23,20 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), np.diff(words_so_far) + 1
 
 
+def word_stops(texts: pa.Array) -> np.ndarray:
+    """Where each of the :func:`split_words` stops, in the bytes of all texts end to end."""
+    data, text_edges = flat_bytes(texts)
+    in_word = _in_word(data)
+    is_gap = np.append(~in_word, True)
+    is_gap[text_edges] = True
+    stops = np.flatnonzero(in_word & is_gap[1:]) + 1
+    return np.sort(np.concatenate([stops, text_edges[1:]]))
+
+
+def _in_word(data: np.ndarray) -> np.ndarray:
+    return (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+
+
 def scrambled(numbers: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit numbers mixed so that their high bits depend on all of the input's."""
     return (numbers ^ (numbers >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)

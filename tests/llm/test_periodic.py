@@ -1,11 +1,12 @@
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
 
 from kerbflow.llm import synchronising
-from kerbflow.llm.periodic import run_report, with_periodic_runs
+from kerbflow.llm.periodic import drop_periodic_runs, run_report, with_periodic_runs
 from kerbflow.llm.synchronising import Stretches, find_runs, synchronising_positions
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import plan_of, rows_of
@@ -111,6 +112,30 @@ def test_report_equals_the_plain_search(spark):
     assert "Exchange" not in plan_of(report)
 
 
+def plainly_trimmed(text):
+    if text is None:
+        return None
+    runs = plain_runs(text.encode().split(), 12)
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    spaced_words = re.findall(r"\s*\S+|\s+", text, re.ASCII)
+    return "".join(word for at, word in enumerate(spaced_words) if at not in dropped)
+
+
+def test_dropping_runs_keeps_the_layout_of_the_rest(spark):
+    dice, gaps = random.Random(4), [" ", "\n", "\t ", "\r\n\n"]
+    rows = odd_rows() + [(20, "  Title\n\n" + "buy it now\n" * 5 + "\n\tend \n"), (21, "é " * 12)]
+    for key in range(30, 50):
+        rows.append((key, "".join(f"{dice.choice(gaps)}{n}" for n in nested_repeats(dice, 200))))
+    docs = documents(spark, rows, clashing=True).coalesce(1)
+    trimmed = drop_periodic_runs(docs)
+    found = rows_of(trimmed, "doc_id", "text")
+    assert trimmed.columns == docs.columns
+    assert (20, "  Title\n\nbuy it now\n\n\tend \n") in found
+    assert sorted(found, key=repr) == sorted(((k, plainly_trimmed(t)) for k, t in rows), key=repr)
+    assert rows_of(drop_periodic_runs(documents(spark, [(1, None)])), "text") == [(None,)]
+    assert drop_periodic_runs(documents(spark, [])).collect() == []
+
+
 def test_other_columns_stay_and_no_rows_give_no_rows(spark):
     docs = documents(spark, [(1, "so  a b a b a\nend"), (2, None)], clashing=True)
     found = with_periodic_runs(docs.selectExpr("*", "1 AS found", "2 AS runs"), min_words=4)
