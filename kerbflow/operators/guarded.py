@@ -2,10 +2,14 @@
 
 Deletes give room back, so a change can depend on every earlier change of its group. An ordinary
 group is replayed by one task. In a hot group whose limit decides the same whatever the order,
-each item is replayed on its own. Any other hot group is cut into ordered slices of a bounded number
-of rows. The leading slices, as far as they could not fill the room even if nothing were freed, are
-again replayed item by item. The rest run one after another, each starting from the written outcome
-of those before, so no task holds the whole group.
+each item is replayed on its own. Any other hot group, and any hot item, is cut into ordered slices
+of a bounded number of rows, so no task holds the whole of it.
+
+The leading slices are settled together as far as the limit's answer is certain: either all their
+requests fit even if nothing is freed, or none fits even after all their deletes. The slices after
+them take turns, each starting from the written outcome of those before. After 1, 2, 4 and so on
+turns, what is certain is worked out anew. A group that has filled up or is being drained thus takes
+the same few turns however long it is. Only one that keeps changing at its limit takes one a slice.
 """
 
 import math
@@ -18,7 +22,7 @@ from kerbflow.functions.measures import from_hundredths, or_zero, to_hundredths
 from kerbflow.operators import folds
 from kerbflow.operators.frames import union_all
 from kerbflow.operators.joins import lookup
-from kerbflow.operators.ordering import BLOCK, ordered_blocks
+from kerbflow.operators.ordering import BLOCK, ordered_blocks, with_last_before
 from kerbflow.operators.pruning import near_keys
 from kerbflow.operators.skew import hot_key_rows, hot_keys, split_hot
 from kerbflow.sources.scratch import snapshot
@@ -26,6 +30,9 @@ from kerbflow.sources.scratch import snapshot
 # Slices run in turn and each costs a few jobs, so they are larger than the hot key threshold.
 _THRESHOLDS_PER_SLICE = 10
 _MOST_GAINED = "greatest(_amount, 0) - least(_held, 0)"
+# What a valid request takes of the room while only deletes have been applied before it.
+_ROOM_NEEDED = """CASE WHEN _amount <= 0 THEN NULL WHEN op = 'INSERT' THEN _amount
+    WHEN op = 'UPDATE' AND _present THEN _amount - _held END"""
 
 
 def apply_in_order(
@@ -94,35 +101,84 @@ def _with_lanes(changes: DataFrame, keys: list[str]) -> DataFrame:
     return lookup(changes, groups, keys).withColumn("_lane", lane).drop("_independent")
 
 
-def _replay_in_turns(blocks: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Replay the slices that are sure to fit, then the next slice of every group, and so on."""
-    so_far = Window.partitionBy(*keys).orderBy(BLOCK)
-    turns = snapshot(
-        blocks.groupBy(*keys, BLOCK)
-        .agg(F.sum(F.expr(_MOST_GAINED)).alias("_most_gained"), F.max("_room").alias("_room"))
-        .withColumn("_may_bind", F.sum("_most_gained").over(so_far) > F.col("_room"))
-        .select(*keys, BLOCK, F.count_if("_may_bind").over(so_far).alias("_turn"))
-    )
+def _replay_in_turns(blocks: DataFrame, keys: list[str], order: str, most: int = 1) -> DataFrame:
+    """Settle the certain slices, take at ``most`` so many turns, and start over on the rest."""
+    turns = snapshot(_turns(blocks, keys))
     first, last = turns.agg(F.min("_turn"), F.max("_turn")).first()
-    last_turns = snapshot(
-        lookup(blocks, turns, [*keys, BLOCK])
+    spans = (
+        blocks.join(turns, [*keys, BLOCK])
         .groupBy(*keys, "_item")
         .agg(F.max("_turn").alias("_last_turn"), F.min("_turn").alias("_turn"))
-        .where("_last_turn > _turn")
-        .orderBy("_turn")
+        .where(f"_last_turn > _turn AND _turn <= {most}")
     )
+    recurring = snapshot(spans.orderBy("_turn")) if last > first else spans
     done, changed = [], None
-    for number in range(first, last + 1):
-        current = turns.where(F.col("_turn") == number)
-        due = near_keys(blocks, current, BLOCK).join(current, [*keys, BLOCK], "left_semi")
+    for number in range(first, min(last, most + 1) + 1):
+        starts_over = most < number < last
+        current = turns.where(F.col("_turn").between(number, last if starts_over else number))
+        due = near_keys(blocks, current, BLOCK).join(current.drop("_turn"), [*keys, BLOCK])
         if done:
-            in_play = last_turns.where(f"_turn < {number} AND _last_turn >= {number}")
+            in_play = recurring.where(f"_turn < {number} AND _last_turn >= {number}")
             changed = snapshot(_changed_items(changed, done[-1], in_play, keys, order))
             due = _continued(due, changed, keys)
-        done.append(snapshot(_replay(due, keys if number else [*keys, "_item"], order)))
+        if starts_over:
+            done.append(_replay_in_turns(snapshot(due.drop("_fits")), keys, order, 2 * most))
+        else:
+            done.append(snapshot((_replay if number else _settle)(due, keys, order).drop("_fits")))
     return union_all(done)
 
 
+def _turns(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """Each slice's ``_turn``. In turn 0, either every request ``_fits`` or none does."""
+    so_far = Window.partitionBy(*keys).orderBy(BLOCK)
+    freed = (
+        blocks.where("op = 'DELETE' AND _held > 0")
+        .groupBy(*keys, "_item")
+        .agg(F.min(BLOCK).alias(BLOCK), F.max("_held").alias("_held"))
+        .groupBy(*keys, BLOCK)
+        .agg(F.sum("_held").alias("_freed"))
+    )
+    slices = blocks.groupBy(*keys, BLOCK).agg(
+        F.sum(F.expr(_MOST_GAINED)).alias("_most_gained"),
+        F.min(F.expr(_ROOM_NEEDED)).alias("_least_needed"),
+        F.max("_room").alias("_room"),
+    )
+    most_room = F.col("_room") + or_zero(F.sum("_freed").over(so_far))
+    return (
+        slices.join(freed, [*keys, BLOCK], "left")
+        .withColumn("_fits", F.sum("_most_gained").over(so_far) <= F.col("_room"))
+        .withColumn("_may_admit", F.col("_least_needed") <= most_room)
+        .withColumn("_in_doubt", ~F.col("_fits") & (F.count_if("_may_admit").over(so_far) > 0))
+        .select(*keys, BLOCK, "_fits", F.count_if("_in_doubt").over(so_far).alias("_turn"))
+    )
+
+
+def _settle(blocks: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Replay without a loop, since it is known of each request whether it ``_fits``.
+
+    An item is present if the last of its deletes and fitting inserts was an insert, applied or not.
+    That decides every effect, and the item's amount is that of its last applied change.
+    """
+    item = [*keys, "_item"]
+    decides_presence = F.expr("op = 'DELETE' OR op = 'INSERT' AND _amount > 0 AND _fits")
+    presence = F.when(decides_presence, F.col("op") == "INSERT")
+    is_present = F.coalesce("_left_present", "_present")
+    effect = (
+        F.when(is_present & (F.col("op") == "DELETE"), "applied")
+        .when(~F.col("op").eqNullSafe(F.when(is_present, "UPDATE").otherwise("INSERT")), "ignored")
+        .when(F.col("_amount") <= 0, "invalid")
+        .when(F.col("_fits"), "applied")
+        .otherwise("over_capacity")
+    )
+    judged = with_last_before(blocks, item, order, presence, "_left_present")
+    judged = snapshot(judged.withColumn("effect", effect))
+    amount = F.when(F.col("effect") == "applied", F.expr("if(op = 'DELETE', 0, _amount)"))
+    before = F.coalesce("_left_amount", "_held")
+    return with_last_before(judged, item, order, amount, "_left_amount").select(
+        *blocks.columns, "effect", before.alias("_before"), or_zero(amount - before).alias("_gain")
+    )
+
+
 def _changed_items(
     before: DataFrame | None, replayed: DataFrame, in_play: DataFrame, keys: list[str], order: str
 ) -> DataFrame:

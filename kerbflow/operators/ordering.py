@@ -100,6 +100,27 @@ def with_count_and_next(
     return along(ordinary, key).union(sewn)
 
 
+def with_last_before(
+    blocks: DataFrame, keys: Sequence[str], order: str, value: Column, name: str
+) -> DataFrame:
+    """Add the last non-null ``value`` among the earlier rows of the row's key, null if none.
+
+    The rows come from :func:`ordered_blocks`, and keys may not be null. A window holds one block of
+    one key, and only each block's last value is handed on, so a key may have any number of rows.
+    """
+    place, earlier = [*keys, BLOCK], (Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*place).orderBy(order).rowsBetween(*earlier)
+    across = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(*earlier)
+    seams = (
+        blocks.groupBy(*place)
+        .agg(F.max_by(value, F.when(value.isNotNull(), F.col(order))).alias("_closing"))
+        .select(*place, F.last("_closing", ignorenulls=True).over(across).alias("_handed_on"))
+        .where("_handed_on IS NOT NULL")
+    )
+    last = F.coalesce(F.last(value, ignorenulls=True).over(within), "_handed_on")
+    return blocks.join(seams.hint("merge"), place, "left").select(*blocks.columns, last.alias(name))
+
+
 def with_serial(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2`` and so on, in ``order`` and without gaps."""
     numbered = running_counts(rows, order, {name: F.lit(1)})

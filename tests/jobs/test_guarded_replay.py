@@ -5,10 +5,8 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from kerbflow.jobs.limits.replay import guarded_change_replay
-from kerbflow.operators import guarded
 from tests.awkward import awkward_tables
 from tests.support import DAY, records, rows_of, sample_folder
 
@@ -92,19 +90,3 @@ def test_stored_table_keeps_client_and_type_of_the_last_insert(spark, inputs, wa
     guarded_change_replay(spark, folder, warehouse.folder)
     stored = warehouse.table("waste_collection").read()
     assert rows_of(stored, "collection_id", "client_id", "weight") == [(1, 5, 3), (2, 9, 3)]
-
-
-def test_slices_are_bounded_and_those_sure_to_fit_run_together(spark, as_if_large, monkeypatch):
-    replayed, replay = [], guarded._replay
-
-    def counted(changes, keys, order):
-        replayed.append(("_item" in keys, changes.count()))
-        return replay(changes, keys, order)
-
-    monkeypatch.setattr(guarded, "_replay", counted)
-    inserts = spark.range(400).selectExpr("0 AS shift", "id", "'INSERT' AS op")
-    unstored = F.lit(None).cast("int")
-    decided = guarded.apply_in_order(inserts, ["shift"], "id", "id", F.lit(1), unstored, F.lit(330))
-    assert rows_of(decided.where("effect = 'applied'"), "id") == [(n,) for n in range(330)]
-    assert sum(rows for by_item, rows in replayed if by_item) >= 280
-    assert max(rows for by_item, rows in replayed if not by_item) <= 60

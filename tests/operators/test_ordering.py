@@ -7,6 +7,7 @@ from kerbflow.operators.ordering import (
     BLOCK,
     ordered_blocks,
     running_counts,
+    with_last_before,
     with_previous,
     with_serial,
 )
@@ -47,3 +48,13 @@ def test_previous_value_crosses_run_boundaries(spark):
     rows = spark.range(1, 10_000).selectExpr("id", "id * 2 AS value")
     expected = [(1, None)] + [(n, 2 * n - 2) for n in range(2, 10_000)]
     assert rows_of(with_previous(rows, "id", "value", "before"), "id", "before") == expected
+
+
+def test_last_value_is_handed_on_through_blocks_that_have_none(spark):
+    blocks = ordered_blocks(spark.range(900).selectExpr("id", "id % 3 AS key"), ["id"], 12)
+    marked = (3, 4, 6, 700, 897)
+    mark = F.when(F.col("id").isin(*marked), F.col("id"))
+    expected = [
+        (n, max((m for m in marked if m < n and m % 3 == n % 3), default=None)) for n in range(900)
+    ]
+    assert rows_of(with_last_before(blocks, ["key"], "id", mark, "last"), "id", "last") == expected
