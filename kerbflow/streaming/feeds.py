@@ -94,6 +94,20 @@ def in_step(feeds: Sequence[tuple[DataFrame, Column]], batches: int) -> list[lis
     return [cut(*feed) for feed in feeds]
 
 
+def in_key_ranges(feeds: Sequence[DataFrame], key: str, batches: int) -> list[list[DataFrame]]:
+    """Cut feeds at the same quantiles of the ``key`` by which their rows are looked up.
+
+    Each batch then reads its own stretch of a table in that order, so a whole backfill reads it
+    once. Stray keys far from the rest do not unbalance the batches, and null keys go first.
+    """
+    shares = [number / batches for number in range(1, batches)]
+    keys = union_all(rows.select(key) for rows in feeds)
+    cuts = shares and (keys.agg(F.percentile_approx(key, shares)).first()[0] or [0] * len(shares))
+    starts = [F.lit(True), *(F.col(key) > cut for cut in cuts)]
+    ends = [*((F.col(key) <= cut) | F.col(key).isNull() for cut in cuts), F.lit(True)]
+    return [[rows.where(starts[n] & ends[n]) for n in range(batches)] for rows in feeds]
+
+
 def in_any_order(rows: DataFrame, key: str, batches: int) -> list[DataFrame]:
     """Deal all rows out to equally large batches by a hash of ``key``."""
     batch = F.pmod(F.xxhash64(key), batches)

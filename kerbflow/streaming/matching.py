@@ -15,7 +15,7 @@ from kerbflow.sources.incremental import IncrementalTable, batch_label, stamped
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.tables import Folders, read_tables
 from kerbflow.sources.warehouse import Warehouse
-from kerbflow.streaming.feeds import DEFAULT_BATCHES, Inbox, in_any_order, replay
+from kerbflow.streaming.feeds import DEFAULT_BATCHES, Inbox, in_key_ranges, replay
 from kerbflow.streaming.sinks import for_each_batch
 
 PAIRS = "matched_pair"
@@ -53,17 +53,19 @@ def stream_pair_matching(
     *,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Confirm paired writes continuously, with the days from each pickup to its disposal."""
+    """Confirm paired writes continuously, with the days from each pickup to its disposal.
+
+    The stream takes rows in any order. The stored rows are fed to it by ranges of collection ids,
+    so that no batch has to read what the earlier ones have left.
+    """
     pickups, log = read_tables(spark, data_dir, "collection_fragment", "disposal_log")
     warehouse = Warehouse(spark, output_dir)
     pickup_inbox = Inbox(warehouse, _JOB, "collection_fragment")
     log_inbox = Inbox(warehouse, _JOB, "disposal_log")
     pickups = pickup_inbox.undelivered(pickups, "arrival_no")
     log = log_inbox.undelivered(log, "log_id")
-    feeds = {
-        pickup_inbox: in_any_order(pickups, "arrival_no", batches),
-        log_inbox: in_any_order(log, "log_id", batches),
-    }
+    deliveries = in_key_ranges([pickups, log], "collection_id", batches)
+    feeds = dict(zip([pickup_inbox, log_inbox], deliveries))
     replay(pair_matching_writer(pickup_inbox.stream(), log_inbox.stream(), warehouse), feeds)
     return warehouse.table(PAIRS).read()
 

@@ -14,7 +14,14 @@ from kerbflow.operators.pruning import near_keys
 from kerbflow.sources.incremental import UpsertTable
 from kerbflow.sources.tables import Folders, read_tables
 from kerbflow.sources.warehouse import Warehouse
-from kerbflow.streaming.feeds import DEFAULT_BATCHES, Inbox, in_any_order, pin_static_tables, replay
+from kerbflow.streaming.feeds import (
+    DEFAULT_BATCHES,
+    Inbox,
+    in_any_order,
+    in_key_ranges,
+    pin_static_tables,
+    replay,
+)
 from kerbflow.streaming.sinks import for_each_batch
 
 _CITY_JOB = "city_daily_totals"
@@ -113,7 +120,9 @@ def stream_plant_capacity(
 ) -> DataFrame:
     """Keep every plant's remaining capacity current as disposals arrive, refusing none.
 
-    Each batch stores the plants it charged. ``plant_capacity_table`` reads the latest of each.
+    Each batch stores the plants it charged. ``plant_capacity_table`` reads the latest of each. The
+    stream takes disposals in any order. The stored ones are fed to it by ranges of collection ids,
+    so that all batches together read the collections once.
     """
     disposals, collections, plants = read_tables(
         spark, data_dir, "disposal", "waste_collection", "processing_plant"
@@ -123,5 +132,5 @@ def stream_plant_capacity(
     inbox = Inbox(warehouse, _PLANT_JOB, "disposal")
     disposals = inbox.undelivered(disposals, "disposal_id")
     writer = plant_capacity_writer(inbox.stream(), collections, plants, warehouse)
-    replay(writer, {inbox: in_any_order(disposals, "disposal_id", batches)})
+    replay(writer, {inbox: in_key_ranges([disposals], "collection_id", batches)[0]})
     return plant_capacity_table(warehouse).read()

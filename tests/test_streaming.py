@@ -9,13 +9,23 @@ from pyspark.sql import functions as F
 
 from kerbflow.catalog import all_jobs, equivalent_sql
 from kerbflow.jobs.audit.trail import AuditTrail
+from kerbflow.operators.pruning import near_keys
 from kerbflow.sources import incremental
 from kerbflow.sources.tables import read_table, read_tables
 from kerbflow.sources.values import values_frame
 from kerbflow.sources.warehouse import Warehouse
-from kerbflow.streaming import changes, feeds, gates, routing, totals
+from kerbflow.streaming import changes, feeds, gates, matching, routing, totals
 from tests.awkward import awkward_tables
-from tests.support import DAY, assert_matches_sql, plan_of, records, rows_of, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    DAY,
+    assert_matches_sql,
+    configured,
+    plan_of,
+    records,
+    rows_of,
+    write_tables,
+)
 
 # For each job, a write in the middle of its second batch.
 STOPS = {
@@ -162,3 +172,60 @@ def test_plant_batch_reads_only_nearby_collections(spark, as_if_large, inputs, m
     assert rows_of(totals.stream_plant_capacity(spark, folder, batches=1)) == [(1, 3, 6)]
     assert "GreaterThanOrEqual(collection_id,900)" in pushed_filters(scans[0])
     assert scans[0].count() == 3
+
+
+def test_key_ranges_are_balanced_and_lose_no_row(spark):
+    keys = [None, None, -(2**63), *range(90), 2**63 - 1]
+    rows = values_frame(spark, zip(keys), "key bigint")
+    batches = [rows_of(batch) for batch in feeds.in_key_ranges([rows], "key", 3)[0]]
+    assert sum(batches, []) == list(zip(keys))
+    assert all(30 <= len(batch) <= 33 for batch in batches)
+    (unkeyed,) = feeds.in_key_ranges([rows.where("key IS NULL")], "key", 2)
+    assert [batch.count() for batch in unkeyed] == [2, 0]
+
+
+@pytest.mark.parametrize(
+    "name, module, rows_read",
+    [("stream_plant_capacity", totals, 600), ("stream_pair_matching", incremental, 0)],
+)
+def test_a_backfill_reads_no_stored_row_twice(spark, inputs, monkeypatch, name, module, rows_read):
+    counts = []
+
+    def counted(*arguments):
+        with configured(spark, AS_IF_LARGE):
+            near = near_keys(*arguments)
+        counts.append(near.count())
+        return near
+
+    monkeypatch.setattr(module, "near_keys", counted)
+    scattered = [(number, number * 7 % 600) for number in range(600)]
+    folder = inputs(
+        processing_plant=[{"capacity": 9}],
+        waste_collection=records("collection_id", *zip(range(600))),
+        disposal=records("disposal_id collection_id", *scattered),
+        collection_fragment=records("arrival_no collection_id", *scattered),
+        disposal_log=records("log_id collection_id", *scattered, op="INSERT", disposal_id=1),
+    )
+    job = all_jobs()[name]
+    assert_matches_sql(job(spark, folder), equivalent_sql(job), folder)
+    assert len(counts) >= 2
+    assert sum(counts) == rows_read
+
+
+def test_partners_are_matched_across_batches_in_any_order(spark, folder, warehouse, stopped_at):
+    keys = {"collection_fragment": "arrival_no", "disposal_log": "log_id"}
+    inboxes = {table: feeds.Inbox(warehouse, "any_order", table) for table in keys}
+
+    def feed_the_rest():
+        writer = matching.pair_matching_writer(*(i.stream() for i in inboxes.values()), warehouse)
+        deliveries = {}
+        for table, key in keys.items():
+            rest = inboxes[table].undelivered(read_table(spark, folder, table), key)
+            deliveries[inboxes[table]] = feeds.in_any_order(rest, key, 3)
+        feeds.replay(writer, deliveries)
+
+    with stopped_at(matching.PAIRS, 2):
+        feed_the_rest()
+    feed_the_rest()
+    pairs = warehouse.table(matching.PAIRS).read()
+    assert_matches_sql(pairs, equivalent_sql(matching.stream_pair_matching), folder)
