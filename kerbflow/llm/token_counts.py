@@ -5,10 +5,12 @@ length. So long texts are cut where no token can span the cut, and the parts of
 encoded in batches of equal bytes, however unequal the texts are.
 """
 
+import base64
 import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -16,17 +18,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from kerbflow.errors import ConfigurationError
 from kerbflow.llm.batches import prefer_small_batches
 from kerbflow.llm.columns import text_or_empty, unwrapped, wrapped
 
+# How byte-level tokenizers commonly split a text into words: contractions, letters, digits,
+# other signs and white space.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 # SentencePiece writes a space as this character.
 _SPACE_MARK = "▁"
 _BEFORE_WORD_GAP = r"(?<=\w)(?= \w)"
 _BEFORE_LINE_END = r"(?<=\S)(?=\n)"
 _BETWEEN_WORD_AND_LINE_END = r"(?<=\w)(?=\n)"
+_BEFORE_WHITE_SPACE = r"(?<=\S)(?=[ \t\r\n])"
+_AFTER_LETTERS_OR_DIGITS = r"(?<=[A-Za-z])(?=[!-@])|(?<=[0-9])(?=[!-/:-~])"
 _NOWHERE = r"(?!)"
 # Every character from the first printable one up to the surrogates, and an accent left uncomposed.
 _NORMALISER_PROBE = "".join(map(chr, range(0x21, 0xD800))) + "e\u0301"
@@ -39,19 +48,24 @@ def with_token_counts(
     *,
     part_chars: int = 1024,
     batch_bytes: int = 1 << 18,
+    word_pattern: str = BYTE_LEVEL_WORDS,
 ) -> DataFrame:
     """Add ``n_tokens``: the length of the text's encoding, without begin, end or padding tokens.
 
-    ``tokenizer`` is a SentencePiece ``.model`` or a ``.json`` of the ``tokenizers`` library, which
-    only this process needs to see. A text is cut at the first safe place after each ``part_chars``
-    characters. A stretch without one is encoded whole, however long, so neither size changes a
-    count. Null and empty texts have 0 tokens, and bytes that are not UTF-8 read as U+FFFD. Every
-    row is counted on its own, repeated or not, nothing is shuffled, and no rows give no rows.
+    ``tokenizer`` is a SentencePiece ``.model``, a ``.json`` of the ``tokenizers`` library, or a
+    ``.tiktoken`` file of ranks, which only this process needs to see. Ranks do not say how a text
+    is split into words, so ``word_pattern`` does that for them.
+
+    A text is cut at the first safe place after each ``part_chars`` characters. A stretch without
+    one is encoded whole, however long, so neither size changes a count. Null and empty texts have 0
+    tokens, and bytes that are not UTF-8 read as U+FFFD. Every row is counted on its own, repeated
+    or not, nothing is shuffled, and no rows give no rows.
     """
     path, spark = Path(tokenizer), docs.sparkSession
-    kind = {".model": PieceCounter, ".json": DefinitionCounter}.get(path.suffix)
+    ranks = partial(RankCounter, word_pattern=word_pattern)
+    kind = {".model": PieceCounter, ".json": DefinitionCounter, ".tiktoken": ranks}.get(path.suffix)
     if kind is None:
-        raise ConfigurationError(f"a tokenizer is a .model or a .json file, unlike {path.name}")
+        raise ConfigurationError(f"{path.name} is not a .tiktoken, a .model or a .json file")
     if min(part_chars, batch_bytes) < 1:
         raise ConfigurationError("parts and batches must hold at least one character")
     prefer_small_batches(spark)
@@ -153,7 +167,33 @@ class DefinitionCounter:
         return list(map(len, self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)))
 
 
-Counter = PieceCounter | DefinitionCounter
+class RankCounter:
+    """Ranks for ``tiktoken``. They hold no special tokens, so such strings are ordinary text.
+
+    No token reaches across two words. Under the byte-level pattern a word ends before white space,
+    and where letters or digits meet other signs, which also bounds the parts of encoded data.
+    Nothing is known to be safe under another pattern.
+    """
+
+    def __init__(self, ranks: bytes, word_pattern: str = BYTE_LEVEL_WORDS):
+        fields = ranks.split()
+        merges = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
+        self._encoding = Encoding(
+            "ranks", pat_str=word_pattern, mergeable_ranks=merges, special_tokens={}
+        )
+        safe = f"{_BEFORE_WHITE_SPACE}|{_AFTER_LETTERS_OR_DIGITS}"
+        self.boundary = re.compile(safe if word_pattern == BYTE_LEVEL_WORDS else _NOWHERE)
+
+    def continuation(self, part: str) -> tuple[str, int]:
+        """A part that follows a cut is encoded as it is, with no token too many."""
+        return part, 0
+
+    def lengths(self, parts: list[str]) -> list[int]:
+        """The number of tokens of each part."""
+        return [len(self._encoding.encode_ordinary(part)) for part in parts]
+
+
+Counter = PieceCounter | DefinitionCounter | RankCounter
 # A part's row, its text, and the tokens that it has only because it was cut off.
 Part = tuple[int, str, int]
 

@@ -4,13 +4,16 @@ import random
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from kerbflow.errors import ConfigurationError
 from kerbflow.llm.queries import token_counts
 from kerbflow.llm.token_counts import (
+    BYTE_LEVEL_WORDS,
     DefinitionCounter,
     PieceCounter,
+    RankCounter,
     count_tokens,
     safe_parts,
     with_token_counts,
@@ -20,10 +23,13 @@ from tests.llm.support import documents, odd_rows, prose, sample_rows, write_fol
 from tests.support import plan_of, rows_of
 
 PIECES = "piece_bpe_32k.model"
+RANKS = "byte_bpe_50k.tiktoken"
 COUNTERS = {
     PIECES: PieceCounter,
     "byte_bpe_50k.json": DefinitionCounter,
     "word_bpe_49k.json": DefinitionCounter,
+    RANKS: RankCounter,
+    "byte_bpe_multi_50k.tiktoken": RankCounter,
 }
 # Made up for the test: whatever could make a token reach across a cut.
 HAZARDS = [
@@ -32,10 +38,15 @@ HAZARDS = [
 ]
 
 
-def whole_lengths(name, texts):
+def whole_lengths(name, texts, word_pattern=BYTE_LEVEL_WORDS):
     path, texts = str(tokenizer_file(name)), [text or "" for text in texts]
     if name.endswith(".model"):
         return list(map(len, SentencePieceProcessor(model_file=path).encode(texts)))
+    if name.endswith(".tiktoken"):
+        lines = map(bytes.split, tokenizer_file(name).read_bytes().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        encoding = Encoding(name, pat_str=word_pattern, mergeable_ranks=ranks, special_tokens={})
+        return [len(encoding.encode_ordinary(text)) for text in texts]
     tokenizer = Tokenizer.from_file(path)
     return [len(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
 
@@ -121,6 +132,26 @@ def test_other_columns_stay_and_no_rows_give_no_rows(spark):
     assert with_token_counts(documents(spark, []), tokenizer_file(name)).collect() == []
 
 
+def test_ranks_cut_encoded_data_between_letters_and_digits():
+    text, counter = next(unspaced_texts()), counter_of(RANKS)
+    assert max(map(len, safe_parts(text, counter.boundary, 100))) < 250
+    counts = count_tokens(counter, pa.array([text]), part_chars=1, batch_bytes=4000)
+    assert counts.tolist() == whole_lengths(RANKS, [text])
+
+
+def test_ranks_count_like_the_same_vocabulary_in_another_library(spark):
+    counted = with_token_counts(documents(spark, odd_rows(), clashing=True), tokenizer_file(RANKS))
+    texts, counts = zip(*rows_of(counted, "text", "n_tokens"))
+    assert list(counts) == whole_lengths("byte_bpe_50k.json", texts)
+
+
+def test_texts_stay_whole_under_a_pattern_whose_words_may_hold_spaces(spark):
+    text, pattern = prose(3, 500), r"(?s).{1,7}"
+    docs = spark.createDataFrame([(text,)], "text string")
+    counted = with_token_counts(docs, tokenizer_file(RANKS), part_chars=1, word_pattern=pattern)
+    assert [counted.first().n_tokens] == whole_lengths(RANKS, [text], pattern)
+
+
 def test_unknown_kind_of_file_is_refused(spark):
     with pytest.raises(ConfigurationError, match="a .model or a .json"):
         with_token_counts(documents(spark, []), "ranks.txt")
