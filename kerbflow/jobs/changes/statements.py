@@ -28,6 +28,7 @@ from kerbflow.operators.constraints import REASONS, Check, with_reasons
 from kerbflow.operators.digests import table_digest
 from kerbflow.operators.frames import union_all
 from kerbflow.operators.joins import with_match
+from kerbflow.operators.key_sets import split_by_keys
 from kerbflow.schemas import PARENTS, PRIMARY_KEYS
 from kerbflow.sources.scratch import snapshot, temporary_snapshots
 from kerbflow.sources.tables import Folders, adopt_table, folder_list, read_tables
@@ -51,25 +52,32 @@ class _Effect(NamedTuple):
 
 @dataclass(frozen=True)
 class Insert:
-    """Add rows. A column that they lack is generated, takes its default, or else is null."""
+    """Add rows. A column that they lack is generated, takes its default, or else is null.
+
+    The rows are copied before they are checked, unless they are ``stable``: cheap to read again,
+    and the same each time.
+    """
 
     table: str
     rows: DataFrame
+    stable: bool = False
 
     def text(self) -> str:
         """The statement in words, with a digest that stands for its rows."""
         return f"INSERT INTO {self.table} {_described(self.rows)}"
 
-    def without(self, refused: DataFrame) -> "Insert":
-        """The statement less its :func:`refused_rows`."""
-        return replace(self, rows=self.rows.exceptAll(conform(refused, self.rows.schema)))
+    def without_refused(self, warehouse: Warehouse, label: str) -> "Insert":
+        """The statement, which has run as ``label``, less its :func:`refused_rows`."""
+        passed = _matched_rows(warehouse, label).where(F.size(REASONS) == 0)
+        return replace(self, rows=passed.select(self.rows.columns), stable=True)
 
     def effect(self, stored: DataFrame, tables: Folders) -> _Effect:
         """What the statement would do to the ``stored`` table."""
         rows = with_generated_columns(self.table, self.rows, stored)
         values = {field.name: default_of(field) for field in stored.schema}
         values |= {name: F.col(name) for name in rows.columns}
-        return _with_new_rows(self.table, "INSERT", rows, values, stored, tables)
+        stable = self.stable and set(stored.columns) <= set(self.rows.columns)
+        return _with_new_rows(self.table, "INSERT", rows, values, stored, tables, stable=stable)
 
 
 @dataclass(frozen=True)
@@ -87,19 +95,20 @@ class Update:
         exception = "" if self.spared is None else f" EXCEPT {_described(self.spared)}"
         return f"UPDATE {self.table} SET {assignments} WHERE {self.where}{exception}"
 
-    def without(self, refused: DataFrame) -> "Update":
-        """The statement less its :func:`refused_rows`."""
+    def without_refused(self, warehouse: Warehouse, label: str) -> "Update":
+        """The statement, which has run as ``label``, less its :func:`refused_rows`."""
+        refused = refused_rows(warehouse, label)
         spared = [refused] if self.spared is None else [refused, self.spared]
         keys = union_all(rows.select(TABLE_KEYS[self.table]) for rows in spared)
         return replace(self, spared=keys)
 
     def effect(self, stored: DataFrame, tables: Folders) -> _Effect:
         """What the statement would do to the ``stored`` table."""
-        key, guards, matches = TABLE_KEYS[self.table], [], F.expr(self.where)
+        key, guards = TABLE_KEYS[self.table], []
+        others, matched = delete_where(stored, F.expr(self.where))
         if self.spared is not None:
-            stored = with_match(stored, self.spared.select(key).distinct(), key, "_spared")
-            matches &= ~F.col("_spared")
-        others, matched = (part.drop("_spared") for part in delete_where(stored, matches))
+            spared, matched = split_by_keys(matched, self.spared, key, reused=True)
+            others = others.unionByName(spared)
         if key in self.values:
             matched = _with_referenced(self.table, matched, tables).withColumn("_old", F.col(key))
             guards.append(Check(f"{key}_still_referenced", f"NOT referenced OR {key} = _old"))
@@ -240,10 +249,13 @@ def _with_new_rows(
     values: Mapping[str, Column],
     others: DataFrame,
     tables: Folders,
+    *,
+    stable: bool = False,
 ) -> _Effect:
     """The effect of putting ``rows``, with ``values`` set on them, beside the ``others``."""
+    typed = _typed(rows, values, others.schema)
     # Written down, the rows that are stored are those that were checked, whatever the values use.
-    new = snapshot(_typed(rows, values, others.schema))
+    new = typed if stable else snapshot(typed)
     after = others.unionByName(conform(new, others.schema))
     flagged, limits = with_limit_checks(table, operation, new, after, tables)
     if table in NODE_KEYS:

@@ -12,6 +12,7 @@ from kerbflow.jobs.audit.trail import AUDIT_KEY
 from kerbflow.jobs.limits.business import COLLECTOR_DAY, day_totals
 from kerbflow.jobs.limits.rulebook import DAILY_WEIGHT_RULE, daily_limit_in
 from kerbflow.jobs.limits.vehicle import SHIFT, shift_loads
+from kerbflow.jobs.quality.core_constraints import parent_flag
 from kerbflow.jobs.views import NODE_DISPOSALS
 from kerbflow.operators.changes import delete_keys, update_from
 from kerbflow.operators.constraints import Check
@@ -49,9 +50,11 @@ def with_limit_checks(
         return _flagged(rows, over.select(*COLLECTOR_DAY), DAILY_WEIGHT_RULE)
     if (table, operation) == ("disposal", "INSERT"):
         collections, plants = read_tables(spark, tables, "waste_collection", "processing_plant")
-        weights = near_keys(collections, rows, "collection_id").select("collection_id", "weight")
-        weights = weights.withColumnRenamed("weight", CHARGE)
-        charged = snapshot(lookup(rows, weights, "collection_id", "left"))
+        found = parent_flag("waste_collection")
+        weights = near_keys(collections, rows, "collection_id").selectExpr(
+            "collection_id", f"weight AS {CHARGE}", f"true AS {found}"
+        )
+        charged = snapshot(lookup(rows, weights, "collection_id", "left").fillna({found: False}))
         over = _capacities_after(plants, charged).where("capacity <= 0")
         return _flagged(charged, over.select("plant_id"), "plant_capacity")
     return rows, []

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from kerbflow.operators.constraints import Check, not_null, repeated_keys
-from kerbflow.operators.joins import with_match
+from kerbflow.operators.key_sets import with_membership
 from kerbflow.rules import CORE_CHECKS
 from kerbflow.schemas import PARENTS, PRIMARY_KEYS, UNIQUE_COLUMNS, required_columns
 from kerbflow.sources.tables import Folders, read_table
@@ -16,12 +16,18 @@ def row_checks(table: str) -> list[Check]:
     return [*map(not_null, required_columns(table)), *CORE_CHECKS.get(table, ())]
 
 
+def parent_flag(parent: str) -> str:
+    """The column that tells whether the table ``parent`` holds the row that is referred to."""
+    return f"_has_{parent}"
+
+
 def with_key_checks(
     table: str, rows: DataFrame, whole: DataFrame, data_dir: Folders, columns: Collection[str]
 ) -> tuple[DataFrame, list[Check]]:
     """The checks of the keys and references on ``columns``, and the rows with the flags they test.
 
-    ``whole`` is the table that the rows are part of. Its parents are read from ``data_dir``.
+    ``whole`` is the table that the rows are part of. Its parents are read from ``data_dir``,
+    but for those whose :func:`parent_flag` the rows already carry.
     """
     flagged, checks = rows, []
     primary, unique = PRIMARY_KEYS[table], UNIQUE_COLUMNS.get(table)
@@ -29,12 +35,13 @@ def with_key_checks(
     for prefix, kind, key in keys:
         if key in columns:
             flag = f"_repeats_{key}"
-            flagged = with_match(flagged, repeated_keys(whole, key), key, flag, like=rows)
+            flagged = with_membership(flagged, repeated_keys(whole, key), key, flag, like=rows)
             checks.append(Check(f"{prefix}_{key}", f"NOT {flag}", kind, f"{kind} ({key})"))
     for parent in PARENTS.get(table, ()):
         if (key := PRIMARY_KEYS[parent]) in columns:
-            flag, parents = f"_has_{parent}", read_table(rows.sparkSession, data_dir, parent)
-            flagged = with_match(flagged, parents.select(key).distinct(), key, flag, like=rows)
+            if (flag := parent_flag(parent)) not in rows.columns:
+                parents = read_table(rows.sparkSession, data_dir, parent)
+                flagged = with_membership(flagged, parents, key, flag, like=rows)
             wording = f"FOREIGN KEY ({key}) REFERENCES {parent}"
             checks.append(Check(f"fk_{key}", f"{key} IS NULL OR {flag}", "FOREIGN KEY", wording))
     return flagged, checks

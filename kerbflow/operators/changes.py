@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from kerbflow.errors import ConstraintViolationError, SchemaMismatchError
 from kerbflow.functions.measures import or_zero
-from kerbflow.operators.joins import with_match
+from kerbflow.operators.key_sets import split_by_keys
 
 # The column metadata that holds a default. Parquet files keep it.
 _DEFAULT = "kerbflow.default"
@@ -110,8 +110,8 @@ def delete_where(table: DataFrame, condition: Column) -> Deletion:
 
 def delete_keys(table: DataFrame, keys: DataFrame, key: str) -> Deletion:
     """Delete the rows whose ``key`` is in ``keys``, which holds each value once."""
-    parts = delete_where(with_match(table, keys, key, "_listed"), F.col("_listed"))
-    return Deletion(*(part.drop("_listed") for part in parts))
+    deleted, remaining = split_by_keys(table, keys, key)
+    return Deletion(remaining, deleted)
 
 
 def referencing_rows(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:

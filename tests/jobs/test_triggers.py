@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from kerbflow import cli
+from kerbflow.jobs.changes.scripts import Script
 from kerbflow.jobs.changes.statements import (
     STATEMENT_LOG,
     Delete,
@@ -119,3 +121,22 @@ def test_applied_disposal_statements_are_audited_once(spark, folder, warehouse,
     assert stored(warehouse, "node_disposal", "disposal_id") == [(2,), (3,)]
     trail = stored(warehouse, NODE_AUDIT, "audit_id", "operation_type", "bef_total", "aft_total")
     assert trail == [(1, "INSERT", 0, 3), (2, "DELETE", 3, 3), (3, "DELETE", 3, 2)]
+
+
+def test_retried_insert_does_not_compute_its_rows_again(spark, folder, warehouse):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(value):
+        computed.add(1)
+        return value + 10
+
+    rows = read_table(spark, folder, "disposal").withColumns(
+        {"disposal_id": counted("disposal_id"), "collection_id": F.col("disposal_id")}
+    )
+    Script("load", warehouse, folder).run_and_retry(Insert("disposal", rows))
+    refused = rows_of(refused_rows(warehouse, "load1"), "disposal_id", "reasons")
+    assert refused == [(13, ["fk_collection_id"])]
+    assert stored(warehouse, "disposal", "disposal_id") == [(1,), (2,), (3,), (11,), (12,)]
+    # Each of the three rows is computed for the first statement's digest and for its copy.
+    assert computed.value == 6
