@@ -17,11 +17,13 @@ DEFAULT_MAX_DEPTH = 100
 
 # A path stops before it would visit a node twice. LIMIT ALL lifts Spark's cap on the rows, and
 # beyond the last level Spark fails the query, so no path is ever cut short.
+# Spark plans each level anew, so without the hint it would collect and broadcast the links, or the
+# paths so far, once per level.
 WALK_SQL = """
 WITH RECURSIVE walk (start_id, node_id, depth, path) MAX RECURSION LEVEL {levels} AS (
     SELECT node_id, node_id, 0, array(node_id) FROM {starts}
     UNION ALL
-    SELECT start_id, next_id, depth + 1, array_append(path, next_id)
+    SELECT /*+ MERGE(links) */ start_id, next_id, depth + 1, array_append(path, next_id)
     FROM walk JOIN {links} AS links USING (node_id)
     WHERE NOT array_contains(path, next_id)
 )

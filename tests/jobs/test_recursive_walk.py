@@ -24,3 +24,11 @@ def test_walk_fails_beyond_its_depth_and_has_no_cap_on_rows(spark):
     assert ["".join(path) for (path,) in paths] == ["d", "db", "dba", "dc", "dca"]
     with pytest.raises(ConfigurationError, match="longer than 1"):
         catalogue_walk(edges, start, upward=True, max_depth=1)
+
+
+def test_walk_sends_neither_links_nor_paths_through_a_broadcast(spark):
+    edges = values_frame(spark, EDGES, "parent_id string, child_id string")
+    start = values_frame(spark, [("d",)], "name string")
+    with configured(spark, {"spark.sql.maxBroadcastTableSize": "1b"}):
+        paths = rows_of(catalogue_walk(edges, start, upward=True), "path")
+    assert ["".join(path) for (path,) in paths] == ["d", "db", "dba", "dc", "dca"]
