@@ -15,6 +15,7 @@ from kerbflow.jobs.limits import outcomes
 from kerbflow.operators.changes import first_per_key
 from kerbflow.operators.gate import admit_in_order
 from kerbflow.operators.joins import lookup
+from kerbflow.operators.pruning import near_keys
 from kerbflow.rules import DISPOSAL_STATUSES
 from kerbflow.schemas import columns_of
 from kerbflow.sources.journal import Journal, not_yet_in, overtaken
@@ -162,13 +163,18 @@ def _admit(
 ) -> None:
     """Judge the disposals that are new, and any that they overtake, at the weights they had."""
     new, reopened = not_yet_in(journal.table, disposals, "disposal_id"), None
-    loads = lookup(new, collections.select("collection_id", "weight"), "collection_id", "left")
+    weights = near_keys(collections, disposals, "collection_id").select("collection_id", "weight")
+    loads = lookup(new, weights, "collection_id", "left", like=disposals)
     if journal.table.exists():
+        new = loads = snapshot(loads)
         judged = outcomes.weighed(journal.table.read())
         reopened = overtaken(new, judged, _DRAW_ORDER, ["plant_id"], rejudge=rejudge)
+        # Written down, the capacities have a measured size, and are broadcast if that allows.
+        left = _after_charges(plants, journal.standing(reopened))
+        plants = snapshot(left.select("plant_id", "capacity"))
     if reopened is not None:
-        new = loads = snapshot(loads.unionByName(reopened.select(loads.columns)))
-    decisions = _judge(loads, _after_charges(plants, journal.standing(reopened)), like=new)
+        new = loads = loads.unionByName(reopened.select(loads.columns))
+    decisions = _judge(loads, plants, like=new)
     journal.record(outcomes.all_accepted(decisions) if strict else decisions, reopened)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kerbflow.errors import ConfigurationError
 from kerbflow.operators.frames import union_all
 from kerbflow.operators.joins import lookup
+from kerbflow.operators.key_sets import among, split_by_keys, with_membership
 from kerbflow.schemas import PRIMARY_KEYS
 from kerbflow.sources.scratch import snapshot
 from kerbflow.sources.warehouse import Table, Warehouse, side_by_side
@@ -112,9 +113,8 @@ class Journal:
         else:
             before, after = reopened.select(decisions.columns), snapshot(decisions)
             self._for_each_output(self._require_untouched, before)
-            withdrawn = before.exceptAll(after).withColumn("withdrawn", F.lit(True))
-            made = after.exceptAll(before).withColumn("withdrawn", F.lit(False))
-            self.revisions.append(withdrawn.union(made).withColumn("batch", F.lit(number)), label)
+            revision = _differences(before, after, self._key)
+            self.revisions.append(revision.withColumn("batch", F.lit(number)), label)
         self._catch_up()
 
     def _for_each_output(self, action: Callable, argument: object) -> None:
@@ -123,7 +123,7 @@ class Journal:
 
     def _catch_up(self) -> None:
         for label in set(self.revisions.labels()) - set(self.table.labels()):
-            self._revise(self._name, lambda rows: rows, label)
+            self._revise(self._name, self._revision(label), label)
         if labels := self.table.labels():
             self._for_each_output(self._fill, labels)
 
@@ -132,17 +132,16 @@ class Journal:
         done, revised = set(output.labels()), set(self.revisions.labels())
         for label in (label for label in labels if label not in done):
             if label in revised:
-                self._revise(name, pick, label)
+                before, after = map(pick, _sides(self._revision(label)))
+                self._revise(name, _differences(before, after, self._key_in(name, before)), label)
             else:
                 output.append(pick(self.table.read_part(label)), label)
 
-    def _revise(self, name: str, pick: Callable[[DataFrame], DataFrame], label: str) -> None:
-        table, revision = self._warehouse.table(name), self.revisions.read_part(label)
-        before, after = (
-            pick(revision.where(side).drop("withdrawn", "batch"))
-            for side in ("withdrawn", "NOT withdrawn")
-        )
-        lost, gained = snapshot(before.exceptAll(after)), after.exceptAll(before)
+    def _revision(self, label: str) -> DataFrame:
+        return self.revisions.read_part(label).drop("batch")
+
+    def _revise(self, name: str, differences: DataFrame, label: str) -> None:
+        table, (lost, gained) = self._warehouse.table(name), _sides(differences)
         if lost.isEmpty():
             table.append(gained, label)
         else:
@@ -152,7 +151,7 @@ class Journal:
     def _require_untouched(self, name: str, reopened: DataFrame) -> None:
         written = self._outputs[name](reopened)
         key = self._key_in(name, written)
-        stored = lookup(self._warehouse.table(name).read(), written.select(key), key, "left_semi")
+        stored = among(self._warehouse.table(name).read(), written, key)
         if changed := written.exceptAll(stored.select(written.columns)).first():
             raise changed_since(name, key, changed[key])
 
@@ -160,9 +159,29 @@ class Journal:
         return self._key if self._key in rows.columns else PRIMARY_KEYS[name]
 
 
+def _differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Both directions of ``exceptAll`` in one shuffle. The rows of ``before`` are ``withdrawn``.
+
+    A row under a new ``key`` has no equal in ``before``, and so is not compared.
+    """
+    flagged = with_membership(after, before, key, "_known", reused=True)
+    is_new = F.col(key).isNotNull() & ~F.col("_known")
+    new, again = (flagged.where(side).drop("_known") for side in (is_new, ~is_new))
+    signed = before.withColumn("_surplus", F.lit(1)).union(again.withColumn("_surplus", F.lit(-1)))
+    counts = signed.groupBy(before.columns).agg(F.sum("_surplus").alias("_surplus"))
+    copies = F.array_repeat(F.col("_surplus") > 0, F.abs("_surplus").cast("int"))
+    changed = snapshot(counts.select(*before.columns, F.explode(copies).alias("withdrawn")))
+    return changed.union(new.withColumn("withdrawn", F.lit(False)))
+
+
+def _sides(differences: DataFrame) -> list[DataFrame]:
+    """The rows that are withdrawn, and those that are made."""
+    return [differences.where(side).drop("withdrawn") for side in ("withdrawn", "NOT withdrawn")]
+
+
 def without(rows: DataFrame, gone: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is not in ``gone``, which holds each value once."""
-    return lookup(rows, gone.select(key), key, "left_anti").select(rows.columns)
+    return split_by_keys(rows, gone, key)[1]
 
 
 def changed_since(table: str, key: str, value: object) -> ConfigurationError:

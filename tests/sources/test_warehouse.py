@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from kerbflow.errors import MissingTableError, SchemaMismatchError
 from kerbflow.sources.journal import Journal, not_yet_in
-from kerbflow.sources.warehouse import Warehouse
-from tests.support import rows_of
+from kerbflow.sources.values import values_frame
+from kerbflow.sources.warehouse import Table, Warehouse
+from tests.support import plan_of, rows_of
 
 
 def test_table_is_the_last_replacement_plus_later_appends(spark, warehouse):
@@ -82,3 +83,22 @@ def test_journal_completes_what_a_stopped_run_left_undone(spark, warehouse, stop
     journal.record(not_yet_in(journal.table, spark.range(2, 6), "id"))
     assert rows_of(warehouse.table("even").read()) == [(0,), (2,), (4,)]
     assert rows_of(warehouse.table("odd").read()) == [(1,), (3,), (5,)]
+
+
+def test_journal_stores_a_revision_without_shuffling_its_rows(spark, warehouse, monkeypatch):
+    def decided(*rows):
+        return values_frame(spark, rows, "id bigint, outcome string")
+
+    def noting_write(table, rows, *arguments):
+        shuffles[table.path.rpartition("/")[2]] = plan_of(rows).count("hashpartitioning(id")
+        return real_write(table, rows, *arguments)
+
+    journal, shuffles, real_write = Journal(warehouse, "decided", {}), {}, Table._write
+    journal.record(decided((1, "yes"), (2, "yes"), (2, "yes"), (3, None)))
+    monkeypatch.setattr(Table, "_write", noting_write)
+    revised = [(1, "yes"), (2, "no"), (2, "no"), (3, None), (4, None)]
+    journal.record(decided(*revised), journal.table.read())
+    assert rows_of(journal.table.read()) == revised
+    revision = rows_of(journal.revisions.read(), "id", "withdrawn")
+    assert revision == [(2, False), (2, False), (2, True), (2, True), (4, False)]
+    assert shuffles == {"decided_revision": 0, "decided": 0}
